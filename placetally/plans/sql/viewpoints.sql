@@ -1,0 +1,19 @@
+-- Everyone who needs a place: the living of today, for whom the whole history counts, and the
+-- children of each past reporting date, for whom it counts up to that date.
+WITH days AS (
+    SELECT make_date(y, 2, 28) AS seen_until FROM range(2019, 2024) t(y)
+), past AS (
+    SELECT seen_until, pmi_id, sex, date_of_death,
+           CAST(year(seen_until) - year(date_of_birth) AS INTEGER) AS years,
+           years - CAST(date_of_birth + to_years(years) > seen_until AS INTEGER) AS age_years
+    FROM decoded_persons, days
+)
+SELECT DATE 'infinity' AS seen_until, pmi_id, sex, age_years FROM living_people
+UNION ALL
+SELECT seen_until, pmi_id, sex, age_years
+FROM past p
+WHERE age_years BETWEEN 0 AND 18
+  AND (date_of_death IS NULL OR date_of_death > seen_until)
+  AND NOT EXISTS (
+      SELECT 1 FROM mortality m WHERE m.pmi_id = p.pmi_id AND m.date_of_death <= p.seen_until
+  )
