@@ -3,6 +3,7 @@
 The register's timestamps carry no zone, and nothing here depends on the session's.
 """
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -54,3 +55,9 @@ def since_epoch(timestamp: ColumnOrName) -> Column:
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
     """``since_epoch`` in exact seconds, fractions included."""
     return since_epoch(timestamp).cast("decimal(18, 6)")
+
+
+def years_before(day: date, years: int) -> date:
+    """The same day of an earlier year, as a Python date."""
+    year = day.year - years
+    return date(year, day.month, min(day.day, monthrange(year, day.month)[1]))

@@ -1,6 +1,5 @@
 """Reducing the address and geocode histories to each person's newest usable row."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,22 +29,24 @@ class History:
     def usable(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"pmi_id IS NOT NULL AND ({self.usable_if})")
 
-    def newest(self) -> Column:
-        """Aggregate: the group's newest row, as a struct named after the history.
+    def newest(self, among: Column | None = None) -> Column:
+        """Aggregate: the newest of the group's rows, as a struct named after the history.
 
         Each task reduces its own rows first, so an id with most of the history costs the shuffle
-        one row per task.
+        one row per task. The result is null if ``among`` leaves no row.
         """
-        first = F.min(self._sort_key(F.struct(*self.columns)))
-        return F.struct(*(first[name].alias(name) for name in self.columns)).alias(self.name)
+        key = self._sort_key(F.struct(*self.columns))
+        first = F.min(key if among is None else F.when(among, key))
+        row = F.struct(*(first[name].alias(name) for name in self.columns))
+        return (row if among is None else F.when(first.isNotNull(), row)).alias(self.name)
 
-    def newest_by(self, rows: DataFrame, keys: Sequence[str] = ("pmi_id",)) -> DataFrame:
-        """The keys and the ``newest`` struct, for every key with a usable row."""
-        return self.usable(rows).groupBy(*keys).agg(self.newest())
+    def per_person(self, rows: DataFrame, *also: Column) -> DataFrame:
+        """Per person with a usable row: the ``newest`` struct, and any further aggregates."""
+        return self.usable(rows).groupBy("pmi_id").agg(self.newest(), *also)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each person's newest usable row, as plain columns."""
-        return self.newest_by(rows).select("pmi_id", f"{self.name}.*")
+        return self.per_person(rows).select("pmi_id", f"{self.name}.*")
 
     def beats(self, row: Column, other: Column) -> Column:
         """Whether one ``newest`` struct displaces another. Any row displaces a missing one."""
@@ -75,23 +76,19 @@ def known_before(day: date) -> Column:
     return F.col(ADDED).isNull() | (F.col(ADDED) < midnight(day))
 
 
-def join_newest(
-    people: DataFrame,
-    addresses: DataFrame,
-    geocodes: DataFrame,
-    keys: Sequence[str] = ("pmi_id",),
-) -> DataFrame:
-    """Add the structs ``address`` and ``geocode``: the newest of each history, or null."""
-    # Both reductions end partitioned and sorted by the keys, so merging needs no further shuffle.
-    for history, rows in ((ADDRESSES, addresses), (GEOCODES, geocodes)):
-        people = people.join(history.newest_by(rows, keys).hint("merge"), list(keys), "left")
+def join_per_person(people: DataFrame, *summaries: DataFrame) -> DataFrame:
+    """Add per-person aggregates to the people, with nulls for those who have none."""
+    # The aggregates end partitioned and sorted by person, so merging needs no further shuffle.
+    for summary in summaries:
+        people = people.join(summary.hint("merge"), "pmi_id", "left")
     return people
 
 
 def addressed_people(register: Register) -> DataFrame:
     """Every id with a usable address, in the register or not: ``address`` and any ``geocode``."""
-    geocodes = GEOCODES.newest_by(register.geocodes).hint("merge")
-    return ADDRESSES.newest_by(register.addresses).join(geocodes, "pmi_id", "left")
+    return join_per_person(
+        ADDRESSES.per_person(register.addresses), GEOCODES.per_person(register.geocodes)
+    )
 
 
 def latest_active_address(spark: SparkSession, data_dir: str) -> DataFrame:

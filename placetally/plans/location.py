@@ -20,7 +20,7 @@ from placetally.operators.joins import lookup_join
 from placetally.operators.ranking import best_per_key
 from placetally.operators.rows import update_where
 from placetally.plans.cohort import MEMBER, select_cohort
-from placetally.plans.history import join_newest
+from placetally.plans.history import ADDRESSES, GEOCODES, join_per_person
 from placetally.plans.places import PLACE, conform_places, look_up_postal_code
 from placetally.plans.rules import assign_routes
 from placetally.settings import CHILDREN, REPORTING_DATE, AgeRange
@@ -36,7 +36,11 @@ def gather_evidence(
     register: Register, run_date: date | None = None, ages: AgeRange = CHILDREN
 ) -> DataFrame:
     """The cohort, with each member's newest ``address`` and ``geocode``."""
-    return join_newest(select_cohort(register, run_date, ages), register.addresses, register.geocodes)
+    return join_per_person(
+        select_cohort(register, run_date, ages),
+        ADDRESSES.per_person(register.addresses),
+        GEOCODES.per_person(register.geocodes),
+    )
 
 
 def own_location(evidence: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (seen_until)
-FROM (FROM own_locations UNION FROM fallback_locations)
-WHERE isinf(seen_until) AND age_years <= 18
+SELECT * EXCLUDE (known_on)
+FROM living_cohort JOIN (FROM own_locations UNION FROM fallback_locations) USING (pmi_id)
+WHERE isinf(known_on)

@@ -1,18 +1,20 @@
--- Each viewpoint with the newest address and geocode that it can see.
-WITH seen_address AS (
-    SELECT DISTINCT ON (seen_until, pmi_id) seen_until, a.*
-    FROM viewpoints JOIN usable_addresses a USING (pmi_id)
-    WHERE coalesce(CAST(date_added_to_table AS DATE) <= seen_until, true)
+-- Everyone's newest address and geocode as known at the end of each past reporting date, and as
+-- known from the whole history (an infinite date).
+WITH days AS (
+    SELECT make_date(y, 2, 28) AS known_on FROM range(2019, 2024) t(y)
+    UNION ALL SELECT DATE 'infinity'
+), known_address AS (
+    SELECT DISTINCT ON (known_on, pmi_id) *
+    FROM days JOIN usable_addresses ON coalesce(CAST(date_added_to_table AS DATE) <= known_on, true)
     ORDER BY recency
-), seen_geocode AS (
-    SELECT DISTINCT ON (seen_until, pmi_id) seen_until, g.*
-    FROM viewpoints JOIN usable_geocodes g USING (pmi_id)
-    WHERE coalesce(CAST(date_added_to_table AS DATE) <= seen_until, true)
+), known_geocode AS (
+    SELECT DISTINCT ON (known_on, pmi_id) *
+    FROM days JOIN usable_geocodes ON coalesce(CAST(date_added_to_table AS DATE) <= known_on, true)
     ORDER BY recency
 )
-SELECT v.*, address_line1, address_line2, address_line3, address_line4,
+SELECT known_on, pmi_id, address_line1, address_line2, address_line3, address_line4,
        coalesce(a.postal_code, g.postal_code) AS postal_code,
        suburb_id, suburb, district, subdistrict
-FROM viewpoints v
-LEFT JOIN seen_address a USING (seen_until, pmi_id)
-LEFT JOIN seen_geocode g USING (seen_until, pmi_id)
+FROM (SELECT known_on, pmi_id FROM persons, days)
+LEFT JOIN known_address a USING (known_on, pmi_id)
+LEFT JOIN known_geocode g USING (known_on, pmi_id)

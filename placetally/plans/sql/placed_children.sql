@@ -1,2 +1,2 @@
--- Today's children with their address, place and route.
-SELECT * EXCLUDE (seen_until) FROM placements WHERE isinf(seen_until) AND age_years <= 18
+-- The living children with their address, place and route.
+SELECT * EXCLUDE (known_on) FROM living_cohort JOIN placements USING (pmi_id) WHERE isinf(known_on)

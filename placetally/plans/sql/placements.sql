@@ -1,4 +1,4 @@
--- The reported place and route of each viewpoint.
+-- The reported place and route of each person and date.
 WITH routed AS (
     SELECT p.* REPLACE (coalesce(p.district, r.district) AS district,
                         coalesce(p.subdistrict, r.subdistrict) AS subdistrict),

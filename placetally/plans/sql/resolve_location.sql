@@ -1,3 +1,3 @@
 SELECT pmi_id, sex, age_years, postal_code, suburb, district, subdistrict
-FROM resolved_locations
-WHERE isinf(seen_until) AND age_years <= 18
+FROM living_cohort JOIN resolved_locations USING (pmi_id)
+WHERE isinf(known_on)
