@@ -16,12 +16,16 @@ def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str = "people"
 def labelled_totals(
     counts: DataFrame, scopes: Mapping[str, Column], label: str, measure: str = "people"
 ) -> DataFrame:
-    """One row per scope, even at zero: its name, and the sum over the rows that it covers.
+    """One row per scope, even at zero: its name, its sum, and that sum's ``share`` of the whole.
 
     Scopes may overlap. All of them are summed in a single pass.
     """
-    sums = counts.agg(*(sum_where(covers, measure).alias(name) for name, covers in scopes.items()))
-    return sums.unpivot([], None, label, measure)
+    sums = counts.agg(
+        F.sum(measure).alias("_whole"),
+        *(sum_where(covers, measure).alias(name) for name, covers in scopes.items()),
+    )
+    totals = sums.unpivot("_whole", list(scopes), label, measure)
+    return totals.select(label, measure, F.try_divide(measure, "_whole").alias("share"))
 
 
 def subtotal_grid(

@@ -6,6 +6,8 @@ from datetime import date
 # Close of the current reporting year. The folder-level jobs answer for this day unless they are
 # given another; ``run_date=None`` means today.
 REPORTING_DATE = date(2023, 2, 28)
+# The day on which the register began to keep histories and deaths.
+HISTORY_START = date(2005, 1, 1)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
 )
 
 ADDED = "date_added_to_table"
+# The tables that are keyed by person and grow with the register.
+PERSON_TABLES = ("persons", "mortality", "addresses", "geocodes")
 
 
 def _table(**columns: DataType) -> StructType:
