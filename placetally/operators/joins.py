@@ -28,7 +28,7 @@ def salted_join(
         raise ValueError(f"a salted join is one of {_LEFT_DRIVEN}, not {how!r}")
     if many.select(*keys).dtypes != few.select(*keys).dtypes:
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    if hot is None:
+    if hot is None and not many.isStreaming:
         hot = HotKeys.measure(many, keys)
     if not hot:
         return many.join(few, list(keys), how)

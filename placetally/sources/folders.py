@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The scratch folders made within the innermost ``scratch_scope`` of this thread.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
@@ -39,9 +45,25 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, as a stream must after each batch."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where a job keeps the output ``name``: below ``out_dir``, or else in scratch space."""
     return f"{out_dir or scratch_folder(spark)}/{name}"

@@ -47,15 +47,18 @@ def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()) -> None:
-    """Add a numbered batch to a Parquet table. Writing the same batch again adds nothing."""
-    (
-        rows.withColumn("batch_no", F.lit(batch_no))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*split_by, "batch_no")
-        .parquet(folder)
-    )
+def append_batch(
+    rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a numbered batch to a Parquet table, and return it as written.
+
+    Each batch has partitions of its own, so writing the same batch again adds nothing.
+    """
+    numbered = rows.withColumn("batch_no", F.lit(batch_no))
+    writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*split_by, "batch_no").parquet(folder)
+    table = read_table(rows.sparkSession, folder, numbered.schema)
+    return table.where(F.col("batch_no") == batch_no).drop("batch_no")
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
