@@ -72,10 +72,20 @@ def section_number() -> Column:
     return F.array_position(F.lit(list(CLOSING_SECTIONS)), F.col("district"))
 
 
+def reading_order() -> list[Column | str]:
+    """The order of the report's rows. Ages sort as text, so 10 comes before 2."""
+    return [section_number(), *PLACE, "age_years", "sex"]
+
+
+def report_rows(cells: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
+    """Details and totals. The cells are stored first, so that both come from one computation."""
+    cells = materialize(cells)
+    return detail_rows(cells).unionByName(total_rows(cells, ages))
+
+
 def lay_out(cells: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
-    """Details and totals, numbered in reading order. Ages sort as text, so 10 comes before 2."""
-    rows = detail_rows(cells).unionByName(total_rows(cells, ages))
-    return number_summary(rows, [section_number(), *PLACE, "age_years", "sex"], "row_id")
+    """The report's rows, numbered in reading order."""
+    return number_summary(report_rows(cells, ages), reading_order(), "row_id")
 
 
 def build_report(
