@@ -36,8 +36,20 @@ class Register:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> "Register":
-        """Catalog tables, in any databases. ``names`` maps ours to the catalog's where they differ."""
-        return cls(spark, lambda name, _: spark.table(names.get(name, name)))
+        """Catalog tables in any databases; ``names`` maps ours to theirs where the two differ.
+
+        Columns are matched ignoring case and underscores, and cast to the declared types.
+        """
+
+        def opener(name: str, declared: bool) -> DataFrame:
+            table = spark.table(names.get(name, name))
+            ours = {_plain(column): column for column in SCHEMAS[name].names}
+            table = table.toDF(*(ours.get(_plain(column), column) for column in table.columns))
+            if not declared:
+                return table
+            return table.select(*(table[field.name].cast(field.dataType) for field in SCHEMAS[name]))
+
+        return cls(spark, opener)
 
     def with_tables(self, **tables: DataFrame) -> "Register":
         """The same register with some tables swapped for the given DataFrames."""
@@ -97,3 +109,7 @@ class Register:
     def address_rules(self) -> list[AddressRule]:
         rows = read_list(self.table("address_rules"), "address_rules")
         return [AddressRule(*row) for row in rows]
+
+
+def _plain(column: str) -> str:
+    return column.lower().replace("_", "")

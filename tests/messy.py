@@ -6,7 +6,7 @@ the exception. One id holds a third of each history.
 
 import random
 
-from tests.support import day, moment
+from tests.support import address, day, geocode, moment, person
 
 CATCH_ALL = 5_000_000_000
 IDS = [CATCH_ALL, -7, 0, *range(1, 400)]
@@ -25,11 +25,11 @@ TIMES = [
     *("2022-03-01", "2023-02-28 18:00", "2023-03-01", "2031-01-01", None, None),
 ]
 CODES = ["0001", "0001 ", " 0001", "0002", "0003", "a1", "A1 ", "0004", "9999", "", " ", None]
-STREETS = ["Oak Road", "OAK ROAD  ", "Oak Raod", "Sandy Lane", "Élan Way", "ÉLAN WAY", "Foxx Row"]
+STREETS = ["Oak Road", "OAK ROAD  ", "Oak Roads", "Sandy Lane", "Élan Way", "ÉLAN WAY", "Foxx Row"]
 ODD_LINES = [None, None, "", " ", "XXX", "NULL", "Day Hospital", 'a,"b"\\', "two\r\nlines", "\t🏠 1"]
 AREAS = ["Glen (val)", "ST. ANN (VAL)", "StX Ann", "CRÊTE, st. ann", "Mill", " mill ", "", None]
 SUBURBS = ["Glen", "GLEN ", "Mill", "Écluse", "écluse", "Ash", "Birch", "Cove", "Dell", "", None]
-DISTRICTS = ["Coast", "COAST Region", "Uplands region", "Plains", "Abroad", "", None, None, None]
+DISTRICTS = ["Coast", "COAST Region", "Uplands region", "uplands ", "Abroad", "", None, None, None]
 SUBDISTRICTS = [
     *("Bay", "bay  ", " Bay", "Bay\t", "old bay (st. ann) Council", "Dunes Town Council", "Dnues"),
     *("CRÊTE", "Crete", "Vale", "VaCouncille", "Acre ", "Acre", "Council", "Far Away", "", None),
@@ -83,6 +83,11 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         (pick(CODES[:7] + ["", None]), pick(SUBURBS), pick(DISTRICTS), pick(SUBDISTRICTS))
         for _ in range(30)
     ]
+    # A few tidy neighbours, all in one subdistrict but for one whom nothing places.
+    for pmi_id in range(500, 505):
+        persons.append(person(pmi_id))
+        addresses.append(address(pmi_id, code="7777", line3=" Quay "))
+        geocodes.append(geocode(pmi_id, "Bay" if pmi_id > 500 else "Far Away"))
     notices = [(owner(), day(pick(DEATHS + [None, None]))) for _ in range(150)]
     return {
         "persons": [(CATCH_ALL, "U", day("2013-01-01"), None), *persons],

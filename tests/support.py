@@ -1,7 +1,9 @@
 """Building small registers, and comparing results with their SQL definitions."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,8 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from placetally.definitions import load_definitions
 from placetally.sources.schemas import SCHEMAS
 
+DEFINITIONS = load_definitions()
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -98,6 +102,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the sorted rows of a statement over a register."""
     with duckdb.connect() as connection:
@@ -108,6 +118,11 @@ def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return list(zip(result.columns, types)), in_order(result.fetchall())
 
 
+def defined_rows(name: str, folder: str) -> list[tuple]:
+    """The sorted rows that the named SQL definition gives over a register."""
+    return run_sql(DEFINITIONS[name], folder)[1]
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     def same(a, b) -> bool:
         both_floats = isinstance(a, float) and isinstance(b, float)
