@@ -61,3 +61,10 @@ def years_before(day: date, years: int) -> date:
     """The same day of an earlier year, as a Python date."""
     year = day.year - years
     return date(year, day.month, min(day.day, monthrange(year, day.month)[1]))
+
+
+def last_birth_to_reach(age: int, on: date) -> date:
+    """The latest birth date of someone who has completed ``age`` years on the given day."""
+    born = years_before(on, age)
+    ends_month = on.day == monthrange(on.year, on.month)[1]
+    return born.replace(day=monthrange(born.year, born.month)[1]) if ends_month else born

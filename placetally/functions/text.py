@@ -28,41 +28,55 @@ def contains_any(texts: Iterable[ColumnOrName], needles: Sequence[str]) -> Colum
 
 
 class Rewrite(NamedTuple):
-    """One case-insensitive edit of a text, as a Java pattern and its replacement."""
+    """One edit of a text, which finds a literal in any case.
 
-    pattern: str
-    replacement: str
+    Without ``new``, the phrase is deleted wherever it stands. With it, a whole text that equals
+    ``find`` but for trailing spaces is replaced.
+    """
 
-    @classmethod
-    def remove(cls, phrase: str) -> "Rewrite":
-        """Delete the literal phrase wherever it stands."""
-        return cls(f"(?iu){_quoted(phrase)}", "")
+    find: str
+    new: str | None = None
 
-    @classmethod
-    def rename(cls, old: str, new: str) -> "Rewrite":
-        """Replace a whole text that equals ``old`` but for case and trailing spaces."""
-        literal = new.replace("\\", "\\\\").replace("$", "\\$")
-        return cls(rf"(?iu)\A{_quoted(old.rstrip(' '))} *\z", literal)
+    def as_regex(self) -> tuple[str, str]:
+        """The edit as a Java pattern and its replacement."""
+        if self.new is None:
+            return f"(?iu){_quoted(self.find)}", ""
+        literal = self.new.replace("\\", "\\\\").replace("$", "\\$")
+        return rf"(?iu)\A{_quoted(self.find.rstrip(' '))} *\z", literal
 
 
 def rewrite(text: ColumnOrName, rewrites: Sequence[Rewrite]) -> Column:
     """Apply the rewrites in order, each to the result of the one before."""
     result = as_column(text)
-    if len(rewrites) > MAX_NESTED_REWRITES:
-        steps = [step._asdict() for step in rewrites]
-        return F.aggregate(
-            constant(steps, "array<struct<pattern: string, replacement: string>>"),
-            result,
-            lambda value, step: F.regexp_replace(value, step["pattern"], step["replacement"]),
-        )
-    for step in rewrites:
-        result = F.regexp_replace(result, step.pattern, step.replacement)
+    steps = [step.as_regex() for step in rewrites]
+    if len(steps) > MAX_NESTED_REWRITES:
+        table = constant(steps, "array<array<string>>")
+        return F.aggregate(table, result, lambda now, step: F.regexp_replace(now, step[0], step[1]))
+    for pattern, replacement in steps:
+        result = F.regexp_replace(result, pattern, replacement)
     return result
 
 
+def rewritten_key(text: ColumnOrName, rewrites: Sequence[Rewrite]) -> Column:
+    """The ``match_key`` of the rewritten text.
+
+    As case need not be kept, the text is lower-cased first and phrases are removed by plain
+    search, which is several times faster than a pattern that ignores case.
+    """
+    if len(rewrites) > MAX_NESTED_REWRITES:
+        return match_key(rewrite(text, rewrites))
+    key = F.lower(text)
+    for find, new in rewrites:
+        if new is None:
+            key = F.replace(key, F.lit(find.lower()))
+        else:
+            key = rewrite(key, [Rewrite(find.lower(), new.lower())])
+    return F.rtrim(key)
+
+
 def strip_phrases(text: ColumnOrName, phrases: Iterable[str]) -> Column:
     """Delete each phrase in turn. Nothing is trimmed or re-cased."""
-    return rewrite(text, [Rewrite.remove(phrase) for phrase in phrases])
+    return rewrite(text, [Rewrite(phrase) for phrase in phrases])
 
 
 def digits(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,17 +79,16 @@ def _signals(cutoff: date) -> dict[str, Column]:
 
 def score_risk(examples: DataFrame) -> DataFrame:
     """Fit a logistic regression to the training rows, and give every row its ``risk``."""
-    rows = examples.withColumns(
-        {"features": array_to_vector("signals"), "label": F.col("moved").cast("double")}
+    training = examples.where(F.col("split") == TRAIN).select(
+        array_to_vector("signals").alias("features"), F.col("moved").cast("double").alias("label")
     )
-    training = rows.where(F.col("split") == TRAIN)
     mover_share = training.agg(F.avg("label")).first()[0] or 0.0
+    risk = F.lit(mover_share)
     if 0 < mover_share < 1:
         model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(training)
-        scored = model.transform(rows).withColumn("risk", vector_to_array("probability")[1])
-    else:
-        scored = rows.withColumn("risk", F.lit(mover_share))
-    return scored.select("pmi_id", "split", "moved", "risk")
+        terms = (F.get("signals", at) * weight for at, weight in enumerate(model.coefficients.tolist()))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return examples.select("pmi_id", "split", "moved", risk.alias("risk"))
 
 
 def learn_move_risk(

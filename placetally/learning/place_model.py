@@ -22,10 +22,12 @@ from placetally.sources.folders import materialize
 from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED
 
-# A place that holds less of a clue's sightings than this is noise, and gets no vote from it.
-MIN_VOTE = 0.05
-# The weight of "none of these" in a confidence, which keeps a lone weak vote from looking sure.
-DOUBT = 0.1
+# What a clue has to give away. Votes are whole numbers, so their sums are exactly repeatable.
+VOTES_PER_CLUE = 1_000_000
+# A place that would get fewer of a clue's votes than this is noise, and gets none.
+MIN_VOTES = VOTES_PER_CLUE // 20
+# The votes for "none of these" in a confidence, which keep a lone weak clue from looking sure.
+DOUBT = VOTES_PER_CLUE // 10
 
 
 def label_addresses(people: DataFrame, register: Register) -> DataFrame:
@@ -52,41 +54,48 @@ def label_addresses(people: DataFrame, register: Register) -> DataFrame:
     return judged.select("pmi_id", split.alias("split"), label.alias("label"), *LINES, "postal_code")
 
 
-def clues() -> Column:
-    """The hashed clues in a row's address lines and postal code."""
+def with_clues(addresses: DataFrame) -> DataFrame:
+    """Replace the address lines and the postal code by an array of hashed ``clues``."""
 
-    def words(line: str) -> Column:
-        letters = F.trim(F.regexp_replace(F.lower(line), r"(?:\(\w*\)|\P{L})++", " "))
-        return F.nullif(letters, F.lit(""))
+    def clue(kind: str, text: Column, *context: Column) -> Column:
+        return F.when(text != "", F.xxhash64(F.lit(kind), text, *context))
 
     def first_word(text: Column) -> Column:
         return F.substring_index(text, " ", 1)
 
-    def clue(kind: str, text: Column, *context: Column) -> Column:
-        return F.when(text.isNotNull(), F.xxhash64(F.lit(kind), text, *context))
-
-    code = F.lower(F.trim("postal_code"))
+    tag = r"\(\w+\)"
+    plain = addresses.withColumns(
+        {
+            "tag": F.lower(F.regexp_extract(F.concat_ws(" ", *LINES[1:3]), tag, 0)),
+            "postal_code": F.lower(F.trim("postal_code")),
+            **{
+                line: F.trim(F.regexp_replace(F.lower(line), rf"(?:{tag}|\P{{L}})++", " "))
+                for line in LINES
+            },
+        }
+    )
     # A suburb belongs on the third line but often slips up to the second.
-    street, *areas, town = map(words, LINES)
-    tag = F.regexp_substr(F.lower(F.concat_ws(" ", *LINES[1:3])), F.lit(r"\(\w+\)"))
+    street, *areas, town = map(F.col, LINES)
+    code = F.col("postal_code")
     found = F.array(
         clue("code", code),
-        clue("tag", tag),
+        clue("tag", F.col("tag")),
         clue("town", town),
         clue("street", first_word(street), code),
         *(clue("area", area) for area in areas),
         *(clue("area in code", first_word(area), code) for area in areas),
     )
-    return F.array_distinct(F.array_compact(found))
+    described = plain.withColumn("clues", F.array_distinct(F.array_compact(found)))
+    return described.drop("tag", "postal_code", *LINES)
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """The model, from rows with ``clues`` and a ``label``: per ``clue``, its ``votes``."""
     seen = count_by(examples.select(F.explode("clues").alias("clue"), "label"), ["clue", "label"])
-    weight = F.col("people") / (F.sum("people").over(Window.partitionBy("clue")) + 1)
+    share = F.col("people") / (F.sum("people").over(Window.partitionBy("clue")) + 1)
     return (
-        seen.withColumn("weight", weight)
-        .where(F.col("weight") >= MIN_VOTE)
+        seen.withColumn("weight", F.floor(share * VOTES_PER_CLUE))
+        .where(F.col("weight") >= MIN_VOTES)
         .groupBy("clue")
         .agg(F.collect_list(F.struct(F.col("label").alias("place"), "weight")).alias("votes"))
     )
@@ -104,7 +113,7 @@ def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
         .repartition("pmi_id")
         .select(*kept, F.inline_outer("votes"))
         .groupBy(*kept, "place")
-        .agg(F.round(F.sum("weight"), 9).alias("score"))
+        .agg(F.sum("weight").alias("score"))
     )
     voted = F.when(F.col("place").isNotNull(), F.struct(-F.col("score"), "place"))
     return scores.groupBy(*kept).agg(
@@ -116,8 +125,7 @@ def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
 def learn_place_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn places from the addresses of geocoded people, and predict one for every address."""
     register = Register.from_folder(spark, data_dir)
-    labelled = label_addresses(addressed_people(register), register)
-    people = materialize(labelled.select("pmi_id", "split", "label", clues().alias("clues")))
+    people = materialize(with_clues(label_addresses(addressed_people(register), register)))
     examples = people.where(F.col("split") == TRAIN)
     commonest = examples.agg(F.mode("label", deterministic=True)).first()[0]
     return predict(people, learn_votes(examples), commonest or UNKNOWN_SUBDISTRICT)

@@ -33,7 +33,7 @@ def spells(addresses: DataFrame) -> DataFrame:
     the same instant, the one with the smallest code and line counts.
     """
     usable = addresses.where(f"pmi_id IS NOT NULL AND postal_code IS NOT NULL AND {ADDED} IS NOT NULL")
-    smallest = F.min(nulls_last({name: F.col(name) for name in ("postal_code", "address_line1")}))
+    smallest = F.min(nulls_last("postal_code", "address_line1"))
     address = F.struct(
         *(match_key(smallest[name]).alias(name) for name in ("address_line1", "postal_code"))
     )

@@ -1,6 +1,6 @@
 """A history table of the counts on past days."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from placetally.functions.dates import resolve_run_date, years_before
 from placetally.operators.totals import count_by
 from placetally.plans.report import CELL
 from placetally.plans.snapshots import place_snapshots
+from placetally.session import side_by_side
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import is_complete, materialize, output_folder
 from placetally.sources.register import Register
@@ -35,12 +36,7 @@ class ReportHistory:
         """Compute these days afresh and replace their slices. Other slices are not touched."""
         days = sorted(set(days))
         for first in range(0, len(days), DAYS_PER_PASS):
-            some = days[first : first + DAYS_PER_PASS]
-            placed = place_snapshots(self.register, some)
-            counts = materialize(count_by(placed, ["snapshot_date", *CELL]))
-            for day in some:
-                cells = counts.where(F.col("snapshot_date") == day).drop("snapshot_date")
-                replace_table(cells, self._slice(day))
+            self._rebuild_together(days[first : first + DAYS_PER_PASS])
 
     def fill(self, days: Iterable[date]) -> list[date]:
         """Rebuild those of the days that are missing or were left unfinished, and return them."""
@@ -51,6 +47,16 @@ class ReportHistory:
     def read(self) -> DataFrame:
         return read_table(self.register.spark, self.folder, StructType.fromDDL(_SCHEMA))
 
+    def _rebuild_together(self, days: Sequence[date]) -> None:
+        placed = place_snapshots(self.register, days)
+        counts = materialize(count_by(placed, ["snapshot_date", *CELL]))
+
+        def write(day: date) -> None:
+            cells = counts.where(F.col("snapshot_date") == day).drop("snapshot_date")
+            replace_table(cells, self._slice(day))
+
+        side_by_side(self.register.spark, write, days)
+
     def _slice(self, day: date) -> str:
         return f"{self.folder}/snapshot_date={day.isoformat()}"
 

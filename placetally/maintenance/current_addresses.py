@@ -25,7 +25,7 @@ class CurrentAddresses:
         winners = (
             ADDRESSES.per_person(batch)
             .join(self._as_struct(None, "stored"), "pmi_id", "left")
-            .where(ADDRESSES.beats(F.col("address"), F.col("stored")))
+            .where(ADDRESSES.beats("address", "stored"))
         )
         self.table.upsert(winners.select("pmi_id", "address.*"))
         return self.table.latest_version()

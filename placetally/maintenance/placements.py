@@ -90,8 +90,8 @@ class PlacementStore:
             .join(GEOCODES.per_person(geocodes), "pmi_id", "full")
             .toDF("pmi_id", "new_address", "new_geocode")
         )
-        address_wins = ADDRESSES.beats(F.col("new_address"), F.col("address"))
-        geocode_wins = GEOCODES.beats(F.col("new_geocode"), F.col("geocode"))
+        address_wins = ADDRESSES.beats("new_address", "address")
+        geocode_wins = GEOCODES.beats("new_geocode", "geocode")
         return (
             self.people.read()
             .join(incoming, "pmi_id")

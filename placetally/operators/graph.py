@@ -9,14 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.joins import salted_join
+from placetally.operators.joins import fits_broadcast, salted_join
 from placetally.operators.ranking import best_per_key
 from placetally.operators.rows import union_all
 from placetally.operators.skew import HotKeys
-from placetally.sources.folders import materialize, materialize_and_count
-
-# In a table of fewer rows no key can overload a task, so looking for hot keys is skipped.
-SKEW_CHECK_ROWS = 200_000
+from placetally.sources.folders import materialize
 
 
 def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -41,24 +38,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes a logarithmic number (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges, edge_count = materialize_and_count(_simple_edges(links))
+    edges = materialize(_simple_edges(links))
     levels = []
-    while edge_count or not levels:
+    while not levels or not edges.isEmpty():
         ends = edges.unionByName(edges.toDF("other", "node"))
-        hot = _hot_keys(ends, "node", edge_count)
-        leaders, node_count = materialize_and_count(_elect_leaders(ends, len(levels), hot))
-        levels.append((leaders, node_count))
-        edges, edge_count = materialize_and_count(_contract(edges, leaders, hot))
-
-    roots, node_count = levels.pop()
-    for leaders, node_count in reversed(levels):
-        hot = _hot_keys(leaders, "leader", node_count)
+        hot = _hot_keys(ends, ["node"])
+        levels.append(materialize(_elect_leaders(ends, len(levels), hot)))
+        edges = materialize(_contract(edges, levels[-1], hot))
+
+    roots = levels[-1]
+    for leaders in reversed(levels[:-1]):
+        hot = _hot_keys(leaders, ["leader"])
         merged = salted_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", hot)
         roots = merged.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
-    groups = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    hot = _hot_keys(roots, "leader", node_count)
-    return salted_join(roots, groups, ["leader"], hot=hot).drop("leader")
+    groups = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return salted_join(roots, groups, ["leader"], hot=_hot_keys(roots, ["leader"])).drop("leader")
 
 
 def nearest_source(
@@ -76,7 +73,7 @@ def nearest_source(
     """
     labels = [name for name in sources.columns if name != node]
     unvisited = materialize(members.select(node, *keys).distinct())
-    hot_nodes, hot_groups = HotKeys.measure(unvisited, [node]), HotKeys.measure(unvisited, keys)
+    hot_nodes, hot_groups = _hot_keys(unvisited, [node]), _hot_keys(unvisited, keys)
     frontier = sources.withColumn("hops", F.lit(0))
     reached = []
     while True:
@@ -85,15 +82,16 @@ def nearest_source(
         entered = entered.select(*keys, *labels, (F.col("hops") + 1).alias("hops"))
         waiting = marked.where(F.col("hops").isNull()).select(node, *keys)
         offers = salted_join(waiting, entered, keys, "inner", hot_groups).drop(*keys)
-        frontier, found = materialize_and_count(best_per_key(offers, [node], preference))
+        frontier = materialize(best_per_key(offers, [node], preference))
         reached.append(frontier)
-        if not found:
+        if frontier.isEmpty():
             return union_all(*reached)
         unvisited = salted_join(waiting, entered, keys, "left_anti", hot_groups)
 
 
-def _hot_keys(rows: DataFrame, key: str, row_count: int) -> HotKeys:
-    return HotKeys.measure(rows, [key]) if row_count > SKEW_CHECK_ROWS else HotKeys()
+def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """In a table small enough to broadcast, as in the last passes, no key can overload a task."""
+    return HotKeys() if fits_broadcast(stored) else HotKeys.measure(stored, keys)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placetally.operators.skew import HotKeys
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -54,11 +54,12 @@ def lookup_join(
     Spark overestimates the size of joins and aggregates, so a derived lookup names in
     ``sized_by`` the stored table that bounds it.
     """
-    if estimated_bytes(lookup if sized_by is None else sized_by) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup if sized_by is None else sized_by):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a table's size: that of its files, and huge if it has none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small by Spark's own estimate: its files' size, and huge if unknown."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= MAX_BROADCAST_BYTES

@@ -1,6 +1,6 @@
 """Choosing and numbering rows by an order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,16 +9,13 @@ from placetally.functions.columns import ColumnOrName
 from placetally.sources.folders import materialize
 
 
-def nulls_last(columns: Mapping[str, Column]) -> Column:
-    """A struct of the named columns that sorts by each in turn, ascending with nulls last.
+def nulls_last(*columns: str) -> Column:
+    """A struct of the columns that sorts by each in turn, ascending with nulls last.
 
     Its ``min`` picks a group's first row as an ordinary aggregate: reduced before the shuffle,
     and usable on streams.
     """
-    fields = []
-    for name, column in columns.items():
-        fields += [column.isNull().alias(f"{name}_is_null"), column.alias(name)]
-    return F.struct(*fields)
+    return F.expr(f"struct({', '.join(f'isnull({name}), {name}' for name in columns)})")
 
 
 def top_per_key(

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from placetally.functions.text import jaccard, trigrams
 from placetally.operators.joins import salted_join
+from placetally.operators.rows import split
+from placetally.operators.totals import count_by
 from placetally.sources.folders import materialize
 
+# Only in blocks of more texts than this does it pay to count how rare each trigram is.
+LARGEST_SMALL_BLOCK = 50
 # A trigram's texts are compared in pieces of about this many, each in a task of its own.
 TEXTS_PER_PIECE = 500
 # Keeps floating-point error from ruling out a pair that lies exactly on the threshold.
@@ -19,51 +23,76 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, threshold: f
     """Every pair of different texts in one block whose trigram similarity reaches the threshold.
 
     Returns the block columns, ``first`` and ``second`` in code point order, and the exact Jaccard
-    ``similarity``. With each text's trigrams ordered from rare to common, two similar texts must
-    share one of their first few, so only those are joined. No true pair is missed (Xiao, Wang, Lin
+    ``similarity``. With all trigrams put in one order, two similar texts must share
+    one of their first few, so only those are joined. No true pair is missed (Xiao, Wang, Lin
     and Yu, "Efficient similarity joins for near duplicate detection", 2008).
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    texts = materialize(
-        rows.select(F.struct(*block).alias("block"), F.col(text).alias("text"))
-        .distinct()
-        .withColumn("id", F.monotonically_increasing_id())
+    texts = materialize(_texts_with_company(rows, block, text))
+    candidates = _candidates(materialize(_leading_trigrams(texts, threshold)), threshold)
+    sides = texts.select("id", "block", "text", "grams")
+    pairs = candidates.join(sides, "id").join(
+        sides.toDF(*(f"other_{name}" for name in sides.columns)), "other_id"
     )
-    candidates = _candidates(materialize(_rare_trigrams(texts, threshold)), threshold)
-    others = texts.toDF("other_block", "other_text", "other_id")
     return (
-        candidates.join(texts, "id")
-        .join(others, "other_id")
-        .where(F.col("block") == F.col("other_block"))
+        pairs.where(F.col("block") == F.col("other_block"))
         .select(
             "block.*",
             F.least("text", "other_text").alias("first"),
             F.greatest("text", "other_text").alias("second"),
-            jaccard(trigrams("text"), trigrams("other_text")).alias("similarity"),
+            jaccard("grams", "other_grams").alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """The trigrams of each text that could be the rarest one it shares with a similar text.
+def _texts_with_company(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """The distinct texts that are not alone in their block, each with an id and its trigrams."""
+    distinct = materialize(
+        rows.select(*block, text)
+        .distinct()
+        .select(F.struct(*block).alias("block"), F.xxhash64(*block).alias("bucket"), text)
+    )
+    sizes = count_by(distinct, ["bucket"], "texts").where(F.col("texts") > 1)
+    return salted_join(distinct, sizes, ["bucket"]).select(
+        F.monotonically_increasing_id().alias("id"),
+        "block",
+        "bucket",
+        "texts",
+        F.col(text).alias("text"),
+        trigrams(text).alias("grams"),
+    )
+
+
+def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
+    """The trigrams of each text that could be the first one it shares with a similar text.
 
-    ``room`` counts the text's trigrams from this one on: the most that it could then share.
+    Any order gives the right pairs if it is the same throughout a block. Large blocks put rare
+    trigrams first, which keeps candidates few. ``room`` counts the text's trigrams from this one
+    on, the most that it could then share, and ``texts`` bounds the texts that have this one.
     """
-    tokens = (
-        texts.select("id", "block", trigrams("text").alias("grams"))
-        .select("id", "block", F.size("grams").alias("size"), F.explode_outer("grams").alias("gram"))
-        .select("id", "size", F.xxhash64("block", "gram").alias("token"))
+    described = texts.withColumn("size", F.size("grams"))
+    in_small, in_large = split(described, F.col("texts") <= LARGEST_SMALL_BLOCK)
+
+    hashed = F.sort_array(F.transform("grams", lambda gram: F.xxhash64("bucket", gram)))
+    by_hash = in_small.select("id", "size", "texts", F.posexplode(hashed).alias("behind", "token"))
+
+    tokens = in_large.select("id", "size", "bucket", F.explode("grams").alias("gram")).select(
+        "id", "size", F.xxhash64("bucket", "gram").alias("token")
     )
-    shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
+    shared = count_by(tokens, ["token"], "texts").where(F.col("texts") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("texts", "token")), asc=False)
-    return (
+    by_rarity = (
         salted_join(tokens, shared, ["token"])
         .groupBy("id", "size")
         .agg(commonest_first.alias("ranked"))
-        .select("id", "size", F.posexplode("ranked").alias("position", "entry"))
-        .select("id", "size", (F.col("position") + 1).alias("room"), "entry.*")
+        .select("id", "size", F.posexplode("ranked").alias("behind", "entry"))
+        .select("id", "size", "behind", "entry.*")
+    )
+    return (
+        by_hash.unionByName(by_rarity)
+        .select("id", "size", "texts", "token", (F.col("behind") + 1).alias("room"))
         .where(F.col("room") >= F.col("size") * (threshold - _SLACK))
     )
 

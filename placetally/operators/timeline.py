@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import epoch_seconds
+from placetally.operators.rows import split
 from placetally.operators.skew import ESTIMATE_FRACTION, HotKeys
+from placetally.sources.folders import materialize
 
 
 def runs(
@@ -35,7 +37,8 @@ def runs(
         return ordinary
     cuts = _even_cuts(measured.where(is_hot), time, hot.total_pieces)
     sliced = _with_slice(instants(rows.where(is_hot)), cuts)
-    return ordinary.unionByName(_join_seams(_collapse(sliced, [key, "slice"]), key))
+    pieces = materialize(_collapse(sliced, [key, "slice"]))
+    return ordinary.unionByName(_join_seams(pieces, key))
 
 
 def _collapse(instants: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -96,15 +99,21 @@ def _join_seams(pieces: DataFrame, key: str) -> DataFrame:
         F.lead("opens").over(in_time).alias("closes"),
         (F.col("runs") - continues.cast("int")).alias("new_runs"),
     ).withColumn("shift", F.sum("new_runs").over(in_time) - F.col("runs"))
-    previous = F.when(F.col("run_no") == 1, F.col("carried")).otherwise(F.col("previous"))
-    return (
-        pieces.join(seams, [key, "slice"])
-        .groupBy(key, (F.col("run_no") + F.col("shift")).alias("run_no"))
-        .agg(
-            F.min_by("value", "start").alias("value"),
-            F.min_by(previous, "start").alias("previous"),
-            F.min("start").alias("start"),
-            F.max_by(F.coalesce("end", "closes"), "start").alias("end"),
-            F.sum("length").alias("length"),
-        )
+    is_first = F.col("run_no") == 1
+    renumbered = pieces.join(seams, [key, "slice"]).select(
+        key,
+        (F.col("run_no") + F.col("shift")).alias("run_no"),
+        "value",
+        F.when(is_first, F.col("carried")).otherwise(F.col("previous")).alias("previous"),
+        "start",
+        F.coalesce("end", "closes").alias("end"),
+        "length",
+        (is_first | F.isnull("end")).alias("at_seam"),
+    )
+    at_seams, inner = split(renumbered, F.col("at_seam"))
+    merged = at_seams.groupBy(key, "run_no").agg(
+        *(F.min_by(name, "start").alias(name) for name in ("value", "previous", "start")),
+        F.max_by("end", "start").alias("end"),
+        F.sum("length").alias("length"),
     )
+    return merged.unionByName(inner.drop("at_seam"))

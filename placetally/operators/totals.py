@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.columns import sum_where
+from placetally.sources.lists import inline_table
 
 
 def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str = "people") -> DataFrame:
@@ -28,27 +29,34 @@ def labelled_totals(
     return totals.select(label, measure, F.try_divide(measure, "_whole").alias("share"))
 
 
-def subtotal_grid(
+def with_subtotals(
     counts: DataFrame,
-    scopes: Mapping[str, Column],
+    scopes: Sequence[tuple[Mapping[str, str], Column]],
     category: str,
     values: Sequence[str],
-    measure: str = "people",
+    measure: str,
 ) -> DataFrame:
-    """One row per ``scope`` and listed value of the category, even at zero, in a single pass.
+    """The counts, and a total row for every scope and listed value of the category, even at zero.
 
-    Unlike a rollup, this gives rows for empty input and none for values that are not listed.
+    A scope is the labels that its totals carry in the remaining columns, and the condition for the
+    rows that it covers. Each count is copied to the totals that cover it, so the input is computed
+    once. Unlike a rollup, this gives totals for empty input and none for unlisted values.
     """
-    cells = [
-        F.struct(
-            F.lit(name).alias("scope"),
-            F.lit(value).alias(category),
-            sum_where(covers & (F.col(category) == value), measure).alias(measure),
-        )
-        for name, covers in scopes.items()
-        for value in values
+    labels = [name for name in counts.columns if name not in (category, measure)]
+    listed = F.col(category).isin(*values)
+    totals = [
+        F.when(listed & covers, F.struct(*(F.lit(texts[name]).alias(name) for name in labels)))
+        for texts, covers in scopes
     ]
-    return counts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    lines = F.array_compact(F.array(F.struct(*labels), *totals))
+    at_zero = [(value, 0, *map(texts.get, labels)) for texts, _ in scopes for value in values]
+    copies = counts.select(category, measure, F.inline(lines))
+    return (
+        copies.unionByName(inline_table(counts.sparkSession, at_zero, copies.schema))
+        .groupBy(*labels, category)
+        .agg(F.sum(measure).alias(measure))
+        .select(*counts.columns)
+    )
 
 
 def share_within(keys: Sequence[Column | str], measure: str = "people") -> Column:

@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.functions.dates import add_years, age_in_years, in_age_range, resolve_run_date
+from placetally.functions.dates import (
+    add_years,
+    age_in_years,
+    last_birth_to_reach,
+    resolve_run_date,
+)
 from placetally.functions.sex import recode_sex
 from placetally.settings import CHILDREN, REPORTING_DATE, AgeRange
 from placetally.sources.register import Register
@@ -20,26 +25,34 @@ def with_age_and_sex(persons: DataFrame, on: Column) -> DataFrame:
     )
 
 
+def of_age_between(first_day: date, last_day: date, ages: AgeRange) -> Column:
+    """Whether someone's age is in the range on any of these days.
+
+    The test is on the birth date, which a scan can filter on, rather than on the computed age.
+    """
+    born = F.col("date_of_birth")
+    old_enough = born <= last_birth_to_reach(ages.youngest, last_day)
+    if ages.oldest is None:
+        return old_enough
+    return old_enough & (born > last_birth_to_reach(ages.oldest + 1, first_day))
+
+
 def of_age(persons: DataFrame, run_date: date | None, ages: AgeRange = CHILDREN) -> DataFrame:
     """The persons, dead or alive, whose age on the run date is in the range."""
     day = resolve_run_date(run_date)
-    # Age is computed, so the scan cannot filter on it. These wider bounds on birth it can use.
-    born = F.col("date_of_birth") <= day
-    if ages.oldest is not None:
-        born &= F.col("date_of_birth") >= date(max(day.year - ages.oldest - 1, 1), 1, 1)
-    return with_age_and_sex(persons.where(born), F.lit(day)).where(in_age_range("age_years", ages))
+    return with_age_and_sex(persons.where(of_age_between(day, day, ages)), F.lit(day))
 
 
 def summarise_notices(mortality: DataFrame) -> DataFrame:
     """Per id: its number of death notices, their first and last date, and whether one is undated."""
     return (
-        mortality.where(F.col("pmi_id").isNotNull())
+        mortality.where("pmi_id IS NOT NULL")
         .groupBy("pmi_id")
         .agg(
             F.count("*").alias("notices"),
             F.min("date_of_death").alias("first_date"),
             F.max("date_of_death").alias("last_date"),
-            F.bool_or(F.col("date_of_death").isNull()).alias("any_undated"),
+            F.bool_or(F.isnull("date_of_death")).alias("any_undated"),
         )
     )
 
@@ -52,10 +65,10 @@ def select_cohort(
     A death date in the register excludes a person, even one that lies ahead. Death notices do so
     only if all of them are dated; an undated notice leaves the death in doubt.
     """
-    confirmed_dead = summarise_notices(register.mortality).where(~F.col("any_undated"))
+    confirmed_dead = summarise_notices(register.mortality).where("NOT any_undated")
     return (
-        of_age(register.persons.where(F.col("date_of_death").isNull()), run_date, ages)
-        .join(confirmed_dead, "pmi_id", "left_anti")
+        of_age(register.persons.where("date_of_death IS NULL"), run_date, ages)
+        .join(confirmed_dead.hint("merge"), "pmi_id", "left_anti")
         .select(*MEMBER, "date_of_birth")
     )
 

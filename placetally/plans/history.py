@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.addresses import LINES
 from placetally.functions.dates import midnight, since_epoch
-from placetally.operators.ranking import nulls_last
+from placetally.operators.ranking import best_per_key, nulls_last
 from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED
 
@@ -29,32 +29,38 @@ class History:
     def usable(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"pmi_id IS NOT NULL AND ({self.usable_if})")
 
-    def newest(self, among: Column | None = None) -> Column:
-        """Aggregate: the newest of the group's rows, as a struct named after the history.
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Each person's newest usable row.
 
         Each task reduces its own rows first, so an id with most of the history costs the shuffle
-        one row per task. The result is null if ``among`` leaves no row.
+        one row per task.
         """
-        key = self._sort_key(F.struct(*self.columns))
-        first = F.min(key if among is None else F.when(among, key))
-        row = F.struct(*(first[name].alias(name) for name in self.columns))
-        return (row if among is None else F.when(first.isNotNull(), row)).alias(self.name)
+        order = [F.desc_nulls_last(ADDED), *map(F.asc_nulls_last, self.tie_breaks)]
+        return best_per_key(self.usable(rows), ["pmi_id"], order).selectExpr("pmi_id", *self.columns)
 
-    def per_person(self, rows: DataFrame, *also: Column) -> DataFrame:
-        """Per person with a usable row: the ``newest`` struct, and any further aggregates."""
-        return self.usable(rows).groupBy("pmi_id").agg(self.newest(), *also)
+    def per_person(self, rows: DataFrame) -> DataFrame:
+        """``latest``, with the row packed into a struct that is named after the history."""
+        return self.latest(rows).selectExpr("pmi_id", f"({', '.join(self.columns)}) AS {self.name}")
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Each person's newest usable row, as plain columns."""
-        return self.per_person(rows).select("pmi_id", f"{self.name}.*")
+    def newest(self, among: Column | None = None) -> Column:
+        """The same struct as an aggregate, for streams and for use beside other aggregates.
+
+        It is null if no row of the group meets the condition ``among``.
+        """
+        key = self._sort_key()
+        first = F.min(key if among is None else F.when(among, key))["row"]
+        row = F.struct(*(first[name].alias(name) for name in self.columns))
+        return (row if among is None else F.when(first.isNotNull(), row)).alias(self.name)
 
-    def beats(self, row: Column, other: Column) -> Column:
-        """Whether one ``newest`` struct displaces another. Any row displaces a missing one."""
-        return row.isNotNull() & (other.isNull() | (self._sort_key(row) < self._sort_key(other)))
+    def beats(self, row: str, other: str) -> Column:
+        """Whether one such struct column displaces another. Any row displaces a missing one."""
+        is_newer = self._sort_key(f"{row}.") < self._sort_key(f"{other}.")
+        return F.isnotnull(row) & (F.isnull(other) | is_newer)
 
-    def _sort_key(self, row: Column) -> Column:
-        fields = {name: row[name] for name in (*self.tie_breaks, ADDED)}
-        return nulls_last({"staleness": -since_epoch(fields[ADDED]), **fields})
+    def _sort_key(self, prefix: str = "") -> Column:
+        added = prefix + ADDED
+        row = nulls_last(*(prefix + name for name in self.tie_breaks), added)
+        return F.struct(F.isnull(added), -since_epoch(added), row.alias("row"))
 
 
 ADDRESSES = History(
@@ -77,8 +83,8 @@ def known_before(day: date) -> Column:
 
 
 def join_per_person(people: DataFrame, *summaries: DataFrame) -> DataFrame:
-    """Add per-person aggregates to the people, with nulls for those who have none."""
-    # The aggregates end partitioned and sorted by person, so merging needs no further shuffle.
+    """Add per-person summaries to the people, with nulls for those who have none."""
+    # The summaries end partitioned and sorted by person, so merging needs no further shuffle.
     for summary in summaries:
         people = people.join(summary.hint("merge"), "pmi_id", "left")
     return people

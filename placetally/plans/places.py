@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.columns import ColumnOrName
-from placetally.functions.text import Rewrite, match_key, rewrite
-from placetally.operators.joins import lookup_join
+from placetally.functions.text import Rewrite, match_key, rewrite, rewritten_key
+from placetally.operators.joins import fits_broadcast, lookup_join
 from placetally.operators.ranking import nulls_last
 from placetally.operators.totals import count_by
 from placetally.sources.lists import NameFix
@@ -19,19 +19,20 @@ PLACE = ("district", "subdistrict")
 
 def clean_name(name: ColumnOrName, level: str, fixes: Iterable[NameFix]) -> Column:
     """Apply the fixes for one level, ``district`` or ``subdistrict``, in their order."""
-    rewrites = [
-        Rewrite.remove(fix.find_text)
-        if fix.fix_kind == "remove"
-        else Rewrite.rename(fix.find_text, fix.new_text)
-        for fix in fixes
-        if fix.place_level == level
-    ]
-    return rewrite(name, rewrites)
+    return rewrite(name, _rewrites(level, fixes))
 
 
 def spelling(name: ColumnOrName, level: str, fixes: Iterable[NameFix]) -> Column:
-    """A raw name in the form in which it is compared with the official ones."""
-    return match_key(clean_name(name, level, fixes))
+    """A raw name, cleaned and in the form in which it is compared with the official ones."""
+    return rewritten_key(name, _rewrites(level, fixes))
+
+
+def _rewrites(level: str, fixes: Iterable[NameFix]) -> list[Rewrite]:
+    return [
+        Rewrite(fix.find_text, fix.new_text if fix.fix_kind == "rename" else None)
+        for fix in fixes
+        if fix.place_level == level
+    ]
 
 
 def conform_places(rows: DataFrame, register: Register) -> DataFrame:
@@ -65,13 +66,16 @@ def summarise_postal_map(register: Register) -> DataFrame:
     ``map_rows`` counts the code's rows and ``map_places`` lists its distinct official places.
     ``mapped`` is its preferred row: greatest district, then smallest subdistrict and suburb.
     """
-    rows = conform_places(register.postal_map.where(F.col("postal_code").isNotNull()), register)
-    first = F.min(nulls_last({name: F.col(name) for name in ("subdistrict", "suburb")}))
+    rows = conform_places(register.postal_map.where("postal_code IS NOT NULL"), register)
+    if fits_broadcast(register.postal_map):
+        # A small map is summarised in one task, which saves two shuffles.
+        rows = rows.coalesce(1)
+    first = F.min(nulls_last("subdistrict", "suburb"))
     per_district = rows.groupBy(match_key("postal_code").alias("code"), "district").agg(
         first["subdistrict"].alias("subdistrict"),
         first["suburb"].alias("suburb"),
         F.count("*").alias("rows"),
-        F.collect_set(F.when(F.col("district").isNotNull(), F.struct(*PLACE))).alias("places"),
+        F.collect_set(F.when(F.isnotnull("district"), F.struct(*PLACE))).alias("places"),
     )
     return per_district.groupBy("code").agg(
         F.max(F.struct(*PLACE, "suburb")).alias("mapped"),

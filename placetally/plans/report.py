@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.operators.ranking import number_summary
-from placetally.operators.totals import count_by, subtotal_grid
+from placetally.operators.totals import count_by, with_subtotals
 from placetally.plans.location import place_cohort
 from placetally.plans.places import PLACE
 from placetally.settings import (
@@ -57,16 +57,6 @@ def detail_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def total_rows(cells: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
-    """The nine totals as report rows. Stray and missing sex codes are in none of them."""
-    return subtotal_grid(cells, total_scopes(), "sex", REPORTED_SEXES).select(
-        *(F.col("scope").alias(level) for level in PLACE),
-        "sex",
-        F.lit(ages.label).alias("age_years"),
-        F.col("people").alias("count"),
-    )
-
-
 def section_number() -> Column:
     """0 for the province's detail rows, then 1 to 4 for the ``CLOSING_SECTIONS``."""
     return F.array_position(F.lit(list(CLOSING_SECTIONS)), F.col("district"))
@@ -78,9 +68,12 @@ def reading_order() -> list[Column | str]:
 
 
 def report_rows(cells: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
-    """Details and totals. The cells are stored first, so that both come from one computation."""
-    cells = materialize(cells)
-    return detail_rows(cells).unionByName(total_rows(cells, ages))
+    """The detail rows and the nine totals. Stray and missing sex codes are in no total."""
+    scopes = [
+        ({"district": label, "subdistrict": label, "age_years": ages.label}, covers)
+        for label, covers in total_scopes().items()
+    ]
+    return with_subtotals(detail_rows(cells), scopes, "sex", REPORTED_SEXES, "count")
 
 
 def lay_out(cells: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:

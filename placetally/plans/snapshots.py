@@ -1,51 +1,72 @@
 """The cohort and its places as they stood on past days."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import in_age_range
-from placetally.plans.cohort import summarise_notices, with_age_and_sex
+from placetally.plans.cohort import of_age_between, summarise_notices, with_age_and_sex
 from placetally.plans.history import ADDRESSES, GEOCODES, History, join_per_person, known_before
 from placetally.plans.location import place
+from placetally.plans.places import PLACE
 from placetally.settings import CHILDREN, AgeRange
 from placetally.sources.register import Register
 
 
 def place_snapshots(
-    register: Register, days: Sequence[date], ages: AgeRange = CHILDREN
+    register: Register, days: Iterable[date], ages: AgeRange = CHILDREN
 ) -> DataFrame:
     """One placed row per person and ``snapshot_date`` on which they were alive and of age.
 
     A snapshot sees the deaths and the history rows dated up to the end of its day, and undated
-    history rows. ``date_of_death`` is the earliest that any source gives. All days are computed
-    from one scan and one shuffle of each table.
+    history rows. ``date_of_death`` is the earliest that any source gives.
+
+    All days come from one scan and one shuffle of each table. A person is placed once for the
+    first day and again only for the days by which a newer row had arrived.
     """
+    days = sorted(set(days))
     people = join_per_person(
-        register.persons,
+        register.persons.where(of_age_between(days[0], days[-1], ages)),
         summarise_notices(register.mortality),
-        _newest_on_each(days, ADDRESSES, register.addresses),
-        _newest_on_each(days, GEOCODES, register.geocodes),
-    )
-    day, position, died = F.col("snapshot_date"), F.col("position"), F.col("date_of_death")
-    on_each_day = people.select(
-        "*", F.posexplode(F.lit(list(days))).alias("position", "snapshot_date")
-    ).select(
-        "snapshot_date",
-        "pmi_id",
-        "sex",
-        "date_of_birth",
-        F.least("date_of_death", "first_date").alias("date_of_death"),
-        *(F.col(name)[position].alias(name) for name in (ADDRESSES.name, GEOCODES.name)),
+        _newest_per_period(days, ADDRESSES, register.addresses),
+        _newest_per_period(days, GEOCODES, register.geocodes),
+    ).withColumn("date_of_death", F.least("date_of_death", "first_date"))
+    person = register.persons.columns
+    evidence = people.select(*person, F.inline(_stretches(len(days)))).where("is_new")
+
+    day, died = F.col("snapshot_date"), F.col("date_of_death")
+    covered = F.slice(F.lit(days), F.col("first") + 1, F.col("past_last") - F.col("first"))
+    daily = place(evidence, register).select(
+        F.explode(covered).alias("snapshot_date"), *person, *PLACE, "route"
     )
-    living = with_age_and_sex(on_each_day.where(died.isNull() | (died > day)), day)
-    return place(living.where(in_age_range("age_years", ages)), register)
+    living = with_age_and_sex(daily.where(died.isNull() | (died > day)), day)
+    return living.where(in_age_range("age_years", ages))
+
+
+def _newest_per_period(days: Sequence[date], history: History, rows: DataFrame) -> DataFrame:
+    """Per person and day: the newest row that this day is the first to see, or null."""
+    seen = [known_before(day + timedelta(days=1)) for day in days]
+    periods = [seen[0], *(now & ~before for before, now in pairwise(seen))]
+    newest = [history.newest(new).alias(f"{history.name}_{at}") for at, new in enumerate(periods)]
+    return history.usable(rows).where(seen[-1]).groupBy("pmi_id").agg(*newest)
 
 
-def _newest_on_each(days: Sequence[date], history: History, rows: DataFrame) -> DataFrame:
-    next_days = [day + timedelta(days=1) for day in days]
-    newest = F.array(*(history.newest(among=known_before(day)) for day in next_days))
-    visible = history.usable(rows).where(known_before(max(next_days)))
-    return visible.groupBy("pmi_id").agg(newest.alias(history.name))
+def _stretches(day_count: int) -> Column:
+    """For each day: the rows then in force, whether they are new, and how long they stay."""
+    names = (ADDRESSES.name, GEOCODES.name)
+    is_new = [F.lit(True)] + [
+        F.isnotnull(f"{names[0]}_{at}") | F.isnotnull(f"{names[1]}_{at}") for at in range(1, day_count)
+    ]
+    stretches, past_last = [], F.lit(day_count)
+    for at in reversed(range(day_count)):
+        in_force = [
+            F.coalesce(*(f"{name}_{earlier}" for earlier in range(at, -1, -1))).alias(name)
+            for name in names
+        ]
+        span = [F.lit(at).alias("first"), past_last.alias("past_last")]
+        stretches.append(F.struct(is_new[at].alias("is_new"), *span, *in_force))
+        past_last = F.when(is_new[at], at).otherwise(past_last)
+    return F.array(*stretches)

@@ -11,7 +11,7 @@ from placetally.functions.columns import any_of, is_true
 from placetally.functions.dates import since_epoch
 from placetally.functions.text import match_key
 from placetally.plans.cohort import select_cohort
-from placetally.plans.history import ADDRESSES, GEOCODES, join_per_person
+from placetally.plans.history import ADDRESSES, GEOCODES, History, join_per_person
 from placetally.plans.location import candidate_places, weigh_sources
 from placetally.plans.places import PLACE
 from placetally.settings import REPORTING_DATE
@@ -33,12 +33,10 @@ def newest_rows_differ(texts: Sequence[str]) -> Column:
 
 def find_ties(cohort: DataFrame, register: Register) -> DataFrame:
     """The members with a tie between addresses, between geocodes or between candidate places."""
-    address_tie = newest_rows_differ(["postal_code", *LINES]).alias("address_tie")
-    geocode_tie = newest_rows_differ(["postal_code", *PLACE]).alias("geocode_tie")
     evidence = join_per_person(
         cohort,
-        ADDRESSES.per_person(register.addresses, address_tie),
-        GEOCODES.per_person(register.geocodes, geocode_tie),
+        _newest_and_tie(ADDRESSES, register.addresses, ["postal_code", *LINES]),
+        _newest_and_tie(GEOCODES, register.geocodes, ["postal_code", *PLACE]),
     )
     districts = F.sort_array(candidate_places()["district"], asc=False)
     flags = {
@@ -53,6 +51,11 @@ def find_ties(cohort: DataFrame, register: Register) -> DataFrame:
     )
 
 
+def _newest_and_tie(history: History, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    tie = newest_rows_differ(texts).alias(f"{history.name}_tie")
+    return history.usable(rows).groupBy("pmi_id").agg(history.newest(), tie)
+
+
 def tie_exposure(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:

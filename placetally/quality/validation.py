@@ -13,6 +13,7 @@ from placetally.operators.joins import salted_join
 from placetally.operators.rows import union_all
 from placetally.operators.skew import HotKeys
 from placetally.operators.totals import count_by
+from placetally.session import side_by_side
 from placetally.settings import REPORTED_SEXES, REPORTING_DATE
 from placetally.sources.folders import output_folder
 from placetally.sources.register import Register
@@ -58,11 +59,13 @@ def validate(register: Register, folder: str, run_date: date | None = None) -> D
     """
     all_checks = checks_by_table(resolve_run_date(run_date))
     register.check_schemas(all_checks)
-    summaries = []
-    for table, checks in all_checks.items():
+
+    def check(table: str) -> DataFrame:
+        checks = all_checks[table]
         quarantine = replace_table(_failing_rows(register, table, checks), f"{folder}/{table}")
-        summaries.append(_summarise(quarantine, table, checks, register.table(table).count()))
-    return union_all(*summaries)
+        return _summarise(quarantine, table, checks, register.table(table).count())
+
+    return union_all(*side_by_side(register.spark, check, all_checks))
 
 
 def _failing_rows(register: Register, table: str, checks: Mapping[str, Column]) -> DataFrame:

@@ -1,15 +1,25 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_JOBS_AT_ONCE = 6
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # The jobs share most of their stages, so generated code is worth keeping between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -21,3 +31,12 @@ def build_session(
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("placetally").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit each item's independent Spark jobs at once, so small ones do not idle the cluster."""
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placetally.sources.lists import AddressRule, NameFix, read_list
 from placetally.sources.schemas import SCHEMAS, schema_problems
 
-# Opens a table by name: with its declared schema if the flag is set, else as it is stored.
+# Opens a table by name: with just its declared columns if the flag is set, else as it is stored.
 TableOpener = Callable[[str, bool], DataFrame]
 
 
@@ -57,13 +57,15 @@ class Register:
             raise KeyError(f"not tables of the register: {sorted(unknown)}")
 
         def opener(name: str, declared: bool) -> DataFrame:
-            return tables[name] if name in tables else self._opener(name, declared)
+            if name not in tables:
+                return self._opener(name, declared)
+            return tables[name].select(*SCHEMAS[name].names) if declared else tables[name]
 
         return Register(self.spark, opener)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._opener(name, True).selectExpr(*SCHEMAS[name].names)
+            self._opened[name] = self._opener(name, True)
         return self._opened[name]
 
     def check_schemas(self, names: Iterable[str]) -> None:

@@ -14,7 +14,6 @@ from placetally.plans.report import (
     reading_order,
     report_rows,
     section_number,
-    total_rows,
     total_scopes,
 )
 from placetally.settings import REPORTING_DATE
@@ -40,7 +39,8 @@ def total_lines(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the report's nine total rows."""
-    return total_rows(cell_counts(spark, data_dir, run_date=run_date))
+    rows = report_rows(cell_counts(spark, data_dir, run_date=run_date))
+    return rows.where(rows.district.isin(*total_scopes()))
 
 
 def totals_of_any_sex(

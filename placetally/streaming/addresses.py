@@ -19,7 +19,8 @@ def track_current_addresses(addresses: DataFrame, folder: str, every: str | None
 
     The state is one row per person, however long their history.
     """
-    current = ADDRESSES.per_person(addresses, F.count("*").alias("rows_seen"))
+    people = ADDRESSES.usable(addresses).groupBy("pmi_id")
+    current = people.agg(ADDRESSES.newest(), F.count("*").alias("rows_seen"))
     return keep_table(current.select("pmi_id", "address.*", "rows_seen"), ["pmi_id"], folder, every)
 
 

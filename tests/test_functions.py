@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from placetally.functions import text
 from placetally.functions.dates import age_in_years, epoch_seconds, resolve_run_date, years_before
 from placetally.functions.sex import recode_sex
-from placetally.functions.text import Rewrite, contains_any, match_key, rewrite, trigrams
+from placetally.functions.text import (
+    Rewrite,
+    contains_any,
+    match_key,
+    rewrite,
+    rewritten_key,
+    trigrams,
+)
 from placetally.plans.cohort import of_age
 from placetally.settings import AgeRange
 from tests.support import moment, rows_of
@@ -59,9 +66,10 @@ def test_sex_codes(table):
 def test_rewrites_equal_editing_step_by_step(table, padding, edits, others):
     values = others + [pattern.format(find.upper()) for find, _ in edits for pattern in ("{} ", "a{0}{0}")]
     edits = edits + [("never there", None)] * padding
-    rewrites = [Rewrite.remove(old) if new is None else Rewrite.rename(old, new) for old, new in edits]
-    results = evaluate(table, [*values, None], "string", rewrite("value", rewrites))
-    assert results == [*(edited(value, edits) for value in values), None]
+    rewrites = [Rewrite(*edit) for edit in edits]
+    both = F.array(rewrite("value", rewrites), rewritten_key("value", rewrites))
+    expected = [[done, done.rstrip(" ").lower()] for done in (edited(v, edits) for v in values)]
+    assert evaluate(table, [*values, None], "string", both) == [*expected, [None, None]]
 
 
 def test_trigrams_are_made_of_code_points(table):

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from placetally.operators import graph, joins, similarity
+from placetally.operators import joins, similarity
 from placetally.operators.graph import connected_components, nearest_source
 from placetally.operators.joins import lookup_join, salted_join
 from placetally.operators.ranking import number_rows
@@ -91,7 +91,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
-    monkeypatch.setattr(graph, "SKEW_CHECK_ROWS", 5_000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     chance = random.Random(4)
     links = [(n, n + 1) for n in range(-1_000, 1_000)]
     links += [(50_000, n) for n in range(10_000, 16_000)]
@@ -103,7 +103,8 @@ def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
 
 
 @pytest.mark.parametrize("chain", [0, 9])
-def test_nearest_sources_by_hops_and_then_by_preference(table, chain):
+def test_nearest_sources_by_hops_and_then_by_preference(table, chain, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
     chance = random.Random(5)
     members = [(chance.randrange(300), f"home {chance.randrange(120)}") for _ in range(500)]
     members += [(1_000 + n + end, f"link {n}") for n in range(chain) for end in (0, 1)]

@@ -14,6 +14,8 @@ from placetally.reports.vital import births_by_first_place
 from placetally.sources.schemas import PERSON_TABLES
 from tests.support import defined_rows, plan_of, rows_of
 
+LIMITED_BEFORE_SHUFFLE = r"Exchange.*\n.*WindowGroupLimit.*Partial"
+
 
 @pytest.mark.parametrize("job", [assign_location, location_candidates, cohort_flow_balance])
 def test_placing_scans_each_source_once_and_shuffles_it_once(spark, sample_dir, job):
@@ -22,7 +24,7 @@ def test_placing_scans_each_source_once_and_shuffles_it_once(spark, sample_dir,
     assert [scans.count(table) for table in PERSON_TABLES] == [1, 1, 1, 1]
     plan = plan_of(result)
     assert plan.count("Exchange hashpartitioning(pmi_id") == len(PERSON_TABLES)
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_histories_are_filtered_in_the_scan_and_reduced_before_the_shuffle(spark, sample_dir):
@@ -30,8 +32,9 @@ def test_histories_are_filtered_in_the_scan_and_reduced_before_the_shuffle(spark
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(result, "formatted")))
     assert "EqualTo(is_active,1)" in pushed
     assert "Or(IsNotNull(district),IsNotNull(postal_code))" in pushed
-    assert "GreaterThanOrEqual(date_of_birth,2004-01-01)" in pushed
-    assert len(re.findall(r"Exchange hashpartitioning\(pmi_id.*\n.*partial_min", plan_of(result))) == 2
+    assert "GreaterThan(date_of_birth,2004-02-29)" in pushed
+    plan = plan_of(result)
+    assert len(re.findall(LIMITED_BEFORE_SHUFFLE, plan)) == plan.count("Window [") == 2
 
 
 @pytest.mark.parametrize("job", [classify_by_rules, conform_hierarchy])
@@ -41,7 +44,7 @@ def test_row_by_row_jobs_do_not_shuffle(spark, sample_dir, job):
 
 @pytest.mark.parametrize("job", [audit_sample, births_by_first_place])
 def test_top_rows_per_key_are_limited_before_the_shuffle(spark, sample_dir, job):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(job(spark, sample_dir)))
+    assert re.search(LIMITED_BEFORE_SHUFFLE, plan_of(job(spark, sample_dir)))
 
 
 def test_lookups_too_large_to_broadcast_give_the_same_places(spark, messy_dir, monkeypatch):
