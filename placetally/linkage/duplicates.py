@@ -11,6 +11,8 @@ from placetally.operators.graph import connected_components, link_by_shared_key
 from placetally.operators.joins import salted_join
 from placetally.operators.skew import HotKeys
 from placetally.plans.cohort import select_cohort
+from placetally.plans.location import place_cohort
+from placetally.plans.places import PLACE
 from placetally.settings import KNOWN_SEXES, REPORTING_DATE
 from placetally.sources.folders import materialize
 from placetally.sources.register import Register
@@ -25,16 +27,40 @@ def possible_sexes() -> Column:
 def duplicate_groups(cohort: DataFrame, addresses: DataFrame) -> DataFrame:
     """Members chained together by the same birth date, a shared home and compatible sexes."""
     hot = HotKeys.measure(addresses, ["pmi_id"])
-    residents = salted_join(homes_given(addresses), cohort, ["pmi_id"], hot=hot)
+    entries = cohort.select("pmi_id", "sex", "date_of_birth")
+    residents = salted_join(homes_given(addresses), entries, ["pmi_id"], hot=hot)
     keys = ["date_of_birth", *HOME, "sex"]
     members = residents.withColumn("sex", F.explode(possible_sexes())).select("pmi_id", *keys)
     groups = connected_components(link_by_shared_key(materialize(members), "pmi_id", keys))
     return groups.toDF("pmi_id", "survivor_id", "group_size")
 
 
+def count_without_duplicates(placed: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per place: its people as registered, and with each group counted once, under its survivor."""
+    people = materialize(placed.select("pmi_id", "sex", "date_of_birth", *PLACE))
+    surplus = F.count_if(F.col("survivor_id") != F.col("pmi_id"))
+    return (
+        people.join(duplicate_groups(people, addresses), "pmi_id", "left")
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("registered"),
+            surplus.alias("surplus"),
+            (F.count("*") - surplus).alias("people"),
+        )
+    )
+
+
 def duplicate_registrations(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Group the children who seem to be registered twice, and pick one surviving id per group."""
     register = Register.from_folder(spark, data_dir)
     return duplicate_groups(select_cohort(register, run_date), register.addresses)
+
+
+def deduplicated_counts(
+    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+) -> DataFrame:
+    """Show by how much repeated registrations inflate each subdistrict's count of children."""
+    register = Register.from_folder(spark, data_dir)
+    return count_without_duplicates(place_cohort(register, run_date), register.addresses)

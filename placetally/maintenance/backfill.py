@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from placetally.functions.dates import resolve_run_date, years_before
 from placetally.operators.totals import count_by
@@ -13,9 +12,10 @@ from placetally.plans.report import CELL
 from placetally.plans.snapshots import place_snapshots
 from placetally.session import side_by_side
 from placetally.settings import REPORTING_DATE
-from placetally.sources.folders import is_complete, materialize, output_folder
+from placetally.sources.folders import is_complete, list_folder, materialize, output_folder
+from placetally.sources.lists import inline_table
 from placetally.sources.register import Register
-from placetally.sources.sinks import read_table, replace_table
+from placetally.sources.sinks import replace_table
 
 # Every day in a pass widens the shuffled rows, so a long backfill takes several passes.
 DAYS_PER_PASS = 12
@@ -45,7 +45,14 @@ class ReportHistory:
         return missing
 
     def read(self) -> DataFrame:
-        return read_table(self.register.spark, self.folder, StructType.fromDDL(_SCHEMA))
+        """All finished slices."""
+        spark = self.register.spark
+        slices = [f"{self.folder}/{name}" for name in list_folder(spark, self.folder)]
+        finished = [folder for folder in slices if is_complete(spark, folder)]
+        if not finished:
+            return inline_table(spark, [], _SCHEMA)
+        rows = spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(*finished)
+        return rows.select("snapshot_date", *CELL, "people")
 
     def _rebuild_together(self, days: Sequence[date]) -> None:
         placed = place_snapshots(self.register, days)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.text import jaccard, trigrams
@@ -48,20 +48,28 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, threshold: f
 
 
 def _texts_with_company(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """The distinct texts that are not alone in their block, each with an id and its trigrams."""
+    """The distinct texts that are not alone in their block, each with an id and its trigrams.
+
+    Each trigram flips one bit of the text's ``signature``, so two texts differ in at least as many
+    trigrams as their signatures do in bits.
+    """
     distinct = materialize(
-        rows.select(*block, text)
+        rows.select(*block, F.col(text).alias("text"))
         .distinct()
-        .select(F.struct(*block).alias("block"), F.xxhash64(*block).alias("bucket"), text)
+        .select(F.struct(*block).alias("block"), F.xxhash64(*block).alias("bucket"), "text")
     )
     sizes = count_by(distinct, ["bucket"], "texts").where(F.col("texts") > 1)
-    return salted_join(distinct, sizes, ["bucket"]).select(
-        F.monotonically_increasing_id().alias("id"),
-        "block",
-        "bucket",
-        "texts",
-        F.col(text).alias("text"),
-        trigrams(text).alias("grams"),
+    texts = salted_join(distinct, sizes, ["bucket"]).withColumn("grams", trigrams("text"))
+
+    def flip(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram)))
+
+    return texts.withColumns(
+        {
+            "id": F.monotonically_increasing_id(),
+            "size": F.size("grams"),
+            "signature": F.aggregate("grams", F.lit(0).cast("bigint"), flip),
+        }
     )
 
 
@@ -72,47 +80,49 @@ def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     trigrams first, which keeps candidates few. ``room`` counts the text's trigrams from this one
     on, the most that it could then share, and ``texts`` bounds the texts that have this one.
     """
-    described = texts.withColumn("size", F.size("grams"))
-    in_small, in_large = split(described, F.col("texts") <= LARGEST_SMALL_BLOCK)
+    about = ["id", "size", "signature"]
+    in_small, in_large = split(texts, F.col("texts") <= LARGEST_SMALL_BLOCK)
 
     hashed = F.sort_array(F.transform("grams", lambda gram: F.xxhash64("bucket", gram)))
-    by_hash = in_small.select("id", "size", "texts", F.posexplode(hashed).alias("behind", "token"))
+    by_hash = in_small.select(*about, "texts", F.posexplode(hashed).alias("behind", "token"))
 
-    tokens = in_large.select("id", "size", "bucket", F.explode("grams").alias("gram")).select(
-        "id", "size", F.xxhash64("bucket", "gram").alias("token")
-    )
+    grams = in_large.select(*about, "bucket", F.explode("grams").alias("gram"))
+    tokens = grams.select(*about, F.xxhash64("bucket", "gram").alias("token"))
     shared = count_by(tokens, ["token"], "texts").where(F.col("texts") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("texts", "token")), asc=False)
     by_rarity = (
         salted_join(tokens, shared, ["token"])
-        .groupBy("id", "size")
+        .groupBy(*about)
         .agg(commonest_first.alias("ranked"))
-        .select("id", "size", F.posexplode("ranked").alias("behind", "entry"))
-        .select("id", "size", "behind", "entry.*")
+        .select(*about, F.posexplode("ranked").alias("behind", "entry"))
+        .select(*about, "behind", "entry.*")
     )
     return (
         by_hash.unionByName(by_rarity)
-        .select("id", "size", "texts", "token", (F.col("behind") + 1).alias("room"))
+        .select(*about, "texts", "token", (F.col("behind") + 1).alias("room"))
         .where(F.col("room") >= F.col("size") * (threshold - _SLACK))
     )
 
 
-def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of ids that share a rare trigram and have room to share enough others."""
+def _candidates(leading: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of ids that share a leading trigram and could share enough others."""
     needed_share = threshold / (1 + threshold) - _SLACK
-    partitions = int(rare.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(leading.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.least(F.ceil(F.col("texts") / TEXTS_PER_PIECE), F.lit(partitions))
-    longer = rare.withColumn("piece", F.pmod(F.xxhash64("id"), pieces))
-    shorter = rare.where(F.col("room") >= 2 * F.col("size") * needed_share).select(
+    longer = leading.withColumn("piece", F.pmod(F.xxhash64("id"), pieces))
+    shorter = leading.where(F.col("room") >= 2 * F.col("size") * needed_share).select(
         "token",
         F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "room")),
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "signature", "room")),
     )
-    needed = (F.col("size") + F.col("other_size")) * needed_share
+    sizes = F.col("size") + F.col("other_size")
+    unshared = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
+    most_shared = F.least("room", "other_room", (sizes - unshared) / 2)
     return (
-        longer.join(shorter, ["token", "piece"])
+        longer.join(shorter.hint("merge"), ["token", "piece"])
+        .where(F.col("id") != F.col("other_id"))
+        .where(most_shared >= sizes * needed_share)
         .where(F.struct("other_size", "other_id") < F.struct("size", "id"))
-        .where(F.least("room", "other_room") >= needed)
         .select("id", "other_id")
         .distinct()
     )

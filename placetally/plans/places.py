@@ -108,18 +108,19 @@ def clean_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every geocode its official place, and say how that relates to the names it came with."""
     register = Register.from_folder(spark, data_dir)
-    given = {
-        f"given_{level}": F.coalesce(spelling(level, level, register.name_fixes), F.lit(""))
+    district, subdistrict = (
+        F.coalesce(spelling(f"given.{level}", level, register.name_fixes), F.lit(""))
         for level in PLACE
-    }
-    rejected = F.when(F.col("given_subdistrict") == "", "missing").otherwise("unmatched")
+    )
+    rejected = F.when(subdistrict == "", "missing").otherwise("unmatched")
     status = (
-        F.when(F.col("subdistrict").isNull(), rejected)
+        F.when(F.isnull("subdistrict"), rejected)
         .when(F.col("given_district") == match_key("district"), "confirmed")
         .when(F.col("given_district") == "", "filled")
         .otherwise("overruled")
     )
-    conformed = conform_places(register.geocodes.withColumns(given), register)
+    geocodes = register.geocodes.withColumn("given", F.struct(*PLACE))
+    conformed = conform_places(geocodes, register).withColumn("given_district", district)
     return conformed.select("pmi_id", ADDED, *PLACE, status.alias("status"))
 
 

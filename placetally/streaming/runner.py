@@ -1,6 +1,7 @@
 """Starting the streams that keep live tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,14 @@ from placetally.sources.folders import scratch_scope
 from placetally.sources.schemas import SCHEMAS
 from placetally.sources.versioned import VersionedTable
 
+# State that is never dropped outgrows the executors' heap, where Spark keeps it by default.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _POLL_SECONDS = 1
 
 
@@ -62,13 +71,22 @@ def for_each_batch(
             store(batch, batch_no)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store_and_tidy)
-        .option("checkpointLocation", progress_folder)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", progress_folder).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in the block the ``STATE_SETTINGS`` that the session leaves open."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def keep_table(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> LiveTable:

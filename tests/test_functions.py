@@ -44,8 +44,8 @@ def age(born, on):
 
 
 def test_match_key_ignores_only_case_and_trailing_spaces(table):
-    values = ["ÉCLUSE  ", " a", "a\t", "a ", "   ", None]
-    keys = ["écluse", " a", "a\t", "a ", "", None]
+    values = ["ÉCLUSE  ", " a", "a\t", "a\xa0", "   ", None]
+    keys = ["écluse", " a", "a\t", "a\xa0", "", None]
     assert evaluate(table, values, "string", match_key("value")) == keys
 
 

@@ -45,7 +45,7 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_unfinished(messy, messy_
 
     assert set(finished) < set(files_below(tmp_path / "stages"))
     for name in STAGES:
-        assert rows_of(run.stage(name)) == defined_rows(name.removesuffix("_refresh"), messy_dir)
+        assert rows_of(run.stage(name)) == defined_rows(name, messy_dir)
     assert rows_of(run.report()) == defined_rows("population_report", messy_dir)
 
     run.start(REPORTING_DATE, stop_after="living_cohort")

@@ -127,8 +127,9 @@ def test_nearest_sources_by_hops_and_then_by_preference(table, chain, monkeypatc
 def test_similar_pairs_are_exactly_those_of_comparing_all(table, threshold, monkeypatch):
     monkeypatch.setattr(similarity, "TEXTS_PER_PIECE", 10)
     chance = random.Random(6)
+    blocks = [1] * 12 + [None] * 4 + [2, 3, 4, 5]
     rows = [
-        (chance.choice([1, 1, 1, 2, None]), "".join(chance.choices("ab🏠 ", k=chance.randrange(12))))
+        (chance.choice(blocks), "".join(chance.choices("ab🏠 ", k=chance.randrange(12))))
         for _ in range(700)
     ]
     found = similar_pairs(table([*rows, (1, None)], "block int, line string"), ["block"], "line", threshold)

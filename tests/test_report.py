@@ -10,7 +10,6 @@ from placetally.plans.location import ASSIGNED, place_cohort
 from placetally.plans.report import (
     build_report,
     population_report,
-    population_report_refresh,
     publish_to_catalog,
     refresh_report,
 )
@@ -19,9 +18,7 @@ from placetally.settings import REPORTING_DATE, AgeRange
 from placetally.sources.register import Register
 from tests.messy import messy_tables
 from tests.support import (
-    DEFINITIONS,
     address,
-    assert_matches_sql,
     day,
     defined_rows,
     geocode,
@@ -176,11 +173,6 @@ def test_sections_and_totals(report):
     ]
 
 
-def test_the_published_table_is_the_defined_report(spark, data_dir):
-    published = population_report_refresh(spark, data_dir)
-    assert_matches_sql(published, DEFINITIONS["population_report"], data_dir)
-
-
 def test_order_and_repeats_of_the_input_do_not_matter(spark, messy_dir, tmp_path):
     shuffle = random.Random(2).sample
     tables = {name: rows * (1 if name == "persons" else 2) for name, rows in messy_tables(1).items()}

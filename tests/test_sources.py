@@ -26,7 +26,7 @@ def stored(spark, tmp_path):
 
 
 def test_every_short_awkward_text_survives_delimited_files(spark, table, tmp_path):
-    alphabet = '",\\\r\n \ta#﻿'
+    alphabet = '",\\\r\n \ta#\0\ufeff'
     texts = ["".join(chars) for n in range(5) for chars in itertools.product(alphabet, repeat=n)]
     texts += [None, "NULL", "\\N", "0012", "é🏠" * 20_000]
     times = ["1900-01-01", "2021-03-14 02:30:00.000001", "0001-01-01", "9999-12-31 23:59:59", None]
