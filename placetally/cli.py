@@ -116,7 +116,9 @@ def _register(spark: SparkSession, options: Options) -> Register:
         register = Register.from_folder(spark, options.data)
     else:
         register = Register.from_catalog(spark, dict(pair.split("=", 1) for pair in options.table))
-    return register.with_tables(**PRESETS[options.preset].tables(spark)) if options.preset else register
+    if options.preset:
+        return register.with_tables(**PRESETS[options.preset].tables(spark))
+    return register
 
 
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
@@ -124,7 +126,9 @@ def _job_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _run_job(job: Job, spark: SparkSession, options: Options) -> DataFrame:
-    values = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
+    values = {
+        parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)
+    }
     return job(spark, options.data, **values)
 
 
@@ -132,7 +136,9 @@ def _publish_report(spark: SparkSession, options: Options) -> DataFrame:
     """Count the cohort by place, sex and age, and replace the published report."""
     ages = AgeRange(*options.ages) if options.ages else CHILDREN
     report = build_report(_register(spark, options), options.run_date, ages)
-    return publish(report, options.to) if options.to else publish_to_catalog(report, options.to_table)
+    return publish(report, options.to) if options.to else publish_to_catalog(
+        report, options.to_table
+    )
 
 
 def _run_stages(spark: SparkSession, options: Options) -> DataFrame:
@@ -166,7 +172,9 @@ def _follow(spark: SparkSession, options: Options) -> DataFrame:
 
 def _start_live_table(register: Register, options: Options) -> LiveTable:
     def stream(table: str) -> DataFrame:
-        return read_stream(register.spark, table, f"{options.inbox}/{table}", options.files_per_batch)
+        return read_stream(
+            register.spark, table, f"{options.inbox}/{table}", options.files_per_batch
+        )
 
     where = {"folder": options.store, "every": options.every}
     dated = {**where, "run_date": options.run_date}

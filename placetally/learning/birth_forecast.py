@@ -30,7 +30,10 @@ def forecast_year(monthly: DataFrame, first_year: int, year: int) -> DataFrame:
     forecast draws only on the years from ``first_year`` up to the one before ``year``.
     """
     counts = monthly.select(
-        "district", F.year("birth_month").alias("year"), F.month("birth_month").alias("month"), "births"
+        "district",
+        F.year("birth_month").alias("year"),
+        F.month("birth_month").alias("month"),
+        "births",
     )
     is_past = F.col("year").between(first_year, year - 1)
     totals = _yearly_forecast(counts.where(is_past), first_year, year - 1)
@@ -79,7 +82,7 @@ def _yearly_forecast(past: DataFrame, first_year: int, last_year: int) -> DataFr
 
 
 def _smooth(series: Column, rates: Column) -> Column:
-    """The squared ``error`` of predicting each year from those before, the ``level`` and ``trend``."""
+    """The last ``level`` and ``trend``, and the squared ``error`` of the forecasts on the way."""
 
     def state(error: Column, level: Column, trend: Column) -> Column:
         return F.struct(error.alias("error"), level.alias("level"), trend.alias("trend"))

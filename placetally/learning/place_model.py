@@ -51,7 +51,9 @@ def label_addresses(people: DataFrame, register: Register) -> DataFrame:
         F.coalesce("subdistrict", F.when(elsewhere, OUTSIDE_PROVINCE)),
     )
     split = F.when(label.isNull(), UNLABELLED).otherwise(holdout_split())
-    return judged.select("pmi_id", split.alias("split"), label.alias("label"), *LINES, "postal_code")
+    return judged.select(
+        "pmi_id", split.alias("split"), label.alias("label"), *LINES, "postal_code"
+    )
 
 
 def with_clues(addresses: DataFrame) -> DataFrame:

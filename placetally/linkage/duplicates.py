@@ -19,7 +19,7 @@ from placetally.sources.register import Register
 
 
 def possible_sexes() -> Column:
-    """The recorded sex, or both if it is not known. Two entries are compatible if they share one."""
+    """The recorded sex, or both if it is not known. Entries that share one are compatible."""
     sex = F.col("sex")
     return F.when(sex.isin(*KNOWN_SEXES), F.array(sex)).otherwise(F.lit(list(KNOWN_SEXES)))
 

@@ -32,7 +32,9 @@ def spells(addresses: DataFrame) -> DataFrame:
     Inactive rows count, since they record where someone used to live. Of addresses taken down at
     the same instant, the one with the smallest code and line counts.
     """
-    usable = addresses.where(f"pmi_id IS NOT NULL AND postal_code IS NOT NULL AND {ADDED} IS NOT NULL")
+    usable = addresses.where(
+        f"pmi_id IS NOT NULL AND postal_code IS NOT NULL AND {ADDED} IS NOT NULL"
+    )
     smallest = F.min(nulls_last("postal_code", "address_line1"))
     address = F.struct(
         *(match_key(smallest[name]).alias(name) for name in ("address_line1", "postal_code"))

@@ -21,7 +21,8 @@ from placetally.sources.sinks import replace_table
 DAYS_PER_PASS = 12
 
 _SCHEMA = """
-    snapshot_date date, district string, subdistrict string, sex string, age_years int, people bigint
+    snapshot_date date, district string, subdistrict string, sex string, age_years int,
+    people bigint
 """
 
 

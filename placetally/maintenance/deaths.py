@@ -14,6 +14,7 @@ _PEOPLE = """
     pmi_id bigint, sex string, date_of_birth date, date_of_death date,
     death_source string, dates_conflict boolean, has_undated_notice boolean
 """
+_STRAYS = "pmi_id bigint, date_of_death date, copies bigint"
 _NOTICE = ["pmi_id", "date_of_death"]
 
 
@@ -22,9 +23,7 @@ class DeathRegister:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.people = VersionedTable(spark, f"{folder}/people", ["pmi_id"], _PEOPLE)
-        self.quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", _NOTICE, "pmi_id bigint, date_of_death date, copies bigint"
-        )
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _NOTICE, _STRAYS)
 
     def start(self, persons: DataFrame) -> None:
         """Store the register as it stands, without any notice."""

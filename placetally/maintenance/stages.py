@@ -74,7 +74,7 @@ class StagedRun:
         self._attempt(run_no, 1, resolve_run_date(run_date), set(), stop_after)
 
     def resume(self, stop_after: str | None = None) -> None:
-        """Finish the latest run for its own run date, redoing any stage that was left unfinished."""
+        """Finish the latest run for its own run date, redoing any stage left unfinished."""
         entries = self._latest_run()
         if not entries:
             raise FileNotFoundError(f"there is no run to resume in {self.folder}")
@@ -117,7 +117,9 @@ class StagedRun:
         replace_table(self.stage("population_report_refresh"), f"{self.folder}/{REPORT_TABLE}")
 
     def _record(self, *entry: object) -> None:
-        inline_table(self.spark, [entry], _JOURNAL).write.parquet(f"{self.folder}/journal", "append")
+        inline_table(self.spark, [entry], _JOURNAL).write.parquet(
+            f"{self.folder}/journal", "append"
+        )
 
     def _latest_run(self) -> list[Row]:
         journal = read_table(self.spark, f"{self.folder}/journal", StructType.fromDDL(_JOURNAL))

@@ -44,7 +44,7 @@ def of_age(persons: DataFrame, run_date: date | None, ages: AgeRange = CHILDREN)
 
 
 def summarise_notices(mortality: DataFrame) -> DataFrame:
-    """Per id: its number of death notices, their first and last date, and whether one is undated."""
+    """Per id: its number of death notices, their first and last date, and if one is undated."""
     return (
         mortality.where("pmi_id IS NOT NULL")
         .groupBy("pmi_id")

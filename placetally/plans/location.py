@@ -73,7 +73,9 @@ def resolve(evidence: DataFrame, register: Register) -> DataFrame:
     """Add each person's preferred suburb and official place, or nulls. Needs no shuffle."""
     suburb, district, subdistrict = mapped = [F.col(f"mapped.{name}") for name in LOCALITY]
     map_is_preferred = (
-        F.when(~district.eqNullSafe(F.col("district")), district == F.greatest(district, "district"))
+        F.when(
+            ~district.eqNullSafe(F.col("district")), district == F.greatest(district, "district")
+        )
         .when(subdistrict != F.col("subdistrict"), subdistrict < F.col("subdistrict"))
         .otherwise(suburb == F.least(suburb, "suburb"))
     )
@@ -119,7 +121,8 @@ def list_candidates(evidence: DataFrame, register: Register) -> DataFrame:
     # The offers are distinct, so the only possible repeat is one that equals the person's own row.
     repeats_own = F.struct(*offered.values()) == F.struct(*LOCALITY)
     joined = lookup_join(rows, offers, ["code"], sized_by=register.postal_map)
-    return update_where(joined.where(~(from_map & repeats_own)), from_map, offered).select(*CANDIDATE)
+    distinct = joined.where(~(from_map & repeats_own))
+    return update_where(distinct, from_map, offered).select(*CANDIDATE)
 
 
 def choose_candidate(candidates: DataFrame, register: Register) -> DataFrame:

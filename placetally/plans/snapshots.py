@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.functions.columns import any_of
 from placetally.functions.dates import in_age_range
 from placetally.plans.cohort import of_age_between, summarise_notices, with_age_and_sex
 from placetally.plans.history import ADDRESSES, GEOCODES, History, join_per_person, known_before
@@ -58,7 +59,7 @@ def _stretches(day_count: int) -> Column:
     """For each day: the rows then in force, whether they are new, and how long they stay."""
     names = (ADDRESSES.name, GEOCODES.name)
     is_new = [F.lit(True)] + [
-        F.isnotnull(f"{names[0]}_{at}") | F.isnotnull(f"{names[1]}_{at}") for at in range(1, day_count)
+        any_of(F.isnotnull(f"{name}_{at}") for name in names) for at in range(1, day_count)
     ]
     stretches, past_last = [], F.lit(day_count)
     for at in reversed(range(day_count)):

@@ -19,7 +19,9 @@ class Preset:
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three lists as tables, to be passed to ``Register.with_tables``."""
-        pairs = [(district, name) for district, names in self.subdistricts.items() for name in names]
+        pairs = [
+            (district, name) for district, names in self.subdistricts.items() for name in names
+        ]
         rows = {
             "place_hierarchy": [(row_id, *pair) for row_id, pair in enumerate(pairs, start=1)],
             "name_fixes": self.name_fixes,
@@ -64,7 +66,9 @@ WESTERN_CAPE = Preset(
     # Municipal titles and former names that the geocoder and the postal map use for these places.
     name_fixes=(
         NameFix(1, "district", "rename", "Cape Town Metro", "Cape Town"),
-        NameFix(2, "district", "rename", "City of Cape Town Metropolitan Municipality", "Cape Town"),
+        NameFix(
+            2, "district", "rename", "City of Cape Town Metropolitan Municipality", "Cape Town"
+        ),
         NameFix(3, "district", "remove", "District Municipality"),
         NameFix(4, "district", "rename", "Eden", "Garden Route"),
         NameFix(5, "subdistrict", "remove", "cape town "),

@@ -1,4 +1,4 @@
-"""Accounting for a run: people per route, the report against the cohort, and a hand-check sample."""
+"""Accounting for a run: people per route, the report against the cohort, and a sample to check."""
 
 from datetime import date
 
@@ -50,9 +50,11 @@ def count_routes(placed: DataFrame) -> DataFrame:
 def reconcile(cohort: DataFrame, report: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
     """Compare a report with its cohort, by sex. Raises ``ReconciliationError`` if they disagree.
 
-    ``left_out`` is no error: it counts the people whose stray sex code keeps them out of all totals.
+    ``left_out`` is no error: it counts the people whose stray sex code keeps them out of totals.
     """
-    totals = {"province_total": PROVINCE_TOTAL, "outside_total": OUTSIDE_TOTAL, "grand_total": GRAND_TOTAL}
+    totals = {
+        "province_total": PROVINCE_TOTAL, "outside_total": OUTSIDE_TOTAL, "grand_total": GRAND_TOTAL
+    }
     by_sex = (
         report.unionByName(count_by(cohort, ["sex"]), allowMissingColumns=True)
         .groupBy("sex")

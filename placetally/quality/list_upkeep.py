@@ -81,7 +81,7 @@ def score_rules(people: DataFrame, register: Register) -> DataFrame:
 
 
 def mine_rules(placed: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
-    """Suburb lines of people labelled outside that nearly always mean one place among the resolved."""
+    """Suburb lines of people labelled outside that mostly mean one place among the resolved."""
     phrase = F.lower(F.trim("address_line3"))
     resolved, outside = (F.col("route") == route for route in (Route.RESOLVED, Route.OUTSIDE))
     counts = count_by(placed.where(phrase != ""), [phrase.alias("phrase"), "route", *PLACE])
@@ -106,7 +106,9 @@ def mine_rules(placed: DataFrame, min_support: int, min_confidence: float) -> Da
 def place_name_suggestions(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
     """List the spellings that the hierarchy rejects, each with the official name it may mean."""
     register = Register.from_folder(spark, data_dir)
-    return suggest_names(rejected_spellings(register.geocodes, register), register.places, max_edits)
+    return suggest_names(
+        rejected_spellings(register.geocodes, register), register.places, max_edits
+    )
 
 
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def vote_on_codes(geocodes: DataFrame, register: Register) -> DataFrame:
 
 
 def share_among_candidates(evidence: DataFrame, register: Register) -> DataFrame:
-    """Per official place: the people reported there, against an even split over their candidates."""
+    """Per official place: the people reported there, against an even split over candidates."""
     # People with the same candidates are counted first, so only those few lists are unfolded.
     lists = count_by(weigh_sources(evidence, register), [candidate_places().alias("places")])
     preference = Window.partitionBy("places").orderBy(F.desc("district"), "subdistrict")

@@ -66,7 +66,9 @@ def frequent_texts(rows: DataFrame, text: Column, share: float, tolerance: float
     )
     # Grouping by a constant yields no row for no input, where merging no sketches would fail.
     merged = parts.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
+        F.expr(
+            f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
+        ).alias("top"),
         F.sum("rows").alias("total"),
     )
     listed = merged.select("total", F.inline("top").alias("text", "rows"))

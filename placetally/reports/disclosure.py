@@ -40,7 +40,9 @@ def mask_and_round(report: DataFrame) -> DataFrame:
     count = F.col("count")
     nearest = F.floor(count / ROUNDING_STEP + 0.5) * ROUNDING_STEP
     return report.select(
-        *_LABELS, F.when(~is_small(count), nearest).alias("shown_count"), is_small(count).alias("masked")
+        *_LABELS,
+        F.when(~is_small(count), nearest).alias("shown_count"),
+        is_small(count).alias("masked"),
     )
 
 
@@ -61,7 +63,7 @@ def suppress(report: DataFrame) -> DataFrame:
 
 
 def _summarise_by_sex(report: DataFrame) -> DataFrame:
-    """Per sex that has totals: its possible covers, and the range of each section's small counts."""
+    """Per sex with totals: its possible covers, and the range of each section's small counts."""
     label, count = F.col("district"), F.col("count")
     row = F.struct("count", "row_id")
     totals = {"province": PROVINCE_TOTAL, "outside": OUTSIDE_TOTAL, "grand": GRAND_TOTAL}

@@ -39,13 +39,16 @@ def spread_unknowns(
         cells.where(F.col("district") != OUTSIDE_PROVINCE)
         .unionByName(empty_cells(places, KNOWN_SEXES, ages))
         .groupBy("age_years", *PLACE)
-        .agg(*(sum_where(three_way_sex("sex") == sex, "people").alias(sex) for sex in REPORTED_SEXES))
+        .agg(
+            *(sum_where(three_way_sex("sex") == sex, "people").alias(sex) for sex in REPORTED_SEXES)
+        )
     )
     unplaced = F.col("district") == UNKNOWN_DISTRICT
     place_counts = F.when(~unplaced, F.struct(*PLACE, *REPORTED_SEXES))
+    unplaced_counts = [sum_where(unplaced, sex).alias(sex) for sex in REPORTED_SEXES]
     by_age = by_place.groupBy("age_years").agg(
         F.sort_array(F.collect_list(place_counts)).alias("placed"),
-        F.struct(*(sum_where(unplaced, sex).alias(sex) for sex in REPORTED_SEXES)).alias("unplaced"),
+        F.struct(*unplaced_counts).alias("unplaced"),
     )
     fitted = F.aggregate(
         F.array_repeat(F.lit(0), iterations),
@@ -104,7 +107,7 @@ def estimate_unknown_cells(
     run_date: date | None = REPORTING_DATE,
     iterations: int = 20,
 ) -> DataFrame:
-    """Estimate each subdistrict's girls and boys by age, including those of unknown place or sex."""
+    """Estimate each subdistrict's girls and boys by age, with those of unknown place or sex."""
     register = Register.from_folder(spark, data_dir)
     cells = count_cells(place_cohort(register, run_date))
     return spread_unknowns(cells, register.places, iterations)

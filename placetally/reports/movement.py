@@ -20,7 +20,7 @@ from placetally.sources.sinks import replace_table
 
 
 def district_moves(seen: DataFrame, *, sized_by: DataFrame | None = None) -> DataFrame:
-    """Every change of district in people's sightings. At one instant the greatest district counts."""
+    """Every change of district in the sightings. At one instant the greatest district counts."""
     stays = runs(seen, "pmi_id", ADDED, F.max("district"), sized_by=sized_by)
     return stays.where(F.col("run_no") > 1).select(
         "pmi_id",
@@ -33,7 +33,9 @@ def district_moves(seen: DataFrame, *, sized_by: DataFrame | None = None) -> Dat
 def yearly_flows(moves: DataFrame) -> DataFrame:
     """Moves and movers per year and direction, and the moves net of the opposite direction."""
     ends = ("from_district", "to_district")
-    both_ways = F.sum("moves").over(Window.partitionBy("move_year", F.least(*ends), F.greatest(*ends)))
+    both_ways = F.sum("moves").over(
+        Window.partitionBy("move_year", F.least(*ends), F.greatest(*ends))
+    )
     return (
         moves.groupBy(F.year("moved_at").alias("move_year"), *ends)
         .agg(F.count("*").alias("moves"), F.count_distinct("pmi_id").alias("people"))
@@ -42,7 +44,7 @@ def yearly_flows(moves: DataFrame) -> DataFrame:
 
 
 def flow_balance(register: Register, opening_day: date, closing_day: date) -> DataFrame:
-    """Per district: its children on two days, and the events that lead from one count to the other."""
+    """Per district: its children on two days, and the events that explain the difference."""
 
     def district_on(day: date) -> Column:
         return F.max(F.when(F.col("snapshot_date") == day, F.col("district")))
@@ -115,7 +117,7 @@ def cohort_flow_balance(
 def approx_rolling_people(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches per subdistrict, and estimate its people over rolling twelve months."""
+    """Store monthly sketches per subdistrict, and estimate its people over a rolling year."""
     register = Register.from_folder(spark, data_dir)
     summaries = monthly_summaries(sightings(register.geocodes, register))
     return rolling_people(replace_table(summaries, output_folder(spark, out_dir, "monthly_people")))

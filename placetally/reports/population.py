@@ -41,7 +41,7 @@ PYRAMID_TOP = 85
 
 
 def roll_up(cells: DataFrame) -> DataFrame:
-    """Counts per subdistrict, per district and overall, by sex and for all, as shares of the parent."""
+    """Counts per subdistrict, per district and overall, by sex and for all, with their shares."""
     sexes = F.explode(F.array(three_way_sex("sex"), F.lit("All")))
     level = (
         F.when(F.grouping("district") == 1, "all")
@@ -91,7 +91,10 @@ def band_ages(cells: DataFrame) -> DataFrame:
         cells.withColumn("half_reached", half_reached)
         .groupBy(*PLACE)
         .agg(
-            *(sum_where(age.between(*band), "people").alias(name) for name, band in AGE_BANDS.items()),
+            *(
+                sum_where(age.between(*band), "people").alias(name)
+                for name, band in AGE_BANDS.items()
+            ),
             F.sum("people").alias("people"),
             F.try_divide(100 * males, females).alias("males_per_100_females"),
             F.min(F.when(F.col("half_reached"), age)).alias("median_age"),
@@ -172,7 +175,11 @@ def all_ages_pyramid(
 
 
 def top_suburbs(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE, per_place: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = REPORTING_DATE,
+    per_place: int = 5,
 ) -> DataFrame:
     """List the suburbs with the most children in each subdistrict."""
     register = Register.from_folder(spark, data_dir)

@@ -50,7 +50,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made in the block at its end, as a stream must after each batch."""
+    """Remove the scratch folders made in the block at its end, as a stream must after a batch."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -47,7 +47,9 @@ class Register:
             table = table.toDF(*(ours.get(_plain(column), column) for column in table.columns))
             if not declared:
                 return table
-            return table.select(*(table[field.name].cast(field.dataType) for field in SCHEMAS[name]))
+            return table.select(
+                *(table[field.name].cast(field.dataType) for field in SCHEMAS[name])
+            )
 
         return cls(spark, opener)
 

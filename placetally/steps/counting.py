@@ -62,7 +62,9 @@ def numbered_details(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Number the detail rows in reading order, for readers who add their own totals."""
-    return number_summary(detail_lines(spark, data_dir, run_date=run_date), reading_order(), "row_id")
+    return number_summary(
+        detail_lines(spark, data_dir, run_date=run_date), reading_order(), "row_id"
+    )
 
 
 def cells_in_report_layout(

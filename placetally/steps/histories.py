@@ -22,7 +22,9 @@ def doubtful_addresses(
 ) -> DataFrame:
     """List addresses not marked inactive whose postal code is blank or whose date lies ahead."""
     doubtful = (match_key("postal_code") == "") | (day_of(ADDED) > resolve_run_date(run_date))
-    return Register.from_folder(spark, data_dir).addresses.where((F.col("is_active") != 0) & doubtful)
+    return Register.from_folder(spark, data_dir).addresses.where(
+        (F.col("is_active") != 0) & doubtful
+    )
 
 
 def placeholder_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def stripped_subdistricts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each raw subdistrict with its titles removed, before any alias is applied."""
     register = Register.from_folder(spark, data_dir)
     stripped = strip_phrases("subdistrict", _fix_texts(register, "subdistrict", "remove"))
-    return count_by(register.geocodes, ["subdistrict"], "row_count").withColumn("stripped", stripped)
+    names = count_by(register.geocodes, ["subdistrict"], "row_count")
+    return names.withColumn("stripped", stripped)
 
 
 def district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,9 @@ def postal_code_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each combination of code and place names that geocoder or postal map has given."""
     register = Register.from_folder(spark, data_dir)
-    return union_distinct(register.postal_map, register.geocodes.select(*register.postal_map.columns))
+    return union_distinct(
+        register.postal_map, register.geocodes.select(*register.postal_map.columns)
+    )
 
 
 def person_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,10 @@ def born_by_run_date(
     """Stamp everyone with the run's one date, and say whether they were born by then."""
     day = F.lit(resolve_run_date(run_date))
     return Register.from_folder(spark, data_dir).persons.select(
-        "pmi_id", "date_of_birth", day.alias("run_date"), (F.col("date_of_birth") <= day).alias("is_born")
+        "pmi_id",
+        "date_of_birth",
+        day.alias("run_date"),
+        (F.col("date_of_birth") <= day).alias("is_born"),
     )
 
 
@@ -50,7 +53,9 @@ def ages_reached_in_run_year(
 ) -> DataFrame:
     """Give the age that everyone reaches in the run's calendar year, whatever the day."""
     years = year_diff("date_of_birth", "run_date").alias("age_reached")
-    return born_by_run_date(spark, data_dir, run_date=run_date).select("pmi_id", "date_of_birth", years)
+    return born_by_run_date(spark, data_dir, run_date=run_date).select(
+        "pmi_id", "date_of_birth", years
+    )
 
 
 def birthdays_in_run_year(
@@ -87,7 +92,7 @@ def sex_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persons_with_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everyone once per death notice, or once if there is none, filling missing death dates."""
+    """List everyone once per death notice, or once without, filling missing death dates."""
     register = Register.from_folder(spark, data_dir)
     notices = register.mortality.dropna(subset="pmi_id").toDF("pmi_id", "notified_death")
     notified = salted_join(notices, register.persons, ["pmi_id"]).withColumn(
@@ -124,7 +129,7 @@ def cohort_view_summary(
     run_date: date | None = REPORTING_DATE,
     view: str = "cohort_stage",
 ) -> DataFrame:
-    """Compute the cohort once as a named view for the session's SQL, and count it by sex and age."""
+    """Compute the cohort once as a named view for SQL, and count it by sex and age."""
     materialize(living_cohort(spark, data_dir, run_date=run_date)).createOrReplaceTempView(view)
     return count_by(spark.table(view), ["sex", "age_years"])
 

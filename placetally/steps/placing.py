@@ -35,7 +35,9 @@ def addresses_of_children(
 ) -> DataFrame:
     """Give the part of the address history that belongs to the cohort."""
     register = Register.from_folder(spark, data_dir)
-    return salted_join(register.addresses, select_cohort(register, run_date), ["pmi_id"], "left_semi")
+    return salted_join(
+        register.addresses, select_cohort(register, run_date), ["pmi_id"], "left_semi"
+    )
 
 
 def children_without_address(
@@ -91,7 +93,9 @@ def resolved_and_unresolved(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Divide the cohort into those with an official place and exactly all the others."""
-    people = materialize(resolve_location(spark, data_dir, run_date=run_date).select("pmi_id", *PLACE))
+    people = materialize(
+        resolve_location(spark, data_dir, run_date=run_date).select("pmi_id", *PLACE)
+    )
     resolved, unresolved = split(people, F.isnotnull("district") & F.isnotnull("subdistrict"))
     return union_all(
         resolved.withColumn("side", F.lit("resolved")),

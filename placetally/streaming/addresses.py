@@ -14,7 +14,9 @@ from placetally.sources.sinks import append_batch, read_table
 from placetally.streaming.runner import LiveTable, for_each_batch, keep_table
 
 
-def track_current_addresses(addresses: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def track_current_addresses(
+    addresses: DataFrame, folder: str, every: str | None = None
+) -> LiveTable:
     """Keep each person's newest usable address, and their number of usable ``rows_seen``.
 
     The state is one row per person, however long their history.

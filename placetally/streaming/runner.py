@@ -89,7 +89,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def keep_table(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> LiveTable:
+def keep_table(
+    updates: DataFrame, keys: Sequence[str], folder: str, every: str | None
+) -> LiveTable:
     """Keep a streaming aggregate as a stored table. Each batch writes only the rows it changed."""
     table = VersionedTable(updates.sparkSession, f"{folder}/table", keys, updates.schema)
-    return LiveTable([for_each_batch(updates, table.upsert, f"{folder}/progress", every)], table.read)
+    return LiveTable(
+        [for_each_batch(updates, table.upsert, f"{folder}/progress", every)], table.read
+    )

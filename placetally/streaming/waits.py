@@ -21,7 +21,9 @@ MAX_WAIT = timedelta(days=30)
 
 _PERIOD = ["pmi_id", "postal_code", "period"]
 _KEYS = ["pmi_id", "postal_code", "address_added"]
-_WAITS = "pmi_id bigint, postal_code string, address_added timestamp_ntz, geocode_added timestamp_ntz"
+_WAITS = """
+    pmi_id bigint, postal_code string, address_added timestamp_ntz, geocode_added timestamp_ntz
+"""
 
 
 def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
 
 
 def match_events(events: DataFrame) -> DataFrame:
-    """Each distinct address with the first geocode from its time up to ``MAX_WAIT`` later, if any."""
+    """Each distinct address with the first geocode from its time to ``MAX_WAIT`` later, if any."""
     backwards = Window.partitionBy(*_PERIOD).orderBy(F.desc(ADDED), F.desc("is_geocode"))
     next_geocode = F.min(F.when(F.col("is_geocode"), F.col(ADDED))).over(backwards)
     in_time = F.col("next_geocode") - F.col(ADDED) <= F.make_dt_interval(F.lit(MAX_WAIT.days))

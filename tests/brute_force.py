@@ -43,7 +43,7 @@ def components(links: Iterable[tuple]) -> list[set]:
 
 
 def nearest(members: list[tuple], sources: Mapping) -> dict:
-    """For (node, group) rows: each reachable node's hops to a source, and the smallest label there."""
+    """For (node, group) rows: each reached node's hops to a source, and the least label there."""
     groups_of, nodes_in = grouped(members), grouped((group, node) for node, group in members)
     reached = {node: (0, label) for node, label in sources.items()}
     frontier = dict(sources)

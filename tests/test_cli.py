@@ -15,7 +15,9 @@ def test_every_job_is_a_command_that_answers_for_today():
 
 def test_publishing_the_report(spark, messy_dir, tmp_path, capsys):
     main(["report", "--data", messy_dir, *DATE, "--to", str(tmp_path), "--show", "500"])
-    assert rows_of(spark.read.parquet(str(tmp_path))) == defined_rows("population_report", messy_dir)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == defined_rows(
+        "population_report", messy_dir
+    )
     assert "Grand Total" in capsys.readouterr().out
 
 
@@ -33,8 +35,11 @@ def test_merging_a_batch_of_addresses(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("live_table", LIVE_TABLES)
-def test_following_an_inbox_in_which_nothing_has_arrived(spark, empty_dir, tmp_path, capsys, live_table):
+def test_following_an_inbox_in_which_nothing_has_arrived(
+    spark, empty_dir, tmp_path, capsys, live_table
+):
     for source in ("addresses", "geocodes", "mortality"):
         (tmp_path / source).mkdir()
-    main(["follow", live_table, "--data", empty_dir, f"--inbox={tmp_path}", f"--store={tmp_path}/kept"])
+    folders = [f"--data={empty_dir}", f"--inbox={tmp_path}", f"--store={tmp_path}/kept"]
+    main(["follow", live_table, *folders])
     assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]) == 1

@@ -26,7 +26,9 @@ def is_safe(inside, outside, hidden):
     def alternatives(section):
         return itertools.product(*(range(1, 5) if n < 5 else (n - 1, n, n + 1) for n in section))
 
-    tables = itertools.starmap(with_totals, itertools.product(*map(alternatives, (inside, outside))))
+    tables = itertools.starmap(
+        with_totals, itertools.product(*map(alternatives, (inside, outside)))
+    )
     changes = [{at for at, count in enumerate(other) if count != truth[at]} for other in tables]
     deniable = set().union(*(changed for changed in changes if changed <= hidden))
     return all(at in deniable for at, count in enumerate(truth) if 1 <= count <= 4)

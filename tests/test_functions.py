@@ -64,7 +64,9 @@ def test_sex_codes(table):
 @pytest.mark.parametrize("padding", [0, text.MAX_NESTED_REWRITES * 20], ids=["nested", "looped"])
 @given(edits=EDITS, others=st.lists(AWKWARD_TEXT, max_size=10))
 def test_rewrites_equal_editing_step_by_step(table, padding, edits, others):
-    values = others + [pattern.format(find.upper()) for find, _ in edits for pattern in ("{} ", "a{0}{0}")]
+    values = others + [
+        pattern.format(find.upper()) for find, _ in edits for pattern in ("{} ", "a{0}{0}")
+    ]
     edits = edits + [("never there", None)] * padding
     rewrites = [Rewrite(*edit) for edit in edits]
     both = F.array(rewrite("value", rewrites), rewritten_key("value", rewrites))
@@ -78,7 +80,9 @@ def test_trigrams_are_made_of_code_points(table):
     assert found == [list(dict.fromkeys(v[n : n + 3] for n in range(len(v) - 2))) for v in values]
 
 
-@pytest.mark.parametrize("on", ["2023-02-27", "2023-02-28", "2024-02-28", "2024-02-29", "2023-12-31"])
+@pytest.mark.parametrize(
+    "on", ["2023-02-27", "2023-02-28", "2024-02-28", "2024-02-29", "2023-12-31"]
+)
 def test_age_and_age_range_for_every_birthday(table, on):
     on = date.fromisoformat(on)
     births = [date(2003, 1, 1) + timedelta(days) for days in range(23 * 366)]

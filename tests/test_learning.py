@@ -27,7 +27,9 @@ from tests.support import (
 
 def test_every_address_gets_its_label_and_a_prediction(spark, data_dir):
     result = learn_place_from_address(spark, data_dir)
-    assert_matches_sql(result.drop("predicted", "confidence"), DEFINITIONS["address_labels"], data_dir)
+    assert_matches_sql(
+        result.drop("predicted", "confidence"), DEFINITIONS["address_labels"], data_dir
+    )
     rows = result.toPandas()
     assert set(rows.predicted) <= set(rows[rows.split == "train"].label)
     assert rows.confidence.between(0, 1).all()
@@ -73,7 +75,9 @@ def test_move_risk_ranks_held_out_movers_first_and_is_calibrated(spark, large_di
 def test_move_signals_ignore_everything_from_the_cutoff_on(messy):
     def signals(register):
         cohort = select_cohort(register, REPORTING_DATE)
-        return rows_of(describe_movers(cohort, register, date(2020, 3, 1)).select("pmi_id", "signals"))
+        return rows_of(
+            describe_movers(cohort, register, date(2020, 3, 1)).select("pmi_id", "signals")
+        )
 
     past = messy.addresses.where("date_added_to_table < TIMESTAMP_NTZ '2020-03-01'")
     assert signals(messy) == signals(messy.with_tables(addresses=past))
@@ -161,7 +165,9 @@ def linked(spark, tmp_path_factory):
             if home and chance.random() < 0.15:
                 slip = chance.choice(list(slips))
                 repeats[enter(*slips[slip]), first] = slip
-    folder = write_register(tmp_path_factory.mktemp("repeats"), persons=persons, addresses=addresses)
+    folder = write_register(
+        tmp_path_factory.mktemp("repeats"), persons=persons, addresses=addresses
+    )
     links = learn_record_linkage(spark, folder).toPandas()
     links["slip"] = [repeats.get(pair) for pair in zip(links.pmi_id, links.earlier_id)]
     return links, repeats

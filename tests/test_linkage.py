@@ -26,14 +26,21 @@ def test_networks_equal_a_plain_graph_search(spark, data_dir):
 
 
 def test_housemates_places_equal_a_plain_breadth_first_search(spark, data_dir):
-    children = {n: (tuple(place), route) for n, _, _, *place, route in defined_rows("assign_location", data_dir)}
+    children = {
+        n: (tuple(place), route)
+        for n, _, _, *place, route in defined_rows("assign_location", data_dir)
+    }
     places = sorted({place for place, _ in children.values()})
     places.sort(key=lambda place: place[0], reverse=True)
-    sources = {n: places.index(p) for n, (p, route) in children.items() if route in ("resolved", "rule")}
+    sources = {
+        n: places.index(p) for n, (p, route) in children.items() if route in ("resolved", "rule")
+    }
     reached = brute_force.nearest(memberships(data_dir), sources)
     ways = {n: (hops, *places[rank]) for n, (hops, rank) in reached.items()}
     assert rows_of(place_from_housemates(spark, data_dir)) == in_order(
-        (n, route, *ways.get(n, [None] * 3)) for n, (_, route) in children.items() if n not in sources
+        (n, route, *ways.get(n, [None] * 3))
+        for n, (_, route) in children.items()
+        if n not in sources
     )
 
 

@@ -33,7 +33,9 @@ def folders_in(folder):
     return sorted(path.name for path in folder.iterdir() if path.is_dir())
 
 
-def test_a_restart_keeps_finished_stages_and_redoes_the_unfinished(messy, messy_dir, table, tmp_path):
+def test_a_restart_keeps_finished_stages_and_redoes_the_unfinished(
+    messy, messy_dir, table, tmp_path
+):
     StagedRun(messy, str(tmp_path)).start(REPORTING_DATE, stop_after="resolve_location")
     finished = files_below(tmp_path / "stages")
     table([(1,)], "half_written int").write.parquet(str(tmp_path / "stages" / "assign_location"))

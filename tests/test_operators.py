@@ -37,7 +37,9 @@ def test_hot_keys_are_cut_by_their_size(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(table, skewed, how):
-    few = table([(HOT, "a"), (HOT, "b"), (None, "c"), (8, "d"), (-1, "e")], "key bigint, tag string")
+    few = table(
+        [(HOT, "a"), (HOT, "b"), (None, "c"), (8, "d"), (-1, "e")], "key bigint, tag string"
+    )
     assert rows_of(salted_join(skewed, few, ["key"], how)) == rows_of(skewed.join(few, "key", how))
 
 
@@ -47,7 +49,9 @@ def test_a_salted_join_spreads_even_identical_rows(table, skewed):
     conf = skewed.sparkSession.conf
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        per_task = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+        per_task = rows_of(
+            joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        )
     finally:
         conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(per_task) > 1
@@ -85,7 +89,9 @@ def test_runs_are_whole_across_the_slices_of_a_hot_key(table, step, stickiness):
 
 def test_rows_are_numbered_across_partitions(spark):
     values = spark.range(200_000).select(F.xxhash64("id").alias("value"), F.sha2(F.hex("id"), 256))
-    numbered = rows_of(number_rows(values, [F.desc("value")], "position").select("position", "value"))
+    numbered = rows_of(
+        number_rows(values, [F.desc("value")], "position").select("position", "value")
+    )
     assert [position for position, _ in numbered] == list(range(1, 200_001))
     assert all(a[1] > b[1] for a, b in itertools.pairwise(numbered))
 
@@ -95,7 +101,9 @@ def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
     chance = random.Random(4)
     links = [(n, n + 1) for n in range(-1_000, 1_000)]
     links += [(50_000, n) for n in range(10_000, 16_000)]
-    links += [(chance.randrange(2_000, 6_000), chance.randrange(2_000, 6_000)) for _ in range(2_000)]
+    links += [
+        (chance.randrange(2_000, 6_000), chance.randrange(2_000, 6_000)) for _ in range(2_000)
+    ]
     links += [(2**40, 2**40), (1, 0), (1, 0), (None, 3)]
     found = connected_components(table(links, "node bigint, other bigint"))
     groups = brute_force.components([link for link in links if None not in link])
@@ -132,7 +140,9 @@ def test_similar_pairs_are_exactly_those_of_comparing_all(table, threshold, monk
         (chance.choice(blocks), "".join(chance.choices("ab🏠 ", k=chance.randrange(12))))
         for _ in range(700)
     ]
-    found = similar_pairs(table([*rows, (1, None)], "block int, line string"), ["block"], "line", threshold)
+    found = similar_pairs(
+        table([*rows, (1, None)], "block int, line string"), ["block"], "line", threshold
+    )
     expected = [
         (block, a, b, brute_force.similarity(a, b))
         for (block, a), (other, b) in itertools.permutations(set(rows), 2)

@@ -43,13 +43,17 @@ def test_the_quarantine_names_every_check_that_a_row_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("spoiled", ["row_id = 1", "district = 'Grand Total'"])
 def test_a_report_that_does_not_add_up_fails_reconciliation(messy, spoiled):
-    report = build_report(messy, REPORTING_DATE).withColumn("count", F.expr(f"count + int({spoiled})"))
+    report = build_report(messy, REPORTING_DATE).withColumn(
+        "count", F.expr(f"count + int({spoiled})")
+    )
     with pytest.raises(ReconciliationError):
         reconcile(select_cohort(messy, REPORTING_DATE), report)
 
 
 def test_the_sample_has_the_right_size_and_weights_in_every_stratum(spark, data_dir):
-    children = {(n, *placement) for n, _, _, *placement in defined_rows("assign_location", data_dir)}
+    children = {
+        (n, *placement) for n, _, _, *placement in defined_rows("assign_location", data_dir)
+    }
     sizes = Counter((district, route) for _, district, _, route in children)
     sample = rows_of(audit_sample(spark, data_dir))
     assert len({row[:4] for row in sample} & children) == len(sample)
@@ -63,7 +67,9 @@ def test_the_draw_is_fair_and_depends_only_on_the_seed(spark):
         "id AS pmi_id", "string(id % 40) AS district", "'Bay' AS subdistrict", "'rule' AS route"
     )
     drawn = rows_of(draw_sample(people, 25, seed=1))
-    assert rows_of(draw_sample(people.orderBy(F.desc("pmi_id")).repartition(5), 25, seed=1)) == drawn
+    assert rows_of(
+        draw_sample(people.orderBy(F.desc("pmi_id")).repartition(5), 25, seed=1)
+    ) == drawn
     assert len(set(drawn) & set(rows_of(draw_sample(people, 25, seed=2)))) < 100
     per_quarter = Counter(row[0] // 5_000 for row in drawn)
     assert all(200 < count < 300 for count in per_quarter.values())

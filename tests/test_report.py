@@ -100,7 +100,9 @@ OUTCOMES = {
     "an alias is renamed": (18, "F", 10, "Cape Town", "Mitchells Plain", "resolved"),
     "the placeholder comes before the rules": (19, "F", 10, *UNKNOWN),
     "the placeholder does not matter once resolved": (20, "F", 10, *SOUTHERN),
-    "an overwriting rule beats an earlier one": (21, "F", 10, "Cape Town", "Mitchells Plain", "rule"),
+    "an overwriting rule beats an earlier one": (
+        21, "F", 10, "Cape Town", "Mitchells Plain", "rule"
+    ),
     "otherwise the earlier rule wins": (22, "F", 10, "Cape Town", "Klipfontein", "rule"),
     "a rule may search the fourth line": (23, "F", 10, "West Coast", "Cederberg", "rule"),
     "null lines lose nobody": (24, "M", 2, *OUTSIDE),
@@ -126,7 +128,9 @@ def register(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def assigned(register):
-    return {row[0]: row for row in rows_of(place_cohort(register, REPORTING_DATE).select(*ASSIGNED))}
+    return {
+        row[0]: row for row in rows_of(place_cohort(register, REPORTING_DATE).select(*ASSIGNED))
+    }
 
 
 @pytest.fixture(scope="module")
@@ -175,7 +179,9 @@ def test_sections_and_totals(report):
 
 def test_order_and_repeats_of_the_input_do_not_matter(spark, messy_dir, tmp_path):
     shuffle = random.Random(2).sample
-    tables = {name: rows * (1 if name == "persons" else 2) for name, rows in messy_tables(1).items()}
+    tables = {
+        name: rows * (1 if name == "persons" else 2) for name, rows in messy_tables(1).items()
+    }
     folder = write_register(tmp_path, **{n: shuffle(rows, len(rows)) for n, rows in tables.items()})
     assert rows_of(population_report(spark, folder)) == defined_rows("population_report", messy_dir)
 

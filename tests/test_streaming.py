@@ -74,7 +74,9 @@ def test_current_addresses(feed, messy_dir):
         lambda: track_current_addresses(feed.stream("addresses"), feed.store), "addresses"
     )
     seen = Counter(row[0] for row in defined_rows("usable_addresses", messy_dir))
-    assert found == [(*row, seen[row[0]]) for row in defined_rows("latest_active_address", messy_dir)]
+    assert found == [
+        (*row, seen[row[0]]) for row in defined_rows("latest_active_address", messy_dir)
+    ]
 
 
 def test_address_intake(spark, feed, messy, messy_dir):
@@ -90,10 +92,14 @@ def test_address_intake(spark, feed, messy, messy_dir):
 
 def test_death_removals(feed, messy, messy_dir):
     def start():
-        return track_death_removals(feed.stream("mortality"), messy.persons, feed.store, REPORTING_DATE)
+        return track_death_removals(
+            feed.stream("mortality"), messy.persons, feed.store, REPORTING_DATE
+        )
 
     found = feed.run_with_a_stop(start, "mortality")
-    ages = {n: age for n, _, age, died in defined_rows("persons_of_child_age", messy_dir) if not died}
+    ages = {
+        n: age for n, _, age, died in defined_rows("persons_of_child_age", messy_dir) if not died
+    }
     assert found == in_order(
         (n, ages[n], min(filter(None, dates)), len(dates), "removed" if all(dates) else "disputed")
         for n, dates in grouped(ROWS["mortality"]).items()
@@ -145,7 +151,9 @@ def test_a_late_row_withdraws_a_published_move(feed, messy, table):
         persons=table([person(1)], "persons"), mortality=table([], "mortality")
     )
     feed.deliver("geocodes", [geocode(1, "Vale", "2020-01-01"), geocode(1, "Bay", "2021-01-01")])
-    live = track_district_moves(feed.stream("geocodes"), register, feed.store, REPORTING_DATE, "1 second")
+    live = track_district_moves(
+        feed.stream("geocodes"), register, feed.store, REPORTING_DATE, "1 second"
+    )
     try:
         live.queries[0].processAllAvailable()
         assert rows_of(live.read()) == [(1, "Hills", "Coast", moment("2021-01-01"))]
