@@ -19,7 +19,6 @@ from placetally.session import build_session
 from placetally.settings import CHILDREN, AgeRange
 from placetally.sources.register import Register
 from placetally.sources.schemas import SCHEMAS
-from placetally.sources.sinks import replace_table
 from placetally.streaming import addresses, deaths, geocodes, waits
 from placetally.streaming.runner import LiveTable, read_stream
 
@@ -41,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     result = options.action(build_session(options.master), options)
     if options.save:
-        result = replace_table(result, options.save)
+        result.write.parquet(options.save)
+        result = result.sparkSession.read.parquet(options.save)
     result.show(options.show, truncate=40)
 
 
@@ -98,7 +98,7 @@ def _add_command(commands, name: str, action: Action, about: str = "") -> argpar
     command = commands.add_parser(name, help=about.splitlines()[0], description=about)
     command.set_defaults(action=action)
     command.add_argument("--master", help="Spark master, if spark-submit does not give one")
-    command.add_argument("--save", metavar="FOLDER", help="also store the result as Parquet")
+    command.add_argument("--save", metavar="FOLDER", help="also store the result in a new folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return command
 

@@ -68,25 +68,26 @@ def nearest_source(
     """For each other id that a source can reach: the least ``hops``, and that source's columns.
 
     Ids with the same keys are one hop apart. Among equally near sources the first by
-    ``preference`` wins. The search passes through the groups themselves rather than through pairs
-    of their members, and each pass drops the memberships that it has used up.
+    ``preference`` wins. The search takes one pass per hop, through the groups themselves rather
+    than through pairs of their members. Early passes drop the many memberships that they use up.
+    Later ones reach few ids, and only scan the rest.
     """
-    labels = [name for name in sources.columns if name != node]
-    unvisited = materialize(members.select(node, *keys).distinct())
-    hot_nodes, hot_groups = _hot_keys(unvisited, [node]), _hot_keys(unvisited, keys)
-    frontier = sources.withColumn("hops", F.lit(0))
-    reached = []
+    members = materialize(members.select(node, *keys).distinct())
+    hot_nodes, hot_groups = _hot_keys(members, [node]), _hot_keys(members, keys)
+    frontiers = [sources.withColumn("hops", F.lit(0))]
     while True:
-        marked = materialize(salted_join(unvisited, frontier, [node], "left", hot_nodes))
-        entered = best_per_key(marked.where(F.col("hops").isNotNull()), keys, preference)
-        entered = entered.select(*keys, *labels, (F.col("hops") + 1).alias("hops"))
-        waiting = marked.where(F.col("hops").isNull()).select(node, *keys)
-        offers = salted_join(waiting, entered, keys, "inner", hot_groups).drop(*keys)
-        frontier = materialize(best_per_key(offers, [node], preference))
-        reached.append(frontier)
-        if frontier.isEmpty():
-            return union_all(*reached)
-        unvisited = salted_join(waiting, entered, keys, "left_anti", hot_groups)
+        visits = salted_join(members, frontiers[-1], [node], hot=hot_nodes).drop(node)
+        entered = materialize(best_per_key(visits, keys, preference))
+        offers = salted_join(members, entered, keys, hot=hot_groups).drop(*keys)
+        # Links go both ways, so a neighbour that is not new lies in one of the last two frontiers.
+        fresh = best_per_key(offers, [node], preference).join(
+            union_all(*frontiers[-2:]).select(node), node, "left_anti"
+        )
+        frontiers.append(materialize(fresh.withColumn("hops", F.col("hops") + 1)))
+        if frontiers[-1].isEmpty():
+            return union_all(*frontiers[1:])
+        if not fits_broadcast(entered):
+            members = materialize(salted_join(members, entered, keys, "left_anti", hot_groups))
 
 
 def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -22,9 +22,10 @@ def test_publishing_the_report(spark, messy_dir, tmp_path, capsys):
 
 
 def test_running_a_job_with_its_own_option(spark, messy_dir, tmp_path):
-    main(["run", "top_suburbs", "--data", messy_dir, *DATE, "--per-place=1", f"--save={tmp_path}"])
+    saved = str(tmp_path / "suburbs")
+    main(["run", "top_suburbs", "--data", messy_dir, *DATE, "--per-place=1", "--save", saved])
     leaders = [row for row in defined_rows("top_suburbs", messy_dir) if row[2] == 1]
-    assert rows_of(spark.read.parquet(str(tmp_path))) == leaders
+    assert rows_of(spark.read.parquet(saved)) == leaders
 
 
 def test_merging_a_batch_of_addresses(spark, tmp_path, capsys):

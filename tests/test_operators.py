@@ -110,12 +110,12 @@ def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
     assert rows_of(found) == in_order((n, min(g), len(g)) for g in groups if len(g) > 1 for n in g)
 
 
-@pytest.mark.parametrize("chain", [0, 9])
-def test_nearest_sources_by_hops_and_then_by_preference(table, chain, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
+@pytest.mark.parametrize("small", [1, joins.MAX_BROADCAST_BYTES], ids=["pruning", "scanning"])
+def test_nearest_sources_by_hops_and_then_by_preference(table, small, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", small)
     chance = random.Random(5)
     members = [(chance.randrange(300), f"home {chance.randrange(120)}") for _ in range(500)]
-    members += [(1_000 + n + end, f"link {n}") for n in range(chain) for end in (0, 1)]
+    members += [(1_000 + n + end, f"link {n}") for n in range(9) for end in (0, 1)]
     members += [(n, "hostel") for n in range(2_000, 4_500)] + [(0, "hostel")]
     sources = {node: chance.choice("abc") for node in [*range(0, 300, 9), 1_000, 9_999]}
     found = nearest_source(
