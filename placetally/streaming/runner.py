@@ -72,16 +72,20 @@ def for_each_batch(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         return writer.option("checkpointLocation", progress_folder).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Give streams that start in the block the ``STATE_SETTINGS`` that the session leaves open."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition keeps a store of its own, and one machine gains nothing from Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

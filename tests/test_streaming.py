@@ -79,6 +79,15 @@ def test_current_addresses(feed, messy_dir):
     ]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, feed):
+    feed.deliver("addresses", [address(1)])
+    settings = spark.conf.getAll
+    live = track_current_addresses(feed.stream("addresses"), feed.store)
+    live.wait()
+    assert "rocksdbPutCount" in live.queries[0].lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_address_intake(spark, feed, messy, messy_dir):
     found = feed.run_with_a_stop(
         lambda: take_in_addresses(feed.stream("addresses"), messy.address_rules, feed.store),
