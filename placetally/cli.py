@@ -121,6 +121,14 @@ def _register(spark: SparkSession, options: Options) -> Register:
     return register
 
 
+def _checked_register(spark: SparkSession, options: Options) -> Register:
+    """Parquet reads a missing column as null, which would spoil the counts without an error."""
+    register = _register(spark, options)
+    if options.data:
+        register.check_schemas(SCHEMAS)
+    return register
+
+
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -135,15 +143,15 @@ def _run_job(job: Job, spark: SparkSession, options: Options) -> DataFrame:
 def _publish_report(spark: SparkSession, options: Options) -> DataFrame:
     """Count the cohort by place, sex and age, and replace the published report."""
     ages = AgeRange(*options.ages) if options.ages else CHILDREN
-    report = build_report(_register(spark, options), options.run_date, ages)
-    return publish(report, options.to) if options.to else publish_to_catalog(
-        report, options.to_table
-    )
+    report = build_report(_checked_register(spark, options), options.run_date, ages)
+    if options.to:
+        return publish(report, options.to)
+    return publish_to_catalog(report, options.to_table)
 
 
 def _run_stages(spark: SparkSession, options: Options) -> DataFrame:
     """Start the report job as stored stages, or resume it after a stop."""
-    run = StagedRun(_register(spark, options), options.store)
+    run = StagedRun(_checked_register(spark, options), options.store)
     if options.mode == "start":
         run.start(options.run_date, options.stop_after)
     else:

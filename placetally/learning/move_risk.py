@@ -44,12 +44,10 @@ def describe_movers(cohort: DataFrame, register: Register, cutoff: date) -> Data
         F.max(then(F.struct(ADDED, code.alias("code")))).alias("last_visit"),
     )
     people = join_per_person(cohort, histories).where(F.col("address").isNotNull())
-    mapped = register.postal_map.select(
-        code.alias("code"), F.lit(True).alias("is_mapped")
-    ).distinct()
+    mapped = register.postal_map.select(code.alias("code")).distinct()
     described = lookup_join(
         people.select("*", "address.*").withColumn("code", code),
-        mapped,
+        mapped.withColumn("is_mapped", F.lit(True)),
         ["code"],
         sized_by=register.postal_map,
     )
@@ -88,9 +86,8 @@ def score_risk(examples: DataFrame) -> DataFrame:
     risk = F.lit(mover_share)
     if 0 < mover_share < 1:
         model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(training)
-        terms = (
-            F.get("signals", at) * weight for at, weight in enumerate(model.coefficients.tolist())
-        )
+        weights = model.coefficients.tolist()
+        terms = (F.get("signals", at) * weight for at, weight in enumerate(weights))
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return examples.select("pmi_id", "split", "moved", risk.alias("risk"))
 
@@ -102,6 +99,5 @@ def learn_move_risk(
     register = Register.from_folder(spark, data_dir)
     run_date = resolve_run_date(run_date)
     cutoff = years_before(run_date + timedelta(days=1), years)
-    return score_risk(
-        materialize(describe_movers(select_cohort(register, run_date), register, cutoff))
-    )
+    examples = describe_movers(select_cohort(register, run_date), register, cutoff)
+    return score_risk(materialize(examples))

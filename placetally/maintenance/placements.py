@@ -52,9 +52,8 @@ class PlacementStore:
     def start(self, run_date: date | None = None) -> None:
         """Place the whole cohort from the register's histories, replacing what was stored."""
         version = self.people.latest_version() + 1
-        placed = materialize(
-            place_cohort(self.register, run_date).select(*self.people.schema.names)
-        )
+        placed = place_cohort(self.register, run_date)
+        placed = materialize(placed.select(*self.people.schema.names))
         self._counts.replace(count_by(placed, _COUNTED_BY), version)
         self.people.replace(placed, version)
 

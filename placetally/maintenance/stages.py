@@ -117,9 +117,8 @@ class StagedRun:
         replace_table(self.stage("population_report_refresh"), f"{self.folder}/{REPORT_TABLE}")
 
     def _record(self, *entry: object) -> None:
-        inline_table(self.spark, [entry], _JOURNAL).write.parquet(
-            f"{self.folder}/journal", "append"
-        )
+        row = inline_table(self.spark, [entry], _JOURNAL)
+        row.write.mode("append").parquet(f"{self.folder}/journal")
 
     def _latest_run(self) -> list[Row]:
         journal = read_table(self.spark, f"{self.folder}/journal", StructType.fromDDL(_JOURNAL))

@@ -23,8 +23,8 @@ def top_per_key(
 ) -> DataFrame:
     """Each key's first ``count`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a very common key sends only
-    ``count`` rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a very common key
+    sends only ``count`` rows per task.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)

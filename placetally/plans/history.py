@@ -36,9 +36,8 @@ class History:
         one row per task.
         """
         order = [F.desc_nulls_last(ADDED), *map(F.asc_nulls_last, self.tie_breaks)]
-        return best_per_key(self.usable(rows), ["pmi_id"], order).selectExpr(
-            "pmi_id", *self.columns
-        )
+        newest = best_per_key(self.usable(rows), ["pmi_id"], order)
+        return newest.selectExpr("pmi_id", *self.columns)
 
     def per_person(self, rows: DataFrame) -> DataFrame:
         """``latest``, with the row packed into a struct that is named after the history."""

@@ -45,17 +45,17 @@ def gather_evidence(
 
 def own_location(evidence: DataFrame) -> DataFrame:
     """Spread ``address`` and ``geocode`` into columns. The address's postal code comes first."""
-    return evidence.select(
+    return evidence.selectExpr(
         "*",
         *(f"address.{line}" for line in LINES),
-        F.coalesce("address.postal_code", "geocode.postal_code").alias("postal_code"),
+        "coalesce(address.postal_code, geocode.postal_code) AS postal_code",
         *(f"geocode.{name}" for name in ("suburb_id", *LOCALITY)),
     )
 
 
 def needs_fallback() -> Column:
     """Whether the postal map is consulted. Any geocoded district, even a useless one, bars it."""
-    return F.col("geocode.district").isNull()
+    return F.isnull("geocode.district")
 
 
 def weigh_sources(evidence: DataFrame, register: Register) -> DataFrame:
@@ -71,19 +71,15 @@ def candidate_places() -> Column:
 
 def resolve(evidence: DataFrame, register: Register) -> DataFrame:
     """Add each person's preferred suburb and official place, or nulls. Needs no shuffle."""
-    suburb, district, subdistrict = mapped = [F.col(f"mapped.{name}") for name in LOCALITY]
-    map_is_preferred = (
-        F.when(
-            ~district.eqNullSafe(F.col("district")), district == F.greatest(district, "district")
-        )
-        .when(subdistrict != F.col("subdistrict"), subdistrict < F.col("subdistrict"))
-        .otherwise(suburb == F.least(suburb, "suburb"))
-    )
-    return update_where(
-        weigh_sources(evidence, register),
-        needs_fallback() & map_is_preferred,
-        dict(zip(LOCALITY, mapped)),
-    )
+    mapped = {name: F.col(f"mapped.{name}") for name in LOCALITY}
+    map_is_preferred = F.expr("""
+        CASE WHEN mapped.district IS DISTINCT FROM district
+             THEN mapped.district = greatest(mapped.district, district)
+             WHEN mapped.subdistrict <> subdistrict THEN mapped.subdistrict < subdistrict
+             ELSE mapped.suburb = least(mapped.suburb, suburb) END
+    """)
+    both = weigh_sources(evidence, register)
+    return update_where(both, needs_fallback() & map_is_preferred, mapped)
 
 
 def place(evidence: DataFrame, register: Register) -> DataFrame:

@@ -87,9 +87,8 @@ def summarise_postal_map(register: Register) -> DataFrame:
 def look_up_postal_code(rows: DataFrame, register: Register) -> DataFrame:
     """Add the postal map's summary of each row's ``postal_code``; empty for an unknown code."""
     coded = rows.withColumn("code", match_key("postal_code"))
-    found = lookup_join(
-        coded, summarise_postal_map(register), ["code"], sized_by=register.postal_map
-    )
+    summary = summarise_postal_map(register)
+    found = lookup_join(coded, summary, ["code"], sized_by=register.postal_map)
     return found.drop("code").withColumns(
         {
             "map_rows": F.coalesce("map_rows", F.lit(0)),

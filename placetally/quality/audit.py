@@ -53,7 +53,9 @@ def reconcile(cohort: DataFrame, report: DataFrame, ages: AgeRange = CHILDREN) -
     ``left_out`` is no error: it counts the people whose stray sex code keeps them out of totals.
     """
     totals = {
-        "province_total": PROVINCE_TOTAL, "outside_total": OUTSIDE_TOTAL, "grand_total": GRAND_TOTAL
+        "province_total": PROVINCE_TOTAL,
+        "outside_total": OUTSIDE_TOTAL,
+        "grand_total": GRAND_TOTAL,
     }
     by_sex = (
         report.unionByName(count_by(cohort, ["sex"]), allowMissingColumns=True)

@@ -106,9 +106,8 @@ def mine_rules(placed: DataFrame, min_support: int, min_confidence: float) -> Da
 def place_name_suggestions(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
     """List the spellings that the hierarchy rejects, each with the official name it may mean."""
     register = Register.from_folder(spark, data_dir)
-    return suggest_names(
-        rejected_spellings(register.geocodes, register), register.places, max_edits
-    )
+    rejected = rejected_spellings(register.geocodes, register)
+    return suggest_names(rejected, register.places, max_edits)
 
 
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,10 +76,9 @@ def _failing_rows(register: Register, table: str, checks: Mapping[str, Column])
         rows = source.withColumn("copies", F.lit(1).cast("bigint"))
     if ORPHAN_ID in checks:
         ids = source.select("pmi_id").dropna().distinct()
-        orphans = ids.join(register.persons, "pmi_id", "left_anti").withColumn(
-            "is_orphan", F.lit(True)
-        )
-        rows = salted_join(rows, orphans, ["pmi_id"], "left", HotKeys.measure(source, ["pmi_id"]))
+        orphans = ids.join(register.persons, "pmi_id", "left_anti")
+        flags = orphans.withColumn("is_orphan", F.lit(True))
+        rows = salted_join(rows, flags, ["pmi_id"], "left", HotKeys.measure(source, ["pmi_id"]))
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     judged = rows.select(*source.columns, "copies", failed.alias("failed_checks"))
     return judged.where(F.size("failed_checks") > 0)
@@ -91,10 +90,8 @@ def _summarise(quarantine: DataFrame, table: str, checks: Mapping, total_rows: i
         copies = F.col("copies") - 1 if check == REPEATED_ROW else F.col("copies")
         return sum_where(F.array_contains("failed_checks", check), copies).alias(check)
 
-    per_check = quarantine.agg(*map(failures, checks)).unpivot(
-        [], None, "check_name", "failed_rows"
-    )
-    return per_check.select(
+    sums = quarantine.agg(*map(failures, checks))
+    return sums.unpivot([], None, "check_name", "failed_rows").select(
         F.lit(table).alias("table_name"), "*", F.lit(total_rows).cast("bigint").alias("total_rows")
     )
 

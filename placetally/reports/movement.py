@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from placetally.functions.columns import sum_where
 from placetally.functions.dates import day_of, resolve_run_date, years_before
+from placetally.operators.sketches import SKETCH_PRECISION
 from placetally.operators.timeline import runs
 from placetally.operators.totals import count_by
 from placetally.plans.places import PLACE, sightings
 from placetally.plans.snapshots import place_snapshots
-from placetally.quality.profiles import SKETCH_PRECISION
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import output_folder
 from placetally.sources.register import Register
@@ -33,13 +33,11 @@ def district_moves(seen: DataFrame, *, sized_by: DataFrame | None = None) -> Dat
 def yearly_flows(moves: DataFrame) -> DataFrame:
     """Moves and movers per year and direction, and the moves net of the opposite direction."""
     ends = ("from_district", "to_district")
-    both_ways = F.sum("moves").over(
-        Window.partitionBy("move_year", F.least(*ends), F.greatest(*ends))
-    )
+    both_ways = Window.partitionBy("move_year", F.least(*ends), F.greatest(*ends))
     return (
         moves.groupBy(F.year("moved_at").alias("move_year"), *ends)
         .agg(F.count("*").alias("moves"), F.count_distinct("pmi_id").alias("people"))
-        .withColumn("net_moves", 2 * F.col("moves") - both_ways)
+        .withColumn("net_moves", 2 * F.col("moves") - F.sum("moves").over(both_ways))
     )
 
 

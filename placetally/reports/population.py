@@ -87,14 +87,12 @@ def band_ages(cells: DataFrame) -> DataFrame:
     age, place = F.col("age_years"), Window.partitionBy(*PLACE)
     half_reached = 2 * F.sum("people").over(place.orderBy(age)) >= F.sum("people").over(place)
     males, females = (sum_where(F.col("sex") == sex, "people") for sex in ("M", "F"))
+    bands = [sum_where(age.between(*AGE_BANDS[name]), "people").alias(name) for name in AGE_BANDS]
     return (
         cells.withColumn("half_reached", half_reached)
         .groupBy(*PLACE)
         .agg(
-            *(
-                sum_where(age.between(*band), "people").alias(name)
-                for name, band in AGE_BANDS.items()
-            ),
+            *bands,
             F.sum("people").alias("people"),
             F.try_divide(100 * males, females).alias("males_per_100_females"),
             F.min(F.when(F.col("half_reached"), age)).alias("median_age"),

@@ -54,10 +54,9 @@ def count_deaths_by_place(register: Register, until: date, ages: AgeRange = CHIL
         .withColumn("age", age_in_years("born", "died"))
         .where((F.col("died") <= until) & in_age_range("age", ages))
     )
-    seen = _sightings_of(dead.select("pmi_id", "died"), register).where(
-        day_of(ADDED) <= F.col("died")
-    )
-    last = best_per_key(seen, ["pmi_id"], [F.desc(ADDED), F.desc("district"), "subdistrict"])
+    seen = _sightings_of(dead.select("pmi_id", "died"), register)
+    in_life = seen.where(day_of(ADDED) <= F.col("died"))
+    last = best_per_key(in_life, ["pmi_id"], [F.desc(ADDED), F.desc("district"), "subdistrict"])
     return (
         dead.join(last.select("pmi_id", *PLACE), "pmi_id", "left")
         .fillna({"district": UNKNOWN_DISTRICT, "subdistrict": UNKNOWN_SUBDISTRICT})
@@ -71,10 +70,9 @@ def count_births_by_place(register: Register, since: date, until: date) -> DataF
     born = register.persons.select("pmi_id", "date_of_birth").where(
         F.col("date_of_birth").between(since, until)
     )
-    seen = _sightings_of(born, register).withColumn(
-        "wait", F.datediff(day_of(ADDED), "date_of_birth")
-    )
-    first = best_per_key(seen.where(F.col("wait") >= 0), ["pmi_id"], [ADDED, F.desc("district")])
+    wait = F.datediff(day_of(ADDED), "date_of_birth")
+    in_life = _sightings_of(born, register).where(wait >= 0).withColumn("wait", wait)
+    first = best_per_key(in_life, ["pmi_id"], [ADDED, F.desc("district")])
     return (
         born.join(first.select("pmi_id", "district", "wait"), "pmi_id", "left")
         .fillna({"district": UNKNOWN_DISTRICT})

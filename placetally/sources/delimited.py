@@ -31,9 +31,8 @@ def reader_options() -> dict[str, str]:
     """Options for a batch or stream reader. Every file's header must match the schema."""
     # Spark reads every field that equals ``nullValue`` as null, quoted or not. A value that is in
     # no file leaves the unquoted empty field as the only null.
-    return {
-        **_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex
-    }
+    in_no_file = uuid.uuid4().hex
+    return {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": in_no_file}
 
 
 def write_delimited(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:

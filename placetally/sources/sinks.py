@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetally.sources.folders import list_folder
+from placetally.sources.folders import is_complete, list_folder
 from placetally.sources.lists import inline_table
 
 _BOUNDED_TEXT = re.compile(r"(?:var)?char\((\d+)\)", re.IGNORECASE)
@@ -47,6 +47,13 @@ def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def store_once(rows: DataFrame, folder: str) -> DataFrame:
+    """The table as it was first written to the folder; these rows if it has not been yet."""
+    if is_complete(rows.sparkSession, folder):
+        return read_table(rows.sparkSession, folder, rows.schema)
+    return replace_table(rows, folder)
+
+
 def append_batch(
     rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -72,10 +72,10 @@ class VersionedTable:
         """The folders that make up a version: the last full one and the changes since."""
         chain = []
         for name in reversed(list_folder(self.spark, self.folder)):
-            wanted = name.endswith((_FULL, _CHANGES)) and (
-                version is None or _number(name) <= version
-            )
-            if wanted and is_complete(self.spark, f"{self.folder}/{name}"):
+            if not name.endswith((_FULL, _CHANGES)):
+                continue
+            in_range = version is None or _number(name) <= version
+            if in_range and is_complete(self.spark, f"{self.folder}/{name}"):
                 chain.append(name)
                 if name.endswith(_FULL):
                     break

@@ -22,9 +22,8 @@ def doubtful_addresses(
 ) -> DataFrame:
     """List addresses not marked inactive whose postal code is blank or whose date lies ahead."""
     doubtful = (match_key("postal_code") == "") | (day_of(ADDED) > resolve_run_date(run_date))
-    return Register.from_folder(spark, data_dir).addresses.where(
-        (F.col("is_active") != 0) & doubtful
-    )
+    addresses = Register.from_folder(spark, data_dir).addresses
+    return addresses.where((F.col("is_active") != 0) & doubtful)
 
 
 def placeholder_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

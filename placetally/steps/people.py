@@ -52,10 +52,9 @@ def ages_reached_in_run_year(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the age that everyone reaches in the run's calendar year, whatever the day."""
-    years = year_diff("date_of_birth", "run_date").alias("age_reached")
-    return born_by_run_date(spark, data_dir, run_date=run_date).select(
-        "pmi_id", "date_of_birth", years
-    )
+    people = born_by_run_date(spark, data_dir, run_date=run_date)
+    years = year_diff("date_of_birth", "run_date")
+    return people.select("pmi_id", "date_of_birth", years.alias("age_reached"))
 
 
 def birthdays_in_run_year(

@@ -2,5 +2,6 @@
 
 No row is too late to count, and dates in the histories can be years off, so none of these jobs
 uses a watermark. Their results do not depend on how the input is cut or ordered. Each keeps its
-progress in its own folder; starting it again on that folder resumes it.
+progress in its own folder; starting it again on that folder resumes it, with the cohort of its
+first start.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.plans.cohort import of_age, summarise_notices
+from placetally.sources.sinks import store_once
 from placetally.streaming.runner import LiveTable, keep_table
 
 
@@ -21,7 +22,8 @@ def track_death_removals(
     They are ``removed`` from the count if all their notices are dated. An undated one, however
     late it comes, makes the case ``disputed`` and keeps the child in the cohort.
     """
-    children = of_age(persons.where(F.col("date_of_death").isNull()), run_date)
+    alive = of_age(persons.where(F.col("date_of_death").isNull()), run_date)
+    children = store_once(alive.select("pmi_id", "age_years"), f"{folder}/children")
     listed = (
         summarise_notices(notices)
         .where(F.col("first_date").isNotNull())

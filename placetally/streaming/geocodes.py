@@ -12,11 +12,10 @@ from placetally.operators.ranking import best_per_key
 from placetally.plans.cohort import select_cohort
 from placetally.plans.places import conform_places, sightings
 from placetally.reports.movement import district_moves
-from placetally.sources.folders import is_complete
 from placetally.sources.lists import inline_table
 from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED, SCHEMAS
-from placetally.sources.sinks import append_batch, read_table, replace_table
+from placetally.sources.sinks import append_batch, read_table, store_once
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch, keep_table
 
@@ -87,10 +86,7 @@ def track_district_moves(
     batch works out the moves again for the children that it mentions.
     """
     spark = register.spark
-    cohort = select_cohort(register, run_date).select("pmi_id")
-    if not is_complete(spark, f"{folder}/cohort"):
-        replace_table(cohort, f"{folder}/cohort")
-    children = read_table(spark, f"{folder}/cohort", cohort.schema)
+    children = store_once(select_cohort(register, run_date).select("pmi_id"), f"{folder}/children")
     last_moves = VersionedTable(spark, f"{folder}/table", ["pmi_id"], _LAST_MOVE)
 
     def revise_moves(batch: DataFrame, batch_no: int) -> None:

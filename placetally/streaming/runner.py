@@ -98,6 +98,5 @@ def keep_table(
 ) -> LiveTable:
     """Keep a streaming aggregate as a stored table. Each batch writes only the rows it changed."""
     table = VersionedTable(updates.sparkSession, f"{folder}/table", keys, updates.schema)
-    return LiveTable(
-        [for_each_batch(updates, table.upsert, f"{folder}/progress", every)], table.read
-    )
+    query = for_each_batch(updates, table.upsert, f"{folder}/progress", every)
+    return LiveTable([query], table.read)

@@ -19,13 +19,8 @@ BIRTHS = [
 ]
 DEATHS = ["1999-01-01", "2013-01-01", "2020-02-28", "2021-02-28", "2022-12-31", "2030-01-01"]
 TIMES = [
-    *(
-        "1900-01-01",
-        "2008-03-02",
-        "2013-01-01",
-        "2013-04-01 23:59:59",
-        "2019-12-31 23:59:59.999999",
-    ),
+    *("1900-01-01", "2008-03-02", "2013-01-01", "2013-04-01 23:59:59"),
+    "2019-12-31 23:59:59.999999",
     *("2020-01-01", "2020-01-31", "2020-01-31 00:00:00.000001", "2020-02-28 23:30", "2020-02-29"),
     *("2021-02-28 12:00", "2021-03-14 02:30", "2021-03-14 03:10", "2022-02-28 23:59:59.5"),
     *("2022-03-01", "2023-02-28 18:00", "2023-03-01", "2031-01-01", None, None),

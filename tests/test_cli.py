@@ -2,7 +2,8 @@ import pytest
 
 from placetally.cli import LIVE_TABLES, build_parser, main
 from placetally.jobs import find_jobs
-from tests.support import address, defined_rows, rows_of, write_table
+from placetally.sources.register import SchemaError
+from tests.support import address, defined_rows, rows_of, write_register, write_table
 
 DATE = ["--run-date", "2023-02-28"]
 
@@ -15,12 +16,19 @@ def test_every_job_is_a_command_that_answers_for_today():
 
 def test_publishing_the_report(spark, messy_dir, tmp_path, capsys):
     main(["report", "--data", messy_dir, *DATE, "--to", str(tmp_path), "--show", "500"])
-    assert rows_of(spark.read.parquet(str(tmp_path))) == defined_rows(
-        "population_report", messy_dir
-    )
+    published = spark.read.parquet(str(tmp_path))
+    assert rows_of(published) == defined_rows("population_report", messy_dir)
     assert "Grand Total" in capsys.readouterr().out
 
 
+def test_no_report_is_published_from_a_table_that_lacks_a_column(spark, tmp_path):
+    folder = write_register(tmp_path / "data")
+    write_table(tmp_path / "data" / "persons.parquet", "mortality", [])
+    with pytest.raises(SchemaError, match="persons lacks the column date_of_birth"):
+        main(["report", "--data", folder, "--to", str(tmp_path / "report")])
+    assert not (tmp_path / "report").exists()
+
+
 def test_running_a_job_with_its_own_option(spark, messy_dir, tmp_path):
     saved = str(tmp_path / "suburbs")
     main(["run", "top_suburbs", "--data", messy_dir, *DATE, "--per-place=1", "--save", saved])

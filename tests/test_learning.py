@@ -185,6 +185,7 @@ def test_linkage_ranks_true_links_first_and_estimates_the_overcount(linked):
     assert links.match_probability[is_true].mean() > 0.8
     assert links.match_probability[~is_true].mean() < 0.25
     assert links.overcount.sum() == pytest.approx(len(repeats), rel=0.1)
+    assert set(links.total_overcount) == {round(links.overcount.sum(), 1)}
 
 
 def test_linkage_scores_each_pair_once(spark, data_dir):

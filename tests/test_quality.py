@@ -67,9 +67,8 @@ def test_the_draw_is_fair_and_depends_only_on_the_seed(spark):
         "id AS pmi_id", "string(id % 40) AS district", "'Bay' AS subdistrict", "'rule' AS route"
     )
     drawn = rows_of(draw_sample(people, 25, seed=1))
-    assert rows_of(
-        draw_sample(people.orderBy(F.desc("pmi_id")).repartition(5), 25, seed=1)
-    ) == drawn
+    rearranged = people.orderBy(F.desc("pmi_id")).repartition(5)
+    assert rows_of(draw_sample(rearranged, 25, seed=1)) == drawn
     assert len(set(drawn) & set(rows_of(draw_sample(people, 25, seed=2)))) < 100
     per_quarter = Counter(row[0] // 5_000 for row in drawn)
     assert all(200 < count < 300 for count in per_quarter.values())
