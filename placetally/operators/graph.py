@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.joins import fits_broadcast, salted_join
+from placetally.operators.joins import estimated_bytes, fits_broadcast, salted_join
 from placetally.operators.ranking import best_per_key
 from placetally.operators.rows import union_all
 from placetally.operators.skew import HotKeys
 from placetally.sources.folders import materialize
 
+# The last passes leave tables so tiny that looking for their hot keys would be most of the work.
+TINY_TABLE_BYTES = 100_000
+
 
 def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Links (``node``, ``other``) that connect the ids with the same keys.
@@ -91,8 +94,8 @@ def nearest_source(
 
 
 def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """In a table small enough to broadcast, as in the last passes, no key can overload a task."""
-    return HotKeys() if fits_broadcast(stored) else HotKeys.measure(stored, keys)
+    is_tiny = estimated_bytes(stored) <= TINY_TABLE_BYTES
+    return HotKeys() if is_tiny else HotKeys.measure(stored, keys)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

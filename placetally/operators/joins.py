@@ -60,6 +60,9 @@ def lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is small by Spark's own estimate: its files' size, and huge if unknown."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= MAX_BROADCAST_BYTES
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size: that of its files, and huge if it is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,4 +1,9 @@
-"""Collapsing each key's timeline into runs of one value."""
+"""Work that follows each key's rows in order of time, which must not be null.
+
+Ordinary keys take one shuffle. A hot key's timeline is cut into slices of similar size, which are
+worked through in parallel and then joined at their seams. Keys are sized from ``sized_by``, a
+cheaper table with the same key and time columns, if one is given.
+"""
 
 from collections.abc import Sequence
 
@@ -19,11 +24,7 @@ def runs(
 
     ``value`` is an aggregate that picks one value from a key's rows of the same instant. The
     result has the key, ``run_no`` (from 1), ``value``, the ``previous`` run's value, ``start``,
-    ``end`` (the next run's start) and ``length`` (in instants). Times must not be null.
-
-    Ordinary keys take one shuffle. A hot key's timeline is cut into slices of similar size, which
-    are collapsed in parallel and then joined at their seams. Keys are sized from ``sized_by``, a
-    cheaper table with the same key and time columns, if one is given.
+    ``end`` (the next run's start) and ``length`` (in instants).
     """
 
     def instants(part: DataFrame) -> DataFrame:
@@ -36,11 +37,47 @@ def runs(
     if not hot:
         return ordinary
     cuts = _even_cuts(measured.where(is_hot), time, hot.total_pieces)
-    sliced = _with_slice(instants(rows.where(is_hot)), cuts)
+    sliced = _with_slice(instants(rows.where(is_hot)), "start", cuts)
     pieces = materialize(_collapse(sliced, [key, "slice"]))
     return ordinary.unionByName(_join_seams(pieces, key))
 
 
+def with_next_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    marked: Column,
+    *,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``next_time``: that of the key's first marked row at or after this one, or null."""
+    earliest = F.min(F.when(marked, F.col(time)))
+
+    def look_ahead(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        backwards = Window.partitionBy(*group).orderBy(F.desc(time))
+        return part.withColumn("next_time", earliest.over(backwards))
+
+    measured = rows if sized_by is None else sized_by
+    hot = HotKeys.measure(measured, keys)
+    if not hot:
+        return look_ahead(rows, keys)
+    is_hot, in_slice = hot.is_hot(keys), [*keys, "slice"]
+    cuts = _even_cuts(measured.where(is_hot), time, hot.total_pieces)
+    sliced = materialize(_with_slice(rows.where(is_hot), time, cuts))
+    later_slices = (
+        Window.partitionBy(*keys)
+        .orderBy(F.desc("slice"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    seams = sliced.groupBy(*in_slice).agg(F.min(earliest).over(later_slices).alias("beyond"))
+    joined = (
+        look_ahead(sliced, in_slice)
+        .join(seams, in_slice)
+        .select(*rows.columns, F.coalesce("next_time", "beyond").alias("next_time"))
+    )
+    return look_ahead(rows.where(~is_hot), keys).unionByName(joined)
+
+
 def _collapse(instants: DataFrame, group: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("start")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,11 +106,11 @@ def _even_cuts(rows: DataFrame, time: str, slices: int) -> list[float]:
     return sorted(set(seconds.approxQuantile("seconds", shares, 0.1 / slices))) or [0.0]
 
 
-def _with_slice(instants: DataFrame, cuts: Sequence[float]) -> DataFrame:
+def _with_slice(rows: DataFrame, time: str, cuts: Sequence[float]) -> DataFrame:
     splits = [float("-inf"), *cuts, float("inf")]
     slicer = Bucketizer(splits=splits, inputCol="seconds", outputCol="bucket", handleInvalid="keep")
-    sliced = slicer.transform(instants.withColumn("seconds", _seconds("start")))
-    return sliced.select(*instants.columns, F.col("bucket").cast("int").alias("slice"))
+    sliced = slicer.transform(rows.withColumn("seconds", _seconds(time)))
+    return sliced.select(*rows.columns, F.col("bucket").cast("int").alias("slice"))
 
 
 def _seconds(time: str) -> Column:

@@ -7,11 +7,13 @@ per id and postal code, where an address needs to look only for the next geocode
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.dates import epoch_seconds
 from placetally.functions.text import match_key
+from placetally.operators.joins import salted_join
+from placetally.operators.timeline import with_next_time
 from placetally.sources.schemas import ADDED
 from placetally.sources.sinks import append_batch, read_table
 from placetally.sources.versioned import VersionedTable
@@ -30,7 +32,7 @@ def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Both histories on timelines that are cut into periods as long as the longest wait.
 
     A geocode is entered in its own period and in the one before, so each period holds all that its
-    addresses need. Periods spread a busy id over many tasks and bound what a late row can change.
+    addresses need. That bounds what a late row can change.
     """
 
     def events(rows: DataFrame, is_geocode: bool) -> DataFrame:
@@ -47,20 +49,17 @@ def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     return events(addresses, False).unionByName(events(geocodes, True))
 
 
-def match_events(events: DataFrame) -> DataFrame:
+def match_events(events: DataFrame, *, sized_by: DataFrame | None = None) -> DataFrame:
     """Each distinct address with the first geocode from its time to ``MAX_WAIT`` later, if any."""
-    backwards = Window.partitionBy(*_PERIOD).orderBy(F.desc(ADDED), F.desc("is_geocode"))
-    next_geocode = F.min(F.when(F.col("is_geocode"), F.col(ADDED))).over(backwards)
-    in_time = F.col("next_geocode") - F.col(ADDED) <= F.make_dt_interval(F.lit(MAX_WAIT.days))
+    in_time = F.col("next_time") - F.col(ADDED) <= F.make_dt_interval(F.lit(MAX_WAIT.days))
     return (
-        events.distinct()
-        .withColumn("next_geocode", next_geocode)
+        with_next_time(events.distinct(), _PERIOD, ADDED, F.col("is_geocode"), sized_by=sized_by)
         .where(~F.col("is_geocode"))
         .select(
             "pmi_id",
             "postal_code",
             F.col(ADDED).alias("address_added"),
-            F.when(in_time, F.col("next_geocode")).alias("geocode_added"),
+            F.when(in_time, F.col("next_time")).alias("geocode_added"),
         )
     )
 
@@ -78,7 +77,8 @@ def track_geocode_waits(
     def match_again(batch: DataFrame, batch_no: int) -> None:
         touched = append_batch(batch.distinct(), f"{folder}/events", batch_no).select(*_PERIOD)
         events = read_table(spark, f"{folder}/events", batch.schema)
-        waits.upsert(match_events(events.join(touched.distinct(), _PERIOD)), batch_no)
+        affected = salted_join(events, touched.distinct(), _PERIOD)
+        waits.upsert(match_events(affected, sized_by=events), batch_no)
 
     query = for_each_batch(as_events(addresses, geocodes), match_again, f"{folder}/progress", every)
     return LiveTable([query], waits.read)

@@ -7,14 +7,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from placetally.operators import joins, similarity
+from placetally.operators import graph, joins, similarity
 from placetally.operators.graph import connected_components, nearest_source
 from placetally.operators.joins import lookup_join, salted_join
 from placetally.operators.ranking import number_rows
 from placetally.operators.rows import split, update_where
 from placetally.operators.similarity import similar_pairs
 from placetally.operators.skew import HotKeys
-from placetally.operators.timeline import runs
+from placetally.operators.timeline import runs, with_next_time
 from tests import brute_force
 from tests.support import assert_same_rows, in_order, plan_of, rows_of
 
@@ -87,6 +87,24 @@ def test_runs_are_whole_across_the_slices_of_a_hot_key(table, step, stickiness):
     assert rows_of(found) == in_order(brute_force.runs(rows))
 
 
+@pytest.mark.parametrize("share_marked", [0.0005, 0.3])
+def test_the_next_marked_time_is_found_across_the_slices_of_a_hot_key(table, share_marked):
+    chance = random.Random(7)
+    times = [datetime(2001, 1, 1, microsecond=chance.randrange(5_000)) for _ in range(15_000)]
+    rows = [
+        (chance.choice([HOT, chance.randrange(99)]), at, chance.random() < share_marked)
+        for at in times
+    ]
+    events = table(rows, "key int, at timestamp_ntz, marked boolean")
+    found = with_next_time(events, ["key"], "at", F.col("marked"))
+    marks = brute_force.grouped(sorted((key, at) for key, at, marked in rows if marked))
+    assert "slice" in plan_of(found)
+    assert rows_of(found) == in_order(
+        (key, at, marked, next((mark for mark in marks[key] if mark >= at), None))
+        for key, at, marked in rows
+    )
+
+
 def test_rows_are_numbered_across_partitions(spark):
     values = spark.range(200_000).select(F.xxhash64("id").alias("value"), F.sha2(F.hex("id"), 256))
     numbered = rows_of(
@@ -97,7 +115,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(graph, "TINY_TABLE_BYTES", 10_000)
     chance = random.Random(4)
     links = [(n, n + 1) for n in range(-1_000, 1_000)]
     links += [(50_000, n) for n in range(10_000, 16_000)]
@@ -113,6 +131,7 @@ def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
 @pytest.mark.parametrize("small", [1, joins.MAX_BROADCAST_BYTES], ids=["pruning", "scanning"])
 def test_nearest_sources_by_hops_and_then_by_preference(table, small, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", small)
+    monkeypatch.setattr(graph, "TINY_TABLE_BYTES", small)
     chance = random.Random(5)
     members = [(chance.randrange(300), f"home {chance.randrange(120)}") for _ in range(500)]
     members += [(1_000 + n + end, f"link {n}") for n in range(9) for end in (0, 1)]
