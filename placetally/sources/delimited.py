@@ -1,7 +1,8 @@
 """Comma-separated files in which every value survives the trip.
 
 The dialect is RFC 4180 in UTF-8, with a header. Null is an empty field and the empty string is a
-pair of quotes, so no text is reserved to mean null.
+pair of quotes, so no text is reserved to mean null. Rows are written to end in a line feed. Files
+with Windows line ends can be read too; within their values, such a line end becomes a line feed.
 """
 
 import uuid
@@ -20,7 +21,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -38,7 +38,7 @@ def reader_options() -> dict[str, str]:
 def write_delimited(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
     """Replace the files in the folder by these rows."""
     writer = replacing_writer(rows, folder).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*split_by).csv(folder)
+    writer.partitionBy(*split_by).csv(folder, lineSep="\n")
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -79,15 +79,32 @@ def test_extracts_are_loaded_intact_and_only_once(spark, messy, tmp_path):
     assert {text.strip() for _, text in rejected if text} == set(late_rows[1:])
 
 
-def test_an_extract_with_swapped_columns_is_refused(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
+@pytest.mark.parametrize("corrected_name", ["extract.csv", "corrected.csv"])
+def test_swapped_columns_stop_the_load_until_the_file_is_replaced(spark, tmp_path, corrected_name):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
     swapped = HEADER.replace("address_line1,address_line2", "address_line2,address_line1")
-    (tmp_path / "inbox" / "extract.csv").write_text(f"{swapped}\n1,a,b,,,0001,1,\n")
+    (inbox / "extract.csv").write_text(f"{swapped}\n1,,1 Test Rd,,,0001,1,\n")
     extracts = AddressExtracts(spark, str(tmp_path / "store"))
     with pytest.raises(Exception, match="header"):
-        extracts.load(str(tmp_path / "inbox"))
+        extracts.load(str(inbox))
     assert rows_of(extracts.accepted()) == []
 
+    (inbox / "extract.csv").unlink()
+    (inbox / corrected_name).write_text(f"{HEADER}\n1,1 Test Rd,,,,0001,1,\n")
+    extracts.load(str(inbox))
+    assert rows_of(extracts.accepted()) == [address(1, added=None)]
+
+
+def test_an_extract_with_windows_line_ends_and_milliseconds(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    row = '1,"two\r\nlines",,,,0001,1,2021-01-01 10:00:00.123'
+    (tmp_path / "inbox" / "extract.csv").write_bytes(f"{HEADER}\r\n{row}\r\n".encode())
+    extracts = AddressExtracts(spark, str(tmp_path / "store"))
+    extracts.load(str(tmp_path / "inbox"))
+    expected = address(1, "two\nlines", added="2021-01-01 10:00:00.123")
+    assert rows_of(extracts.accepted()) == [expected]
+
 
 def test_address_batches_may_come_in_any_order_or_twice(spark, table, messy_dir, tmp_path):
     current = CurrentAddresses(spark, str(tmp_path))
