@@ -54,18 +54,19 @@ def store_once(rows: DataFrame, folder: str) -> DataFrame:
     return replace_table(rows, folder)
 
 
-def append_batch(
-    rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add a numbered batch to a Parquet table, and return it as written.
+def append_batch(rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()) -> None:
+    """Add a numbered batch to a Parquet table.
 
     Each batch has partitions of its own, so writing the same batch again adds nothing.
     """
     numbered = rows.withColumn("batch_no", F.lit(batch_no))
     writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*split_by, "batch_no").parquet(folder)
-    table = read_table(rows.sparkSession, folder, numbered.schema)
-    return table.where(F.col("batch_no") == batch_no).drop("batch_no")
+
+
+def read_batch(spark: SparkSession, folder: str, schema: StructType, batch_no: int) -> DataFrame:
+    """One batch of a table that is split by nothing else."""
+    return read_table(spark, f"{folder}/batch_no={batch_no}", schema)
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from placetally.reports.movement import district_moves
 from placetally.sources.lists import inline_table
 from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED, SCHEMAS
-from placetally.sources.sinks import append_batch, read_table, store_once
+from placetally.sources.sinks import append_batch, read_batch, read_table, store_once
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch, keep_table
 
@@ -90,7 +90,8 @@ def track_district_moves(
     last_moves = VersionedTable(spark, f"{folder}/table", ["pmi_id"], _LAST_MOVE)
 
     def revise_moves(batch: DataFrame, batch_no: int) -> None:
-        fresh = append_batch(batch, f"{folder}/sightings", batch_no)
+        append_batch(batch, f"{folder}/sightings", batch_no)
+        fresh = read_batch(spark, f"{folder}/sightings", batch.schema, batch_no)
         seen = read_table(spark, f"{folder}/sightings", batch.schema)
         mentioned = children.join(fresh.select("pmi_id").distinct(), "pmi_id")
         moves = district_moves(salted_join(seen, mentioned, ["pmi_id"]), sized_by=seen)

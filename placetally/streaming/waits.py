@@ -15,7 +15,7 @@ from placetally.functions.text import match_key
 from placetally.operators.joins import salted_join
 from placetally.operators.timeline import with_next_time
 from placetally.sources.schemas import ADDED
-from placetally.sources.sinks import append_batch, read_table
+from placetally.sources.sinks import append_batch, read_batch, read_table
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch
 
@@ -75,7 +75,8 @@ def track_geocode_waits(
     waits = VersionedTable(spark, f"{folder}/table", _KEYS, _WAITS)
 
     def match_again(batch: DataFrame, batch_no: int) -> None:
-        touched = append_batch(batch.distinct(), f"{folder}/events", batch_no).select(*_PERIOD)
+        append_batch(batch.distinct(), f"{folder}/events", batch_no)
+        touched = read_batch(spark, f"{folder}/events", batch.schema, batch_no).select(*_PERIOD)
         events = read_table(spark, f"{folder}/events", batch.schema)
         affected = salted_join(events, touched.distinct(), _PERIOD)
         waits.upsert(match_events(affected, sized_by=events), batch_no)

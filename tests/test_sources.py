@@ -13,7 +13,7 @@ from placetally.sources.folders import (
     scratch_scope,
     shared_folder,
 )
-from placetally.sources.sinks import append_batch, read_table, replace_table
+from placetally.sources.sinks import append_batch, read_batch, read_table, replace_table
 from placetally.sources.versioned import VersionedTable
 from tests.support import in_order, moment, rows_of
 
@@ -72,10 +72,13 @@ def test_repeated_writes_and_compaction_keep_the_table_right(stored, table, monk
 def test_a_batch_that_is_written_twice_is_there_once(spark, table, tmp_path):
     batches = [table([(1, "a"), (2, "b")], PAIR), table([(3, "a")], PAIR), table([], PAIR)]
     for number in (0, 1, 1, 2):
-        written = append_batch(batches[number], str(tmp_path), number, ["value"])
+        append_batch(batches[number], str(tmp_path / "split"), number, ["value"])
+        append_batch(batches[number], str(tmp_path / "plain"), number)
+        written = read_batch(spark, str(tmp_path / "plain"), batches[0].schema, number)
         assert rows_of(written) == rows_of(batches[number])
-    everything = read_table(spark, str(tmp_path), batches[0].schema)
-    assert rows_of(everything) == [(1, "a"), (2, "b"), (3, "a")]
+    for name in ("split", "plain"):
+        everything = read_table(spark, str(tmp_path / name), batches[0].schema)
+        assert rows_of(everything) == [(1, "a"), (2, "b"), (3, "a")]
 
 
 def test_a_folder_with_other_files_is_not_replaced(table, tmp_path):
