@@ -7,16 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import placetally
-
 Job = Callable[..., DataFrame]
 
+PACKAGES = ("learning", "linkage", "maintenance", "plans", "quality", "reports", "steps")
+
 
 def find_jobs() -> dict[str, Job]:
-    """The jobs by name, in the order of their packages."""
+    """The register's jobs by name, in the order of their packages."""
     jobs = {}
-    for found in pkgutil.walk_packages(placetally.__path__, "placetally."):
-        if found.name.count(".") == 2:
+    for package in (importlib.import_module(f"placetally.{name}") for name in PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, value in vars(importlib.import_module(found.name)).items():
                 if _is_job(value) and value.__module__ == found.name:
                     jobs[name] = value

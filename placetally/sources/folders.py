@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The scratch folders made within the innermost ``scratch_scope`` of this thread.
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -26,13 +28,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Store a small new file, and give its full address."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="placetally-"))
     return context.getCheckpointDir()
@@ -72,10 +82,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them from shared storage, which outlives lost executors."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    with _shuffle_files_freed(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files at its end, unless the session has its own rule."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
