@@ -25,8 +25,10 @@ from placetally.sources.folders import materialize
 
 DISCOUNT = 0.75
 MIN_COUNT = 5
-# The G statistic from which a count is the classes' own: by chance, about once in 10,000.
-SIGNIFICANT = 15.0
+# Topics and languages are never spread evenly over a sample's classes. A count is the classes' own
+# only if its odds are off by more than this factor, with at least this G statistic.
+TOLERATED_ODDS = 3.0
+SIGNIFICANT = 8.0
 # A word counts once among the same neighbours, so copied passages teach nothing twice.
 NEIGHBOURS = (-2, -1, 1, 2)
 # A letter is folded to one byte, so that a run of up to eight is one 64-bit number. Byte 0 stands
@@ -62,7 +64,7 @@ class Level:
         shares, is_own = _class_shares(counts, prior)
         rest = np.maximum(_by_class(contexts) - per_context(counts * is_own), 0)
         rest_shares, _ = _class_shares(rest, prior)
-        sizes = per_context(totals * shares * is_own) + rest.sum(axis=1, keepdims=True) * rest_shares
+        sizes = per_context(totals * shares * is_own) + rest.sum(axis=1)[:, None] * rest_shares
         shares = np.where(is_own, shares, rest_shares[context_of])
         discounted = (totals - DISCOUNT) * shares / sizes[context_of]
         return cls(
@@ -98,12 +100,11 @@ class ClassModels:
         grams = _collect(counts.where(F.col("total") >= MIN_COUNT), ["context", "symbol"])
         words = contexts[contexts["level"] == WORD_LEVEL]
         prior = (words["positive"].sum() + 1) / (words["total"].sum() + 2)
-        return cls(
-            [
-                Level.estimate(grams[grams["level"] == at], contexts[contexts["level"] == at], prior)
-                for at in range(BIGRAM_LEVEL + 1)
-            ]
-        )
+        levels = [
+            Level.estimate(grams[grams["level"] == at], contexts[contexts["level"] == at], prior)
+            for at in range(BIGRAM_LEVEL + 1)
+        ]
+        return cls(levels)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's natural log-likelihood under the two models, and its number of words."""
@@ -235,6 +236,8 @@ def _class_shares(counts: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndar
     """How each count divides between the classes, and whether that differs from the shared way."""
     usual = np.array([1 - prior, prior])
     totals = counts.sum(axis=1, keepdims=True)
-    surprise = np.log(np.maximum(counts, 1e-9) / np.maximum(totals * usual, 1e-9))
+    least = usual / (usual + usual[::-1] * TOLERATED_ODDS)
+    expected = np.clip(counts, totals * least, totals * (1 - least[::-1]))
+    surprise = np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))
     is_own = 2 * (counts * surprise).sum(axis=1, keepdims=True) >= SIGNIFICANT
     return np.where(is_own, (counts + usual) / (totals + 1), usual), is_own
