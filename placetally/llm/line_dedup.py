@@ -50,6 +50,23 @@ def remove_repeated_lines(
     text come out once. Other columns pass through, but for a namesake of ``removed_lines``. An
     empty table gives an empty result.
     """
+    rows = _shortened(documents, max_bits, min_similarity, tile_rows)
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return unwrap(rows, text=F.col("rest"), removed_lines=removed)
+
+
+def drop_repeated_lines(
+    documents: DataFrame, max_bits: int = MAX_BITS, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """As ``remove_repeated_lines``, with no new column and without the documents it left blank."""
+    rows = _shortened(documents, max_bits, min_similarity, TILE_ROWS)
+    return unwrap(rows.where(F.isnull("removed") | F.col("rest").rlike(r"\S")), text=F.col("rest"))
+
+
+def _shortened(
+    documents: DataFrame, max_bits: int, min_similarity: float, tile_rows: int
+) -> DataFrame:
+    """Each document's ``row``, its ``removed`` lines if it has any, and the ``rest`` of its text."""
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
@@ -183,11 +200,8 @@ def _cut(rows: DataFrame) -> DataFrame:
 
     # As the one element of an array, the split text is computed once and not for every line.
     shortened = F.transform(F.array(F.split("row.text", "\n")), remaining)[0]
-    return unwrap(
-        rows,
-        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened),
-        removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
-    )
+    rest = F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened)
+    return rows.withColumn("rest", rest)
 
 
 def _document_of(place: str) -> Column:

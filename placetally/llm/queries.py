@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, as jobs over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.llm.learned_partitions import PartitionIndex
@@ -8,6 +8,7 @@ from placetally.llm.line_dedup import remove_repeated_lines
 from placetally.llm.near_duplicates import group_near_duplicates
 from placetally.llm.packing import pack_documents
 from placetally.llm.pieces import encode_pieces
+from placetally.llm.secret_scan import SecretScanner
 from placetally.llm.top_k import INTEGER_INNER_PRODUCT, exact_top_k, is_finite
 from placetally.llm.toxicity import THRESHOLD, ToxicityScorer
 
@@ -19,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels are kept back, to measure what was learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def quantised_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 highest inner products in steps of 1/64."""
     steps = F.transform("embedding", lambda component: F.floor(component.cast("double") * 64))
@@ -42,11 +52,10 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of two thirds of the ids."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    scorer = ToxicityScorer.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scorer = ToxicityScorer.fit(documents, training_labels(spark, data_dir))
     return scorer.score(documents).select(
         "doc_id",
-        held_out.alias("held_out"),
+        is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
         "toxic_log_likelihood",
@@ -67,6 +76,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each secret stands in its document. The report itself holds only its digest."""
+    documents = read_table(spark, data_dir, "documents")
+    findings = SecretScanner.for_corpus(documents).scan(documents, path_column="source")
+    return findings.where("is_secret").select(
+        "doc_id",
+        "start",
+        F.length("value").cast("bigint").alias("length"),
+        F.sha2("value", 256).alias("secret_sha256"),
+        "probability",
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without its repeated lines, and the numbers of those lines."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
