@@ -57,23 +57,6 @@ def rewrite(text: ColumnOrName, rewrites: Sequence[Rewrite]) -> Column:
     return result
 
 
-def rewritten_key(text: ColumnOrName, rewrites: Sequence[Rewrite]) -> Column:
-    """The ``match_key`` of the rewritten text.
-
-    As case need not be kept, the text is lower-cased first and phrases are removed by plain
-    search, which is several times faster than a pattern that ignores case.
-    """
-    if len(rewrites) > MAX_NESTED_REWRITES:
-        return match_key(rewrite(text, rewrites))
-    key = F.lower(text)
-    for find, new in rewrites:
-        if new is None:
-            key = F.replace(key, F.lit(find.lower()))
-        else:
-            key = rewrite(key, [Rewrite(find.lower(), new.lower())])
-    return F.rtrim(key)
-
-
 def strip_phrases(text: ColumnOrName, phrases: Iterable[str]) -> Column:
     """Delete each phrase in turn. Nothing is trimmed or re-cased."""
     return rewrite(text, [Rewrite(phrase) for phrase in phrases])

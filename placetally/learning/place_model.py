@@ -1,9 +1,9 @@
 """Learning the subdistrict from address text, as a successor to the hand-written rules.
 
-An address yields a handful of clues, such as its postal code, its suburb or its street within the
-code. Each clue votes for the places in which it was seen, the more firmly the more often. The
-model is the table of those votes; it grows with the province's streets, so it is joined by shuffle
-and never broadcast or collected.
+An address yields clues: its postal code, suburb and town, and every word of every line, alone and
+within the code. Each clue votes for all the places in which it was seen, the more firmly the more
+it keeps to one. The model is the table of those votes. It grows with the province's streets, so it
+is never collected, and is broadcast only while it is small.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placetally.functions.addresses import LINES
 from placetally.functions.text import match_key
 from placetally.learning.holdout import TRAIN, UNLABELLED, holdout_split
-from placetally.operators.joins import lookup_join, salted_join
+from placetally.operators.joins import lookup_join
 from placetally.operators.totals import count_by
 from placetally.plans.history import addressed_people
 from placetally.plans.location import own_location
@@ -23,11 +23,9 @@ from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED
 
 # What a clue has to give away. Votes are whole numbers, so their sums are exactly repeatable.
-VOTES_PER_CLUE = 1_000_000
-# A place that would get fewer of a clue's votes than this is noise, and gets none.
-MIN_VOTES = VOTES_PER_CLUE // 20
+VOTES_PER_CLUE = 1_000_000_000
 # The votes for "none of these" in a confidence, which keep a lone weak clue from looking sure.
-DOUBT = VOTES_PER_CLUE // 10
+DOUBT = VOTES_PER_CLUE // 4
 
 
 def label_addresses(people: DataFrame, register: Register) -> DataFrame:
@@ -62,9 +60,6 @@ def with_clues(addresses: DataFrame) -> DataFrame:
     def clue(kind: str, text: Column, *context: Column) -> Column:
         return F.when(text != "", F.xxhash64(F.lit(kind), text, *context))
 
-    def first_word(text: Column) -> Column:
-        return F.substring_index(text, " ", 1)
-
     tag = r"\(\w+\)"
     plain = addresses.withColumns(
         {
@@ -77,30 +72,30 @@ def with_clues(addresses: DataFrame) -> DataFrame:
         }
     )
     # A suburb belongs on the third line but often slips up to the second.
-    street, *areas, town = map(F.col, LINES)
+    _, *areas, town = map(F.col, LINES)
     code = F.col("postal_code")
-    found = F.array(
+    whole = F.array(
         clue("code", code),
         clue("tag", F.col("tag")),
         clue("town", town),
-        clue("street", first_word(street), code),
         *(clue("area", area) for area in areas),
-        *(clue("area in code", first_word(area), code) for area in areas),
     )
-    described = plain.withColumn("clues", F.array_distinct(F.array_compact(found)))
-    return described.drop("tag", "postal_code", *LINES)
+    by_word = F.transform(
+        F.split(F.concat_ws(" ", *LINES), " "),
+        lambda word: F.array(clue("word", word), clue("word in code", word, code)),
+    )
+    clues = F.array_distinct(F.array_compact(F.concat(whole, F.flatten(by_word))))
+    return plain.withColumn("clues", clues).drop("tag", "postal_code", *LINES)
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """The model, from rows with ``clues`` and a ``label``: per ``clue``, its ``votes``."""
     seen = count_by(examples.select(F.explode("clues").alias("clue"), "label"), ["clue", "label"])
     share = F.col("people") / (F.sum("people").over(Window.partitionBy("clue")) + 1)
-    return (
-        seen.withColumn("weight", F.floor(share * VOTES_PER_CLUE))
-        .where(F.col("weight") >= MIN_VOTES)
-        .groupBy("clue")
-        .agg(F.collect_list(F.struct(F.col("label").alias("place"), "weight")).alias("votes"))
-    )
+    # Squaring the share lets a word that is found everywhere, such as "road", say next to nothing.
+    weight = F.ceil(share**2 * VOTES_PER_CLUE)
+    vote = F.struct(F.col("label").alias("place"), weight.alias("weight"))
+    return seen.withColumn("vote", vote).groupBy("clue").agg(F.collect_list("vote").alias("votes"))
 
 
 def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
@@ -111,7 +106,7 @@ def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
     kept = [name for name in people.columns if name != "clues"]
     asked = people.select(*kept, F.explode_outer("clues").alias("clue"))
     scores = (
-        salted_join(asked, model, ["clue"], "left")
+        lookup_join(asked, model, ["clue"])
         .repartition("pmi_id")
         .select(*kept, F.inline_outer("votes"))
         .groupBy(*kept, "place")
@@ -130,4 +125,4 @@ def learn_place_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     people = materialize(with_clues(label_addresses(addressed_people(register), register)))
     examples = people.where(F.col("split") == TRAIN)
     commonest = examples.agg(F.mode("label", deterministic=True)).first()[0]
-    return predict(people, learn_votes(examples), commonest or UNKNOWN_SUBDISTRICT)
+    return predict(people, materialize(learn_votes(examples)), commonest or UNKNOWN_SUBDISTRICT)

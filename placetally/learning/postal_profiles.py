@@ -23,7 +23,6 @@ BANDS = {
 }
 # Planners' rule of thumb: the shares of children that part settled, mixed and young areas.
 CHILD_SHARE_LIMITS = (0.4, 0.6)
-MAX_ITERATIONS = 100
 
 Centres = Sequence[Sequence[float]]
 
@@ -52,12 +51,10 @@ def group_codes(codes: DataFrame) -> DataFrame:
     child_share = F.col("share_0_4") + F.col("share_5_18")
     group = sum((child_share >= limit).cast("int") for limit in CHILD_SHARE_LIMITS) + 1
     misfit = F.lit(1.0)
-    centres: Centres = []
-    for _ in range(MAX_ITERATIONS):
-        moved = _centres_of(codes, group, misfit)
-        if moved == centres:
-            break
-        centres = moved
+    # No step raises the spread and there are finitely many groupings, so some centres must recur.
+    visited: list[Centres] = [[]]
+    while (centres := _centres_of(codes, group, misfit)) not in visited:
+        visited.append(centres)
         distances = _distances(centres)
         misfit = F.array_min(distances)
         group = F.array_position(distances, misfit)

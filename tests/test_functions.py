@@ -14,11 +14,12 @@ from placetally.functions.text import (
     contains_any,
     match_key,
     rewrite,
-    rewritten_key,
     trigrams,
 )
 from placetally.plans.cohort import of_age
+from placetally.plans.places import clean_name, spelling
 from placetally.settings import AgeRange
+from placetally.sources.lists import NameFix
 from tests.support import moment, rows_of
 
 AWKWARD_TEXT = st.text(alphabet="aAéÉ .(\\E$\t\n", max_size=7)
@@ -69,11 +70,20 @@ def test_rewrites_equal_editing_step_by_step(table, padding, edits, others):
     ]
     edits = edits + [("never there", None)] * padding
     rewrites = [Rewrite(*edit) for edit in edits]
-    both = F.array(rewrite("value", rewrites), rewritten_key("value", rewrites))
+    both = F.array(rewrite("value", rewrites), match_key(rewrite("value", rewrites)))
     expected = [[done, done.rstrip(" ").lower()] for done in (edited(v, edits) for v in values)]
     assert evaluate(table, [*values, None], "string", both) == [*expected, [None, None]]
 
 
+@pytest.mark.parametrize("count", [2, 40])
+def test_a_name_is_cleaned_alike_however_many_fixes_there_are(table, count):
+    phrases = ["Municipality", "ΔΗΜΟΣ", *(f"never there {n}" for n in range(count - 2))]
+    fixes = [NameFix(n, "subdistrict", "remove", phrase) for n, phrase in enumerate(phrases)]
+    names = ["Bay MUNİCİPALİTY", "Bay Munıcipality", "ΔΗΜΟΣBay ", "Bay δημος", "Bay δημοσ"]
+    both = F.array(*(clean("value", "subdistrict", fixes) for clean in (clean_name, spelling)))
+    assert evaluate(table, names, "string", both) == [["Bay ", "bay"]] * len(names)
+
+
 def test_trigrams_are_made_of_code_points(table):
     values = ["aaaa", "ab", "🏠 1\n🏠🏠x", "été"]
     found = evaluate(table, values, "string", trigrams("value"))

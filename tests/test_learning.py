@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placetally.learning.birth_forecast import forecast_year, learn_birth_forecast
 from placetally.learning.move_risk import describe_movers, learn_move_risk
-from placetally.learning.place_model import learn_place_from_address
+from placetally.learning.place_model import learn_place_from_address, learn_votes
 from placetally.learning.postal_profiles import BANDS, group_codes, learn_postal_profiles
 from placetally.learning.record_linkage import learn_record_linkage
 from placetally.plans.cohort import select_cohort
@@ -57,6 +57,23 @@ def test_held_out_labels_teach_the_place_model_nothing(spark, tmp_path):
     assert {row[3] for row in rows_of(learn_place_from_address(spark, folder))} == {"Bay"}
 
 
+def test_the_place_model_reads_a_name_at_the_end_of_the_first_line(spark, tmp_path):
+    names = {"Bay": "Shellside", "Vale": "Fernhollow"}
+    people = {n: "Bay" if n < 8 else "Vale" for n in range(1, 12)}
+    folder = write_register(
+        tmp_path,
+        addresses=[address(n, f"12 Main Rd {names[place]}") for n, place in people.items()],
+        geocodes=[geocode(n, place) for n, place in people.items()],
+    )
+    assert {row[0]: row[3] for row in rows_of(learn_place_from_address(spark, folder))} == people
+
+
+def test_a_clue_keeps_its_vote_for_a_place_where_it_is_rare(table):
+    examples = table([([7], "Bay")] * 999 + [([7], "Vale")], "clues array<bigint>, label string")
+    [(_, votes)] = rows_of(learn_votes(examples))
+    assert {vote["place"] for vote in votes if vote["weight"] > 0} == {"Bay", "Vale"}
+
+
 def test_every_child_with_an_earlier_address_gets_a_risk(spark, data_dir):
     result = learn_move_risk(spark, data_dir)
     assert_matches_sql(result.drop("risk"), DEFINITIONS["postal_code_changes"], data_dir)
