@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     defined_rows,
     geocode,
+    person,
     rows_of,
     write_register,
 )
@@ -178,10 +179,12 @@ def linked(spark, tmp_path_factory):
                 "year": (sex, born.replace(year=born.year + 1), line, code),
                 "street": (sex, born, line.replace(street, street[1:]), code),
                 "code": (sex, born, line, "9999"),
+                "day and street": (sex, born + timedelta(1), line.replace("Road", "Rd"), code),
+                "year and code": (sex, born.replace(year=born.year - 1), line, "9999"),
             }
-            if home and chance.random() < 0.15:
-                slip = chance.choice(list(slips))
-                repeats[enter(*slips[slip]), first] = slip
+            if chance.random() < 0.15:
+                slip = chance.choice(list(slips)) if home else "none"
+                repeats[enter(*slips[slip]), first] = slip if home else "in an institution"
     folder = write_register(
         tmp_path_factory.mktemp("repeats"), persons=persons, addresses=addresses
     )
@@ -205,6 +208,37 @@ def test_linkage_ranks_true_links_first_and_estimates_the_overcount(linked):
     assert set(links.total_overcount) == {round(links.overcount.sum(), 1)}
 
 
+def test_likely_links_have_high_recall_and_precision(linked):
+    links, repeats = linked
+    likely = links[links.match_probability > 0.5]
+    assert likely.slip.count() >= 0.95 * len(repeats)
+    assert likely.slip.notna().mean() >= 0.9
+
+
+def test_linkage_scores_every_pair_of_a_home_and_a_double_slip(spark, tmp_path):
+    births = ["2010-03-02", "2010-03-15", "2010-03-16", "2012-05-15", "2012-05-16", "2012-05-15"]
+    lines = ["1 Test Rd"] * 3 + ["9 Willow Road", "9 Willow Rd", "9 Willow Crescent East"]
+    folder = write_register(
+        tmp_path,
+        persons=[person(n, born=born) for n, born in enumerate(births, start=1)],
+        addresses=[address(n, line) for n, line in enumerate(lines, start=1)],
+    )
+    pairs = [row[:2] for row in rows_of(learn_record_linkage(spark, folder))]
+    assert pairs == [(2, 1), (3, 1), (3, 2), (5, 4)]
+
+
+def test_a_crowd_with_one_birthday_is_linked_without_listing_its_pairs(spark, tmp_path):
+    crowd = range(2_000)
+    folder = write_register(
+        tmp_path,
+        persons=[person(n, "FM"[n % 2]) for n in crowd],
+        addresses=[address(n) for n in crowd],
+    )
+    links = rows_of(learn_record_linkage(spark, folder))
+    assert {link[0] for link in links} == set(crowd[1:])
+    assert len(links) < 2 * len(crowd)
+
+
 def test_linkage_scores_each_pair_once(spark, data_dir):
     links = learn_record_linkage(spark, data_dir).toPandas()
     assert len(links) and not links.duplicated(["pmi_id", "earlier_id"]).any()
