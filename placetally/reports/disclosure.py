@@ -23,12 +23,17 @@ from placetally.sources.sinks import replace_table
 
 # Counts from 1 up to this are too small to be shown.
 LARGEST_SMALL_COUNT = 4
+SMALLEST_SHOWN_COUNT = LARGEST_SMALL_COUNT + 1
 ROUNDING_STEP = 5
 
 _LABELS = ("row_id", *CELL)
-# The rows that may be hidden to cover a sex's small counts. No other detail row is a better cover
-# than a section's ``spare``, and a second one adds nothing.
-_COVERS = ("province_spare", "outside_spare", "province_total", "outside_total", "grand_total")
+# The rows that may be hidden to cover a sex's small counts. A section's ``spare`` is its smallest
+# row that could be lower and still not be small. Its ``floor`` is one that could only be higher. No
+# other detail row is a better cover than these, and a second one adds nothing.
+_COVERS = (
+    *map("_".join, product(("province", "outside"), ("floor", "spare", "total"))),
+    "grand_total",
+)
 
 
 def is_small(count: Column) -> Column:
@@ -52,7 +57,7 @@ def suppress(report: DataFrame) -> DataFrame:
     Each sex has three sums: its province details, its outside details, and the two together. A
     small count is safe if it could have another value while every shown figure stays as it is,
     even to a reader who knows which of the hidden details are small. Of the safe choices among
-    five possible covers, the one with the fewest rows wins, then that with the fewest people.
+    seven possible covers, the one with the fewest rows wins, then that with the fewest people.
     """
     report = materialize(report)
     covers = _cheapest_covers(_summarise_by_sex(report))
@@ -78,7 +83,8 @@ def _summarise_by_sex(report: DataFrame) -> DataFrame:
             F.count(small).alias(f"{name}_small"),
             is_true(F.min(small) < LARGEST_SMALL_COUNT).alias(f"{name}_small_can_rise"),
             is_true(F.max(small) > 1).alias(f"{name}_small_can_fall"),
-            F.min(F.when(is_detail & ~is_small(count), row)).alias(f"{name}_spare"),
+            F.min(F.when(is_detail & (count == SMALLEST_SHOWN_COUNT), row)).alias(f"{name}_floor"),
+            F.min(F.when(is_detail & (count > SMALLEST_SHOWN_COUNT), row)).alias(f"{name}_spare"),
         ]
     return report.where(F.col("sex").isin(*REPORTED_SEXES)).groupBy("sex").agg(*measures)
 
@@ -95,19 +101,24 @@ class _Section:
     def small_can(self, direction: str) -> Column:
         return F.col(f"{self.name}_small_can_{direction}")
 
+    def cover_can(self, direction: str) -> Column:
+        return self.hides("spare") | (self.hides("floor") & (direction == "rise"))
+
     def total_can(self, direction: str, other: "_Section") -> Column:
         """Whether the total could differ, with the grand total or the other section making up."""
         opposite = "fall" if direction == "rise" else "rise"
-        other_gives_way = other.hides("total") & (other.hides("spare") | other.small_can(opposite))
-        return self.hides("total") & (F.col("hide.grand_total") | other_gives_way)
+        gives_way = other.hides("total") & (other.cover_can(opposite) | other.small_can(opposite))
+        return self.hides("total") & (F.col("hide.grand_total") | gives_way)
 
     def is_safe(self, other: "_Section") -> Column:
         small_rows = F.col(f"{self.name}_small")
         moves_with_total = (self.small_can("rise") & self.total_can("rise", other)) | (
             self.small_can("fall") & self.total_can("fall", other)
         )
-        moves_within = self.hides("spare") | (
-            (small_rows > 1) & self.small_can("rise") & self.small_can("fall")
+        moves_within = (
+            (self.small_can("rise") & self.cover_can("fall"))
+            | (self.small_can("fall") & self.cover_can("rise"))
+            | ((small_rows > 1) & self.small_can("rise") & self.small_can("fall"))
         )
         total_is_small = is_small(F.col(f"{self.name}_total.count"))
         return (small_rows == 0) | moves_with_total | (moves_within & ~total_is_small)

@@ -11,7 +11,12 @@ from tests.support import defined_rows, rows_of
 
 CELLS = "district string, subdistrict string, sex string, age_years int, people bigint"
 SECTIONS = [(), (1,), (4,), (9,), (1, 1), (2, 3), (4, 4), (1, 1, 1, 1), (3, 9, 6), (1, 1, 7)]
-CASES = list(itertools.combinations_with_replacement(SECTIONS, 2))
+# A hidden 5 is known not to be small, so it cannot make room for a small count to be higher.
+WITH_FIVES = [(1, 5), (1, 1, 5), (1, 5, 5), (1, 5, 40), (2, 5, 40), (5,)]
+CASES = [
+    *itertools.combinations_with_replacement(SECTIONS, 2),
+    *itertools.product(WITH_FIVES, [(), (1,), (1, 5)]),
+]
 
 
 def with_totals(inside, outside):
@@ -24,7 +29,8 @@ def is_safe(inside, outside, hidden):
     truth = with_totals(inside, outside)
 
     def alternatives(section):
-        return itertools.product(*(range(1, 5) if n < 5 else (n - 1, n, n + 1) for n in section))
+        values = (range(1, 5) if n < 5 else range(max(n - 1, 5), n + 2) for n in section)
+        return itertools.product(*values)
 
     tables = itertools.starmap(
         with_totals, itertools.product(*map(alternatives, (inside, outside)))
