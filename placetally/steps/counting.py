@@ -53,9 +53,10 @@ def totals_of_any_sex(
 def lines_by_section(
     spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
-    """Sort details and totals into reading order, showing the section number that decides it."""
+    """Give details and totals their position in reading order, and the section that decides it."""
     rows = report_rows(cell_counts(spark, data_dir, run_date=run_date))
-    return rows.select(section_number().alias("section"), "*").orderBy(*reading_order())
+    sectioned = rows.select(section_number().alias("section"), "*")
+    return number_summary(sectioned, reading_order(), "position")
 
 
 def numbered_details(

@@ -23,7 +23,7 @@ def doubtful_addresses(
     """List addresses not marked inactive whose postal code is blank or whose date lies ahead."""
     doubtful = (match_key("postal_code") == "") | (day_of(ADDED) > resolve_run_date(run_date))
     addresses = Register.from_folder(spark, data_dir).addresses
-    return addresses.where((F.col("is_active") != 0) & doubtful)
+    return addresses.where(~F.col("is_active").eqNullSafe(0) & doubtful)
 
 
 def placeholder_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

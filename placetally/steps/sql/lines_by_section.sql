@@ -1,5 +1,5 @@
-SELECT CAST(coalesce(list_position(['Province Total', 'Outside Province', 'Outside Province  Total',
+SELECT row_id AS position,
+       CAST(coalesce(list_position(['Province Total', 'Outside Province', 'Outside Province  Total',
                                     'Grand Total'], district), 0) AS BIGINT) AS section,
        * EXCLUDE (row_id)
 FROM population_report
-ORDER BY row_id
