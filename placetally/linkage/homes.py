@@ -54,7 +54,7 @@ def borrow_places(placed: DataFrame, addresses: DataFrame) -> DataFrame:
     sources, unplaced = split(people, F.col("route").isin(Route.RESOLVED, Route.RULE))
     preference = [F.desc("district"), F.asc("subdistrict")]
     nearest = nearest_source(
-        homes_given(addresses), "pmi_id", HOME, sources.drop("route"), preference
+        homes_given(addresses), "pmi_id", HOME, sources.drop("route"), preference, unplaced
     )
     suggested = unplaced.drop(*PLACE).join(nearest, "pmi_id", "left")
     return suggested.select("pmi_id", "route", "hops", *PLACE)

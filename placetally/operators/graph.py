@@ -1,7 +1,7 @@
 """Graphs of ids that share keys: their connected components and their shortest chains.
 
 Every pass writes its result to shared storage, so plans stay short and a lost executor costs at
-most part of one pass.
+most part of one pass. What the next pass does not need is removed at once.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.joins import estimated_bytes, fits_broadcast, salted_join
+from placetally.operators.joins import estimated_bytes, lookup_join, salted_join
 from placetally.operators.ranking import best_per_key
 from placetally.operators.rows import union_all
 from placetally.operators.skew import HotKeys
-from placetally.sources.folders import materialize
+from placetally.sources.folders import discard, materialize
+from placetally.sources.slots import SLOT, Touched, key_slot, laid_out
 
 # The last passes leave tables so tiny that looking for their hot keys would be most of the work.
 TINY_TABLE_BYTES = 100_000
@@ -47,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.unionByName(edges.toDF("other", "node"))
         hot = _hot_keys(ends, ["node"])
         levels.append(materialize(_elect_leaders(ends, len(levels), hot)))
-        edges = materialize(_contract(edges, levels[-1], hot))
+        spent, edges = edges, materialize(_contract(edges, levels[-1], hot))
+        discard(spent)
 
     roots = levels[-1]
     for leaders in reversed(levels[:-1]):
@@ -55,6 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = salted_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", hot)
         roots = merged.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots)
+    discard(edges, *levels)
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -67,30 +70,43 @@ def nearest_source(
     keys: Sequence[str],
     sources: DataFrame,
     preference: Sequence[Column],
+    targets: DataFrame,
 ) -> DataFrame:
-    """For each other id that a source can reach: the least ``hops``, and that source's columns.
+    """For each of the ``targets`` that a source can reach: the least ``hops``, and its columns.
 
     Ids with the same keys are one hop apart. Among equally near sources the first by
     ``preference`` wins. The search takes one pass per hop, through the groups themselves rather
-    than through pairs of their members. Early passes drop the many memberships that they use up.
-    Later ones reach few ids, and only scan the rest.
+    than through pairs of their members, and ends when no target is left to find. Memberships are
+    stored by id and by group, so a small frontier reads only its own.
     """
-    members = materialize(members.select(node, *keys).distinct())
-    hot_nodes, hot_groups = _hot_keys(members, [node]), _hot_keys(members, keys)
-    frontiers = [sources.withColumn("hops", F.lit(0))]
-    while True:
-        visits = salted_join(members, frontiers[-1], [node], hot=hot_nodes).drop(node)
-        entered = materialize(best_per_key(visits, keys, preference))
-        offers = salted_join(members, entered, keys, hot=hot_groups).drop(*keys)
+    everyone = materialize(members.select(node, *keys).distinct())
+    shared = everyone.groupBy(*keys).count().where(F.col("count") > 1)
+    linked = salted_join(everyone, shared, keys, "left_semi", _hot_keys(everyone, keys))
+    by_group = materialize(laid_out(linked, key_slot(keys)))
+    by_node = materialize(laid_out(by_group.drop(SLOT), key_slot([node])))
+    wanted = targets.select(node).join(sources, node, "left_anti")
+    wanted = materialize(wanted.intersect(by_node.select(node)))
+
+    def step(frontier: DataFrame, stored: DataFrame, by: Sequence[str]) -> DataFrame:
+        return lookup_join(Touched.by(frontier, by).nearby(stored), frontier, by, "inner").drop(*by)
+
+    frontiers = [materialize(sources.withColumn("hops", F.lit(0)))]
+    found, missing = [frontiers[0].limit(0)], wanted.count()
+    while missing:
+        entered = materialize(best_per_key(step(frontiers[-1], by_node, [node]), keys, preference))
+        fresh = best_per_key(step(entered, by_group, keys), [node], preference)
         # Links go both ways, so a neighbour that is not new lies in one of the last two frontiers.
-        fresh = best_per_key(offers, [node], preference).join(
-            union_all(*frontiers[-2:]).select(node), node, "left_anti"
-        )
+        fresh = fresh.join(union_all(*frontiers).select(node), node, "left_anti")
         frontiers.append(materialize(fresh.withColumn("hops", F.col("hops") + 1)))
-        if frontiers[-1].isEmpty():
-            return union_all(*frontiers[1:])
-        if not fits_broadcast(entered):
-            members = materialize(salted_join(members, entered, keys, "left_anti", hot_groups))
+        marked = frontiers[-1].join(wanted.withColumn("_wanted", F.lit(True)), node, "left")
+        reached, hits = marked.agg(F.count("*"), F.count("_wanted")).first()
+        if hits:
+            found.append(materialize(frontiers[-1].join(wanted, node, "left_semi")))
+        discard(entered, *frontiers[:-2])
+        del frontiers[:-2]
+        missing = missing - hits if reached else 0
+    discard(everyone, by_group, by_node, wanted, *frontiers)
+    return union_all(*found)
 
 
 def _hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys:

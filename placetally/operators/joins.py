@@ -32,15 +32,20 @@ def salted_join(
         hot = HotKeys.measure(many, keys)
     if not hot:
         return many.join(few, list(keys), how)
-    pieces = hot.pieces(keys)
     # The partition number parts even identical rows. Unlike a random number it is the same when
     # a lost task is run again, whatever the order of its rows.
-    deal = F.xxhash64(F.spark_partition_id(), *many.columns)
+    deal = F.xxhash64(F.spark_partition_id(), *_hashable_columns(many))
+    pieces = F.col("_piece")
+    many, few = (hot.with_pieces(side, keys, "_piece") for side in (many, few))
     dealt = many.withColumn("_piece", F.pmod(deal, pieces).cast("int"))
     copied = few.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

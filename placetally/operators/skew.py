@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.columns import ColumnOrName, constant
+from placetally.functions.columns import ColumnOrName
+from placetally.sources.lists import inline_table
 
 # Key sizes are estimated from this share of the rows. The estimate decides only how work is
 # spread over tasks; every row is processed whatever it says.
@@ -51,13 +52,16 @@ class HotKeys:
     def total_pieces(self) -> int:
         return sum(self.pieces_by_hash.values())
 
-    def is_hot(self, keys: Sequence[ColumnOrName]) -> Column:
-        return self.pieces(keys) > 1
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is hot. Spark looks a long list up in a hash set."""
+        if not self:
+            return F.lit(False)
+        hashes = ", ".join(f"{key}L" for key in self.pieces_by_hash)
+        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({hashes})")
 
-    def pieces(self, keys: Sequence[ColumnOrName]) -> Column:
-        """The number of pieces of a row's key: 1 unless the key is hot."""
-        table = F.map_from_arrays(
-            constant(list(self.pieces_by_hash), "array<bigint>"),
-            constant(list(self.pieces_by_hash.values()), "array<int>"),
-        )
-        return F.coalesce(table[F.xxhash64(*keys)], F.lit(1))
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the number of pieces of each row's key: 1 unless the key is hot."""
+        entries = self.pieces_by_hash.items()
+        table = inline_table(rows.sparkSession, entries, f"_hot_hash bigint, {name} int")
+        joined = rows.join(F.broadcast(table), F.xxhash64(*keys) == F.col("_hot_hash"), "left")
+        return joined.drop("_hot_hash").withColumn(name, F.coalesce(name, F.lit(1)))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders made within the innermost ``scratch_scope`` of this thread.
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -68,9 +70,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            _remove_scratch(spark, folder)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -81,10 +81,24 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them from shared storage, which outlives lost executors."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
     with _shuffle_files_freed(spark):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of_copy[stored] = folder
+    return stored
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that will not be read again."""
+    for copy in copies:
+        _remove_scratch(copy.sparkSession, _folder_of_copy.pop(copy))
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager

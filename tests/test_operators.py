@@ -15,6 +15,7 @@ from placetally.operators.rows import split, update_where
 from placetally.operators.similarity import similar_pairs
 from placetally.operators.skew import HotKeys
 from placetally.operators.timeline import runs, with_next_time
+from placetally.sources.folders import list_folder, shared_folder
 from tests import brute_force
 from tests.support import assert_same_rows, in_order, plan_of, rows_of
 
@@ -29,12 +30,18 @@ def skewed(table):
 
 
 def test_hot_keys_are_cut_by_their_size(skewed):
-    pieces = HotKeys.measure(skewed, ["key"]).pieces(["key"])
-    cut = dict(rows_of(skewed.select("key", pieces).where(pieces > 1).distinct()))
+    sized = HotKeys.measure(skewed, ["key"]).with_pieces(skewed, ["key"], "pieces")
+    cut = dict(rows_of(sized.select("key", "pieces").where("pieces > 1").distinct()))
     assert cut.keys() == {HOT, None}
     assert cut[HOT] >= 8 > cut[None]
 
 
+def test_many_hot_keys_are_looked_up_by_hash_and_not_searched(skewed):
+    hot = HotKeys(dict.fromkeys(range(-5_000, 5_000), 2))
+    assert "BroadcastHashJoin" in plan_of(hot.with_pieces(skewed, ["key"], "pieces"))
+    assert " INSET " in plan_of(skewed.sparkSession.range(9).where(hot.is_hot(["id"])))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(table, skewed, how):
     few = table(
@@ -128,7 +135,16 @@ def test_components_of_a_long_chain_a_large_star_and_noise(table, monkeypatch):
     assert rows_of(found) == in_order((n, min(g), len(g)) for g in groups if len(g) > 1 for n in g)
 
 
-@pytest.mark.parametrize("small", [1, joins.MAX_BROADCAST_BYTES], ids=["pruning", "scanning"])
+def test_the_search_ends_at_its_last_target_and_keeps_only_what_it_found(spark, table):
+    chain = table([(n + end, n) for n in range(5_000) for end in (0, 1)], "id int, home int")
+    before = len(list_folder(spark, shared_folder(spark)))
+    sources, targets = table([(0, "a")], "id int, label string"), table([(2,), (-1,)], "id int")
+    found = nearest_source(chain, "id", ["home"], sources, [F.asc("label")], targets)
+    assert rows_of(found) == [(2, "a", 2)]
+    assert len(list_folder(spark, shared_folder(spark))) == before + 1
+
+
+@pytest.mark.parametrize("small", [1, joins.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
 def test_nearest_sources_by_hops_and_then_by_preference(table, small, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", small)
     monkeypatch.setattr(graph, "TINY_TABLE_BYTES", small)
@@ -143,6 +159,7 @@ def test_nearest_sources_by_hops_and_then_by_preference(table, small, monkeypatc
         ["home"],
         table(sources.items(), "id int, label string"),
         [F.asc("label")],
+        table(members, "id int, home string"),
     )
     expected = brute_force.nearest(members, sources)
     assert rows_of(found.select("id", "hops", "label")) == in_order(
