@@ -83,7 +83,10 @@ class StagedRun:
         self._attempt(entries[0].run_no, attempt, entries[0].run_date, finished, stop_after)
 
     def stage(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/stages/{name}")
+        """A stage of the latest run. One that it has not finished may be stale, and is refused."""
+        if name not in {entry.stage for entry in self._latest_run()}:
+            raise FileNotFoundError(f"the latest run in {self.folder} has not finished {name}")
+        return self._stored(name)
 
     def report(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{REPORT_TABLE}")
@@ -92,7 +95,7 @@ class StagedRun:
         """The latest run's finished stages: their stored rows, and the attempt that wrote them."""
         attempts = {entry.stage: entry.attempt for entry in self._latest_run()}
         lines = [
-            self.stage(name).select(F.lit(number), F.lit(name), F.count("*"), F.lit(attempts[name]))
+            self._stored(name).agg(F.lit(number), F.lit(name), F.count("*"), F.lit(attempts[name]))
             for number, name in enumerate(STAGES, start=1)
             if name in attempts
         ]
@@ -109,12 +112,15 @@ class StagedRun:
         self._record(run_no, attempt, run_date, None)
         for name, build in STAGES.items():
             if name not in finished:
-                rows = build(self.register, run_date, self.stage)
+                rows = build(self.register, run_date, self._stored)
                 replace_table(rows, f"{self.folder}/stages/{name}")
                 self._record(run_no, attempt, run_date, name)
             if name == stop_after:
                 return
-        replace_table(self.stage("population_report_refresh"), f"{self.folder}/{REPORT_TABLE}")
+        replace_table(self._stored("population_report_refresh"), f"{self.folder}/{REPORT_TABLE}")
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/stages/{name}")
 
     def _record(self, *entry: object) -> None:
         row = inline_table(self.spark, [entry], _JOURNAL)
@@ -122,9 +128,7 @@ class StagedRun:
 
     def _latest_run(self) -> list[Row]:
         journal = read_table(self.spark, f"{self.folder}/journal", StructType.fromDDL(_JOURNAL))
-        entries = journal.collect()
-        latest = max((entry.run_no for entry in entries), default=None)
-        return [entry for entry in entries if entry.run_no == latest]
+        return journal.where(F.col("run_no") == journal.agg(F.max("run_no")).scalar()).collect()
 
 
 def staged_run_restart(

@@ -52,6 +52,8 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_unfinished(
 
     run.start(REPORTING_DATE, stop_after="living_cohort")
     assert rows_of(run.status()) == [(1, "living_cohort", 0, 1)]
+    with pytest.raises(FileNotFoundError, match="has not finished assign_location"):
+        run.stage("assign_location")
     assert rows_of(run.report()) == defined_rows("population_report", messy_dir)
 
 
