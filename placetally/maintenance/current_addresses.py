@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placetally.operators.joins import lookup_join
 from placetally.plans.history import ADDRESSES
+from placetally.sources.folders import materialize, scratch_scope
 from placetally.sources.schemas import SCHEMAS
 from placetally.sources.versioned import VersionedTable
 
@@ -22,26 +24,34 @@ class CurrentAddresses:
 
         A stored address yields only to a newer one, so batches may come late or twice.
         """
-        winners = (
-            ADDRESSES.per_person(batch)
-            .join(self._as_struct(None, "stored"), "pmi_id", "left")
+        with scratch_scope(batch.sparkSession):
+            self.table.upsert(self.newer_than_stored(batch))
+        return self.table.latest_version()
+
+    def newer_than_stored(self, batch: DataFrame) -> DataFrame:
+        """The rows that merging the batch would write. Only its people's stored rows are read."""
+        incoming = materialize(ADDRESSES.per_person(batch))
+        return (
+            incoming.join(_as_struct(self.table.look_up(incoming), "stored"), "pmi_id", "left")
             .where(ADDRESSES.beats("address", "stored"))
+            .select("pmi_id", "address.*")
         )
-        self.table.upsert(winners.select("pmi_id", "address.*"))
-        return self.table.latest_version()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def compared_with(self, version: int) -> DataFrame:
         """The table with each row's ``outcome`` since then: inserted, updated or unchanged."""
-        outcome = (
-            F.when(F.col("earlier").isNull(), "inserted")
-            .when(F.col("earlier") == F.struct(*ADDRESSES.columns), "unchanged")
-            .otherwise("updated")
+        written = self.table.written_since(version)
+        now = _as_struct(self.table.look_up(written), "now")
+        earlier = _as_struct(self.table.look_up(written, version), "earlier")
+        change = F.when(F.col("earlier").isNull(), "inserted").when(
+            F.col("earlier") != F.col("now"), "updated"
         )
-        compared = self.read().join(self._as_struct(version, "earlier"), "pmi_id", "left")
-        return compared.select(*_SCHEMA.names, outcome.alias("outcome"))
+        changes = now.join(earlier, "pmi_id", "left").select("pmi_id", change.alias("outcome"))
+        compared = lookup_join(self.read(), changes, ["pmi_id"], sized_by=written)
+        return compared.fillna({"outcome": "unchanged"})
+
 
-    def _as_struct(self, version: int | None, name: str) -> DataFrame:
-        return self.table.read(version).select("pmi_id", F.struct(*ADDRESSES.columns).alias(name))
+def _as_struct(addresses: DataFrame, name: str) -> DataFrame:
+    return addresses.select("pmi_id", F.struct(*ADDRESSES.columns).alias(name))

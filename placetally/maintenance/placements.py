@@ -65,7 +65,7 @@ class PlacementStore:
         version = self.people.latest_version() + 1
         if version == 0:
             raise FileNotFoundError(f"no placements have been stored in {self.folder}")
-        placed = place(self._newer_evidence(addresses, geocodes), self.register)
+        placed = place(self.newer_evidence(addresses, geocodes), self.register)
         placed = materialize(placed.select("old", *self.people.schema.names))
         moved = placed.where(F.col("old") != F.struct(*PLACEMENT))
         self._counts.replace(self._recount(moved), version)
@@ -85,8 +85,9 @@ class PlacementStore:
         """Replace the store's report table from its counts."""
         return publish(lay_out(self.counts(CELL)), f"{self.folder}/{REPORT_TABLE}")
 
-    def _newer_evidence(self, addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
-        incoming = (
+    def newer_evidence(self, addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
+        """The stored people for whom the increment has a newer row, with their newest rows."""
+        incoming = materialize(
             ADDRESSES.per_person(addresses)
             .join(GEOCODES.per_person(geocodes), "pmi_id", "full")
             .toDF("pmi_id", "new_address", "new_geocode")
@@ -94,7 +95,7 @@ class PlacementStore:
         address_wins = ADDRESSES.beats("new_address", "address")
         geocode_wins = GEOCODES.beats("new_geocode", "geocode")
         return (
-            self.people.read()
+            self.people.look_up(incoming)
             .join(incoming, "pmi_id")
             .where(address_wins | geocode_wins)
             .select(

@@ -47,13 +47,6 @@ def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def store_once(rows: DataFrame, folder: str) -> DataFrame:
-    """The table as it was first written to the folder; these rows if it has not been yet."""
-    if is_complete(rows.sparkSession, folder):
-        return read_table(rows.sparkSession, folder, rows.schema)
-    return replace_table(rows, folder)
-
-
 def append_batch(rows: DataFrame, folder: str, batch_no: int, split_by: Sequence[str] = ()) -> None:
     """Add a numbered batch to a Parquet table.
 
@@ -64,11 +57,6 @@ def append_batch(rows: DataFrame, folder: str, batch_no: int, split_by: Sequence
     writer.partitionBy(*split_by, "batch_no").parquet(folder)
 
 
-def read_batch(spark: SparkSession, folder: str, schema: StructType, batch_no: int) -> DataFrame:
-    """One batch of a table that is split by nothing else."""
-    return read_table(spark, f"{folder}/batch_no={batch_no}", schema)
-
-
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The given columns of a Parquet table; no rows if it has not been written yet."""
     if not list_folder(spark, folder):

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placetally.functions.columns import all_of
+from placetally.operators.joins import fits_broadcast
+from placetally.operators.ranking import best_per_key
 from placetally.sources.folders import is_complete, list_folder
 from placetally.sources.lists import inline_table
 from placetally.sources.sinks import replacing_writer
+from placetally.sources.slots import Touched, key_slot, laid_out, with_slot
 
 # After this many versions of changes the table is written in full again, which keeps reads cheap.
 MAX_CHANGE_VERSIONS = 12
@@ -21,8 +24,9 @@ class VersionedTable:
     """Numbered Parquet folders, each holding the full table or only the rows that changed.
 
     A version counts once its write has finished, so a stop at any moment leaves the last complete
-    table readable, and an upsert writes only as much as it changes. Earlier versions are never
-    altered or removed; those before the newest full one may be cleared by housekeeping.
+    table readable. An upsert writes only as much as it changes, and rows are laid out by key, so a
+    lookup reads little more than it asks for. Earlier versions are never altered or removed; those
+    before the newest full one may be cleared by housekeeping.
     """
 
     def __init__(
@@ -43,13 +47,29 @@ class VersionedTable:
         chain = self._chain(version)
         if not chain:
             return inline_table(self.spark, [], self.schema)
-        full = self._load(chain[:1])
+        full = self._load(chain[:1]).select(*self.schema.names)
         if len(chain) == 1:
             return full
-        changed = self._newest_changes(chain[1:])
+        changes = self._load(chain[1:])
+        new_keys = changes.select(*self.keys)
+        if not fits_broadcast(changes):
+            return self._newest(self._load(chain))
         same_key = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys)
-        kept = full.alias("old").join(self._load(chain[1:]).alias("new"), same_key, "left_anti")
-        return kept.unionByName(changed)
+        kept = full.alias("old").join(F.broadcast(new_keys.alias("new")), same_key, "left_anti")
+        return kept.unionByName(self._newest(changes))
+
+    def look_up(self, batch: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with the keys of a stored batch, cut to those before they are merged."""
+        chain = self._chain(version)
+        if not chain:
+            return inline_table(self.spark, [], self.schema)
+        rows = Touched.by(batch, self.keys).among(self._load(chain))
+        return self._newest(rows) if len(chain) > 1 else rows.select(*self.schema.names)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The stored rows that may differ from what the table held at a version."""
+        later = [name for name in self._chain(None) if _number(name) > version]
+        return self._load(later) if later else inline_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -65,7 +85,7 @@ class VersionedTable:
         earlier = self._chain(version - 1)
         self._write(rows, version, _CHANGES if earlier else _FULL)
         if len(earlier) > MAX_CHANGE_VERSIONS:
-            merged = self._newest_changes([*earlier, _name(version, _CHANGES)])
+            merged = self._newest(self._load([*earlier, _name(version, _CHANGES)]))
             self._write(merged, version, _FULL)
 
     def _chain(self, version: int | None) -> list[str]:
@@ -83,19 +103,17 @@ class VersionedTable:
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         folders = [f"{self.folder}/{name}" for name in names]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        rows = self.spark.read.schema(with_slot(self.schema)).parquet(*folders)
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
 
-    def _newest_changes(self, names: Sequence[str]) -> DataFrame:
-        rows = self._load(names)
-        if len(names) == 1:
-            return rows
+    def _newest(self, rows: DataFrame) -> DataFrame:
         # Folder names sort by version, so a key's greatest file path is its latest write.
-        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
-        return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+        return best_per_key(rows, self.keys, [F.desc("_file")]).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.folder}/{_name(version, kind)}"
-        replacing_writer(rows.select(*self.schema.names), folder).parquet(folder)
+        rows = laid_out(rows.select(*self.schema.names), key_slot(self.keys))
+        replacing_writer(rows, folder).parquet(folder)
 
 
 def _name(version: int, kind: str) -> str:

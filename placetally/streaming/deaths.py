@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.plans.cohort import of_age, summarise_notices
-from placetally.sources.sinks import store_once
-from placetally.streaming.runner import LiveTable, keep_table
+from placetally.sources.versioned import VersionedTable
+from placetally.streaming.runner import LiveTable, for_each_batch
+
+_CHILD = "pmi_id bigint, age_years int"
+_LISTED = f"{_CHILD}, date_of_death date, notices bigint, status string"
 
 
 def track_death_removals(
@@ -22,18 +25,25 @@ def track_death_removals(
     They are ``removed`` from the count if all their notices are dated. An undated one, however
     late it comes, makes the case ``disputed`` and keeps the child in the cohort.
     """
-    alive = of_age(persons.where(F.col("date_of_death").isNull()), run_date)
-    children = store_once(alive.select("pmi_id", "age_years"), f"{folder}/children")
-    listed = (
+    spark = persons.sparkSession
+    children = VersionedTable(spark, f"{folder}/children", ["pmi_id"], _CHILD)
+    if children.latest_version() < 0:
+        children.replace(of_age(persons.where(F.col("date_of_death").isNull()), run_date))
+    listed = VersionedTable(spark, f"{folder}/table", ["pmi_id"], _LISTED)
+
+    def list_children(batch: DataFrame, batch_no: int) -> None:
+        notified = materialize(batch)
+        listed.upsert(notified.join(children.look_up(notified), "pmi_id"), batch_no)
+
+    summaries = (
         summarise_notices(notices)
         .where(F.col("first_date").isNotNull())
-        .join(children, "pmi_id")
         .select(
             "pmi_id",
-            "age_years",
             F.col("first_date").alias("date_of_death"),
             "notices",
             F.when(F.col("any_undated"), "disputed").otherwise("removed").alias("status"),
         )
     )
-    return keep_table(listed, ["pmi_id"], folder, every)
+    query = for_each_batch(summaries, list_children, f"{folder}/progress", every)
+    return LiveTable([query], listed.read)

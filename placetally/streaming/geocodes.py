@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from placetally.functions.dates import day_of
 from placetally.maintenance.placements import PLACEMENT, PlacementStore
-from placetally.operators.joins import salted_join
+from placetally.operators.joins import lookup_join
 from placetally.operators.ranking import best_per_key
 from placetally.plans.cohort import select_cohort
 from placetally.plans.places import conform_places, sightings
 from placetally.reports.movement import district_moves
+from placetally.sources.event_log import EventLog
+from placetally.sources.folders import materialize
 from placetally.sources.lists import inline_table
 from placetally.sources.register import Register
 from placetally.sources.schemas import ADDED, SCHEMAS
-from placetally.sources.sinks import append_batch, read_batch, read_table, store_once
+from placetally.sources.slots import KEY_SLOTS, key_slot
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch, keep_table
 
 _LAST_MOVE = "pmi_id bigint, from_district string, to_district string, moved_at timestamp_ntz"
+_ID_PARTS = 16
 
 
 def weekly_quality(geocodes: DataFrame, register: Register) -> DataFrame:
@@ -82,20 +85,21 @@ def track_district_moves(
     """Keep each child's most recent change of district.
 
     A late row can undo any move and bring an earlier one back, so all sightings must be kept. They
-    go to a table rather than into a state per person, which the catch-all id would burst. Each
-    batch works out the moves again for the children that it mentions.
+    go to a log that is split by id, rather than into a state per person, which the catch-all id
+    would burst. Each batch reads and works through only the children that it mentions.
     """
     spark = register.spark
-    children = store_once(select_cohort(register, run_date).select("pmi_id"), f"{folder}/children")
+    children = VersionedTable(spark, f"{folder}/children", ["pmi_id"], "pmi_id bigint")
+    if children.latest_version() < 0:
+        children.replace(select_cohort(register, run_date))
+    log = EventLog(f"{folder}/sightings", ["pmi_id"], key_slot(["pmi_id"]), KEY_SLOTS // _ID_PARTS)
     last_moves = VersionedTable(spark, f"{folder}/table", ["pmi_id"], _LAST_MOVE)
 
     def revise_moves(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch, f"{folder}/sightings", batch_no)
-        fresh = read_batch(spark, f"{folder}/sightings", batch.schema, batch_no)
-        seen = read_table(spark, f"{folder}/sightings", batch.schema)
-        mentioned = children.join(fresh.select("pmi_id").distinct(), "pmi_id")
-        moves = district_moves(salted_join(seen, mentioned, ["pmi_id"]), sized_by=seen)
-        latest = best_per_key(moves, ["pmi_id"], [F.desc("moved_at")])
+        batch = materialize(batch)
+        mentioned = children.look_up(batch)
+        seen = log.add(lookup_join(batch, mentioned, ["pmi_id"], "inner", sized_by=batch), batch_no)
+        latest = best_per_key(district_moves(seen), ["pmi_id"], [F.desc("moved_at")])
         # A child without a move gets an empty row, which withdraws any that was published.
         last_moves.upsert(mentioned.join(latest, "pmi_id", "left"), batch_no)
 

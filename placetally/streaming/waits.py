@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from placetally.functions.dates import epoch_seconds
 from placetally.functions.text import match_key
-from placetally.operators.joins import salted_join
 from placetally.operators.timeline import with_next_time
+from placetally.sources.event_log import EventLog
 from placetally.sources.schemas import ADDED
-from placetally.sources.sinks import append_batch, read_batch, read_table
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch
 
 MAX_WAIT = timedelta(days=30)
 
 _PERIOD = ["pmi_id", "postal_code", "period"]
+_PERIODS_PER_PART = 12
 _KEYS = ["pmi_id", "postal_code", "address_added"]
 _WAITS = """
     pmi_id bigint, postal_code string, address_added timestamp_ntz, geocode_added timestamp_ntz
@@ -49,11 +49,11 @@ def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     return events(addresses, False).unionByName(events(geocodes, True))
 
 
-def match_events(events: DataFrame, *, sized_by: DataFrame | None = None) -> DataFrame:
+def match_events(events: DataFrame) -> DataFrame:
     """Each distinct address with the first geocode from its time to ``MAX_WAIT`` later, if any."""
     in_time = F.col("next_time") - F.col(ADDED) <= F.make_dt_interval(F.lit(MAX_WAIT.days))
     return (
-        with_next_time(events.distinct(), _PERIOD, ADDED, F.col("is_geocode"), sized_by=sized_by)
+        with_next_time(events.distinct(), _PERIOD, ADDED, F.col("is_geocode"))
         .where(~F.col("is_geocode"))
         .select(
             "pmi_id",
@@ -69,17 +69,14 @@ def track_geocode_waits(
 ) -> LiveTable:
     """Keep every address with the time at which it was geocoded, or null while it has not been.
 
-    Either side may arrive first. Each batch matches again the periods that it touches.
+    Either side may arrive first. Each batch reads and matches again only the periods it touches.
     """
     spark = addresses.sparkSession
     waits = VersionedTable(spark, f"{folder}/table", _KEYS, _WAITS)
+    log = EventLog(f"{folder}/events", _PERIOD, F.col("period").cast("int"), _PERIODS_PER_PART)
 
     def match_again(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch.distinct(), f"{folder}/events", batch_no)
-        touched = read_batch(spark, f"{folder}/events", batch.schema, batch_no).select(*_PERIOD)
-        events = read_table(spark, f"{folder}/events", batch.schema)
-        affected = salted_join(events, touched.distinct(), _PERIOD)
-        waits.upsert(match_events(affected, sized_by=events), batch_no)
+        waits.upsert(match_events(log.add(batch.distinct(), batch_no)), batch_no)
 
     query = for_each_batch(as_events(addresses, geocodes), match_again, f"{folder}/progress", every)
     return LiveTable([query], waits.read)

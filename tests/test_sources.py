@@ -13,7 +13,7 @@ from placetally.sources.folders import (
     scratch_scope,
     shared_folder,
 )
-from placetally.sources.sinks import append_batch, read_batch, read_table, replace_table
+from placetally.sources.sinks import append_batch, read_table, replace_table
 from placetally.sources.versioned import VersionedTable
 from tests.support import in_order, moment, rows_of
 
@@ -74,7 +74,7 @@ def test_a_batch_that_is_written_twice_is_there_once(spark, table, tmp_path):
     for number in (0, 1, 1, 2):
         append_batch(batches[number], str(tmp_path / "split"), number, ["value"])
         append_batch(batches[number], str(tmp_path / "plain"), number)
-        written = read_batch(spark, str(tmp_path / "plain"), batches[0].schema, number)
+        written = read_table(spark, f"{tmp_path}/plain/batch_no={number}", batches[0].schema)
         assert rows_of(written) == rows_of(batches[number])
     for name in ("split", "plain"):
         everything = read_table(spark, str(tmp_path / name), batches[0].schema)
