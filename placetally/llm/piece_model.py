@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
+# Stands for a control piece until the text is decoded. UTF-8 never uses this byte.
+CONTROL_BYTE = b"\xff"
 
 # Field numbers of sentencepiece_model.proto, by message.
 PIECES, TRAINER_SPEC, NORMALIZER_SPEC = 1, 2, 3
@@ -17,6 +19,8 @@ MODEL_TYPE, WHITESPACE_AS_SUFFIX, BYTE_FALLBACK, UNKNOWN_SURFACE = 3, 24, 35, 44
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 
 UNIGRAM, BPE = 1, 2
+# The sizes of the protobuf wire types that have a fixed one.
+_WIDTHS = {1: 8, 5: 4}
 
 
 class Kind(IntEnum):
@@ -61,7 +65,7 @@ class PieceModel:
         if trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE):
             raise ValueError("only unigram and BPE models are supported")
         if trainer.get(WHITESPACE_AS_SUFFIX) or not normaliser.get(ESCAPE_SPACES, True):
-            raise ValueError(f"only models that mark the starts of words with {MARKER} are supported")
+            raise ValueError(f"only models that begin words with {MARKER} are supported")
         return cls(
             pieces=pieces,
             is_unigram=trainer.get(MODEL_TYPE, UNIGRAM) == UNIGRAM,
@@ -89,8 +93,13 @@ class PieceModel:
         """A tokenizer for normalised text: it turns spaces into markers and finds the pieces."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         tokenizer.normalizer = normalizers.Replace(" ", MARKER)
-        whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
-        tokenizer.add_tokens([AddedToken(text, normalized=True) for text in whole])
+        if not self.is_unigram:
+            whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in whole])
+        elif self.byte_fallback:
+            # The fallback finds bytes by name, so text that spells such a name is cut apart.
+            byte_name = Regex(r"<(?=0x\h\h>)")
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(byte_name, "merged_with_previous")
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
@@ -99,11 +108,12 @@ class PieceModel:
         def surface(piece: Piece) -> bytes:
             match piece.kind:
                 case Kind.CONTROL:
-                    return b""
+                    return CONTROL_BYTE
                 case Kind.UNKNOWN:
                     return self.unknown_surface
                 case Kind.BYTE:
-                    return bytes([int(piece.text.strip("<>"), 16)])
+                    byte = bytes([int(piece.text.strip("<>"), 16)])
+                    return "�".encode() if byte == CONTROL_BYTE else byte
                 case _:
                     return piece.text.replace(MARKER, " ").encode()
 
@@ -114,14 +124,11 @@ class PieceModel:
         return next(at for at, piece in enumerate(self.pieces) if piece.kind == Kind.UNKNOWN)
 
     def _unigram(self) -> models.Model:
-        lowest = min(piece.score for piece in self.pieces)
-
         def entry(piece: Piece) -> tuple[str, float]:
-            if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED):
+            if piece.kind in (Kind.NORMAL, Kind.BYTE):
                 return piece.text, piece.score
-            if piece.kind == Kind.BYTE:
-                # The fallback finds it by name. Text that spells the name must never choose it.
-                return piece.text, (lowest - 1) * len(piece.text)
+            if piece.kind == Kind.USER_DEFINED:
+                return piece.text, 0.0
             # Marked text has no spaces, so it cannot spell a control piece named with one.
             return f" {piece.text}", piece.score
 
@@ -174,7 +181,7 @@ def _read_message(content: bytes) -> dict[int, list]:
         if wire_type == 0:
             value, at = _read_varint(content, at)
         else:
-            size, at = _read_varint(content, at) if wire_type == 2 else ({1: 8, 5: 4}[wire_type], at)
+            size, at = _read_varint(content, at) if wire_type == 2 else (_WIDTHS[wire_type], at)
             (value,), at = struct.unpack_from(f"{size}s", content, at), at + size
         fields[number].append(value)
     return fields

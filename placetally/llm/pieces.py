@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from placetally.llm import arrays
-from placetally.llm.piece_model import MARKER, PieceModel, without_normaliser
+from placetally.llm.piece_model import CONTROL_BYTE, MARKER, PieceModel, without_normaliser
 from placetally.llm.tasks import Columns, with_computed
 from placetally.llm.vocabularies import read_vocabulary
 from placetally.llm.words import MAX_REMEMBERED_WORDS, MEMO_SLICE_BYTES, WordMemo, Words, to_strings
@@ -82,7 +82,7 @@ class PieceCodec:
             for piece, surface in zip(model.pieces, surfaces)
         ]
         self._surfaces = pa.array(surfaces + openings, pa.binary())
-        self._is_visible = np.array([bool(surface) for surface in surfaces])
+        self._is_visible = np.array([surface != CONTROL_BYTE for surface in surfaces])
 
     def __reduce__(self) -> tuple:
         return PieceCodec, (self._content,)
@@ -171,4 +171,5 @@ def _encode_and_verify(
 
 
 def _repaired(content: bytes) -> str:
-    return _UNDECODABLE.sub("�", content.decode(errors="surrogateescape"))
+    runs = (run.decode(errors="surrogateescape") for run in content.split(CONTROL_BYTE))
+    return _UNDECODABLE.sub("�", "".join(runs))

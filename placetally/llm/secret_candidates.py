@@ -65,7 +65,7 @@ def find_candidates(documents: DataFrame, path_column: str | None) -> DataFrame:
 
 
 def shape_features() -> dict[str, Column]:
-    """Numbers that describe a candidate's ``value`` and the punctuation ``before`` it."""
+    """Numbers that describe a candidate's ``value`` and the punctuation around it."""
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
 
     def rate(pattern: str) -> Column:
@@ -82,6 +82,7 @@ def shape_features() -> dict[str, Column]:
         "repeat_transitions": rate(r"(.)(?=\1)"),
         "is_hexadecimal": value.rlike("^[0-9a-fA-F]+$"),
         "has_key_prefix": value.rlike(f"^(?:{KEY_PREFIXES}|-----BEGIN)"),
+        "is_in_login": F.col("before").rlike(r"://[^\s/:]*:$") & F.col("after").startswith("@"),
         "is_assigned": F.col("before").rlike("[=:] ?[\"']?$"),
     }
 

@@ -38,9 +38,11 @@ HARMLESS_PATHS = ["package-lock.json", "tests/fixtures/data.json", "docs/example
 ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', " = '", '": "']
 
 
-def starter_findings(spark: SparkSession, rows_per_kind: int = STARTER_ROWS) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, rows_per_kind: int = STARTER_ROWS, seed: int = 0
+) -> DataFrame:
     """Findings with ``is_secret``: common kinds of secret and of false alarm, in usual settings."""
-    dice = _Dice()
+    dice = _Dice(seed)
     hexadecimal = dice.cased(dice.letters("0123456789abcdef", dice.pick([16, 20, 24, 32, 40, 64])))
     token = dice.letters(None, dice.pick([16, 20, 24, 32, 40, 44, 64]))
     password = F.concat(dice.letters(None, dice.roll(9) + 6), dice.pick(["", "", "!", "#7", "$"]))
@@ -74,12 +76,13 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = STARTER_ROWS) ->
     as_secret, as_harmless = named(dice.pick(SECRET_NAMES)), named(dice.pick(HARMLESS_NAMES))
     unnamed = dice.pick([F.lit(""), F.lit(""), named(dice.word())])
     anywhere = dice.pick([as_secret, as_harmless, unnamed])
+    login = F.concat(dice.word(), F.lit("://"), dice.word(), F.lit(":"))
     kinds = [
         (True, as_secret, hexadecimal),
         (True, dice.pick([as_secret, as_secret, F.lit("Authorization: Bearer ")]), token),
         (True, as_secret, dice.pick([password, password, uuid])),
         (True, dice.pick([anywhere, F.lit("")]), service_key),
-        (True, F.lit("postgres://admin:"), F.concat(password, F.lit("@db"))),
+        (True, login, F.concat(password, F.lit("@db"))),
         (False, as_harmless, dice.pick([hexadecimal, token, uuid, password])),
         (False, unnamed, dice.pick([hexadecimal, uuid])),
         (False, dice.pick([as_harmless, unnamed]), number),
@@ -113,8 +116,8 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = STARTER_ROWS) ->
 class _Dice:
     """Repeatable random choices for each ``id``; every call throws independently."""
 
-    def __init__(self) -> None:
-        self._throws = count()
+    def __init__(self, seed: int) -> None:
+        self._throws = count(seed << 16)
 
     def roll(self, sides: int) -> Column:
         return F.pmod(self._hash(), F.lit(sides)).cast("int")

@@ -76,7 +76,10 @@ class SecretScanner:
         null id or path is no obstacle, rows equal in id and text are reported once, and other
         columns are ignored.
         """
-        candidates = materialize(find_candidates(documents, path_column))
+        return self.judge(materialize(find_candidates(documents, path_column)))
+
+    def judge(self, candidates: DataFrame) -> DataFrame:
+        """Add the forest's ``probability`` and ``is_secret`` to findings, from whatever scanner."""
         scored = self.forest.transform(_with_features(candidates, self.lexicon))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*candidates.columns, probability.alias("probability")).withColumn(

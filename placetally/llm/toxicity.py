@@ -46,7 +46,8 @@ class ToxicityScorer:
         and an id with both labels is toxic. If a class has no example, nothing is ever predicted.
         """
         with scratch_scope(documents.sparkSession):
-            examples = materialize(_examples(documents, labels, max_documents, max_characters))
+            sample = labelled_sample(documents, labels, max_documents, max_characters)
+            examples = materialize(sample)
             models = ClassModels.fit(examples)
             seen = cls(models).score(examples).select("margin", "label").toArrow()
         margins, is_toxic = seen.sort_by([("margin", "ascending"), ("label", "ascending")]).columns
@@ -80,7 +81,7 @@ class ToxicityScorer:
         return np.where(words > 0, score, 0.0), toxic - ordinary, toxic, ordinary
 
 
-def _examples(
+def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_characters: int
 ) -> DataFrame:
     """The sampled ``label`` and ``text``. Only ids and lengths are shuffled to choose them."""
