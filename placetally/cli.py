@@ -1,4 +1,4 @@
-"""The command line. Unlike the folder-level functions, it answers for today unless told."""
+"""The command line. Unlike the job functions, it answers for today unless told."""
 
 import argparse
 import inspect
@@ -9,16 +9,16 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.jobs import Job, find_jobs
+from placetally.jobs import Job, find_jobs, open_site, run_job
 from placetally.maintenance.current_addresses import CurrentAddresses
 from placetally.maintenance.extracts import AddressExtracts
+from placetally.maintenance.publishing import AuditedPublisher
 from placetally.maintenance.stages import STAGES, StagedRun
 from placetally.plans.report import build_report, publish, publish_to_catalog
 from placetally.presets import PRESETS
 from placetally.session import build_session
 from placetally.settings import CHILDREN, AgeRange
 from placetally.sources.register import Register
-from placetally.sources.schemas import SCHEMAS
 from placetally.streaming import addresses, deaths, geocodes, waits
 from placetally.streaming.runner import LiveTable, read_stream
 
@@ -55,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = report.add_mutually_exclusive_group(required=True)
     target.add_argument("--to", metavar="FOLDER", help="Parquet table to replace")
     target.add_argument("--to-table", metavar="NAME", help="catalog table to replace")
+    target.add_argument("--audited", metavar="FOLDER", help="versioned report with its route log")
 
     stages = _add_command(commands, "stages", _run_stages)
     stages.add_argument("mode", choices=["start", "resume"])
@@ -77,18 +78,19 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (stages, load, merge, follow):
         command.add_argument("--store", required=True, help="folder that the command keeps")
 
-    jobs = commands.add_parser("run", help="Run one job on a folder of tables.").add_subparsers(
+    jobs = commands.add_parser("run", help="Run one job by its name.").add_subparsers(
         required=True, metavar="JOB"
     )
     for name, job in find_jobs().items():
         command = _add_command(jobs, name, partial(_run_job, job), job.__doc__)
-        command.add_argument("--data", required=True, help="folder of <table>.parquet")
+        _add_register_options(command)
+        command.add_argument("--to-table", metavar="NAME", help="catalog table to replace")
         for parameter in _job_parameters(job):
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=date.fromisoformat if kind is date else kind,
-                default=None if parameter.name == "run_date" else parameter.default,
+                default=parameter.default,
             )
     return parser
 
@@ -111,39 +113,38 @@ def _add_register_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--run-date", type=date.fromisoformat)
 
 
-def _register(spark: SparkSession, options: Options) -> Register:
-    if options.data:
-        register = Register.from_folder(spark, options.data)
-    else:
-        register = Register.from_catalog(spark, dict(pair.split("=", 1) for pair in options.table))
-    if options.preset:
-        return register.with_tables(**PRESETS[options.preset].tables(spark))
-    return register
+def _tables(options: Options) -> str | dict[str, str]:
+    return options.data or dict(pair.split("=", 1) for pair in options.table)
 
 
-def _checked_register(spark: SparkSession, options: Options) -> Register:
-    """Parquet reads a missing column as null, which would spoil the counts without an error."""
-    register = _register(spark, options)
-    if options.data:
-        register.check_schemas(SCHEMAS)
-    return register
+def _register(spark: SparkSession, options: Options) -> Register:
+    return open_site(spark, _tables(options), PRESETS.get(options.preset))
 
 
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.name != "run_date"]
 
 
 def _run_job(job: Job, spark: SparkSession, options: Options) -> DataFrame:
-    values = {
-        parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)
-    }
-    return job(spark, options.data, **values)
+    return run_job(
+        spark,
+        job.__name__,
+        _tables(options),
+        preset=PRESETS.get(options.preset),
+        run_date=options.run_date,
+        to_table=options.to_table,
+        **{parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)},
+    )
 
 
 def _publish_report(spark: SparkSession, options: Options) -> DataFrame:
     """Count the cohort by place, sex and age, and replace the published report."""
     ages = AgeRange(*options.ages) if options.ages else CHILDREN
-    report = build_report(_checked_register(spark, options), options.run_date, ages)
+    register = _register(spark, options)
+    if options.audited:
+        return AuditedPublisher(spark, options.audited).publish(register, options.run_date, ages)
+    report = build_report(register, options.run_date, ages)
     if options.to:
         return publish(report, options.to)
     return publish_to_catalog(report, options.to_table)
@@ -151,7 +152,7 @@ def _publish_report(spark: SparkSession, options: Options) -> DataFrame:
 
 def _run_stages(spark: SparkSession, options: Options) -> DataFrame:
     """Start the report job as stored stages, or resume it after a stop."""
-    run = StagedRun(_checked_register(spark, options), options.store)
+    run = StagedRun(_register(spark, options), options.store)
     if options.mode == "start":
         run.start(options.run_date, options.stop_after)
     else:
@@ -169,7 +170,7 @@ def _load_extracts(spark: SparkSession, options: Options) -> DataFrame:
 def _merge_addresses(spark: SparkSession, options: Options) -> DataFrame:
     """Merge a batch into the table of current addresses, and count what it did."""
     table = CurrentAddresses(spark, options.store)
-    version = table.merge(spark.read.schema(SCHEMAS["addresses"]).parquet(options.batch))
+    version = table.merge(Register(spark, lambda _: spark.read.parquet(options.batch)).addresses)
     return table.compared_with(version - 1).groupBy("outcome").count()
 
 

@@ -1,11 +1,16 @@
-"""The folder-level jobs: every public function that takes ``(spark, data_dir)``."""
+"""The register's jobs: every public function that takes ``(spark, source)``."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from placetally.presets import Preset
+from placetally.sources.register import Register
+from placetally.sources.sinks import replace_catalog_table
 
 Job = Callable[..., DataFrame]
 
@@ -23,9 +28,39 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
+def open_site(
+    spark: SparkSession, tables: str | Mapping[str, str], preset: Preset | None = None
+) -> Register:
+    """The register in a folder or under the given catalog names, with a preset's lists if any."""
+    open_tables = Register.from_folder if isinstance(tables, str) else Register.from_catalog
+    register = open_tables(spark, tables)
+    return register.with_tables(**preset.tables(spark)) if preset else register
+
+
+def run_job(
+    spark: SparkSession,
+    name: str,
+    tables: str | Mapping[str, str],
+    *,
+    preset: Preset | None = None,
+    run_date: date | None = None,
+    to_table: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Run a job by name, for today unless told, and replace ``to_table`` by its result if given.
+
+    A source that is missing, lacks a column or has a wrong type leaves that table as it was.
+    """
+    job = find_jobs()[name]
+    if "run_date" in inspect.signature(job).parameters:
+        options["run_date"] = run_date
+    result = job(spark, open_site(spark, tables, preset), **options)
+    return replace_catalog_table(result, to_table) if to_table else result
+
+
 def _is_job(value: object) -> bool:
     return (
         inspect.isfunction(value)
         and not value.__name__.startswith("_")
-        and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(value).parameters)[:2] == ["spark", "source"]
     )

@@ -15,7 +15,7 @@ from placetally.functions.dates import resolve_run_date
 from placetally.reports.vital import count_births_by_place
 from placetally.settings import HISTORY_START, REPORTING_DATE
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 LEVEL_RATES = (0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 TREND_RATES = (0.0, 0.15, 0.3, 0.5)
@@ -100,10 +100,10 @@ def _smooth(series: Column, rates: Column) -> Column:
 
 
 def learn_birth_forecast(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Forecast the last full year's births from the years before, beside what really happened."""
     year = resolve_run_date(run_date).year - 1
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     monthly = count_births_by_place(register, HISTORY_START, date(year, 12, 31))
     return forecast_year(materialize(monthly), HISTORY_START.year, year)

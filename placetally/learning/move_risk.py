@@ -22,7 +22,7 @@ from placetally.plans.cohort import select_cohort
 from placetally.plans.history import ADDRESSES, join_per_person
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 
@@ -93,10 +93,10 @@ def score_risk(examples: DataFrame) -> DataFrame:
 
 
 def learn_move_risk(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE, years: int = 3
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE, years: int = 3
 ) -> DataFrame:
     """Learn from the last years which children's addresses the clinics should confirm first."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     run_date = resolve_run_date(run_date)
     cutoff = years_before(run_date + timedelta(days=1), years)
     examples = describe_movers(select_cohort(register, run_date), register, cutoff)

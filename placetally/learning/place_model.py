@@ -13,13 +13,13 @@ from placetally.functions.addresses import LINES
 from placetally.functions.text import match_key
 from placetally.learning.holdout import TRAIN, UNLABELLED, holdout_split
 from placetally.operators.joins import lookup_join
-from placetally.operators.totals import count_by
+from placetally.operators.totals import count_by, share_within
 from placetally.plans.history import addressed_people
 from placetally.plans.location import own_location
 from placetally.plans.places import conform_places, spelling
 from placetally.settings import OUTSIDE_PROVINCE, UNKNOWN_SUBDISTRICT
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 # What a clue has to give away. Votes are whole numbers, so their sums are exactly repeatable.
@@ -91,9 +91,13 @@ def with_clues(addresses: DataFrame) -> DataFrame:
 def learn_votes(examples: DataFrame) -> DataFrame:
     """The model, from rows with ``clues`` and a ``label``: per ``clue``, its ``votes``."""
     seen = count_by(examples.select(F.explode("clues").alias("clue"), "label"), ["clue", "label"])
-    share = F.col("people") / (F.sum("people").over(Window.partitionBy("clue")) + 1)
-    # Squaring the share lets a word that is found everywhere, such as "road", say next to nothing.
-    weight = F.ceil(share**2 * VOTES_PER_CLUE)
+    overall = count_by(examples, ["label"]).select("label", share_within([]).alias("usual"))
+    seen = lookup_join(seen, materialize(overall), ["label"])
+    of_clue = Window.partitionBy("clue")
+    seen = seen.withColumn("share", F.col("people") / (F.sum("people").over(of_clue) + 1))
+    # A word that is spread like the people themselves, such as "road", says next to nothing.
+    surprise = F.sum(F.greatest(F.col("share") - F.col("usual"), F.lit(0))).over(of_clue)
+    weight = F.floor(F.col("share") ** 2 * F.round(surprise, 6) * VOTES_PER_CLUE) + 1
     vote = F.struct(F.col("label").alias("place"), weight.alias("weight"))
     return seen.withColumn("vote", vote).groupBy("clue").agg(F.collect_list("vote").alias("votes"))
 
@@ -119,9 +123,9 @@ def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
     )
 
 
-def learn_place_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_place_from_address(spark: SparkSession, source: Source) -> DataFrame:
     """Learn places from the addresses of geocoded people, and predict one for every address."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     people = materialize(with_clues(label_addresses(addressed_people(register), register)))
     examples = people.where(F.col("split") == TRAIN)
     commonest = examples.agg(F.mode("label", deterministic=True)).first()[0]

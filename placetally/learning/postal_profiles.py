@@ -13,7 +13,7 @@ from placetally.plans.cohort import select_cohort
 from placetally.plans.history import ADDRESSES, join_per_person
 from placetally.settings import ALL_AGES, REPORTING_DATE, AgeRange
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 BANDS = {
     "share_0_4": AgeRange(0, 4),
@@ -86,9 +86,9 @@ def _distances(centres: Centres) -> Column:
 
 
 def learn_postal_profiles(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Sort postal codes into three groups, to tell young neighbourhoods from settled ones."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     residents = select_cohort(register, run_date, ALL_AGES)
     return group_codes(materialize(age_mix_by_code(residents, register.addresses)))

@@ -15,7 +15,7 @@ from placetally.plans.location import place_cohort
 from placetally.plans.places import PLACE
 from placetally.settings import KNOWN_SEXES, REPORTING_DATE
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def possible_sexes() -> Column:
@@ -51,16 +51,16 @@ def count_without_duplicates(placed: DataFrame, addresses: DataFrame) -> DataFra
 
 
 def duplicate_registrations(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Group the children who seem to be registered twice, and pick one surviving id per group."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return duplicate_groups(select_cohort(register, run_date), register.addresses)
 
 
 def deduplicated_counts(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Show by how much repeated registrations inflate each subdistrict's count of children."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return count_without_duplicates(place_cohort(register, run_date), register.addresses)

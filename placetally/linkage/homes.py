@@ -14,7 +14,7 @@ from placetally.plans.location import place_cohort
 from placetally.plans.places import PLACE
 from placetally.settings import REPORTING_DATE, Route
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def homes_given(addresses: DataFrame) -> DataFrame:
@@ -61,21 +61,21 @@ def borrow_places(placed: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def children_per_home(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Group children by current home, which shows crowded households and institutions."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return households(select_cohort(register, run_date), register.addresses)
 
 
-def shared_home_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_home_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Link people who ever gave the same home into networks, for contact follow-up."""
-    return networks(Register.from_folder(spark, data_dir).addresses)
+    return networks(Register.of(spark, source).addresses)
 
 
 def place_from_housemates(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Suggest a place for each unplaced child from the placed children they have lived near."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return borrow_places(place_cohort(register, run_date), register.addresses)

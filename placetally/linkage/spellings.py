@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.text import digits, match_key
 from placetally.operators.similarity import similar_pairs
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def spelling_variants(addresses: DataFrame, threshold: float) -> DataFrame:
@@ -19,6 +19,6 @@ def spelling_variants(addresses: DataFrame, threshold: float) -> DataFrame:
     return pairs.drop("number").withColumnsRenamed({"first": "line_a", "second": "line_b"})
 
 
-def similar_addresses(spark: SparkSession, data_dir: str, *, threshold: float = 0.6) -> DataFrame:
+def similar_addresses(spark: SparkSession, source: Source, *, threshold: float = 0.6) -> DataFrame:
     """Find differently spelled versions of one street address within a postal code."""
-    return spelling_variants(Register.from_folder(spark, data_dir).addresses, threshold)
+    return spelling_variants(Register.of(spark, source).addresses, threshold)

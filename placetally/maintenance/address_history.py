@@ -8,7 +8,7 @@ from placetally.functions.text import match_key
 from placetally.operators.ranking import nulls_last
 from placetally.operators.timeline import runs
 from placetally.sources.folders import output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 from placetally.sources.sinks import replace_table
 
@@ -50,16 +50,16 @@ def spells(addresses: DataFrame) -> DataFrame:
 
 
 def address_history_compaction(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, source: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the address history without repeated rows, in one folder per year."""
-    compacted = compact(Register.from_folder(spark, data_dir).addresses)
+    compacted = compact(Register.of(spark, source).addresses)
     folder = output_folder(spark, out_dir, "compacted_addresses")
     # Rebalancing gives a thin year one file, and still splits a heavy year over many tasks.
     return replace_table(compacted.hint("rebalance", "added_year"), folder, ["added_year"])
 
 
-def address_spells(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def address_spells(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
     """Store the address history as periods of validity that neither overlap nor leave gaps."""
-    addresses = Register.from_folder(spark, data_dir).addresses
+    addresses = Register.of(spark, source).addresses
     return replace_table(spells(addresses), output_folder(spark, out_dir, "address_spells"))

@@ -14,7 +14,7 @@ from placetally.session import side_by_side
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import is_complete, list_folder, materialize, output_folder
 from placetally.sources.lists import inline_table
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import replace_table
 
 # Every day in a pass widens the shuffled rows, so a long backfill takes several passes.
@@ -71,7 +71,7 @@ class ReportHistory:
 
 def report_history_backfill(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
@@ -79,7 +79,7 @@ def report_history_backfill(
 ) -> DataFrame:
     """Complete the history of counts for the run date and the same day of the years before."""
     folder = output_folder(spark, out_dir, "report_history")
-    history = ReportHistory(Register.from_folder(spark, data_dir), folder)
+    history = ReportHistory(Register.of(spark, source), folder)
     last_day = resolve_run_date(run_date)
     history.fill(years_before(last_day, back) for back in range(years))
     return history.read()

@@ -7,7 +7,7 @@ from placetally.functions.columns import is_true
 from placetally.operators.totals import count_by
 from placetally.plans.cohort import summarise_notices
 from placetally.sources.folders import output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.versioned import VersionedTable
 
 _PEOPLE = """
@@ -56,10 +56,10 @@ class DeathRegister:
 
 
 def register_death_merge(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, source: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Fill the register's missing death dates from the notices, and flag disagreements."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     stored = DeathRegister(spark, output_folder(spark, out_dir, "death_register"))
     stored.start(register.persons)
     stored.merge(register.mortality)

@@ -10,7 +10,7 @@ from placetally.plans.location import ASSIGNED, needs_fallback, place_cohort
 from placetally.settings import REPORTING_DATE, Route
 from placetally.sources.delimited import read_delimited, write_delimited
 from placetally.sources.folders import materialize, output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import replace_table
 
 MANIFEST = "_manifest"
@@ -51,23 +51,23 @@ def list_unresolved(placed: DataFrame) -> DataFrame:
 
 def district_extract_export(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Give each district office its list of children, with a manifest that proves it complete."""
-    assigned = place_cohort(Register.from_folder(spark, data_dir), run_date).select(*ASSIGNED)
+    assigned = place_cohort(Register.of(spark, source), run_date).select(*ASSIGNED)
     return export_by_district(assigned, output_folder(spark, out_dir, "district_extracts"))
 
 
 def unresolved_worklist(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Replace the clerks' worklist of children who could not be placed, split by route."""
-    worklist = list_unresolved(place_cohort(Register.from_folder(spark, data_dir), run_date))
+    worklist = list_unresolved(place_cohort(Register.of(spark, source), run_date))
     return replace_table(worklist, output_folder(spark, out_dir, "unresolved_worklist"), ["route"])

@@ -15,7 +15,7 @@ from placetally.plans.places import PLACE
 from placetally.plans.report import CELL, REPORT_TABLE, lay_out, publish
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import materialize, output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import SCHEMAS
 from placetally.sources.versioned import VersionedTable
 
@@ -121,7 +121,7 @@ class PlacementStore:
 
 def incremental_location_refresh(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
@@ -131,7 +131,7 @@ def incremental_location_refresh(
 
     Placements and report are stored as the earlier rows give them, then brought up to date.
     """
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     run_date = resolve_run_date(run_date)
     earlier = known_before(since or years_before(run_date, 1) + timedelta(days=1))
     old_addresses, new_addresses = split(register.addresses, earlier)

@@ -18,7 +18,7 @@ from placetally.plans.rules import assign_routes
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import output_folder
 from placetally.sources.lists import inline_table
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import conform, read_table, replace_table
 
 Stored = Callable[[str], DataFrame]
@@ -133,14 +133,14 @@ class StagedRun:
 
 def staged_run_restart(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
     stop_after: str = "resolve_location",
 ) -> DataFrame:
     """Rehearse a recovery: run the stages up to one, finish in a second attempt, and list them."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     folder = output_folder(spark, out_dir, "staged_run")
     StagedRun(register, folder).start(run_date, stop_after)
     restarted = StagedRun(register, folder)

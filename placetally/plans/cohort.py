@@ -13,7 +13,7 @@ from placetally.functions.dates import (
 )
 from placetally.functions.sex import recode_sex
 from placetally.settings import CHILDREN, REPORTING_DATE, AgeRange
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 MEMBER = ("pmi_id", "sex", "age_years")
 
@@ -74,17 +74,17 @@ def select_cohort(
 
 
 def living_cohort(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the living children with their recoded sex and their age."""
-    return select_cohort(Register.from_folder(spark, data_dir), run_date).select(*MEMBER)
+    return select_cohort(Register.of(spark, source), run_date).select(*MEMBER)
 
 
 def age_and_sex_decode(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give everyone in the register their recoded sex, their age and their next birthday."""
-    persons = Register.from_folder(spark, data_dir).persons
+    persons = Register.of(spark, source).persons
     age = F.col("age_years")
     next_birthday = F.when(age >= 0, add_years("date_of_birth", age + 1))
     return with_age_and_sex(persons, F.lit(resolve_run_date(run_date))).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placetally.functions.addresses import LINES
 from placetally.functions.dates import midnight, since_epoch
 from placetally.operators.ranking import best_per_key, nulls_last
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 
@@ -98,11 +98,11 @@ def addressed_people(register: Register) -> DataFrame:
     )
 
 
-def latest_active_address(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_active_address(spark: SparkSession, source: Source) -> DataFrame:
     """Give each person's newest active address that has a postal code."""
-    return ADDRESSES.latest(Register.from_folder(spark, data_dir).addresses)
+    return ADDRESSES.latest(Register.of(spark, source).addresses)
 
 
-def latest_usable_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_usable_geocode(spark: SparkSession, source: Source) -> DataFrame:
     """Give each person's newest geocode that has a district or a postal code."""
-    return GEOCODES.latest(Register.from_folder(spark, data_dir).geocodes)
+    return GEOCODES.latest(Register.of(spark, source).geocodes)

@@ -24,7 +24,7 @@ from placetally.plans.history import ADDRESSES, GEOCODES, join_per_person
 from placetally.plans.places import PLACE, conform_places, look_up_postal_code
 from placetally.plans.rules import assign_routes
 from placetally.settings import CHILDREN, REPORTING_DATE, AgeRange
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 LOCALITY = ("suburb", *PLACE)
 CANDIDATE = (*MEMBER, *LINES, "postal_code", "suburb_id", *LOCALITY)
@@ -132,23 +132,23 @@ def choose_candidate(candidates: DataFrame, register: Register) -> DataFrame:
 
 
 def location_candidates(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List every location that the sources offer for each child."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return list_candidates(gather_evidence(register, run_date), register)
 
 
 def resolve_location(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give each child the official place that their geocode or postal code leads to, if any."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return resolve(gather_evidence(register, run_date), register).select(*RESOLVED)
 
 
 def assign_location(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give each child the one place they are reported in, and the route that led there."""
-    return place_cohort(Register.from_folder(spark, data_dir), run_date).select(*ASSIGNED)
+    return place_cohort(Register.of(spark, source), run_date).select(*ASSIGNED)

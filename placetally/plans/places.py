@@ -11,7 +11,7 @@ from placetally.operators.joins import fits_broadcast, lookup_join
 from placetally.operators.ranking import nulls_last
 from placetally.operators.totals import count_by
 from placetally.sources.lists import NameFix
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 PLACE = ("district", "subdistrict")
@@ -97,18 +97,18 @@ def look_up_postal_code(rows: DataFrame, register: Register) -> DataFrame:
     )
 
 
-def clean_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_place_names(spark: SparkSession, source: Source) -> DataFrame:
     """Show what the name fixes make of each pair of raw names that the geocoder returned."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     cleaned = [
         clean_name(level, level, register.name_fixes).alias(f"clean_{level}") for level in PLACE
     ]
     return count_by(register.geocodes, PLACE, "row_count").select(*PLACE, *cleaned, "row_count")
 
 
-def conform_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Give every geocode its official place, and say how that relates to the names it came with."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     district, subdistrict = (
         F.coalesce(spelling(f"given.{level}", level, register.name_fixes), F.lit(""))
         for level in PLACE
@@ -125,9 +125,9 @@ def conform_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.select("pmi_id", ADDED, *PLACE, status.alias("status"))
 
 
-def postal_fallback_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_fallback_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Place every address by its postal code alone."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     addresses = register.addresses.select("pmi_id", "postal_code", ADDED)
     return look_up_postal_code(addresses, register).select(
         *addresses.columns, "map_rows", "mapped.suburb", "mapped.district", "mapped.subdistrict"

@@ -20,7 +20,7 @@ from placetally.settings import (
     AgeRange,
 )
 from placetally.sources.folders import materialize, output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import conform, replace_catalog_table, replace_table
 
 REPORT_TABLE = "population_report"
@@ -89,18 +89,18 @@ def build_report(
 
 
 def publish(report: DataFrame, folder: str) -> DataFrame:
-    """Replace the report table in a folder, and return it as written."""
-    return replace_table(_finished(report), folder)
+    """Replace the report table in a folder, and return it as written.
 
-
-def publish_to_catalog(report: DataFrame, name: str) -> DataFrame:
-    """Replace the rows of the named catalog table, and return it as written."""
-    return replace_catalog_table(_finished(report), name, REPORT_LAYOUT)
+    The report is computed and checked first, so a failed computation leaves the old one in place.
+    The final copy is not atomic: after a stop within it there is no report until the job is run
+    again. ``AuditedPublisher`` keeps versions, for readers who cannot accept that.
+    """
+    return replace_table(materialize(conform(report, REPORT_LAYOUT)), folder)
 
 
-def _finished(report: DataFrame) -> DataFrame:
-    """Compute and check the whole report, so that a failed run leaves the old one in place."""
-    return materialize(conform(report, REPORT_LAYOUT))
+def publish_to_catalog(report: DataFrame, name: str) -> DataFrame:
+    """Replace the rows of the named catalog table by column list, and return it as written."""
+    return replace_catalog_table(report, name, REPORT_LAYOUT)
 
 
 def refresh_report(
@@ -111,19 +111,19 @@ def refresh_report(
 
 
 def population_report(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Compute the report without publishing it."""
-    return build_report(Register.from_folder(spark, data_dir), run_date)
+    return build_report(Register.of(spark, source), run_date)
 
 
 def population_report_refresh(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Count the living children by place, sex and age, and replace the published report."""
     target = output_folder(spark, out_dir, REPORT_TABLE)
-    return refresh_report(Register.from_folder(spark, data_dir), target, run_date)
+    return refresh_report(Register.of(spark, source), target, run_date)

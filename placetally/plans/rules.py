@@ -16,7 +16,7 @@ from placetally.settings import (
     Route,
 )
 from placetally.sources.lists import AddressRule
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 # Up to this many rules become generated code. A longer list is data that one loop runs over.
@@ -109,8 +109,8 @@ def _matches(rules: Sequence[AddressRule]) -> Column:
     return F.transform(table, lambda rule, at: F.when(F.exists(rule, found), at))
 
 
-def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_by_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Classify every address by its text: no address, placed by a rule, or outside."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     classified = classify_addresses(register.addresses, register.address_rules)
     return classified.select("pmi_id", ADDED, "route", "rule_id", *PLACE)

@@ -23,7 +23,7 @@ from placetally.settings import (
     Route,
 )
 from placetally.sources.folders import materialize, output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 STRATUM = ("district", "route")
 
@@ -32,8 +32,8 @@ class ReconciliationError(RuntimeError):
     """The published report does not add up."""
 
 
-def count_routes(placed: DataFrame) -> DataFrame:
-    """The people at each fork of the location job, and their share of the cohort."""
+def count_routes(counts: DataFrame) -> DataFrame:
+    """From counts by ``route``: the people at each fork of the job, and their share of all."""
     route = F.col("route")
     forks = {
         "cohort": F.lit(True),
@@ -44,7 +44,7 @@ def count_routes(placed: DataFrame) -> DataFrame:
         Route.RULE: route == Route.RULE,
         Route.OUTSIDE: route == Route.OUTSIDE,
     }
-    return labelled_totals(count_by(placed, ["route"]), forks, "bucket")
+    return labelled_totals(counts, forks, "bucket")
 
 
 def reconcile(cohort: DataFrame, report: DataFrame, ages: AgeRange = CHILDREN) -> DataFrame:
@@ -94,21 +94,21 @@ def draw_sample(placed: DataFrame, per_stratum: int, seed: int) -> DataFrame:
 
 
 def route_audit(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Count the children at each fork of the location job."""
-    return count_routes(place_cohort(Register.from_folder(spark, data_dir), run_date))
+    return count_routes(count_by(place_cohort(Register.of(spark, source), run_date), ["route"]))
 
 
 def report_reconciliation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish the report, read it back and check it against the cohort."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     run_date = resolve_run_date(run_date)
     published = refresh_report(register, output_folder(spark, out_dir, REPORT_TABLE), run_date)
     return reconcile(select_cohort(register, run_date), published)
@@ -116,12 +116,12 @@ def report_reconciliation(
 
 def audit_sample(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     per_stratum: int = 25,
     seed: int = 1,
 ) -> DataFrame:
     """Draw a repeatable stratified sample of placed children, to be checked by hand."""
-    placed = place_cohort(Register.from_folder(spark, data_dir), run_date)
+    placed = place_cohort(Register.of(spark, source), run_date)
     return draw_sample(placed, per_stratum, seed)

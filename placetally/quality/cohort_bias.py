@@ -10,7 +10,7 @@ from placetally.operators.totals import count_by, labelled_totals
 from placetally.plans.cohort import select_cohort, summarise_notices, with_age_and_sex
 from placetally.plans.history import join_per_person
 from placetally.settings import CHILDREN, REPORTING_DATE, AgeRange
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 DAYS_PER_YEAR = 365.25
 
@@ -65,21 +65,21 @@ def measure_heaping(cohort: DataFrame) -> DataFrame:
 
 
 def cohort_exclusions(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Account for the whole register: who is counted, and why each of the others is not."""
-    return count_exclusions(Register.from_folder(spark, data_dir), resolve_run_date(run_date))
+    return count_exclusions(Register.of(spark, source), resolve_run_date(run_date))
 
 
 def missed_child_deaths(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Estimate the child deaths that neither source recorded, which the report still counts."""
-    return estimate_missed_deaths(Register.from_folder(spark, data_dir), resolve_run_date(run_date))
+    return estimate_missed_deaths(Register.of(spark, source), resolve_run_date(run_date))
 
 
 def birth_date_heaping(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Show at which ages the report rests on birthdays that clerks guessed as 1 January."""
-    return measure_heaping(select_cohort(Register.from_folder(spark, data_dir), run_date))
+    return measure_heaping(select_cohort(Register.of(spark, source), run_date))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placetally.functions.text import match_key
 from placetally.operators.rows import union_all
 from placetally.plans.history import addressed_people
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED, PERSON_TABLES
 
 
@@ -42,12 +42,12 @@ def stale_geocodes(people: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Find people without an address or a geocode, and history that belongs to nobody."""
-    presence = presence_by_id(Register.from_folder(spark, data_dir))
+    presence = presence_by_id(Register.of(spark, source))
     return presence.where("NOT (in_persons AND in_addresses AND in_geocodes)")
 
 
-def geocoding_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocoding_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """List the people whose current address has yet to be geocoded, with the reason."""
-    return stale_geocodes(addressed_people(Register.from_folder(spark, data_dir)))
+    return stale_geocodes(addressed_people(Register.of(spark, source)))

@@ -14,7 +14,11 @@ from placetally.plans.location import own_location, place_cohort
 from placetally.plans.places import PLACE, conform_places, spelling
 from placetally.plans.rules import with_matching_rules
 from placetally.settings import REPORTING_DATE, Route
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
+
+# What a phrase needs among the resolved children to be proposed as a rule.
+MIN_RULE_SUPPORT = 3
+MIN_RULE_CONFIDENCE = 0.8
 
 
 def rejected_spellings(geocodes: DataFrame, register: Register) -> DataFrame:
@@ -103,27 +107,27 @@ def mine_rules(placed: DataFrame, min_support: int, min_confidence: float) -> Da
     )
 
 
-def place_name_suggestions(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
+def place_name_suggestions(spark: SparkSession, source: Source, *, max_edits: int = 2) -> DataFrame:
     """List the spellings that the hierarchy rejects, each with the official name it may mean."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     rejected = rejected_spellings(register.geocodes, register)
     return suggest_names(rejected, register.places, max_edits)
 
 
-def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Show how often each address rule matches, wins, is shadowed and is confirmed."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return score_rules(addressed_people(register), register)
 
 
 def rule_candidates(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
-    min_support: int = 3,
-    min_confidence: float = 0.8,
+    min_support: int = MIN_RULE_SUPPORT,
+    min_confidence: float = MIN_RULE_CONFIDENCE,
 ) -> DataFrame:
     """Propose address rules that would bring children labelled outside back into the province."""
-    placed = place_cohort(Register.from_folder(spark, data_dir), run_date)
+    placed = place_cohort(Register.of(spark, source), run_date)
     return mine_rules(placed, min_support, min_confidence)

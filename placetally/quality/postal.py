@@ -19,7 +19,7 @@ from placetally.plans.location import (
 )
 from placetally.plans.places import PLACE, look_up_postal_code, placed_geocodes
 from placetally.settings import REPORTING_DATE, UNKNOWN_SUBDISTRICT
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def problem_codes(evidence: DataFrame, register: Register) -> DataFrame:
@@ -95,28 +95,28 @@ def share_among_candidates(evidence: DataFrame, register: Register) -> DataFrame
 
 
 def postal_code_gaps(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Find the postal codes that are unmapped, unusable or ambiguous, and count their children."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return problem_codes(gather_evidence(register, run_date), register)
 
 
-def geocode_postal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_postal_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Test the postal fallback against the geocoder, on the people who have both."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return confusion_table(addressed_people(register), register)
 
 
-def postal_map_from_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_map_from_geocodes(spark: SparkSession, source: Source) -> DataFrame:
     """Derive a postal map from where people were geocoded, and compare it with the official one."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return vote_on_codes(register.geocodes, register)
 
 
 def postal_share_allocation(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Measure the bias that comes of giving an ambiguous postal code wholly to one subdistrict."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return share_among_candidates(gather_evidence(register, run_date), register)

@@ -11,7 +11,7 @@ from placetally.operators.rows import union_all
 from placetally.operators.sketches import frequent_texts, profile_columns
 from placetally.plans.location import place_cohort
 from placetally.settings import PLACEHOLDER, REPORTING_DATE
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED, PERSON_TABLES
 
 
@@ -30,9 +30,9 @@ def address_age_percentiles(placed: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the four large sources."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return union_all(
         *(
             profile_columns(register.table(table)).select(F.lit(table).alias("table_name"), "*")
@@ -41,9 +41,9 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_addresses(spark: SparkSession, data_dir: str, *, share: float = 0.0005) -> DataFrame:
+def frequent_addresses(spark: SparkSession, source: Source, *, share: float = 0.0005) -> DataFrame:
     """Find first address lines so common that they must be institutions or placeholders."""
-    addresses = Register.from_folder(spark, data_dir).addresses
+    addresses = Register.of(spark, source).addresses
     return frequent_texts(addresses, match_key("address_line1"), share, tolerance=share / 5).select(
         F.col("text").alias("line_text"),
         F.col("rows").alias("rows_estimate"),
@@ -52,9 +52,9 @@ def frequent_addresses(spark: SparkSession, data_dir: str, *, share: float = 0.0
 
 
 def approx_address_age(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Estimate per district how old the addresses behind the report are."""
     run_date = resolve_run_date(run_date)
-    placed = place_cohort(Register.from_folder(spark, data_dir), run_date)
+    placed = place_cohort(Register.of(spark, source), run_date)
     return address_age_percentiles(placed, run_date)

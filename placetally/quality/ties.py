@@ -15,7 +15,7 @@ from placetally.plans.history import ADDRESSES, GEOCODES, History, join_per_pers
 from placetally.plans.location import candidate_places, weigh_sources
 from placetally.plans.places import PLACE
 from placetally.settings import REPORTING_DATE
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 
@@ -57,8 +57,8 @@ def _newest_and_tie(history: History, rows: DataFrame, texts: Sequence[str]) ->
 
 
 def tie_exposure(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the children whom a system with other tie-breaks could report in another place."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return find_ties(select_cohort(register, run_date), register)

@@ -16,7 +16,7 @@ from placetally.operators.totals import count_by
 from placetally.session import side_by_side
 from placetally.settings import REPORTED_SEXES, REPORTING_DATE
 from placetally.sources.folders import output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 from placetally.sources.sinks import replace_table
 
@@ -98,11 +98,11 @@ def _summarise(quarantine: DataFrame, table: str, checks: Mapping, total_rows: i
 
 def source_validation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Check the five source tables, and set the failing rows aside for inspection."""
     folder = output_folder(spark, out_dir, "source_quarantine")
-    return validate(Register.from_folder(spark, data_dir), folder, run_date)
+    return validate(Register.of(spark, source), folder, run_date)

@@ -18,7 +18,7 @@ from placetally.settings import (
     REPORTING_DATE,
 )
 from placetally.sources.folders import materialize, output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import replace_table
 
 # Counts from 1 up to this are too small to be shown.
@@ -150,23 +150,23 @@ def _cheapest_covers(summary: DataFrame) -> DataFrame:
 
 def small_cell_masking(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Release the report with small counts hidden and all others rounded."""
-    release = mask_and_round(build_report(Register.from_folder(spark, data_dir), run_date))
+    release = mask_and_round(build_report(Register.of(spark, source), run_date))
     return replace_table(materialize(release), output_folder(spark, out_dir, "rounded_release"))
 
 
 def protected_report_release(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Release exact counts, hiding the small ones and whatever would give them away."""
-    release = suppress(build_report(Register.from_folder(spark, data_dir), run_date))
+    release = suppress(build_report(Register.of(spark, source), run_date))
     return replace_table(release, output_folder(spark, out_dir, "protected_release"))

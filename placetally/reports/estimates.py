@@ -22,7 +22,7 @@ from placetally.settings import (
     UNKNOWN_SEX,
     AgeRange,
 )
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def spread_unknowns(
@@ -102,12 +102,12 @@ def _per_sex(value_of: Callable[[str], Column]) -> Column:
 
 def estimate_unknown_cells(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     iterations: int = 20,
 ) -> DataFrame:
     """Estimate each subdistrict's girls and boys by age, with those of unknown place or sex."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     cells = count_cells(place_cohort(register, run_date))
     return spread_unknowns(cells, register.places, iterations)

@@ -14,7 +14,7 @@ from placetally.plans.places import PLACE, sightings
 from placetally.plans.snapshots import place_snapshots
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import output_folder
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 from placetally.sources.sinks import replace_table
 
@@ -97,25 +97,25 @@ def rolling_people(summaries: DataFrame) -> DataFrame:
     )
 
 
-def district_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_migration_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Count each year's moves between districts from the geocode history."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     seen = sightings(register.geocodes, register)
     return yearly_flows(district_moves(seen, sized_by=register.geocodes))
 
 
 def cohort_flow_balance(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Explain each district's change in children over the last year."""
     run_date = resolve_run_date(run_date)
-    return flow_balance(Register.from_folder(spark, data_dir), years_before(run_date, 1), run_date)
+    return flow_balance(Register.of(spark, source), years_before(run_date, 1), run_date)
 
 
 def approx_rolling_people(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, source: Source, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store monthly sketches per subdistrict, and estimate its people over a rolling year."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     summaries = monthly_summaries(sightings(register.geocodes, register))
     return rolling_people(replace_table(summaries, output_folder(spark, out_dir, "monthly_people")))

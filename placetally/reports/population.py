@@ -27,7 +27,7 @@ from placetally.settings import (
 )
 from placetally.sources.folders import materialize
 from placetally.sources.lists import inline_table
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 AGE_BANDS = {
     "age_0": (0, 0),
@@ -144,49 +144,49 @@ def departures(placed: DataFrame, run_date: date, ages: AgeRange = CHILDREN) ->
 
 
 def population_rollup(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Roll the child counts up the hierarchy, with each place's share of its parent."""
-    return roll_up(count_cells(place_cohort(Register.from_folder(spark, data_dir), run_date)))
+    return roll_up(count_cells(place_cohort(Register.of(spark, source), run_date)))
 
 
 def population_dense_grid(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give denominators for rates: the child count of every place, sex and age, even at zero."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return fill_grid(count_cells(place_cohort(register, run_date)), register.places)
 
 
 def age_band_crosstab(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Lay the child counts out with one line per subdistrict and age bands as columns."""
-    return band_ages(count_cells(place_cohort(Register.from_folder(spark, data_dir), run_date)))
+    return band_ages(count_cells(place_cohort(Register.of(spark, source), run_date)))
 
 
 def all_ages_pyramid(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Place the whole living register, and give each district's age and sex pyramid."""
-    return pyramid(place_cohort(Register.from_folder(spark, data_dir), run_date, ALL_AGES))
+    return pyramid(place_cohort(Register.of(spark, source), run_date, ALL_AGES))
 
 
 def top_suburbs(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     per_place: int = 5,
 ) -> DataFrame:
     """List the suburbs with the most children in each subdistrict."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return largest_suburbs(resolve(gather_evidence(register, run_date), register), per_place)
 
 
 def ageing_out_schedule(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Show per district how many children turn 19 in each month of the coming year."""
     run_date = resolve_run_date(run_date)
-    return departures(place_cohort(Register.from_folder(spark, data_dir), run_date), run_date)
+    return departures(place_cohort(Register.of(spark, source), run_date), run_date)

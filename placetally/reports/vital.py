@@ -27,7 +27,7 @@ from placetally.settings import (
     UNKNOWN_SUBDISTRICT,
     AgeRange,
 )
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 DAYS_PER_1000_YEARS = 365_250
@@ -131,23 +131,23 @@ def death_rates(
 
 
 def deaths_by_place_at_death(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Count child deaths by year and by where the child was last known to live."""
-    return count_deaths_by_place(Register.from_folder(spark, data_dir), resolve_run_date(run_date))
+    return count_deaths_by_place(Register.of(spark, source), resolve_run_date(run_date))
 
 
 def child_mortality_rates(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give child death rates by age for every full year, with time lived as the denominator."""
-    spans = life_spans(Register.from_folder(spark, data_dir))
+    spans = life_spans(Register.of(spark, source))
     return death_rates(spans, HISTORY_START.year, resolve_run_date(run_date).year - 1)
 
 
 def births_by_first_place(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Count births by month and first known district, and show how soon newborns are placed."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return count_births_by_place(register, HISTORY_START, resolve_run_date(run_date))

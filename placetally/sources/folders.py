@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def first_file_stamp(table: DataFrame) -> str | None:
+    """The name, size and time of a table's first file; None if it has no files."""
+    files = table._jdf.inputFiles()
+    if not len(files):
+        return None
+    file_system, path = _locate(table.sparkSession, unquote(files[0]))
+    status = file_system.getFileStatus(path)
+    return f"{files[0]} {status.getLen()} {status.getModificationTime()}"
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     """Store a small new file, and give its full address."""
     file_system, path = _locate(spark, location)

@@ -34,11 +34,11 @@ class AddressRule(NamedTuple):
     overwrites: bool = False
 
 
-def read_list(table: DataFrame, name: str) -> list[Row]:
-    """All rows of a hand-kept list, in the order of its first column."""
-    rows = table.take(MAX_LIST_ROWS + 1)
-    if len(rows) > MAX_LIST_ROWS:
-        raise ValueError(f"{name} has over {MAX_LIST_ROWS} rows, too many for a hand-kept list")
+def read_list(table: DataFrame, name: str, max_rows: int = MAX_LIST_ROWS) -> list[Row]:
+    """All rows of a hand-kept list, in the order of its first column; an error if too many."""
+    rows = table.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"{name} has over {max_rows} rows, too many for a hand-kept list")
     return sorted(rows, key=lambda row: row[0])
 
 

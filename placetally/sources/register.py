@@ -1,15 +1,16 @@
 """The register: five source tables and three hand-kept lists, opened on first use."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property
+from functools import cache, cached_property, lru_cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from placetally.sources.lists import AddressRule, NameFix, read_list
-from placetally.sources.schemas import SCHEMAS, schema_problems
+from placetally.sources.folders import first_file_stamp
+from placetally.sources.lists import MAX_LIST_ROWS, AddressRule, NameFix, read_list
+from placetally.sources.schemas import SCHEMAS, is_convertible, schema_problems
 
-# Opens a table by name: with just its declared columns if the flag is set, else as it is stored.
-TableOpener = Callable[[str, bool], DataFrame]
+# Opens a table by name, with all the columns that it has.
+TableOpener = Callable[[str], DataFrame]
 
 
 class SchemaError(ValueError):
@@ -17,65 +18,81 @@ class SchemaError(ValueError):
 
 
 class Register:
-    """The input of every job. Its tables have exactly their declared columns."""
+    """The input of every job. Its tables have exactly their declared columns.
 
-    def __init__(self, spark: SparkSession, opener: TableOpener) -> None:
+    A table is checked when it is first used, as a missing column would otherwise be read as null
+    and spoil the counts without an error. Name fixes and address rules are compiled into
+    expressions, so a list of over ``max_list_rows`` is refused.
+    """
+
+    def __init__(
+        self, spark: SparkSession, opener: TableOpener, max_list_rows: int = MAX_LIST_ROWS
+    ) -> None:
         self.spark = spark
-        self._opener = opener
-        self._opened: dict[str, DataFrame] = {}
+        self.max_list_rows = max_list_rows
+        self._opener = cache(opener)
+        self._checked: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Register":
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    def of(cls, spark: SparkSession, source: "Source") -> "Register":
+        """The register that a job is given, or that in the folder which it is given."""
+        return source if isinstance(source, Register) else cls.from_folder(spark, source)
 
-        def opener(name: str, declared: bool) -> DataFrame:
-            reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
-            return reader.parquet(f"{folder}/{name}.parquet")
-
-        return cls(spark, opener)
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, max_list_rows: int = MAX_LIST_ROWS
+    ) -> "Register":
+        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+        return cls(spark, partial(_open_parquet, spark, folder), max_list_rows)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> "Register":
+    def from_catalog(
+        cls, spark: SparkSession, names: Mapping[str, str], max_list_rows: int = MAX_LIST_ROWS
+    ) -> "Register":
         """Catalog tables in any databases; ``names`` maps ours to theirs where the two differ.
 
-        Columns are matched ignoring case and underscores, and cast to the declared types.
+        Columns are matched ignoring case and underscores. Narrower integers, flags and other kinds
+        of date are cast to the declared types.
         """
+        _refuse_unknown(names)
 
-        def opener(name: str, declared: bool) -> DataFrame:
+        def opener(name: str) -> DataFrame:
             table = spark.table(names.get(name, name))
             ours = {_plain(column): column for column in SCHEMAS[name].names}
             table = table.toDF(*(ours.get(_plain(column), column) for column in table.columns))
-            if not declared:
-                return table
-            return table.select(
-                *(table[field.name].cast(field.dataType) for field in SCHEMAS[name])
+            found = dict(table.dtypes)
+            return table.withColumns(
+                {
+                    field.name: table[field.name].cast(field.dataType)
+                    for field in SCHEMAS[name]
+                    if is_convertible(found.get(field.name), field.dataType)
+                }
             )
 
-        return cls(spark, opener)
+        return cls(spark, opener, max_list_rows)
 
     def with_tables(self, **tables: DataFrame) -> "Register":
         """The same register with some tables swapped for the given DataFrames."""
-        if unknown := tables.keys() - SCHEMAS.keys():
-            raise KeyError(f"not tables of the register: {sorted(unknown)}")
+        _refuse_unknown(tables)
 
-        def opener(name: str, declared: bool) -> DataFrame:
-            if name not in tables:
-                return self._opener(name, declared)
-            return tables[name].select(*SCHEMAS[name].names) if declared else tables[name]
+        def opener(name: str) -> DataFrame:
+            return tables[name] if name in tables else self._opener(name)
 
-        return Register(self.spark, opener)
+        return Register(self.spark, opener, self.max_list_rows)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._opener(name, True)
-        return self._opened[name]
+        if name not in self._checked:
+            self.check_schemas([name])
+            table, declared = self._opener(name), SCHEMAS[name].names
+            self._checked[name] = table if table.columns == declared else table.select(*declared)
+        return self._checked[name]
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise a ``SchemaError`` that lists every missing or mistyped column of these tables."""
         problems = [
             problem
             for name in names
-            for problem in schema_problems(name, self._opener(name, False).schema)
+            for problem in schema_problems(name, self._opener(name).schema)
         ]
         if problems:
             raise SchemaError("; ".join(problems))
@@ -107,12 +124,39 @@ class Register:
 
     @cached_property
     def name_fixes(self) -> list[NameFix]:
-        return [NameFix(*row) for row in read_list(self.table("name_fixes"), "name_fixes")]
+        return [NameFix(*row) for row in self._list("name_fixes")]
 
     @cached_property
     def address_rules(self) -> list[AddressRule]:
-        rows = read_list(self.table("address_rules"), "address_rules")
-        return [AddressRule(*row) for row in rows]
+        return [AddressRule(*row) for row in self._list("address_rules")]
+
+    def _list(self, name: str) -> list[Row]:
+        return read_list(self.table(name), name, self.max_list_rows)
+
+
+# What a job reads: a register, or the folder that holds one.
+Source = Register | str
+
+
+def _open_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as declared if its files agree with that, else as it is stored."""
+    location = f"{folder}/{name}.parquet"
+    declared = spark.read.schema(SCHEMAS[name]).parquet(location)
+    stamp = first_file_stamp(declared)
+    if stamp is None or _is_as_declared(spark, location, name, stamp):
+        return declared
+    return spark.read.parquet(location)
+
+
+@lru_cache(maxsize=256)
+def _is_as_declared(spark: SparkSession, location: str, name: str, stamp: str) -> bool:
+    """Reading a schema takes a Spark job, so it is not read again while its file is unchanged."""
+    return not schema_problems(name, spark.read.parquet(location).schema)
+
+
+def _refuse_unknown(names: Iterable[str]) -> None:
+    if unknown := set(names) - SCHEMAS.keys():
+        raise KeyError(f"not tables of the register: {sorted(unknown)}")
 
 
 def _plain(column: str) -> str:

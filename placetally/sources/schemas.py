@@ -73,6 +73,18 @@ SCHEMAS = {
 }
 
 
+def is_convertible(found: str | None, declared: DataType) -> bool:
+    """Whether a column of another type holds the same kind of value as the declared one."""
+    dates = ("date", "timestamp", "timestamp_ntz")
+    accepted = {
+        "bigint": ("tinyint", "smallint", "int"),
+        "int": ("boolean", "tinyint", "smallint", "bigint"),
+        "date": dates,
+        "timestamp_ntz": dates,
+    }
+    return found in accepted.get(declared.simpleString(), ())
+
+
 def schema_problems(table: str, found: StructType) -> list[str]:
     """What keeps a stored table from being read as declared. Further columns do no harm."""
     found_types = {field.name.lower(): field.dataType.simpleString() for field in found}

@@ -7,26 +7,30 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetally.sources.folders import is_complete, list_folder
+from placetally.sources.folders import discard, list_folder, materialize
 from placetally.sources.lists import inline_table
 
 _BOUNDED_TEXT = re.compile(r"(?:var)?char\((\d+)\)", re.IGNORECASE)
+# Where Spark notes the width of a column that it reads as plain text.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 # Names in a folder that Spark wrote: data files, partitions, markers and unfinished work.
 _SPARK_OUTPUT = re.compile(r"part-|\w+=|_|\.spark-staging|\..*\.crc")
 
 
 def conform(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Fit rows to a target's column order and SQL types. Text too long for its column fails."""
+    """Fit rows to a target's column order and SQL types. A value that does not fit fails."""
     return rows.select(*(_fit(name, sql_type).alias(name) for name, sql_type in layout.items()))
 
 
 def _fit(name: str, sql_type: str) -> Column:
-    bounded = _BOUNDED_TEXT.fullmatch(sql_type)
-    if not bounded:
-        return F.col(name).cast(sql_type)
     text = F.col(name).cast("string")
+    if bounded := _BOUNDED_TEXT.fullmatch(sql_type):
+        fitted, misfits = text, F.length(text) > int(bounded[1])
+    else:
+        fitted = F.col(name).try_cast(sql_type)
+        misfits = fitted.isNull() & F.col(name).isNotNull()
     error = F.concat(F.lit(f"{name} does not fit {sql_type}: "), text)
-    return F.when(F.length(text) > int(bounded[1]), F.raise_error(error)).otherwise(text)
+    return F.when(misfits, F.raise_error(error)).otherwise(fitted)
 
 
 def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
@@ -64,13 +68,30 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def replace_catalog_table(rows: DataFrame, name: str, layout: Mapping[str, str]) -> DataFrame:
+def replace_catalog_table(
+    rows: DataFrame, name: str, layout: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the rows of a catalog table, which is created with ``layout`` if it is missing.
 
-    A table that exists keeps its definition, its grants and its own column order.
+    A table that exists keeps its definition. Columns are matched by name, and those that the rows
+    lack take their default or null. The old rows stay if the table lacks one of the rows' columns
+    or a value does not fit.
     """
     spark = rows.sparkSession
+    layout = layout or dict(rows.dtypes)
+    if spark.catalog.tableExists(name):
+        declared = {
+            field.name.lower(): field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString())
+            for field in spark.table(name).schema
+        }
+        if missing := [column for column in layout if column.lower() not in declared]:
+            raise ValueError(f"{name} lacks the columns {missing}")
+        layout = {column: declared[column.lower()] for column in layout}
+    fitted = materialize(conform(rows, layout))
     columns = ", ".join(f"`{column}` {sql_type}" for column, sql_type in layout.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING parquet", [name])
-    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    listed = ", ".join(f"`{column}`" for column in layout)
+    insert = f"INSERT OVERWRITE IDENTIFIER(?) ({listed}) SELECT * FROM {{fitted}}"
+    spark.sql(insert, [name], fitted=fitted)
+    discard(fitted)
     return spark.table(name)

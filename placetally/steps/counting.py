@@ -17,60 +17,60 @@ from placetally.plans.report import (
     total_scopes,
 )
 from placetally.settings import REPORTING_DATE
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import conform
 
 
 def cell_counts(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Count the children by place, sex and age. Cells without anyone have no row."""
-    return count_cells(place_cohort(Register.from_folder(spark, data_dir), run_date))
+    return count_cells(place_cohort(Register.of(spark, source), run_date))
 
 
 def detail_lines(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the report's detail rows, in which age has become text."""
-    return detail_rows(cell_counts(spark, data_dir, run_date=run_date))
+    return detail_rows(cell_counts(spark, source, run_date=run_date))
 
 
 def total_lines(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the report's nine total rows."""
-    rows = report_rows(cell_counts(spark, data_dir, run_date=run_date))
+    rows = report_rows(cell_counts(spark, source, run_date=run_date))
     return rows.where(rows.district.isin(*total_scopes()))
 
 
 def totals_of_any_sex(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the province, outside and grand totals over all children, whatever their sex code."""
-    return labelled_totals(cell_counts(spark, data_dir, run_date=run_date), total_scopes(), "scope")
+    return labelled_totals(cell_counts(spark, source, run_date=run_date), total_scopes(), "scope")
 
 
 def lines_by_section(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give details and totals their position in reading order, and the section that decides it."""
-    rows = report_rows(cell_counts(spark, data_dir, run_date=run_date))
+    rows = report_rows(cell_counts(spark, source, run_date=run_date))
     sectioned = rows.select(section_number().alias("section"), "*")
     return number_summary(sectioned, reading_order(), "position")
 
 
 def numbered_details(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Number the detail rows in reading order, for readers who add their own totals."""
     return number_summary(
-        detail_lines(spark, data_dir, run_date=run_date), reading_order(), "row_id"
+        detail_lines(spark, source, run_date=run_date), reading_order(), "row_id"
     )
 
 
 def cells_in_report_layout(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Fit the counts to the report table's types and widths, failing where publishing would."""
-    cells = cell_counts(spark, data_dir, run_date=run_date).withColumnRenamed("people", "count")
+    cells = cell_counts(spark, source, run_date=run_date).withColumnRenamed("people", "count")
     return conform(cells, {name: REPORT_LAYOUT[name] for name in cells.columns})

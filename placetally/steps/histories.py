@@ -13,86 +13,86 @@ from placetally.operators.totals import count_by
 from placetally.plans.history import GEOCODES
 from placetally.plans.places import PLACE, clean_name, conform_places
 from placetally.settings import REPORTING_DATE
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
 
 def doubtful_addresses(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List addresses not marked inactive whose postal code is blank or whose date lies ahead."""
     doubtful = (match_key("postal_code") == "") | (day_of(ADDED) > resolve_run_date(run_date))
-    addresses = Register.from_folder(spark, data_dir).addresses
+    addresses = Register.of(spark, source).addresses
     return addresses.where(~F.col("is_active").eqNullSafe(0) & doubtful)
 
 
-def placeholder_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def placeholder_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """List the addresses that count as missing because a line holds the placeholder."""
-    return Register.from_folder(spark, data_dir).addresses.where(has_placeholder())
+    return Register.of(spark, source).addresses.where(has_placeholder())
 
 
-def informative_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def informative_geocodes(spark: SparkSession, source: Source) -> DataFrame:
     """List the geocodes that have an id, and a district or a postal code."""
-    return GEOCODES.usable(Register.from_folder(spark, data_dir).geocodes)
+    return GEOCODES.usable(Register.of(spark, source).geocodes)
 
 
-def geocodes_with_district_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocodes_with_district_alias(spark: SparkSession, source: Source) -> DataFrame:
     """List the geocodes whose district is one of the aliases that the name fixes replace."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     aliases = [match_key(F.lit(text)) for text in _fix_texts(register, "district", "rename")]
     return register.geocodes.where(match_key("district").isin(aliases))
 
 
-def stripped_subdistricts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stripped_subdistricts(spark: SparkSession, source: Source) -> DataFrame:
     """Show each raw subdistrict with its titles removed, before any alias is applied."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     stripped = strip_phrases("subdistrict", _fix_texts(register, "subdistrict", "remove"))
     names = count_by(register.geocodes, ["subdistrict"], "row_count")
     return names.withColumn("stripped", stripped)
 
 
-def district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Show what the name fixes make of each raw district."""
-    return _spellings(Register.from_folder(spark, data_dir), "district")
+    return _spellings(Register.of(spark, source), "district")
 
 
-def subdistrict_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def subdistrict_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Show what the name fixes make of each raw subdistrict."""
-    return _spellings(Register.from_folder(spark, data_dir), "subdistrict")
+    return _spellings(Register.of(spark, source), "subdistrict")
 
 
-def cleaned_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_geocodes(spark: SparkSession, source: Source) -> DataFrame:
     """Give the geocode history with both names cleaned on every row."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     cleaned = {level: clean_name(level, level, register.name_fixes) for level in PLACE}
     return register.geocodes.withColumns(cleaned)
 
 
-def corrected_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_geocodes(spark: SparkSession, source: Source) -> DataFrame:
     """Give the geocode history with official names where there are any, and raw names elsewhere."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     conformed = conform_places(register.geocodes.withColumn("raw", F.struct(*PLACE)), register)
     raw = {level: F.col(f"raw.{level}") for level in PLACE}
     return update_where(conformed, F.isnull("district"), raw).select(*register.geocodes.columns)
 
 
-def postal_code_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_code_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Show each postal code as typed, with the key by which it is looked up."""
-    codes = count_by(Register.from_folder(spark, data_dir).addresses, ["postal_code"], "row_count")
+    codes = count_by(Register.of(spark, source).addresses, ["postal_code"], "row_count")
     return codes.withColumn("lookup_key", match_key("postal_code"))
 
 
-def known_localities(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_localities(spark: SparkSession, source: Source) -> DataFrame:
     """List once each combination of code and place names that geocoder or postal map has given."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return union_distinct(
         register.postal_map, register.geocodes.select(*register.postal_map.columns)
     )
 
 
-def person_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_events(spark: SparkSession, source: Source) -> DataFrame:
     """Put every address, geocode and death notice into one table of dated events."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
 
     def events(rows: DataFrame, kind: str, dated_by: str) -> DataFrame:
         return rows.select("pmi_id", F.lit(kind).alias("event"), day_of(dated_by).alias("day"))

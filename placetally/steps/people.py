@@ -16,18 +16,18 @@ from placetally.reports.population import AGE_BANDS
 from placetally.settings import REPORTING_DATE
 from placetally.sources.folders import materialize, output_folder
 from placetally.sources.lists import inline_table
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 from placetally.sources.sinks import replace_table
 
 
-def source_table(spark: SparkSession, data_dir: str, *, table: str = "addresses") -> DataFrame:
+def source_table(spark: SparkSession, source: Source, *, name: str = "addresses") -> DataFrame:
     """Read one table of the register with its declared columns and types."""
-    return Register.from_folder(spark, data_dir).table(table)
+    return Register.of(spark, source).table(name)
 
 
-def register_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_listing(spark: SparkSession, source: Source) -> DataFrame:
     """List the register's own values under names that set them apart from derived ones."""
-    return Register.from_folder(spark, data_dir).persons.select(
+    return Register.of(spark, source).persons.select(
         "pmi_id",
         F.col("sex").alias("recorded_sex"),
         F.col("date_of_birth").alias("recorded_birth"),
@@ -36,11 +36,11 @@ def register_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def born_by_run_date(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Stamp everyone with the run's one date, and say whether they were born by then."""
     day = F.lit(resolve_run_date(run_date))
-    return Register.from_folder(spark, data_dir).persons.select(
+    return Register.of(spark, source).persons.select(
         "pmi_id",
         "date_of_birth",
         day.alias("run_date"),
@@ -49,27 +49,27 @@ def born_by_run_date(
 
 
 def ages_reached_in_run_year(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the age that everyone reaches in the run's calendar year, whatever the day."""
-    people = born_by_run_date(spark, data_dir, run_date=run_date)
+    people = born_by_run_date(spark, source, run_date=run_date)
     years = year_diff("date_of_birth", "run_date")
     return people.select("pmi_id", "date_of_birth", years.alias("age_reached"))
 
 
 def birthdays_in_run_year(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give everyone's birthday in the run's calendar year."""
-    people = ages_reached_in_run_year(spark, data_dir, run_date=run_date)
+    people = ages_reached_in_run_year(spark, source, run_date=run_date)
     return people.withColumn("birthday", add_years("date_of_birth", F.col("age_reached")))
 
 
 def completed_ages(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give everyone's completed years on the run date and, if they have died, on that day."""
-    return Register.from_folder(spark, data_dir).persons.select(
+    return Register.of(spark, source).persons.select(
         "pmi_id",
         age_in_years("date_of_birth", F.lit(resolve_run_date(run_date))).alias("age_years"),
         age_in_years("date_of_birth", "date_of_death").alias("age_at_death"),
@@ -77,22 +77,22 @@ def completed_ages(
 
 
 def persons_of_child_age(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List everyone aged 0 to 18 on the run date, before deaths are taken into account."""
-    persons = Register.from_folder(spark, data_dir).persons
+    persons = Register.of(spark, source).persons
     return of_age(persons, run_date).select(*MEMBER, "date_of_death")
 
 
-def sex_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sex_code_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the sex codes as recorded, each with the code under which it is reported."""
-    persons = Register.from_folder(spark, data_dir).persons
+    persons = Register.of(spark, source).persons
     return count_by(persons, [F.col("sex").alias("recorded_sex"), recode_sex("sex").alias("sex")])
 
 
-def persons_with_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def persons_with_notices(spark: SparkSession, source: Source) -> DataFrame:
     """List everyone once per death notice, or once without, filling missing death dates."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     notices = register.mortality.dropna(subset="pmi_id").toDF("pmi_id", "notified_death")
     notified = salted_join(notices, register.persons, ["pmi_id"]).withColumn(
         "date_of_death", F.coalesce("date_of_death", "notified_death")
@@ -102,42 +102,42 @@ def persons_with_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def children_by_age(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Sort the cohort from youngest to oldest, and give each child their position."""
-    cohort = living_cohort(spark, data_dir, run_date=run_date)
+    cohort = living_cohort(spark, source, run_date=run_date)
     return number_rows(cohort, ["age_years", "pmi_id"], "position")
 
 
 def stored_cohort(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Replace the stored cohort table by the run date's cohort."""
-    cohort = living_cohort(spark, data_dir, run_date=run_date)
+    cohort = living_cohort(spark, source, run_date=run_date)
     return replace_table(cohort, output_folder(spark, out_dir, "cohort"))
 
 
 def cohort_view_summary(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     run_date: date | None = REPORTING_DATE,
     view: str = "cohort_stage",
 ) -> DataFrame:
     """Compute the cohort once as a named view for SQL, and count it by sex and age."""
-    materialize(living_cohort(spark, data_dir, run_date=run_date)).createOrReplaceTempView(view)
+    materialize(living_cohort(spark, source, run_date=run_date)).createOrReplaceTempView(view)
     return count_by(spark.table(view), ["sex", "age_years"])
 
 
 def children_per_age_band(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Count the cohort by sex and by the planners' age bands, joined from a literal table."""
     ages = [(age, band) for band, (low, high) in AGE_BANDS.items() for age in range(low, high + 1)]
     bands = inline_table(spark, ages, "age_years int, age_band string")
-    cohort = living_cohort(spark, data_dir, run_date=run_date)
+    cohort = living_cohort(spark, source, run_date=run_date)
     return count_by(lookup_join(cohort, bands, ["age_years"]), ["age_band", "sex"])

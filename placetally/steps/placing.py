@@ -27,41 +27,41 @@ from placetally.plans.location import (
 from placetally.plans.places import PLACE
 from placetally.settings import REPORTING_DATE, Route
 from placetally.sources.folders import materialize
-from placetally.sources.register import Register
+from placetally.sources.register import Register, Source
 
 
 def addresses_of_children(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give the part of the address history that belongs to the cohort."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     return salted_join(
         register.addresses, select_cohort(register, run_date), ["pmi_id"], "left_semi"
     )
 
 
 def children_without_address(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the children who have no active address with a postal code."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     addressed = ADDRESSES.usable(register.addresses).select("pmi_id").distinct()
     return select_cohort(register, run_date).join(addressed, "pmi_id", "left_anti").select(*MEMBER)
 
 
 def children_own_locations(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Give each child the lines of their newest address and the names of their newest geocode."""
-    evidence = gather_evidence(Register.from_folder(spark, data_dir), run_date)
+    evidence = gather_evidence(Register.of(spark, source), run_date)
     return own_location(evidence).select(*CANDIDATE)
 
 
 def children_postal_codes(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Show each child's postal code from both sources, and the one that is used."""
-    return own_location(gather_evidence(Register.from_folder(spark, data_dir), run_date)).select(
+    return own_location(gather_evidence(Register.of(spark, source), run_date)).select(
         "pmi_id",
         F.col("address.postal_code").alias("address_code"),
         F.col("geocode.postal_code").alias("geocode_code"),
@@ -70,10 +70,10 @@ def children_postal_codes(
 
 
 def postal_map_offers(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List every row of the postal map that is offered to a child without a geocoded district."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     code = match_key("postal_code").alias("code")
     asking = own_location(gather_evidence(register, run_date)).where(needs_fallback())
     offers = register.postal_map.select(code, *LOCALITY)
@@ -81,20 +81,20 @@ def postal_map_offers(
 
 
 def preferred_candidates(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Rank each child's listed candidates, and give the whole row of the one that wins."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     candidates = list_candidates(gather_evidence(register, run_date), register)
     return choose_candidate(candidates, register).select(*CANDIDATE)
 
 
 def resolved_and_unresolved(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Divide the cohort into those with an official place and exactly all the others."""
     people = materialize(
-        resolve_location(spark, data_dir, run_date=run_date).select("pmi_id", *PLACE)
+        resolve_location(spark, source, run_date=run_date).select("pmi_id", *PLACE)
     )
     resolved, unresolved = split(people, F.isnotnull("district") & F.isnotnull("subdistrict"))
     return union_all(
@@ -104,26 +104,26 @@ def resolved_and_unresolved(
 
 
 def children_without_trace(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the children for whom there is no address line, no postal code and no place."""
-    register = Register.from_folder(spark, data_dir)
+    register = Register.of(spark, source)
     resolved = resolve(gather_evidence(register, run_date), register)
     return resolved.where(all_null([*LINES, "postal_code", *PLACE])).select(*MEMBER)
 
 
 def children_of_unknown_place(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the unresolved children whose address is absent or a placeholder, with its text."""
-    return _on_routes(Register.from_folder(spark, data_dir), run_date, Route.NO_ADDRESS)
+    return _on_routes(Register.of(spark, source), run_date, Route.NO_ADDRESS)
 
 
 def children_sent_to_rules(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, *, run_date: date | None = REPORTING_DATE
 ) -> DataFrame:
     """List the children whose text the rules saw, each with a rule's place or labelled outside."""
-    return _on_routes(Register.from_folder(spark, data_dir), run_date, Route.RULE, Route.OUTSIDE)
+    return _on_routes(Register.of(spark, source), run_date, Route.RULE, Route.OUTSIDE)
 
 
 def _on_routes(register: Register, run_date: date | None, *routes: str) -> DataFrame:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placetally.sources.folders import scratch_scope
-from placetally.sources.schemas import SCHEMAS
+from placetally.sources.folders import list_folder, scratch_scope
+from placetally.sources.register import SchemaError
+from placetally.sources.schemas import SCHEMAS, schema_problems
 from placetally.sources.versioned import VersionedTable
 
 # State that is never dropped outgrows the executors' heap, where Spark keeps it by default.
@@ -47,7 +48,14 @@ class LiveTable:
 def read_stream(
     spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the source table's schema."""
+    """The Parquet files that arrive in a folder, as a stream with the source table's schema.
+
+    If files are there already, a ``SchemaError`` is raised unless the last has that schema.
+    """
+    if present := [name for name in list_folder(spark, inbox) if not name.startswith(("_", "."))]:
+        found = spark.read.parquet(f"{inbox}/{present[-1]}").schema
+        if problems := schema_problems(table, found):
+            raise SchemaError("; ".join(problems))
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from placetally.sources import lists, versioned
+from placetally.sources import versioned
 from placetally.sources.delimited import read_delimited, write_delimited
 from placetally.sources.folders import (
     list_folder,
@@ -13,6 +13,7 @@ from placetally.sources.folders import (
     scratch_scope,
     shared_folder,
 )
+from placetally.sources.register import Register
 from placetally.sources.sinks import append_batch, read_table, replace_table
 from placetally.sources.versioned import VersionedTable
 from tests.support import in_order, moment, rows_of
@@ -103,8 +104,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_lists_come_in_order_and_within_their_bound(messy, monkeypatch):
+def test_lists_come_in_order_and_within_their_bound(spark, messy, messy_dir):
     assert [fix.fix_id for fix in messy.name_fixes] == [1, 2, 3, 4, 5]
-    monkeypatch.setattr(lists, "MAX_LIST_ROWS", 3)
+    strict = Register.from_folder(spark, messy_dir, max_list_rows=3)
     with pytest.raises(ValueError, match="address_rules has over 3 rows"):
-        lists.read_list(messy.table("address_rules"), "address_rules")
+        list(strict.with_tables().address_rules)
