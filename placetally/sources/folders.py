@@ -61,13 +61,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder within the shared one. It is removed when the application ends."""
+def scratch_folder(spark: SparkSession, *, lasting: bool = False) -> str:
+    """Make a new, empty folder within the shared one.
+
+    It is removed when the application ends or, unless it is ``lasting``, with its scope.
+    """
     folder = f"{shared_folder(spark)}/placetally-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    _made_in_scope.get([]).append(folder)
+    if not lasting:
+        _made_in_scope.get([]).append(folder)
     return folder
 
 
