@@ -35,8 +35,9 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = write_file(spark, f"{scratch_folder(spark)}/{ARCHIVE_NAME}", content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    # An executor that replaces a lost one fetches the archive again, however late that is.
+    location = f"{scratch_folder(spark, lasting=True)}/{ARCHIVE_NAME}"
+    spark.sparkContext.addPyFile(write_file(spark, location, content.getvalue()))
 
 
 def map_partitions(

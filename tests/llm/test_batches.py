@@ -5,8 +5,19 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from placetally.llm import tasks
 from placetally.llm.tasks import slices, whole_groups
 from placetally.llm.words import FoldedWords, WordMemo, to_strings
+from placetally.sources.folders import list_folder, scratch_scope
+
+
+def test_the_shipped_library_outlives_the_scope_that_first_needed_it(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ARCHIVE_NAME", "shipped-within-a-scope.zip")
+    with scratch_scope(spark):
+        tasks.ship_package(spark)
+        tasks.ship_package(spark)
+    [location] = [name for name in spark.sparkContext.listFiles if tasks.ARCHIVE_NAME in name]
+    assert list_folder(spark, location.rpartition("/")[0]) == [tasks.ARCHIVE_NAME]
 
 
 def test_slices_keep_every_row_and_never_cut_one():
