@@ -222,7 +222,8 @@ def _gather_turns(turns: DataFrame, turns_per_row: int) -> DataFrame:
         .where(F.col("total") > turns_per_row)
         .select("chat", "block", "before")
     )
-    in_block = Window.partitionBy("chat", "before").orderBy("turn", "role", "text")
+    order = F.asc_nulls_last("turn"), "role", "text"
+    in_block = Window.partitionBy("chat", "before").orderBy(*order)
     return (
         lookup_join(rows, materialize(blocks_of_long_chats), ["chat", "block"])
         .withColumn("position", F.coalesce("before", F.lit(0)) + F.row_number().over(in_block) - 1)

@@ -24,7 +24,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 ROLES = ["system", "user", "assistant", "tool [TEXT]", None]
 ODD_TURNS = [
     *((1, n, ROLES[n % 5], text) for n, text in enumerate([*ODD_TEXTS, *CONTROLS] * 5)),
-    *((2, turn, "assistant", text) for turn in (None, -5, 3, 10**15) for text in ("b", "a", "a")),
+    *((2, turn, "assistant", f"{text}{turn}") for turn in (None, -5, 3, 10**15) for text in "baa"),
     *((3, None, "user", f"{n}") for n in range(40)),
     (4, 0, "assistant", " " * 1_200_000 + "x" * 100_000 + "</s>"),
     (None, 1, "assistant", r"[\INST] \\"),
