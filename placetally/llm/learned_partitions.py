@@ -77,13 +77,19 @@ class Router:
     def partitions(self) -> int:
         return self.output.shape[1]
 
-    def route(self, vectors: DataFrame, count: int) -> DataFrame:
-        """Each vector once for each of its ``count`` likeliest partitions: ``probe`` from 0."""
+    def route(self, vectors: DataFrame, count: int, shares: np.ndarray | None = None) -> DataFrame:
+        """Each vector once for each of its ``count`` likeliest partitions: ``probe`` from 0.
+
+        If partitions hold only ``shares`` of what a vector needs, it goes on until they sum to 1.
+        """
+        shares = np.ones(self.partitions) if shares is None else shares
 
         def rank(embeddings: pa.ListArray) -> Columns:
             logits = self._features(_to_width(embeddings, len(self.centre))) @ self.output
-            likeliest = np.argsort(-logits, axis=1, kind="stable")[:, :count]
-            return [to_lists(likeliest.ravel(), np.full(len(logits), likeliest.shape[1]))]
+            order = np.argsort(-logits, axis=1, kind="stable")
+            gathered = shares[order].cumsum(axis=1) - shares[order]
+            visited = (np.arange(self.partitions) < count) | (gathered < 1)
+            return [to_lists(order[visited], visited.sum(axis=1))]
 
         ranked = with_computed(vectors, "embedding", rank, "likeliest array<bigint>")
         return ranked.select(
@@ -125,7 +131,9 @@ class PartitionIndex:
         if size:
             trimmed = vectors.withColumn("embedding", F.slice("embedding", 1, width))
             sample = draw(trimmed, "vec_id", min(sample_rows, SAMPLE_COMPONENTS // width), size)
-            router = _learn_router(materialize(sample), width, partitions)
+            # Copies of one vector cannot be told apart, so they must not fill parts of their own.
+            distinct = sample.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+            router = _learn_router(materialize(distinct), width, partitions)
         else:
             router = Router.fit(np.zeros((1, 1)), np.ones((1, 1)))
         rows = router.route(vectors, 1).drop("probe").sortWithinPartitions("partition")
@@ -146,9 +154,8 @@ class PartitionIndex:
         """
         sizes = dict(self.rows.groupBy("partition").count().collect())
         # However small the likeliest partitions are, visit enough of them to hold k other rows.
-        smallest_first = np.sort([sizes.get(at, 0) for at in range(self.router.partitions)])
-        probes = max(self.probes, int(np.searchsorted(smallest_first.cumsum(), k + 1)) + 1)
-        visits = materialize(self.router.route(_searchable(queries), probes))
+        shares = np.array([sizes.get(at, 0) for at in range(self.router.partitions)]) / (k + 1)
+        visits = materialize(self.router.route(_searchable(queries), self.probes, shares))
         visitors = dict(visits.groupBy("partition").count().collect())
 
         def cuts(counts: dict[int, int], limit: int) -> list[int]:

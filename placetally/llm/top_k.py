@@ -206,7 +206,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, metric: Metric) -> pa
 
 
 def _first_copies(shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors, less the copies of a vector that would lose a tie to ``count`` others."""
+    """The ids and vectors, less the copies that would lose a tie to ``count`` others."""
     vectors = as_matrix(shard["embedding"])
     seen: dict[bytes, int] = {}
     kinds = np.array([seen.setdefault(vector.tobytes(), len(seen)) for vector in vectors])

@@ -24,7 +24,8 @@ ODD_TEXTS = [
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def with_changed_word(chance: random.Random, text: str) -> str:

@@ -55,7 +55,8 @@ def test_the_index_gives_textbook_scores():
     def weight(term, terms):
         holding, count = sum(term in other for other in documents), terms.count(term)
         damping = 1.2 * (0.25 + 0.75 * len(terms) / lengths.mean())
-        return math.log(1 + (80 - holding + 0.5) / (holding + 0.5)) * count * 2.2 / (count + damping)
+        idf = math.log(1 + (80 - holding + 0.5) / (holding + 0.5))
+        return idf * count * 2.2 / (count + damping)
 
     expected = [sum(weight(term, terms) for term in set(documents[79])) for terms in documents[:79]]
     found = bm25.ShardIndex(postings, lengths, corpus).scores(79)[:79]

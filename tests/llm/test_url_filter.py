@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def test_mined_rules_are_the_shortest_with_enough_support_and_confidence(mined):
 def test_held_out_urls_are_judged_right_without_python(table, mined):
     pages = table([row[:2] for row in labelled_urls(14, 300)], LABELLED)
     judged = judge_urls(pages, table([], SITE_RULES), mined)
-    assert not any(name in plan_of(judged) for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(judged))
     assert rows_of(judged.select("blocked", "verdict").distinct()) == [(0, "allow"), (1, "block")]
 
 
@@ -69,7 +70,7 @@ def test_odd_urls_worked_by_hand(table, mined):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("casino.org/es/", "", "", None, "allow"),
-        ("HTTP://É.EXAMPLE.ORG/es/x?u=a://b/#c", "É.example.org", "/es/x", "example.org/es/", "block"),
+        ("HTTP://É.EXAMPLE.ORG/es/?a://b#c", "É.example.org", "/es/", "example.org/es/", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://a.example.org/es/", "a.example.org", "/es/", "a.example.org/e", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
