@@ -70,7 +70,10 @@ SCHEMAS = {
         subdistrict=StringType(),
         overwrites=BooleanType(),
     ),
+    "clinic_persons": _table(pmi_id=LongType(), sex=StringType(), date_of_birth=DateType()),
+    "birth_certificates": _table(pmi_id=LongType(), certificate_no=LongType()),
 }
+SCHEMAS["clinic_addresses"] = SCHEMAS["addresses"]
 
 
 def is_convertible(found: str | None, declared: DataType) -> bool:

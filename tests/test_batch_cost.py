@@ -22,7 +22,7 @@ SETTINGS = {
 
 @pytest.fixture
 def plain_plans(spark):
-    """Plans as the library asks for them, which Spark does not improve because the data is small."""
+    """Plans as the library asks for them, without what Spark would add for such small data."""
     before = {key: spark.conf.get(key) for key in SETTINGS}
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)

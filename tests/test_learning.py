@@ -8,6 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetally.learning.birth_forecast import forecast_year, learn_birth_forecast
+from placetally.learning.clinic_linkage import (
+    clinic_register_matches,
+    linkage_accuracy,
+    measure_links,
+)
 from placetally.learning.move_risk import describe_movers, learn_move_risk
 from placetally.learning.place_model import learn_place_from_address, learn_votes
 from placetally.learning.postal_profiles import BANDS, group_codes, learn_postal_profiles
@@ -245,3 +250,31 @@ def test_linkage_scores_each_pair_once(spark, data_dir):
     assert (links.earlier_id < links.pmi_id).all()
     assert links.match_probability.between(0, 1).all()
     assert (links.groupby("pmi_id").overcount.sum() <= 1).all()
+
+
+def test_links_are_measured_by_the_commonest_certificate_number(table):
+    links = [(2, 1, 0.95), (3, 1, 0.6), (5, 4, 0.6)]
+    numbers = [(1, 70), (1, 70), (1, 71), (2, 70), (3, 80), (4, 80), (5, None), (9, 70), (None, 70)]
+    measured = measure_links(
+        table(links, "pmi_id bigint, earlier_id bigint, match_probability double"),
+        table(zip(range(1, 6)), "pmi_id bigint"),
+        table(numbers, "birth_certificates"),
+    )
+    assert rows_of(measured)[3:5] == [(0.5, 3, 2, 1, 0.5, 0.5), (0.7, 1, 1, 1, 1.0, 0.5)]
+
+
+def test_a_clinic_entry_is_matched_whichever_id_is_smaller(spark, tmp_path):
+    folder = write_register(
+        tmp_path,
+        persons=[person(5, born="2015-03-04")],
+        addresses=[address(5)],
+        clinic_persons=[(1, "f", date(2015, 4, 3)), (9, "M", None)],
+        clinic_addresses=[address(1, "1 Tset Rd"), address(9)],
+    )
+    matches = rows_of(clinic_register_matches(spark, folder))
+    assert [row[:2] for row in matches] == [(1, 5), (9, None)]
+
+
+def test_certificates_confirm_the_likely_links_of_the_sample(spark, sample_dir):
+    likely = linkage_accuracy(spark, sample_dir).where("threshold = 0.5").first()
+    assert likely.precision > 0.85 and likely.recall > 0.7

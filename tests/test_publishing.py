@@ -88,7 +88,7 @@ def test_a_job_runs_on_catalog_tables_with_a_preset(spark, table):
     with pytest.raises(SchemaError, match="postal_code is int"):
         main(command)
     people = {bucket: count for bucket, count, _ in rows_of(spark.table("routes"))}
-    assert [people[route] for route in ("resolved", "rule", "no_address", "outside")] == [1, 1, 1, 0]
+    assert [people[name] for name in ("cohort", "resolved", "rule", "no_address")] == [3, 1, 1, 1]
 
 
 def test_a_missing_column_stops_every_way_in_and_keeps_the_old_report(spark, tmp_path):
