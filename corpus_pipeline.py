@@ -6,6 +6,8 @@ empty and long texts, repeated rows, empty tables and further columns are treate
 operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from placetally.llm.packing import pack_documents
 from placetally.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, training_labels
 from placetally.llm.secret_scan import SecretScanner
 from placetally.llm.toxicity import ToxicityScorer
+from placetally.session import build_session
 from placetally.sources.folders import scratch_folder, scratch_scope
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("to", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.to)
