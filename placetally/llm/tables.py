@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from placetally.operators.ranking import best_per_key
 
+DOCUMENT_KEY = "struct<id: bigint, content: bigint>"
+
 
 def document_key() -> Column:
     """Tells documents apart even if their ids repeat or are null, and sorts by id, nulls last."""
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id"),
-        F.xxhash64("doc_id", "text").alias("content"),
-    )
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    # The cast makes the fields nullable, as those of a stored key are. A join would otherwise add
+    # it, and then shuffle the texts a second time.
+    return F.struct(doc_id, F.xxhash64("doc_id", "text")).cast(DOCUMENT_KEY)
 
 
 def keyed_documents(documents: DataFrame) -> DataFrame:
