@@ -4,11 +4,12 @@ The operators decide which cells a fingerprint belongs to. This module cuts crow
 tiles and finds the connected groups of each tile, without ever listing all of a group's pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm.arrays import mix, offsets_of, ranges, row_sums, runs
@@ -18,6 +19,7 @@ from placetally.sources.folders import materialize
 
 BITS = 64
 TILE_ROWS = 16_384
+COPIES_PER_TASK = 2_000_000
 # Longer runs of candidates are explored by flooding, which skips what is already connected.
 LONG_RUN = 128
 
@@ -40,20 +42,46 @@ def as_signed(bits: int) -> int:
     return bits - 2**BITS if bits >= 2 ** (BITS - 1) else bits
 
 
+def mask_of(bits: Iterable[int]) -> int:
+    return as_signed(sum(1 << bit for bit in bits))
+
+
+def pigeonhole_masks(bits: Sequence[int], max_bits: int, cells: float) -> list[int]:
+    """Sets of the ``bits`` such that fingerprints at most ``max_bits`` apart agree on a whole one.
+
+    Of ``max_bits + k`` blocks, some k are untouched. A greater k makes more copies but finer cells,
+    so it is the least that gives so many ``cells``. It never changes which pairs are found.
+    """
+    if cells <= 1:
+        return [0]
+    kept = 1
+    while kept <= max_bits and cells > 2 ** (len(bits) * kept / (max_bits + kept)):
+        kept += 1
+    edges = [len(bits) * at // (max_bits + kept) for at in range(max_bits + kept + 1)]
+    blocks = [bits[start:end] for start, end in pairwise(edges)]
+    return [mask_of(chain(*chosen)) for chosen in combinations(blocks, kept)]
+
+
+def spread_for_copying(rows: DataFrame, copies: int) -> DataFrame:
+    """Deal fingerprints to tasks by the ``copies`` they will make, not by their few bytes."""
+    return rows.repartition(copies // COPIES_PER_TASK + 1, "fingerprint")
+
+
 def map_tiles(
     members: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
     tile_rows: int = TILE_ROWS,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Apply ``work`` to batches of whole tiles; any two members of a ``cell`` share a ``tile``.
 
     A cell with over ``tile_rows`` members is dealt into lots by the hash of its rows, and each
-    pair of lots is one tile. ``members`` is read twice.
+    pair of lots is one tile. A member counts as ``weight`` rows. ``members`` is read twice.
     """
     crowded = (
         members.groupBy("cell")
-        .agg(F.ceil(F.count("*") * 2 / tile_rows).alias("lots"))
+        .agg(F.ceil(F.sum(F.lit(weight)) * 2 / tile_rows).alias("lots"))
         .where(F.col("lots") > 2)
     )
     # Two lots make a single tile, which is the whole cell.

@@ -7,7 +7,6 @@ occurrence.
 """
 
 from functools import partial
-from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,8 @@ from placetally.sources.folders import materialize
 
 MAX_BITS = 6
 MIN_SIMILARITY = 0.8
+# So much text counts as one more row of a tile, which bounds the tiles of very long lines too.
+BYTES_PER_TILE_ROW = 4_096
 # Where a line stands: the two fields of its document's key, and its number from 0.
 PLACE = "struct<id: bigint, content: bigint, line: int>"
 
@@ -66,7 +67,7 @@ def drop_repeated_lines(
 def _shortened(
     documents: DataFrame, max_bits: int, min_similarity: float, tile_rows: int
 ) -> DataFrame:
-    """Each document's ``row``, its ``removed`` lines if it has any, and the ``rest`` of its text."""
+    """Each document's ``row``, its ``removed`` lines if any, and the ``rest`` of its text."""
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
@@ -101,21 +102,6 @@ def fingerprint_lines(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
     return fingerprints, arrays.row_sums(in_order, words.counts).view(np.int64)
 
 
-def pigeonhole_masks(max_bits: int, rows: int, rows_per_cell: int) -> list[int]:
-    """Sets of bits such that fingerprints at most ``max_bits`` apart agree on a whole one.
-
-    Of ``max_bits + k`` blocks, some k are untouched. A greater k makes more copies but smaller
-    cells, so it is the least for which ``rows`` would spread to ``rows_per_cell``. It never changes
-    which pairs are found.
-    """
-    kept = 1
-    while kept <= max_bits and rows > rows_per_cell * 2 ** (BITS * kept / (max_bits + kept)):
-        kept += 1
-    edges = [BITS * at // (max_bits + kept) for at in range(max_bits + kept + 1)]
-    blocks = [2**end - 2**start for start, end in pairwise(edges)]
-    return [hamming.as_signed(sum(chosen)) for chosen in combinations(blocks, kept)]
-
-
 def _hash_lines(batch: pa.RecordBatch) -> Columns:
     by_document = [text.split("\n") for text in to_strings(batch["text"])]
     counts = np.fromiter(map(len, by_document), np.int64)
@@ -141,9 +127,14 @@ def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
         return pa.record_batch({"cell": names[roots], "fingerprint": fingerprints})
 
     prints = materialize(forms.groupBy("fingerprint").count())
-    masks = constant(pigeonhole_masks(max_bits, prints.count(), tile_rows // 2), "array<bigint>")
+    size = prints.count()
+    masks = hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2))
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    blocks = prints.withColumn("mask", F.explode(masks)).select(cell.alias("cell"), "fingerprint")
+    blocks = (
+        hamming.spread_for_copying(prints, size * len(masks))
+        .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
+        .select(cell.alias("cell"), "fingerprint")
+    )
     close = hamming.map_tiles(blocks, find, "cell bigint, fingerprint bigint", tile_rows)
     shared = prints.where(F.col("count") > 1).select("fingerprint", "fingerprint")
     return salted_join(forms, close.union(shared).distinct(), ["fingerprint"])
@@ -184,7 +175,8 @@ def _verified_links(
         places = batch["place"]
         return pa.record_batch({"node": places.take(linked), "other": places.take(roots[linked])})
 
-    return hamming.map_tiles(suspects, verify, f"node {PLACE}, other {PLACE}", tile_rows)
+    weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
+    return hamming.map_tiles(suspects, verify, f"node {PLACE}, other {PLACE}", tile_rows, weight)
 
 
 def _are_similar(lines: list[str], min_similarity: float, a: int, b: int) -> bool:

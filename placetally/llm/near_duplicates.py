@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from placetally.functions.columns import constant
-from placetally.llm import arrays
-from placetally.llm.hamming import BITS, TILE_ROWS, as_signed, close_groups, map_tiles, simhash
-from placetally.llm.tables import document_key, keyed_documents, unwrap
+from placetally.llm import arrays, hamming
+from placetally.llm.hamming import BITS, TILE_ROWS, mask_of
+from placetally.llm.tables import DOCUMENT_KEY, document_key, keyed_documents, unwrap
 from placetally.llm.tasks import Columns, map_slices
 from placetally.operators.graph import connected_components
 from placetally.operators.joins import salted_join
@@ -49,22 +49,29 @@ class CoveringCode:
     def checks(self) -> int:
         return (len(self.bits) + 1).bit_length() - 1
 
-    def syndrome(self, bit: int) -> int:
-        return (bit - self.bits.start) % (2**self.checks - 1) + 1
+    @property
+    def size(self) -> int:
+        """The number of codewords."""
+        return 2 ** (len(self.bits) - self.checks)
+
+    def syndrome_of(self, fingerprint: Column) -> Column:
+        def parity(check: int) -> Column:
+            checked = mask_of(bit for bit in self.bits if self._column(bit) >> check & 1)
+            return F.bit_count(fingerprint.bitwiseAND(checked)) % 2 * 2**check
+
+        return reduce(add, map(parity, range(self.checks)))
 
-    def anchors(self, fingerprint: Column, threshold: int) -> Column:
-        """The bits to flip to reach each codeword within the radius plus ``threshold``."""
+    def flips_to_anchors(self, threshold: int) -> list[list[int]]:
+        """By syndrome, the bits to flip to reach each codeword within radius plus ``threshold``."""
         flips: list[list[int]] = [[] for _ in range(2**self.checks)]
         for weight in range(self.radius + threshold + 1):
             for flipped in combinations(self.bits, weight):
-                flips[reduce(xor, map(self.syndrome, flipped), 0)].append(_mask(flipped))
+                flips[reduce(xor, map(self._column, flipped), 0)].append(mask_of(flipped))
+        return flips
 
-        def parity(check: int) -> Column:
-            checked = _mask(bit for bit in self.bits if self.syndrome(bit) >> check & 1)
-            return F.bit_count(fingerprint.bitwiseAND(checked)) % 2 * 2**check
-
-        syndrome = reduce(add, map(parity, range(self.checks)))
-        return constant(flips, "array<array<bigint>>")[syndrome]
+    def _column(self, bit: int) -> int:
+        """The syndrome of a single bit."""
+        return (bit - self.bits.start) % (2**self.checks - 1) + 1
 
 
 def group_near_duplicates(
@@ -104,15 +111,15 @@ def link_fingerprints(rows: DataFrame, max_bits: int, tile_rows: int = TILE_ROWS
 
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
         fingerprints = batch["fingerprint"].to_numpy()
-        roots = close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
+        roots = hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
         # A close pair meets at many anchors; those that cover one of the two are enough.
         is_needed = np.zeros(len(roots), bool)
         is_needed[roots[batch["covered"].to_numpy(zero_copy_only=False)]] = True
         linked = is_needed[roots] & (roots != np.arange(len(roots)))
         return pa.record_batch({"node": fingerprints[linked], "other": fingerprints[roots[linked]]})
 
-    distinct = materialize(rows.select("fingerprint").distinct())
-    return map_tiles(_at_anchors(distinct, max_bits), link, "node bigint, other bigint", tile_rows)
+    visitors = _at_anchors(materialize(rows.select("fingerprint").distinct()), max_bits, tile_rows)
+    return hamming.map_tiles(visitors, link, "node bigint, other bigint", tile_rows)
 
 
 def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -131,7 +138,7 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
     ends = word_starts[firsts + np.repeat(widths, shingles)] - 1
     spans = map(slice, memoryview(word_starts[firsts]), memoryview(ends))
     hashes = map(xxh64_intdigest, map(content.tobytes().__getitem__, spans), repeat(HASH_SEED))
-    return simhash(np.fromiter(hashes, np.uint64, len(firsts)), shingles)
+    return hamming.simhash(np.fromiter(hashes, np.uint64, len(firsts)), shingles)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_bits: int, tile_rows: int) -> DataFrame:
@@ -143,7 +150,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_bits: int, tile_rows:
         return batch["doc"], batch["doc_id"], fingerprint_texts(batch["text"], shingle_words)
 
     texts = documents.select(document_key().alias("doc"), F.col("doc_id").cast("bigint"), "text")
-    schema = f"doc {texts.dtypes[0][1]}, doc_id bigint, fingerprint bigint"
+    schema = f"doc {DOCUMENT_KEY}, doc_id bigint, fingerprint bigint"
     rows = materialize(map_slices(texts, "text", fingerprint, schema))
     components = connected_components(link_fingerprints(rows, max_bits, tile_rows))
     groups = components.select(F.col("node").alias("fingerprint"), "component")
@@ -152,30 +159,38 @@ def _grouped(documents: DataFrame, shingle_words: int, max_bits: int, tile_rows:
     )
 
 
-def _at_anchors(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Each fingerprint at every anchor ``cell`` near it, and whether that anchor covers it."""
-    blocks = max_bits // 2 + 1
-    edges = [BITS * at // blocks for at in range(blocks + 1)]
-    codes = [CoveringCode(range(*ends)) for ends in pairwise(edges)]
+def _at_anchors(fingerprints: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+    """Each fingerprint in a ``cell`` of every anchor near it, and whether that anchor covers it.
+
+    There are only so many anchors. From about a hundred million fingerprints on, each is therefore
+    divided into cells by the bits outside its block, in ways of which one keeps any close pair.
+    """
+    blocks, size = max_bits // 2 + 1, fingerprints.count()
     fingerprint = F.col("fingerprint")
-    per_block = [
-        F.struct(
-            F.lit(_mask(code.bits)).cast("bigint").alias("block"),
-            code.anchors(fingerprint, max_bits // blocks).alias("flips"),
-        )
-        for code in codes
-    ]
-    codeword = fingerprint.bitwiseAND(F.col("block")).bitwiseXOR(F.col("flip"))
+    per_block, copies = [], 0
+    for start, end in pairwise(BITS * at // blocks for at in range(blocks + 1)):
+        code = CoveringCode(range(start, end))
+        flips = code.flips_to_anchors(max_bits // blocks)
+        visits = size * sum(map(len, flips)) // len(flips)
+        others = [*range(start), *range(end, BITS)]
+        masks = hamming.pigeonhole_masks(others, max_bits, 2 * visits / code.size / tile_rows)
+        copies += visits * len(masks)
+        fields = {
+            "block": F.lit(mask_of(code.bits)).cast("bigint"),
+            "flips": constant(flips, "array<array<bigint>>")[code.syndrome_of(fingerprint)],
+            "masks": constant(masks, "array<bigint>"),
+        }
+        per_block.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    compared = F.col("block").bitwiseOR(F.col("mask"))
+    at_anchor = fingerprint.bitwiseXOR(F.col("flip")).bitwiseAND(compared)
     return (
-        fingerprints.select("fingerprint", F.inline(F.array(*per_block)))
-        .select("fingerprint", "block", F.explode("flips").alias("flip"))
+        hamming.spread_for_copying(fingerprints, copies)
+        .select("fingerprint", F.inline(F.array(*per_block)))
+        .withColumn("flip", F.explode("flips"))
+        .withColumn("mask", F.explode("masks"))
         .select(
-            F.xxhash64("block", codeword).alias("cell"),
+            F.xxhash64(compared, at_anchor).alias("cell"),
             "fingerprint",
             (F.bit_count("flip") <= CoveringCode.radius).alias("covered"),
         )
     )
-
-
-def _mask(bits) -> int:
-    return as_signed(sum(1 << bit for bit in bits))

@@ -9,15 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placetally.llm.edits import edit_distance, is_similar
-from placetally.llm.line_dedup import (
-    MAX_BITS,
-    fingerprint_lines,
-    pigeonhole_masks,
-    remove_repeated_lines,
-)
+from placetally.llm.hamming import pigeonhole_masks
+from placetally.llm.line_dedup import MAX_BITS, fingerprint_lines, remove_repeated_lines
 from placetally.llm.words import FoldedWords
 from tests.llm.corpus import DOCUMENTS, bits_apart, first_of_groups, prose, with_changed_word
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 
 def plain_distance(a, b):
@@ -37,9 +33,9 @@ def test_edit_distance_and_similarity_equal_the_textbook(a, b, tenths):
     assert is_similar(a, b, tenths / 10) == (10 * distance <= (10 - tenths) * max(len(a), len(b)))
 
 
-@pytest.mark.parametrize(("rows", "copies"), [(0, 4), (10**9, 10), (10**13, 20)])
-def test_some_block_survives_any_three_flips_at_every_size(rows, copies):
-    masks = pigeonhole_masks(3, rows, 8_192)
+@pytest.mark.parametrize(("cells", "copies"), [(1, 1), (2, 4), (10**5, 10), (10**9, 20)])
+def test_some_block_survives_any_three_flips_at_every_size(cells, copies):
+    masks = pigeonhole_masks(range(64), 3, cells)
     assert len(masks) == copies
     for bits in itertools.combinations(range(64), 3):
         assert not all(mask & sum(1 << bit for bit in bits) for mask in masks)
@@ -92,7 +88,13 @@ def test_odd_rows_worked_by_hand(table):
         {"row": F.lit("mine"), "removed_lines": F.lit("old")}
     )
     expected = in_order((doc_id, rest, "mine", removed) for doc_id, _, rest, removed in cases)
-    assert rows_of(remove_repeated_lines(documents)) == expected
+    documents.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shortened = remove_repeated_lines(documents)
+        assert plan_of(shortened).count("Exchange") == 2, "the texts and the cuts, once each"
+    finally:
+        documents.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(shortened) == expected
 
 
 def test_no_documents_give_no_rows(table):

@@ -30,6 +30,8 @@ from tests.llm.corpus import (
 )
 from tests.support import in_order, rows_of
 
+TEXTS = st.text("aBÉ \n\xa0") | st.sampled_from([*ODD_TEXTS, "x y " * 400])
+
 
 def plain_simhash(text, width=4):
     words = (text or "").encode().lower().split()
@@ -50,14 +52,20 @@ def flipped(chance, fingerprint, count, among=range(64)):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text("aBÉ \n\xa0") | st.sampled_from([*ODD_TEXTS, "x y " * 400])), st.integers(1, 5))
+@given(st.lists(TEXTS), st.integers(1, 5))
 def test_fingerprints_equal_the_plain_definition(texts, width):
     found = fingerprint_texts(pa.array(texts, pa.string()), width)
     assert found.tolist() == [plain_simhash(text, width) for text in texts]
 
 
-@pytest.mark.parametrize("max_bits", [1, 3, 4])
-def test_anchors_bring_every_close_pair_together_even_in_crowded_cells(table, max_bits):
+@pytest.mark.parametrize(("max_bits", "cells_per_anchor"), [(1, 1), (3, 1), (4, 1), (4, 1_000)])
+def test_anchors_bring_every_close_pair_together_even_in_crowded_cells(
+    table, monkeypatch, max_bits, cells_per_anchor
+):
+    masks = hamming.pigeonhole_masks
+    monkeypatch.setattr(
+        hamming, "pigeonhole_masks", lambda bits, apart, _: masks(bits, apart, cells_per_anchor)
+    )
     chance = random.Random(max_bits)
     lone = [hamming.as_signed(chance.getrandbits(64)) for _ in range(300)]
     prints = lone + [flipped(chance, bits, max_bits + n % 2) for n, bits in enumerate(lone)]
