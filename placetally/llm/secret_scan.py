@@ -156,8 +156,10 @@ def _with_features(findings: DataFrame, lexicon: DataFrame) -> DataFrame:
     }
     keyed = findings.withColumn("look", F.unhex(F.md5(F.to_json(F.struct(*_DESCRIPTION)))))
     clues = _clues(keyed.select("look", *_DESCRIPTION).distinct())
+    # The dictionary grows with the corpus, but few of its words occur in any finding.
+    needed = lexicon.join(clues.select("role", "word").distinct(), ["role", "word"], "left_semi")
     looked_up = (
-        lookup_join(clues, lexicon, ["role", "word"], "inner")
+        lookup_join(clues, materialize(needed), ["role", "word"], "inner")
         .groupBy("look")
         .agg(*(value.alias(name) for name, value in from_words.items()))
     )
