@@ -21,7 +21,7 @@ from placetally.llm import arrays
 from placetally.llm.piece_model import CONTROL_BYTE, MARKER, PieceModel, without_normaliser
 from placetally.llm.tasks import Columns, with_computed
 from placetally.llm.vocabularies import read_vocabulary
-from placetally.llm.words import MAX_REMEMBERED_WORDS, MEMO_SLICE_BYTES, WordMemo, Words, to_strings
+from placetally.llm.words import MEMO_BYTES, MEMO_SLICE_BYTES, WordMemo, Words, to_strings
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
@@ -144,8 +144,8 @@ class PieceCodec:
     def _memo(self) -> WordMemo:
         segmenter = PieceModel.parse(self._content).segmenter()
         original = SentencePieceProcessor(model_proto=without_normaliser(self._content))
-        capacity = MAX_REMEMBERED_WORDS if self._splits_at_words else 0
-        return WordMemo(partial(_encode_and_verify, segmenter, original), capacity)
+        max_bytes = MEMO_BYTES if self._splits_at_words else 0
+        return WordMemo(partial(_encode_and_verify, segmenter, original), max_bytes)
 
 
 def _shared_codec(rows: DataFrame, model_path: str | Path | None):

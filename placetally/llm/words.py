@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from placetally.llm.arrays import list_lengths, mix, offsets_of, ranges, row_sums
 
-MAX_REMEMBERED_WORDS = 1_500_000
+MEMO_BYTES = 80_000_000
 # Each use of a memo reads all its words once, so it is given far more text than other work.
 MEMO_SLICE_BYTES = 6_000_000
 # The Chinese, Japanese and Korean scripts begin here.
@@ -121,18 +121,18 @@ class WordMemo:
     """
 
     def __init__(
-        self, function: Callable[[pa.Array], pa.Array], capacity: int = MAX_REMEMBERED_WORDS
+        self, function: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES
     ) -> None:
         self._function = function
-        self._capacity = capacity
+        self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._results = function(self._words)
 
     def __call__(self, distinct_words: pa.Array) -> pa.Array:
         words = distinct_words.cast(pa.string())
-        if len(self._words) > self._capacity:
-            self._words = self._words[: self._capacity // 2]
-            self._results = self._results[: self._capacity // 2]
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
         asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)

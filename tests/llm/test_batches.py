@@ -56,7 +56,7 @@ def test_a_memo_computes_a_word_once_and_stays_right_when_it_forgets():
         computed.extend(words.to_pylist())
         return pa.array([word.upper() for word in words.to_pylist()], pa.string())
 
-    memo = WordMemo(shout, capacity=4)
+    memo = WordMemo(shout, max_bytes=50)
     for letters in ("ab", "bca", "def", "fab"):
         assert memo(pa.array(list(letters))).to_pylist() == list(letters.upper())
     assert computed == list("abcdeff")
