@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a team that has not reviewed any of its own yet.
+"""Labelled findings to start from, for a team that has not labelled any of its own yet.
 
 Every value is made up here from hashes of row numbers; none was ever a credential.
 """
