@@ -37,6 +37,7 @@ def remove_repeated_lines(
     max_bits: int = MAX_BITS,
     min_similarity: float = MIN_SIMILARITY,
     *,
+    listed_in: str | None = "removed_lines",
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The documents with repeated lines cut from ``text``, and those lines' numbers from 0.
@@ -44,30 +45,13 @@ def remove_repeated_lines(
     Lines are compared in lower case, without punctuation and with all digits alike. Two are linked
     if the SimHashes of their sets of words differ in at most ``max_bits`` and their edit similarity
     is at least ``min_similarity``. Of each connected group, the line that stays is the first of
-    the document with the smallest id, null ids last. The others are listed in ``removed_lines``.
+    the document with the smallest id, null ids last. The others are ``listed_in`` a column, if any.
 
     Lines without a letter or digit always stay. Null and empty texts pass unchanged, a text that
     loses every line becomes empty, and lines of any length are compared whole. Rows equal in id and
-    text come out once. Other columns pass through, but for a namesake of ``removed_lines``. An
+    text come out once. Other columns pass through, but for a namesake of the new one. An
     empty table gives an empty result.
     """
-    rows = _shortened(documents, max_bits, min_similarity, tile_rows)
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    return unwrap(rows, text=F.col("rest"), removed_lines=removed)
-
-
-def drop_repeated_lines(
-    documents: DataFrame, max_bits: int = MAX_BITS, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
-    """As ``remove_repeated_lines``, with no new column and without the documents it left blank."""
-    rows = _shortened(documents, max_bits, min_similarity, TILE_ROWS)
-    return unwrap(rows.where(F.isnull("removed") | F.col("rest").rlike(r"\S")), text=F.col("rest"))
-
-
-def _shortened(
-    documents: DataFrame, max_bits: int, min_similarity: float, tile_rows: int
-) -> DataFrame:
-    """Each document's ``row``, its ``removed`` lines if any, and the ``rest`` of its text."""
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
@@ -87,7 +71,9 @@ def _shortened(
         .groupBy(_document_of("place").alias("doc"))
         .agg(F.sort_array(F.collect_set("place.line")).alias("removed"))
     )
-    return _cut(keyed_documents(documents).join(materialize(removals), "doc", "left"))
+    rows = keyed_documents(documents).join(materialize(removals), "doc", "left")
+    listed = {listed_in: F.coalesce("removed", F.array().cast("array<int>"))} if listed_in else {}
+    return unwrap(rows, text=_without_lines(F.col("row.text"), F.col("removed")), **listed)
 
 
 def fingerprint_lines(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
@@ -183,17 +169,14 @@ def _are_similar(lines: list[str], min_similarity: float, a: int, b: int) -> boo
     return is_similar(lines[a], lines[b], min_similarity)
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """Rebuild the text of the rows that have ``removed`` lines."""
-
+def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     # As the one element of an array, the split text is computed once and not for every line.
-    shortened = F.transform(F.array(F.split("row.text", "\n")), remaining)[0]
-    rest = F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened)
-    return rows.withColumn("rest", rest)
+    shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    return F.when(numbers.isNull(), text).otherwise(shortened)
 
 
 def _document_of(place: str) -> Column:

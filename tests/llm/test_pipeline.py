@@ -56,10 +56,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, tmp_pat
 
     expected = {n: text for n, text in texts.items() if n not in TOXIC}
     assert kept[0] == expected
-    del expected[COPY]
+    expected[COPY] = ""
     expected[WITH_FOOTER] = texts[WITH_FOOTER].split("\n")[0]
     assert kept[1] == expected
-    del expected[REWRAPPED], expected[NULL]
+    del expected[REWRAPPED], expected[EMPTY], expected[NULL]
     assert kept[2] == expected
     expected[LEAKY] = texts[LEAKY].replace(SECRET, REDACTION)
     assert kept[3] == expected
