@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm.line_dedup import drop_repeated_lines
+from placetally.llm.line_dedup import remove_repeated_lines
 from placetally.llm.near_duplicates import drop_near_duplicates
 from placetally.llm.packing import pack_documents
 from placetally.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, training_labels
@@ -28,8 +28,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first occurrence of every line. A document that had nothing else to say goes."""
-    return _recounted(drop_repeated_lines(docs))
+    """Keep the first occurrence of every line. The emptied documents go in the next stage."""
+    return _recounted(remove_repeated_lines(docs, listed_in=None))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
