@@ -22,7 +22,14 @@ from tokenizers import Tokenizer
 
 from placetally.llm import arrays
 from placetally.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, Postings, ShardIndex
-from placetally.llm.tasks import Batches, Columns, map_partitions, map_slices, slices
+from placetally.llm.tasks import (
+    Batches,
+    Columns,
+    map_partitions,
+    map_slices,
+    release_memory,
+    slices,
+)
 from placetally.llm.vocabularies import read_vocabulary
 from placetally.llm.words import MEMO_SLICE_BYTES, WordMemo, Words, to_strings
 from placetally.operators.joins import lookup_join
@@ -68,7 +75,9 @@ def pack_documents(
     shared = documents.sparkSession.sparkContext.broadcast(statistics)
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, lexicon, shared.value, window)
+        pieces = _pack_shard(shard, lexicon, shared.value, window)
+        release_memory()
+        return pieces
 
     sharded = _deal_into_shards(encoded, tokens, window * windows_per_shard)
     return sharded.groupBy("shard").applyInArrow(pack, PIECES)

@@ -51,7 +51,7 @@ def encode_pieces(
         return ids, parity, round_trip
 
     added = "ids array<int>, parity boolean, round_trip boolean"
-    return with_computed(rows, "text", encode, added, MEMO_SLICE_BYTES // 2)
+    return with_computed(rows, "text", encode, added, MEMO_SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path | None = None) -> DataFrame:

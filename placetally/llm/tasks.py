@@ -1,6 +1,8 @@
 """Running this package's Python code inside Spark tasks, on batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -44,8 +46,21 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        release_memory()
+        yield from work(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_tidy, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_slices(

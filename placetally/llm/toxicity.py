@@ -18,7 +18,7 @@ THRESHOLD = 0.7
 MAX_DOCUMENTS = 20_000
 MAX_CHARACTERS = 15_000_000
 # Spelling is scored once per distinct word of a slice, so slices are larger than usual.
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 600_000
 RIDGE = 0.01
 
 

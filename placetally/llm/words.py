@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 
 from placetally.llm.arrays import list_lengths, mix, offsets_of, ranges, row_sums
 
-MEMO_BYTES = 80_000_000
+MEMO_BYTES = 32_000_000
 # Each use of a memo reads all its words once, so it is given far more text than other work.
-MEMO_SLICE_BYTES = 6_000_000
+MEMO_SLICE_BYTES = 3_000_000
 # The Chinese, Japanese and Korean scripts begin here.
 FIRST_UNSPACED = 0x2E80
 HASH_BASE = 0x9E3779B97F4A7C15
