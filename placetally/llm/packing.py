@@ -10,8 +10,6 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,16 +28,14 @@ from placetally.llm.tasks import (
     release_memory,
     slices,
 )
+from placetally.llm.token_encoder import TokenEncoder
 from placetally.llm.vocabularies import read_vocabulary
-from placetally.llm.words import MEMO_SLICE_BYTES, WordMemo, Words, to_strings
+from placetally.llm.words import MEMO_SLICE_BYTES
 from placetally.operators.joins import lookup_join
 from placetally.sources.folders import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WINDOWS_PER_SHARD = 400
-# New words are encoded this many at a time, with a rare word between them to find their ends.
-WORDS_PER_CALL = 200
-SEPARATOR = "\x01"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, bm25 double"
@@ -83,50 +79,6 @@ def pack_documents(
     return sharded.groupBy("shard").applyInArrow(pack, PIECES)
 
 
-class TokenEncoder:
-    """Gives the ids of a ``tokenizers`` definition, faster where words are encoded one by one."""
-
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All the ids, and how many of them each text has."""
-        if self._marks_word_ends:
-            # Such a vocabulary drops white space, so a word's ids do not depend on its place.
-            words = Words.split(texts)
-            return words.substitute(self._memo(words.vocabulary))
-        return _encode_each(self._tokenizer, to_strings(texts))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(partial(_encode_words, self._tokenizer))
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    # One text at a time keeps the task on the one core that Spark gave it.
-    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
-
-
-def _encode_words(tokenizer: Tokenizer, new_words: pa.Array) -> pa.ListArray:
-    words, glue = to_strings(new_words), f" {SEPARATOR} "
-    calls = [words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL)]
-    ids, _ = _encode_each(tokenizer, [glue.join(call) + glue for call in calls])
-    separator, _ = _encode_each(tokenizer, [SEPARATOR])
-    ends = np.flatnonzero(np.isin(ids, separator))
-    if len(ends) != len(words):
-        return arrays.to_lists(*_encode_each(tokenizer, words))
-    return arrays.to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Reads search terms off token ids, so that the text itself is never stored or shuffled.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placetally.llm import bm25
-from placetally.llm.packing import DEFAULT_TOKENIZER, TokenEncoder, pack_documents
+from placetally.llm.packing import DEFAULT_TOKENIZER, pack_documents
 from placetally.llm.queries import packed_sequences
+from placetally.llm.token_encoder import LETTERS, MARKS, TokenEncoder
 from tests.brute_force import grouped
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, rows_by_sql, tokenizer_file
 
@@ -44,6 +45,16 @@ def test_encoding_word_by_word_equals_encoding_the_text(texts):
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_plain_words_of_every_letter_and_mark_get_the_tokenizers_ids():
+    chance = random.Random(5)
+    words = [
+        "".join([*chance.choices(LETTERS, k=n % 7), *chance.choices(MARKS, k=n % 3)])
+        for n in range(20_000)
+    ]
+    text = " ".join([*words, *LETTERS])
+    assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
 def test_the_index_gives_textbook_scores():
     chance = random.Random(6)
     shift = 32 - bm25.FREQUENCY_BITS
