@@ -21,7 +21,7 @@ BITS = 64
 TILE_ROWS = 16_384
 COPIES_PER_TASK = 2_000_000
 # Longer runs of candidates are explored by flooding, which skips what is already connected.
-LONG_RUN = 128
+LONG_RUN = 512
 
 
 def simhash(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from placetally.llm.tables import document_key, keyed_documents, unwrap
 from placetally.llm.tasks import Columns, map_slices, slices
 from placetally.llm.words import FoldedWords, to_strings
 from placetally.operators.graph import connected_components
-from placetally.operators.joins import salted_join
+from placetally.operators.joins import lookup_join
 from placetally.sources.folders import materialize
 
 MAX_BITS = 6
@@ -30,6 +30,7 @@ MIN_SIMILARITY = 0.8
 BYTES_PER_TILE_ROW = 4_096
 # Where a line stands: the two fields of its document's key, and its number from 0.
 PLACE = "struct<id: bigint, content: bigint, line: int>"
+FORM = ["digest", "fingerprint"]
 
 
 def remove_repeated_lines(
@@ -59,14 +60,16 @@ def remove_repeated_lines(
         map_slices(texts, "text", _hash_lines, f"place {PLACE}, fingerprint bigint, digest bigint")
     )
     forms = materialize(
-        lines.groupBy("digest", "fingerprint").agg(F.min("place").alias("place")).drop("digest")
+        lines.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("uses"))
     )
+    repeated = materialize(forms.where(F.col("uses") > 1))
     suspects = _with_text(_suspects(forms, max_bits, tile_rows), documents)
     links = _verified_links(materialize(suspects), max_bits, min_similarity, tile_rows)
     near_repeats = connected_components(links).where(F.col("node") != F.col("component"))
     removals = (
-        lines.select("place")
-        .join(forms.select("place"), "place", "left_anti")
+        lookup_join(lines, repeated, FORM, "inner")
+        .where(F.col("place") != F.col("first"))
+        .select("place")
         .union(near_repeats.select("node"))
         .groupBy(_document_of("place").alias("doc"))
         .agg(F.sort_array(F.collect_set("place.line")).alias("removed"))
@@ -123,7 +126,9 @@ def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
     )
     close = hamming.map_tiles(blocks, find, "cell bigint, fingerprint bigint", tile_rows)
     shared = prints.where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    return salted_join(forms, close.union(shared).distinct(), ["fingerprint"])
+    places = forms.select("fingerprint", F.col("first").alias("place"))
+    cells = materialize(close.union(shared).distinct())
+    return lookup_join(places, cells, ["fingerprint"], "inner")
 
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
