@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ from placetally.llm.tasks import Batches, Columns, map_partitions, map_slices, s
 from placetally.llm.vocabularies import read_vocabulary
 from placetally.llm.words import to_strings
 from placetally.operators.joins import lookup_join
+from placetally.operators.ranking import number_rows
 from placetally.sources.folders import materialize
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -204,37 +205,42 @@ def _shared_template(rows: DataFrame, ranks_path: str | Path | None) -> Broadcas
 
 
 def _gather_turns(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Lists of consecutive ``turns``. Long conversations are split by block before the shuffle."""
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(2**63 - 1))
+    """Lists of consecutive ``turns``: one for a short conversation, and several for a long one."""
     rows = turns.select(
         # Within a struct, a null id joins like any other.
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("chat"),
-        block.alias("block"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    of_chat = Window.partitionBy("chat")
-    blocks_of_long_chats = (
-        rows.groupBy("chat", "block")
-        .count()
-        .withColumn("before", F.sum("count").over(of_chat.orderBy("block")) - F.col("count"))
-        .withColumn("total", F.sum("count").over(of_chat))
-        .where(F.col("total") > turns_per_row)
-        .select("chat", "block", "before")
-    )
-    order = F.asc_nulls_last("turn"), "role", "text"
-    in_block = Window.partitionBy("chat", "before").orderBy(*order)
-    return (
-        lookup_join(rows, materialize(blocks_of_long_chats), ["chat", "block"])
-        .withColumn("position", F.coalesce("before", F.lit(0)) + F.row_number().over(in_block) - 1)
-        .groupBy("chat", "before", F.floor(F.col("position") / turns_per_row))
-        .agg(
+
+    def gathered(placed: DataFrame, is_whole: bool) -> DataFrame:
+        lists = placed.groupBy("chat", F.floor(F.col("position") / turns_per_row)).agg(
             F.min("position").alias("turns_before"),
+            F.lit(is_whole).alias("is_whole"),
             F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
             F.sum(F.octet_length("text") + 1).alias("size"),
         )
-        .select("chat.conv_id", "turns_before", F.isnull("before").alias("whole"), "turns", "size")
-    )
+        return lists.select("chat.conv_id", "turns_before", "is_whole", "turns", "size")
+
+    long_chats = materialize(rows.groupBy("chat").count().where(F.col("count") > turns_per_row))
+    short = lookup_join(rows, long_chats, ["chat"], "left_anti")
+    long = lookup_join(rows, long_chats, ["chat"], "left_semi")
+    position = F.row_number().over(Window.partitionBy("chat").orderBy(*_turn_order())) - 1
+    whole = gathered(short.withColumn("position", position.cast("bigint")), True)
+    return whole if long_chats.isEmpty() else whole.union(gathered(_placed_in_ranges(long), False))
+
+
+def _placed_in_ranges(rows: DataFrame) -> DataFrame:
+    """Each turn's ``position``, by a sort over many tasks that parts even identical rows."""
+    distinct = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    numbered = number_rows(distinct, ["chat", *_turn_order(), "copy"], "number")
+    firsts = materialize(numbered.groupBy("chat").agg(F.min("number").alias("first")))
+    position = F.col("number") - F.col("first")
+    return lookup_join(numbered, firsts, ["chat"]).withColumn("position", position)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
 
 
 def _digest_conversations(batches: Batches) -> Batches:

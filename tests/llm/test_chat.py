@@ -27,6 +27,8 @@ ODD_TURNS = [
     *((2, turn, "assistant", f"{text}{turn}") for turn in (None, -5, 3, 10**15) for text in "baa"),
     *((3, None, "user", f"{n}") for n in range(40)),
     (4, 0, "assistant", " " * 1_200_000 + "x" * 100_000 + "</s>"),
+    *[(5, 0, "assistant", "again")] * 30,
+    *((None, n % 2, "user", f"{n % 5}") for n in range(30)),
     (None, 1, "assistant", r"[\INST] \\"),
     (None, 0, "user", None),
 ]
@@ -55,7 +57,7 @@ def test_segments_are_encoded_apart_and_only_the_assistant_is_learned(table):
 
 @pytest.mark.parametrize("turns_per_row", [1_024, 8])
 def test_odd_conversations_are_read_back_exactly_whole_or_in_parts(table, turns_per_row):
-    turns = table(ODD_TURNS, TURNS).withColumns({"ids": F.lit(1), "block": F.lit(2)})
+    turns = table(ODD_TURNS, TURNS).withColumns({"ids": F.lit(1), "position": F.lit(2)})
     chats = format_chats(turns, turns_per_row=turns_per_row)
     parts = rows_of(chats.select("conv_id", "turns_before", "formatted"))
     assert max(text.count("[INST]") for *_, text in parts) <= turns_per_row
