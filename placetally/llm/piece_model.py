@@ -2,12 +2,15 @@
 
 import struct
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
 from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from placetally.llm.character_map import CharacterMap
+
 MARKER = "▁"
 # Stands for a control piece until the text is decoded. UTF-8 never uses this byte.
 CONTROL_BYTE = b"\xff"
@@ -81,21 +84,26 @@ class PieceModel:
         """Whether no piece reaches from one word into the next."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def normaliser(self) -> normalizers.Normalizer | None:
-        """The character map and the rules for spaces; None if they change nothing."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces that are neither normalised nor split."""
+        return [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
+
+    def normaliser(self) -> list[Callable[[str], str]]:
+        """The character map and the rules for spaces, as far as the model has them, in order."""
+        steps = [CharacterMap(self.character_map, self.user_defined)] if self.character_map else []
         if self.trims_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            single = normalizers.Replace(Regex(" {2,}"), " ")
+            trimmed = normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")
+            steps.append(normalizers.Sequence([single, trimmed]).normalize_str)
+        return steps
 
     def segmenter(self) -> Tokenizer:
         """A tokenizer for normalised text: it turns spaces into markers and finds the pieces."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         if not self.is_unigram:
-            whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
-            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in whole])
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.user_defined])
         elif self.byte_fallback:
             # The fallback finds bytes by name, so text that spells such a name is cut apart.
             byte_name = Regex(r"<(?=0x\h\h>)")

@@ -119,8 +119,8 @@ class PieceCodec:
             return pa.array([raw and _repaired(raw) for raw in content.to_pylist()], pa.string())
 
     def _normalise(self, text: str) -> str:
-        if self._normaliser:
-            text = self._normaliser.normalize_str(text)
+        for step in self._normaliser:
+            text = step(text)
         return text and self._prefix + text.replace(MARKER, " ")
 
     def _split(self, texts: pa.StringArray) -> Words:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from placetally.llm.piece_model import Kind, PieceModel
 from placetally.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces
@@ -25,6 +25,7 @@ def unigram_model(byte_fallback):
     """A small model written by hand, which trims spaces as models do by default."""
     words = ["▁", "a", "b", "▁a", "ab", "▁ab", "bab", "<", ">", "s"]
     pieces = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), ("@@", 0, Kind.USER_DEFINED)]
+    pieces += [("x²", 0, Kind.USER_DEFINED)]
     pieces += [(text, -2 - (at + 2) ** 0.37, Kind.NORMAL) for at, text in enumerate(words)]
     pieces += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256) if byte_fallback]
     entries = (
@@ -34,12 +35,22 @@ def unigram_model(byte_fallback):
     return b"".join(entries) + field(2, bytes([0x98, 0x02, byte_fallback]))
 
 
+def character_map(rule):
+    """One of the normalisers that are built into the sentencepiece library."""
+    flags = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    return SentencePieceNormalizer(rule_name=rule, **flags).serialized_model_proto()
+
+
 MODELS = {
     "bpe": tokenizer_file(DEFAULT_MODEL).read_bytes(),
     "unigram": unigram_model(False),
     "unigram with bytes": unigram_model(True),
+    "unigram with NFKC": unigram_model(True) + character_map("nmt_nfkc"),
+    "unigram with case folding": unigram_model(True) + character_map("nfkc_cf"),
 }
-TEXTS = st.text() | st.text("ab ▁@\né") | st.sampled_from(ODD_TEXTS)
+# Ligatures, wide letters, accents, Hangul and kana, which normalise together with their neighbours.
+COMBINING = "ex²ﬁＡ\xa0\u0301\u0302\u0323\u1100\u1161\u11a8ｶﾞか\u3099"
+TEXTS = st.text() | st.text("ab ▁@\né") | st.text(COMBINING) | st.sampled_from(ODD_TEXTS)
 
 
 @cache
@@ -57,6 +68,14 @@ def test_encoding_equals_the_original(name, texts):
     assert parity.to_pylist() == [None if text is None else True for text in texts]
 
 
+def test_a_character_map_composes_letters_and_loses_no_accent():
+    codec, original = both("unigram with NFKC")
+    texts = ["ﬁ\u0301", "Ａ\u0301", "\u1100\u1161\u11a8", "e\u0323\u0302", "ｶﾞ", "x² y²"]
+    ids, _ = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts)
+    assert codec.decode(ids).to_pylist() == ["fi\u0301", "Á", "각", "ệ", "ガ", "x² y2"]
+
+
 def test_runs_of_spaces_merge_as_in_the_original():
     codec, original = both("bpe")
     texts = [f"{a}{' ' * n}{b}" for n in range(70) for a in ("", "x") for b in ("", "the", "7")]
