@@ -5,12 +5,13 @@ enough support and confidence are indexed by their rarest token, so a URL is tes
 the few rules that one of its tokens leads to. Everything runs in the JVM.
 """
 
+import math
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.llm.association_rules import TREE_DEPTH, RuleMiner, match_rules
 from placetally.llm.tables import unwrap
 from placetally.operators.joins import lookup_join, salted_join
 from placetally.operators.ranking import best_per_key
@@ -21,10 +22,6 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.001
 MIN_URLS = 2
 MIN_CONFIDENCE = 0.9
-# FP-growth lists every subset of a frequent combination, so a site whose URLs all share thirty
-# tokens would never finish. Candidates are mined from each URL's most suspicious tokens. Their
-# support and confidence are then counted, like all matching, on every token.
-MINED_TOKENS = 10
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -53,48 +50,28 @@ def mine_block_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     *,
-    mined_tokens: int = MINED_TOKENS,
+    tree_depth: int = TREE_DEPTH,
 ) -> DataFrame:
-    """The shortest combinations of ``tokens`` that predict ``blocked`` for a ``url``.
+    """All the shortest combinations of ``tokens`` that predict ``blocked`` for a ``url``.
 
     Each has its ``support``, its ``confidence`` and the ``token`` that indexes it. A URL counts
     once however often it is listed, as blocked if any row says so. Null URLs and labels teach
-    nothing, and without blocked URLs there are no rules.
+    nothing, and without blocked URLs there are no rules. Every token of a URL takes part:
+    ``tree_depth`` decides how its combinations are found, and never which.
     """
     urls = materialize(
-        labelled.dropna(subset=["url", "blocked"])
-        .groupBy("url")
-        .agg(F.max(F.col("blocked").cast("boolean")).alias("blocked"))
-        .withColumn("held", url_tokens(F.col("url")))
-    )
-    size = max(urls.count(), MIN_URLS)
-    min_support = max(min_support, MIN_URLS / size)
-    measures = [
-        (F.count_if("blocked") / size).alias("support"),
-        F.avg(F.col("blocked").cast("int")).alias("confidence"),
-    ]
-    uses = urls.select("url", "blocked", F.explode("held").alias("token"))
-    frequent = materialize(
-        uses.groupBy("token")
-        .agg(*measures, F.count("*").alias("urls"))
-        .where(F.col("support") >= min_support)
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets = (
-        lookup_join(uses, frequent, ["token"], "inner")
-        .groupBy("url", "blocked")
-        .agg(F.slice(ranked["token"], 1, mined_tokens).alias("items"))
-        .select(F.concat("items", label).alias("items"))
-    )
-    candidates = _confident_combinations(materialize(baskets), min_support * size, min_confidence)
-    shortest = _without_extensions(materialize(_indexed(candidates, frequent)))
-    return materialize(
-        _matches(urls, materialize(shortest))
-        .groupBy("token", "tokens")
-        .agg(*measures)
-        .where(F.col("confidence") >= min_confidence)
+        labelled.select("url", "blocked")
+        .dropna()
+        .groupBy(F.col("url").alias("key"))
+        .agg(F.max(F.col("blocked").cast("boolean")).alias("label"))
+        .withColumn("held", url_tokens(F.col("key")))
     )
+    size = max(urls.count(), 1)
+    min_urls = max(math.ceil(round(min_support * size, 6)), MIN_URLS)
+    rules = RuleMiner(min_urls, min_confidence, tree_depth).mine(urls)
+    blocked = F.col("positives")
+    measures = (blocked / size).alias("support"), (blocked / F.col("rows")).alias("confidence")
+    return materialize(rules.select("token", "tokens", *measures))
 
 
 def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame) -> DataFrame:
@@ -113,7 +90,7 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame)
     url = F.col("url")
     urls = rows.select(url).distinct()
     mined = best_per_key(
-        _matches(urls.withColumn("held", url_tokens(url)), block_rules),
+        match_rules(urls.withColumn("held", url_tokens(url)), block_rules),
         ["url"],
         [F.desc("confidence"), F.desc("support"), "tokens"],
     )
@@ -136,39 +113,6 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
-def _confident_combinations(baskets: DataFrame, min_urls: float, confidence: float) -> DataFrame:
-    size = baskets.count()
-    if size < min_urls:
-        return baskets.limit(0).select(F.col("items").alias("tokens"))
-    # Spark rounds the least count up, so a hair is taken off against floating-point error.
-    model = FPGrowth(minSupport=(min_urls - 1e-6) / size, minConfidence=confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BLOCK)
-    return rules.select(F.sort_array("antecedent").alias("tokens"))
-
-
-def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each rule under its rarest ``token``."""
-    entries = lookup_join(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    return best_per_key(entries, ["tokens"], ["urls", "token"]).select("token", "tokens")
-
-
-def _without_extensions(rules: DataFrame) -> DataFrame:
-    """Drop the rules that only add a token to another, which matches all that they match."""
-    tokens = F.col("tokens")
-    shortened = F.explode(F.transform(tokens, lambda token: F.array_remove(tokens, token)))
-    extensions = rules.select(tokens, shortened.alias("base")).join(
-        rules.select(tokens.alias("base")), "base", "left_semi"
-    )
-    return rules.join(extensions, "tokens", "left_anti")
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule whose tokens are all among those ``held``."""
-    probes = rows.withColumn("token", F.explode("held"))
-    candidates = lookup_join(probes, rules, ["token"], "inner")
-    return candidates.where(F.size(F.array_except("tokens", "held")) == 0)
-
-
 def _best_site_rule(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
     """The deciding ``rule`` and ``verdict`` of the URLs that any site rule fits."""
     rules = site_rules.select(_lower_ascii(F.col("host")), "path", "verdict")

@@ -94,6 +94,16 @@ def test_a_site_whose_urls_share_many_tokens_is_mined_in_bounded_time(table):
     assert set(rules) == {(1, 1.0)}
 
 
+def test_a_rule_is_found_among_the_least_suspicious_tokens_of_long_urls(table):
+    boilerplate = "/".join("".join(pair) for pair in itertools.product("abcdef", repeat=2))
+    rows = [(f"http://cheap.example/pills/{boilerplate}/{n}", True) for n in range(20)]
+    rows += [(f"http://news.example/{boilerplate}/{n}", False) for n in range(5)]
+    rows += [(f"http://cheap.example/{n}", False) for n in range(40)]
+    rows += [(f"http://news.example/pills/{n}", False) for n in range(40)]
+    rules = mine_block_rules(table(rows, LABELLED)).select("tokens", "confidence")
+    assert rows_of(rules) == [(["host:cheap", "path:pills"], 1.0)]
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(table):
     nothing = table([], LABELLED)
     rules = mine_block_rules(nothing)
