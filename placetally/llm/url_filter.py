@@ -39,7 +39,7 @@ def url_tokens(url: Column) -> Column:
     """The distinct words of host, path and query, as in ``host:casino``. Numbers are left out."""
 
     def words(part: str, number: int) -> Column:
-        found = F.regexp_extract_all(F.lower(_url_part(url, number)), F.lit(r"\p{L}+"), 0)
+        found = F.regexp_extract_all(_lower(_url_part(url, number)), F.lit(r"\p{L}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
@@ -105,6 +105,12 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame)
     )
 
 
+def _lower(text: Column) -> Column:
+    """Spark's ``lower``, sparing ASCII the Unicode tables that its first use must build."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, _lower_ascii(text)).otherwise(F.lower(text))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
