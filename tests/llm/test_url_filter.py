@@ -101,7 +101,10 @@ def test_a_rule_is_found_among_the_least_suspicious_tokens_of_long_urls(table):
     rows += [(f"http://cheap.example/{n}", False) for n in range(40)]
     rows += [(f"http://news.example/pills/{n}", False) for n in range(40)]
     rules = mine_block_rules(table(rows, LABELLED)).select("tokens", "confidence")
-    assert rows_of(rules) == [(["host:cheap", "path:pills"], 1.0)]
+    # Either word also meets each word of the boilerplate in blocked URLs only.
+    weak = ["host:cheap", "path:pills"]
+    pairs = [weak, *([token, f"path:{word}"] for token in weak for word in boilerplate.split("/"))]
+    assert rows_of(rules) == sorted((sorted(pair), 1.0) for pair in pairs)
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(table):
