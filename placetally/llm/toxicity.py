@@ -42,7 +42,8 @@ class ToxicityScorer:
         """Learn from the ``text`` of documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
         Of each class, whole documents are drawn at random until there are ``max_documents`` or
-        ``max_characters`` are reached. Null ids and labels teach nothing, repeated rows count once,
+        ``max_characters`` are reached. An id whose texts alone exceed that is never drawn, so a
+        class has under twice as many. Null ids and labels teach nothing, repeated rows count once,
         and an id with both labels is toxic. If a class has no example, nothing is ever predicted.
         """
         with scratch_scope(documents.sparkSession):
@@ -84,10 +85,12 @@ class ToxicityScorer:
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_characters: int
 ) -> DataFrame:
-    """The sampled ``label`` and ``text``. Only ids and lengths are shuffled to choose them."""
+    """The sampled ``label`` and ``text``. No text is shuffled to choose them."""
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    sizes = documents.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
-    labelled = materialize(sizes.where(F.col("size") > 0).join(known.dropna(), "doc_id"))
+    texts = documents.select("doc_id", F.xxhash64("text"), F.length("text").alias("size"))
+    sizes = texts.distinct().groupBy("doc_id").agg(F.sum("size").alias("size"))
+    fitting = sizes.where(F.col("size").between(1, max_characters))
+    labelled = materialize(fitting.join(known.dropna(), "doc_id"))
     chosen = []
     for label, available in labelled.groupBy("label").count().collect():
         of_class = labelled.where(F.col("label") == label)

@@ -73,6 +73,14 @@ def test_the_sample_is_bounded_per_class_and_holds_whole_texts(table):
     assert rows_of(sample.groupBy("label", F.length("text")).count()) == [(0, 10, 7), (1, 20, 5)]
 
 
+def test_an_id_with_very_many_texts_cannot_burst_the_sample(table):
+    catch_all = [(0, f"text {n}") for n in range(1_000)]
+    documents = table([*catch_all, *[(1, "repeated")] * 1_000, (2, "single")], DOCUMENTS)
+    labels = table([(n, 1) for n in range(3)], LABELS)
+    sample = labelled_sample(documents, labels, max_documents=7, max_characters=90)
+    assert rows_of(sample) == [(True, "repeated"), (True, "single")]
+
+
 def test_without_examples_nothing_is_called_toxic(table):
     untrained = ToxicityScorer.fit(table([], DOCUMENTS), table([], LABELS))
     assert rows_of(untrained.keep_ordinary(table([(1, "clod")], DOCUMENTS))) == [(1, "clod")]
