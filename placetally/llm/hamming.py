@@ -1,24 +1,18 @@
-"""SimHash fingerprints, and linking those that are close within cells of any size.
+"""SimHash fingerprints, and the groups that close ones form.
 
-The operators decide which cells a fingerprint belongs to. This module cuts crowded cells into
-tiles and finds the connected groups of each tile, without ever listing all of a group's pairs.
+The operators decide which cells a fingerprint belongs to, and ``cells`` cuts those into tiles. This
+module finds the connected groups of each tile, without ever listing all of a group's pairs.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, combinations, pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from placetally.llm.arrays import mix, offsets_of, ranges, row_sums, runs
-from placetally.llm.tasks import map_partitions, whole_groups
-from placetally.operators.joins import lookup_join
-from placetally.sources.folders import materialize
 
 BITS = 64
-TILE_ROWS = 16_384
 COPIES_PER_TASK = 2_000_000
 # Longer runs of candidates are explored by flooding, which skips what is already connected.
 LONG_RUN = 512
@@ -67,38 +61,6 @@ def spread_for_copying(rows: DataFrame, copies: int) -> DataFrame:
     return rows.repartition(copies // COPIES_PER_TASK + 1, "fingerprint")
 
 
-def map_tiles(
-    members: DataFrame,
-    work: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    tile_rows: int = TILE_ROWS,
-    weight: Column | int = 1,
-) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles; any two members of a ``cell`` share a ``tile``.
-
-    A cell with over ``tile_rows`` members is dealt into lots by the hash of its rows, and each
-    pair of lots is one tile. A member counts as ``weight`` rows. ``members`` is read twice.
-    """
-    crowded = (
-        members.groupBy("cell")
-        .agg(F.ceil(F.sum(F.lit(weight)) * 2 / tile_rows).alias("lots"))
-        .where(F.col("lots") > 2)
-    )
-    # Two lots make a single tile, which is the whole cell.
-    lots = F.coalesce("lots", F.lit(2))
-    lot = F.pmod(F.xxhash64(*members.columns), lots)
-    partner = (lot + F.col("step")) % lots
-    tile = F.xxhash64("cell", F.least(lot, partner), F.greatest(lot, partner))
-    tiles = (
-        lookup_join(members, materialize(crowded), ["cell"])
-        .withColumn("step", F.explode(F.sequence(F.lit(1), lots - 1)))
-        .select(tile.alias("tile"), *members.drop("cell").columns)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-    )
-    return map_partitions(tiles, lambda batches: map(work, whole_groups(batches, "tile")), schema)
-
-
 def close_groups(tiles: np.ndarray, fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each row, the first row of its tile that steps of at most ``max_bits`` lead to.
 

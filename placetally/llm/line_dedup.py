@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from placetally.functions.columns import constant
 from placetally.llm import arrays, hamming
+from placetally.llm.cells import TILE_ROWS, Cells, map_tiles
 from placetally.llm.edits import is_similar
-from placetally.llm.hamming import BITS, TILE_ROWS
+from placetally.llm.hamming import BITS
 from placetally.llm.tables import document_key, keyed_documents, unwrap
 from placetally.llm.tasks import Columns, map_slices, slices
 from placetally.llm.words import FoldedWords, to_strings
@@ -104,17 +105,6 @@ def _hash_lines(batch: pa.RecordBatch) -> Columns:
 
 def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
     """The forms with a close partner, in small ``cell``s such that any close pair shares one."""
-
-    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fingerprints = batch["fingerprint"].to_numpy()
-        roots = hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
-        linked = np.bincount(roots, minlength=len(roots))[roots] > 1
-        roots, fingerprints = roots[linked], fingerprints[linked]
-        # Named after its members, a group that several blocks find is verified only once.
-        names = np.zeros(len(linked), np.int64)
-        np.add.at(names, roots, arrays.mix(fingerprints).view(np.int64))
-        return pa.record_batch({"cell": names[roots], "fingerprint": fingerprints})
-
     prints = materialize(forms.groupBy("fingerprint").count())
     size = prints.count()
     masks = hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2))
@@ -124,13 +114,40 @@ def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
         .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
         .select(cell.alias("cell"), "fingerprint")
     )
-    close = hamming.map_tiles(blocks, find, "cell bigint, fingerprint bigint", tile_rows)
+    close = _close_groups(Cells.of(blocks, "fingerprint", tile_rows), max_bits)
     shared = prints.where(F.col("count") > 1).select("fingerprint", "fingerprint")
     places = forms.select("fingerprint", F.col("first").alias("place"))
     cells = materialize(close.union(shared).distinct())
     return lookup_join(places, cells, ["fingerprint"], "inner")
 
 
+def _close_groups(blocks: Cells, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` that is close to another of its block, with their group as ``cell``."""
+
+    def group(batch: pa.RecordBatch) -> np.ndarray:
+        fingerprints = batch["fingerprint"].to_numpy()
+        return hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
+
+    def name_groups(batch: pa.RecordBatch) -> pa.RecordBatch:
+        roots = group(batch)
+        linked = np.bincount(roots, minlength=len(roots))[roots] > 1
+        roots, fingerprints = roots[linked], batch["fingerprint"].to_numpy()[linked]
+        # Named after its members, a group that several blocks find is verified only once.
+        names = np.zeros(len(linked), np.int64)
+        np.add.at(names, roots, arrays.mix(fingerprints).view(np.int64))
+        return pa.record_batch({"cell": names[roots], "fingerprint": fingerprints})
+
+    def within_block(end: str) -> Column:
+        return F.struct("cell", F.col(end).alias("fingerprint")).alias(end)
+
+    close = map_tiles(blocks.ordinary, name_groups, "cell bigint, fingerprint bigint")
+    if blocks.crowded is None:
+        return close
+    links = blocks.crowded_links(group).select(within_block("node"), within_block("other"))
+    crowds = connected_components(links)
+    return close.union(crowds.select(F.xxhash64("component"), "node.fingerprint"))
+
+
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch each suspect's ``line``, splitting its document only once."""
     wanted = suspects.groupBy(_document_of("place").alias("doc")).agg(
@@ -150,7 +167,7 @@ def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
 def _verified_links(
     suspects: DataFrame, max_bits: int, min_similarity: float, tile_rows: int
 ) -> DataFrame:
-    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def verify(batch: pa.RecordBatch) -> np.ndarray:
         roots = np.arange(len(batch))
         fingerprints = batch["fingerprint"].to_numpy()
         lines = [
@@ -162,12 +179,10 @@ def _verified_links(
             tile = slice(start, start + size)
             accept = partial(_are_similar, lines[tile], min_similarity)
             roots[tile] = start + hamming.flood(fingerprints[tile], max_bits, accept)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        places = batch["place"]
-        return pa.record_batch({"node": places.take(linked), "other": places.take(roots[linked])})
+        return roots
 
     weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
-    return hamming.map_tiles(suspects, verify, f"node {PLACE}, other {PLACE}", tile_rows, weight)
+    return Cells.of(suspects, "place", tile_rows, weight).links(verify)
 
 
 def _are_similar(lines: list[str], min_similarity: float, a: int, b: int) -> bool:

@@ -23,7 +23,8 @@ from xxhash import xxh64_intdigest
 
 from placetally.functions.columns import constant
 from placetally.llm import arrays, hamming
-from placetally.llm.hamming import BITS, TILE_ROWS, mask_of
+from placetally.llm.cells import TILE_ROWS, Cells
+from placetally.llm.hamming import BITS, mask_of
 from placetally.llm.tables import DOCUMENT_KEY, document_key, keyed_documents, unwrap
 from placetally.llm.tasks import Columns, map_slices
 from placetally.operators.graph import connected_components
@@ -109,17 +110,16 @@ def link_fingerprints(rows: DataFrame, max_bits: int, tile_rows: int = TILE_ROWS
     if not 0 <= max_bits < BITS:
         raise ValueError(f"fingerprints can be 0 to {BITS - 1} bits apart, not {max_bits}")
 
-    def link(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def group(batch: pa.RecordBatch) -> np.ndarray:
         fingerprints = batch["fingerprint"].to_numpy()
         roots = hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
         # A close pair meets at many anchors; those that cover one of the two are enough.
         is_needed = np.zeros(len(roots), bool)
         is_needed[roots[batch["covered"].to_numpy(zero_copy_only=False)]] = True
-        linked = is_needed[roots] & (roots != np.arange(len(roots)))
-        return pa.record_batch({"node": fingerprints[linked], "other": fingerprints[roots[linked]]})
+        return np.where(is_needed[roots], roots, np.arange(len(roots)))
 
     visitors = _at_anchors(materialize(rows.select("fingerprint").distinct()), max_bits, tile_rows)
-    return hamming.map_tiles(visitors, link, "node bigint, other bigint", tile_rows)
+    return Cells.of(visitors, "fingerprint", tile_rows).links(group)
 
 
 def fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
