@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
