@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.llm.casing import lower_ascii
 from placetally.llm.tables import document_key
 
 CONTEXT_CHARS = 60
@@ -90,4 +91,4 @@ def shape_features() -> dict[str, Column]:
 def words_of(text: Column) -> Column:
     """The lower-case words of code or prose, split at case changes as well."""
     words = F.regexp_extract_all(text, F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 0)
-    return F.transform(words, lambda word: F.lower(word))
+    return F.transform(words, lower_ascii)

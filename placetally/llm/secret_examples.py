@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.llm.casing import capitalised, upper_ascii
 from placetally.llm.secret_candidates import find_candidates
 from placetally.sources.folders import materialize
 
@@ -61,9 +62,9 @@ def starter_findings(
             [
                 dice.cased(F.array_join(parts, "_")),
                 F.array_join(parts, "-"),
-                F.array_join(F.transform(parts, lambda part: F.initcap(part)), ""),
-                F.concat(F.lit("${"), F.upper(F.array_join(parts, "_")), F.lit("}")),
-                F.concat(dice.word(), F.initcap(dice.word()), F.initcap(dice.word())),
+                F.array_join(F.transform(parts, capitalised), ""),
+                F.concat(F.lit("${"), upper_ascii(F.array_join(parts, "_")), F.lit("}")),
+                F.concat(dice.word(), capitalised(dice.word()), capitalised(dice.word())),
             ]
         ),
         dice.pick(["", "", "", "2", "_v1", "123"]),
@@ -126,7 +127,7 @@ class _Dice:
         return F.array(*map(F.lit, options))[self.roll(len(options))]
 
     def cased(self, text: Column) -> Column:
-        return F.when(self.roll(4) == 0, F.upper(text)).otherwise(text)
+        return F.when(self.roll(4) == 0, upper_ascii(text)).otherwise(text)
 
     def letters(self, alphabet: str | None, length: Column) -> Column:
         """Up to 64 random characters of an alphabet; by default, that of Base64."""

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.llm.casing import lower
 from placetally.llm.secret_candidates import find_candidates, shape_features, words_of
 from placetally.llm.secret_examples import CODE_WORDS, starter_findings
 from placetally.llm.tables import document_key, draw, unwrap
@@ -54,7 +55,7 @@ class SecretScanner:
         sample = draw(
             labelled.withColumn("key", F.xxhash64("*")), "key", max_findings, sum(sizes.values())
         )
-        known = dictionary.select(F.lower("word").alias("word")).union(
+        known = dictionary.select(lower(F.col("word")).alias("word")).union(
             findings.sparkSession.range(1).select(F.explode(F.lit(CODE_WORDS)))
         )
         parts = known.distinct().select(F.lit("part").alias("role"), "word", F.length("word"))

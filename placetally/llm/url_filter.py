@@ -6,12 +6,12 @@ the few rules that one of its tokens leads to. Everything runs in the JVM.
 """
 
 import math
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm.association_rules import TREE_DEPTH, RuleMiner, match_rules
+from placetally.llm.casing import lower, lower_ascii
 from placetally.llm.tables import unwrap
 from placetally.operators.joins import lookup_join, salted_join
 from placetally.operators.ranking import best_per_key
@@ -28,7 +28,7 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return _lower_ascii(_url_part(url, 1))
+    return lower_ascii(_url_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -39,7 +39,7 @@ def url_tokens(url: Column) -> Column:
     """The distinct words of host, path and query, as in ``host:casino``. Numbers are left out."""
 
     def words(part: str, number: int) -> Column:
-        found = F.regexp_extract_all(_lower(_url_part(url, number)), F.lit(r"\p{L}+"), 0)
+        found = F.regexp_extract_all(lower(_url_part(url, number)), F.lit(r"\p{L}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
@@ -105,23 +105,13 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame)
     )
 
 
-def _lower(text: Column) -> Column:
-    """Spark's ``lower``, sparing ASCII the Unicode tables that its first use must build."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, _lower_ascii(text)).otherwise(F.lower(text))
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
 def _best_site_rule(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
     """The deciding ``rule`` and ``verdict`` of the URLs that any site rule fits."""
-    rules = site_rules.select(_lower_ascii(F.col("host")), "path", "verdict")
+    rules = site_rules.select(lower_ascii(F.col("host")), "path", "verdict")
     rules = materialize(rules.toDF("site", "prefix", "verdict").dropna())
     deepest = rules.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
     sites = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
