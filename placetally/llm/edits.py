@@ -1,6 +1,64 @@
-"""Edit similarity of two strings, by code points."""
+"""Edit similarity of strings, by code points."""
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+
+from placetally.llm.arrays import offsets_of, owners, ranges, runs
+from placetally.llm.hamming import merge_groups
+
+CHARACTERS_AT_ONCE = 2_000_000
+# Fewer pairs than this are compared faster one by one.
+MIN_PAIRS_AT_ONCE = 32
+_WORD = 64
+_LETTERS = 256
+
+
+def similar_groups(tiles: np.ndarray, lines: Sequence[str], min_similarity: float) -> np.ndarray:
+    """For each line, the first of its tile that steps between similar lines lead to.
+
+    A tile's lines are adjacent. Those already known to be connected are not compared.
+    """
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    allowed = ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
+    roots = np.arange(len(lines))
+    for pairs in _pairs_by_length(tiles, lengths, allowed):
+        pairs, is_exact = pairs[:, roots[pairs[0]] != roots[pairs[1]]], False
+        if pairs.shape[1] >= MIN_PAIRS_AT_ONCE:
+            within, is_exact = _maybe_within(lines, pairs, allowed[pairs[0]])
+            pairs = pairs[:, within]
+        if is_exact:
+            roots = merge_groups(roots, *pairs)
+            continue
+        for a, b in pairs.T.tolist():
+            if roots[a] != roots[b] and is_similar(lines[a], lines[b], min_similarity):
+                low, high = sorted((roots[a], roots[b]))
+                roots[roots == high] = low
+    return roots
+
+
+def _pairs_by_length(
+    tiles: np.ndarray, lengths: np.ndarray, allowed: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Each line with all of its tile that are up to ``allowed`` shorter, in bounded batches.
+
+    The nearest in length come first, which connects near copies before most of their pairs are due.
+    """
+    keys = owners(runs(tiles)[1]) << 32 | lengths
+    order = np.argsort(keys)
+    turns = np.argsort(lengths[order], kind="stable")
+    rows = order[turns]
+    partners = turns - np.searchsorted(keys[order], (keys - allowed)[rows])
+    words = lengths[rows] // _WORD + 1
+    for near, far in pairwise([0, 1, 6, partners.max(initial=6)]):
+        counts = partners.clip(near, far) - near
+        loads = offsets_of(counts * words * _WORD)[:-1] // CHARACTERS_AT_ONCE
+        for start, size in zip(*runs(loads + np.log2(words).astype(np.int64))):
+            part = slice(start, start + size)
+            shorter = order[ranges(turns[part] - near - counts[part], counts[part])]
+            yield np.stack([np.repeat(rows[part], counts[part]), shorter])
 
 
 def is_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -29,6 +87,68 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
+def _maybe_within(
+    lines: Sequence[str], pairs: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Which pairs of a longer and a shorter line may be at most ``allowed`` edits apart.
+
+    This is Myers's algorithm on all pairs at once, 64 rows at a time, in the band that so many
+    edits can reach. The second result says whether the answer is exact. In a huge alphabet some
+    letters are taken for alike, which only lowers a distance, so no pair is lost.
+    """
+    used, numbers = np.unique(pairs, return_inverse=True)
+    longer, shorter = numbers.reshape(2, -1)
+    lengths = np.array([len(lines[at]) for at in used])
+    width = -(-lengths.max() // _WORD) * _WORD
+    # A common ending leaves the distance as it is, so all lines can be padded to one width.
+    padded = "".join(lines[at].ljust(width, "\0") for at in used).encode("utf-32-le")
+    points = np.frombuffer(padded, np.uint32)
+    ranks = np.cumsum(np.bincount(points) > 0)
+    alphabet = min(ranks[-1], _LETTERS)
+    letters = (ranks % alphabet).astype(np.uint8).take(points).reshape(len(used), -1).T.copy()
+    surplus = lengths[longer] - lengths[shorter]
+    behind, ahead = (allowed + surplus).max() // 2 + 1, (allowed - surplus).max() // 2 + 1
+    one, last = np.uint64(1), np.uint64(_WORD - 1)
+    bits = one << np.arange(_WORD, dtype=np.uint64)
+
+    # The last row of the distance table: its value at column ``left``, and its steps from there.
+    alive, left = np.arange(len(allowed)), 0
+    corner, steps = np.zeros(len(alive), np.int64), np.zeros((0, len(alive)), np.int8)
+    for top in range(0, width, _WORD):
+        passed = max(top - behind, 0) - left
+        left, right = left + passed, min(top + _WORD + ahead, width)
+        corner = corner + steps[:passed].sum(axis=0) + _WORD
+        fresh = np.ones((right - left - len(steps) + passed, len(alive)), np.int8)
+        steps = np.concatenate([steps[passed:], fresh])
+        ups, downs = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
+
+        patterns, slots = np.unique(longer[alive], return_inverse=True)
+        slots, starts = slots * alphabet, np.arange(len(patterns)) * alphabet
+        positions = np.zeros(len(patterns) * alphabet, np.uint64)
+        for bit, row in zip(bits, letters[top:]):
+            positions[starts + row[patterns]] |= bit
+        falls = np.zeros(len(alive), np.uint64)
+        rises = ~falls
+        for column, up, down in zip(letters[left:right].take(shorter[alive], axis=1), ups, downs):
+            matches = positions.take(slots + column) | down
+            same_as_diagonal = (((matches & rises) + rises) ^ rises) | matches | falls
+            rising, falling = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
+            rises_across = rising << one | up
+            rises = falling << one | down | ~(same_as_diagonal | rises_across)
+            falls = rises_across & same_as_diagonal
+            np.right_shift(rising, last, out=up)
+            np.right_shift(falling, last, out=down)
+        steps = ups.astype(np.int8) - downs.astype(np.int8)
+
+        # Distances never fall along the diagonal that ends in the result.
+        on_the_way = np.arange(left, right)[:, None] < top + _WORD - surplus[alive]
+        within = corner + (steps * on_the_way).sum(axis=0) <= allowed[alive]
+        alive, corner, steps = alive[within], corner[within], steps.compress(within, axis=1)
+        if not len(alive):
+            break
+    return alive, alphabet == ranks[-1]
+
+
 def _cost_by_words(a: str, b: str) -> int:
     """A quick upper bound of the distance: keep the words that line up, and retype the others."""
     left, right = a.split(" "), b.split(" ")

@@ -74,30 +74,34 @@ def close_groups(tiles: np.ndarray, fingerprints: np.ndarray, max_bits: int) ->
         keys = mix(fingerprints & mask) ^ tiles.view(np.uint64)
         order = np.argsort(keys)
         left, right = _links_within_runs(fingerprints[order], *runs(keys[order]), max_bits)
-        roots = _merge(roots, order[left], order[right])
+        roots = merge_groups(roots, order[left], order[right])
     return roots
 
 
-def flood(
-    fingerprints: np.ndarray, max_bits: int, accept: Callable[[int, int], bool] | None = None
-) -> np.ndarray:
-    """For each row, the first that it is connected to by close pairs which ``accept`` allows.
+def flood(fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each row, the first that steps of at most ``max_bits`` lead to."""
+    fingerprints = fingerprints.view(np.uint64)
+
+    def close(row: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(fingerprints[others] ^ fingerprints[row])
+        return np.flatnonzero(differing <= max_bits)
+
+    return flood_by(len(fingerprints), close)
+
+
+def flood_by(size: int, linked: Callable[[int, np.ndarray], Sequence[int]]) -> np.ndarray:
+    """For each row, the first it is connected to. ``linked`` finds a row's partners among others.
 
     A row is compared only with rows not reached yet, so a dense group costs a few passes.
     """
-    fingerprints = fingerprints.view(np.uint64)
-    roots = np.arange(len(fingerprints))
+    roots = np.arange(size)
     waiting, frontier = roots.copy(), []
     while len(waiting):
         if frontier:
             row = frontier.pop()
         else:
             row, waiting = waiting[0], waiting[1:]
-        close = np.flatnonzero(
-            np.bitwise_count(fingerprints[waiting] ^ fingerprints[row]) <= max_bits
-        )
-        if accept:
-            close = [at for at in close if accept(row, waiting[at])]
+        close = linked(row, waiting)
         if len(close):
             roots[waiting[close]] = roots[row]
             frontier.extend(waiting[close])
@@ -127,7 +131,7 @@ def _links_within_runs(
     return tuple(map(np.concatenate, zip(*links)))
 
 
-def _merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find for many links at once; every row ends up pointing at its group's first."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

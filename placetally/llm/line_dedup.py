@@ -1,12 +1,12 @@
 """Removing lines that repeat across the corpus, exactly or nearly.
 
 Lines are normalised, and equal ones are reduced to one form first, so boilerplate costs nothing
-more. Forms are joined on pigeonhole blocks of their SimHash. Only the few with a close partner
-have their text fetched and their edit similarity verified. Each connected group keeps its first
-occurrence.
+more. Forms are joined on pigeonhole blocks of their SimHash and, since a few edits can move that
+far, on the passages they share. Only those with a partner have their text fetched, and then edit
+similarity alone decides. Each connected group keeps its first occurrence.
 """
 
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.columns import constant
-from placetally.llm import arrays, hamming
-from placetally.llm.cells import TILE_ROWS, Cells, map_tiles
-from placetally.llm.edits import is_similar
+from placetally.llm import arrays, hamming, passages
+from placetally.llm.cells import TILE_ROWS, Cells, Grouping, map_tiles
+from placetally.llm.edits import similar_groups
 from placetally.llm.hamming import BITS
 from placetally.llm.tables import document_key, keyed_documents, unwrap
 from placetally.llm.tasks import Columns, map_slices, slices
 from placetally.llm.words import FoldedWords, to_strings
 from placetally.operators.graph import connected_components
 from placetally.operators.joins import lookup_join
-from placetally.sources.folders import materialize
+from placetally.operators.rows import union_all
+from placetally.sources.folders import discard, materialize
 
 MAX_BITS = 6
 MIN_SIMILARITY = 0.8
@@ -32,6 +33,10 @@ BYTES_PER_TILE_ROW = 4_096
 # Where a line stands: the two fields of its document's key, and its number from 0.
 PLACE = "struct<id: bigint, content: bigint, line: int>"
 FORM = ["digest", "fingerprint"]
+ENTRIES = "array<struct<sketch: binary, anchors: array<int>>>"
+# Many anchors are searched a share at a time, so that only a share's shuffle is ever on disk.
+ANCHORS_PER_PASS = 4_000_000
+MAX_PASSES = 4
 
 
 def remove_repeated_lines(
@@ -45,9 +50,11 @@ def remove_repeated_lines(
     """The documents with repeated lines cut from ``text``, and those lines' numbers from 0.
 
     Lines are compared in lower case, without punctuation and with all digits alike. Two are linked
-    if the SimHashes of their sets of words differ in at most ``max_bits`` and their edit similarity
-    is at least ``min_similarity``. Of each connected group, the line that stays is the first of
-    the document with the smallest id, null ids last. The others are ``listed_in`` a column, if any.
+    if their edit similarity is at least ``min_similarity``. They are compared if the SimHashes of
+    their sets of words differ in at most ``max_bits``, or if they share ``passages``; a copy with
+    an edit every few characters throughout can escape both searches. Of each connected group, the
+    line that stays is the first of the document with the smallest id, null ids last. The others
+    are ``listed_in`` a column, if any.
 
     Lines without a letter or digit always stay. Null and empty texts pass unchanged, a text that
     loses every line becomes empty, and lines of any length are compared whole. Rows equal in id and
@@ -57,16 +64,26 @@ def remove_repeated_lines(
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
-    lines = materialize(
-        map_slices(texts, "text", _hash_lines, f"place {PLACE}, fingerprint bigint, digest bigint")
+    schema = f"place {PLACE}, fingerprint bigint, digest bigint, entries {ENTRIES}"
+    hashed = materialize(
+        map_slices(texts, "text", lambda batch: _hash_lines(batch, min_similarity), schema)
     )
+    lines = materialize(hashed.drop("entries"))
+    entries = materialize(hashed.select("fingerprint", F.inline("entries")).distinct())
+    discard(hashed)
     forms = materialize(
         lines.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("uses"))
     )
     repeated = materialize(forms.where(F.col("uses") > 1))
-    suspects = _with_text(_suspects(forms, max_bits, tile_rows), documents)
-    links = _verified_links(materialize(suspects), max_bits, min_similarity, tile_rows)
+    cells = [_simhash_cells(forms, max_bits, tile_rows), *_passage_cells(entries, tile_rows)]
+    discard(entries)
+    places = forms.select("fingerprint", F.col("first").alias("place"))
+    members = materialize(union_all(*cells).distinct())
+    wanted = lookup_join(places, members, ["fingerprint"], "inner")
+    suspects = materialize(_with_text(wanted, documents))
+    links = _verified_links(suspects, min_similarity, tile_rows)
     near_repeats = connected_components(links).where(F.col("node") != F.col("component"))
+    discard(suspects)
     removals = (
         lookup_join(lines, repeated, FORM, "inner")
         .where(F.col("place") != F.col("first"))
@@ -92,7 +109,7 @@ def fingerprint_lines(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
     return fingerprints, arrays.row_sums(in_order, words.counts).view(np.int64)
 
 
-def _hash_lines(batch: pa.RecordBatch) -> Columns:
+def _hash_lines(batch: pa.RecordBatch, min_similarity: float) -> Columns:
     by_document = [text.split("\n") for text in to_strings(batch["text"])]
     counts = np.fromiter(map(len, by_document), np.int64)
     words = FoldedWords.split([line for lines in by_document for line in lines])
@@ -100,11 +117,25 @@ def _hash_lines(batch: pa.RecordBatch) -> Columns:
     keys = batch["doc"].take(arrays.owners(counts)[filled]).flatten()
     numbers = arrays.ranges(0, counts)[filled].astype(np.int32)
     places = pa.StructArray.from_arrays([*keys, numbers], ["id", "content", "line"])
-    return places, *(column[filled] for column in fingerprint_lines(words))
+    entries = _entries([line for line in words.texts() if line], min_similarity)
+    return places, *(column[filled] for column in fingerprint_lines(words)), entries
+
+
+def _entries(lines: list[str], min_similarity: float) -> pa.ListArray:
+    rows, sketches, counts, anchors = passages.describe(lines, min_similarity)
+    packed = arrays.to_bytes(sketches.ravel(), np.full(len(rows), passages.SKETCH_BYTES))
+    fields = [packed, arrays.to_lists(anchors, counts)]
+    entries = pa.StructArray.from_arrays(fields, ["sketch", "anchors"]).take(np.argsort(rows))
+    return arrays.to_lists(entries, np.bincount(rows, minlength=len(lines)))
 
 
-def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
-    """The forms with a close partner, in small ``cell``s such that any close pair shares one."""
+def _simhash_cells(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+    """Each ``fingerprint`` with a close partner, in small ``cell``s. Any close pair shares one."""
+
+    def group(batch: pa.RecordBatch) -> np.ndarray:
+        fingerprints = batch["fingerprint"].to_numpy()
+        return hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
+
     prints = materialize(forms.groupBy("fingerprint").count())
     size = prints.count()
     masks = hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2))
@@ -114,19 +145,31 @@ def _suspects(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
         .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
         .select(cell.alias("cell"), "fingerprint")
     )
-    close = _close_groups(Cells.of(blocks, "fingerprint", tile_rows), max_bits)
-    shared = prints.where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    places = forms.select("fingerprint", F.col("first").alias("place"))
-    cells = materialize(close.union(shared).distinct())
-    return lookup_join(places, cells, ["fingerprint"], "inner")
+    close = _close_groups(Cells.of(blocks, "fingerprint", tile_rows), group)
+    return close.union(prints.where(F.col("count") > 1).select("fingerprint", "fingerprint"))
 
 
-def _close_groups(blocks: Cells, max_bits: int) -> DataFrame:
-    """Each ``fingerprint`` that is close to another of its block, with their group as ``cell``."""
+def _passage_cells(entries: DataFrame, tile_rows: int) -> list[DataFrame]:
+    """Likewise for the lines that have an anchor in common and alike sketches."""
 
     def group(batch: pa.RecordBatch) -> np.ndarray:
-        fingerprints = batch["fingerprint"].to_numpy()
-        return hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
+        sketches = arrays.from_bytes(batch["sketch"], np.uint8)[0]
+        sketches = sketches.reshape(-1, passages.SKETCH_BYTES)
+        tiles = arrays.owners(arrays.runs(batch["tile"].to_numpy())[1])
+        return passages.alike_groups((tiles << 32) + batch["anchor"].to_numpy(), sketches)
+
+    size = entries.count() * passages.ANCHORS
+    passes = min(math.ceil(size / ANCHORS_PER_PASS), MAX_PASSES)
+    cell = F.pmod(F.xxhash64("anchor"), F.lit(2 * size // tile_rows + 1))
+    filed = entries.select("fingerprint", "sketch", F.explode("anchors").alias("anchor"))
+    filed = filed.withColumn("cell", cell)
+    shares = (filed.where(F.col("cell") % passes == at) for at in range(passes))
+    blocks = (Cells.of(share, "fingerprint", tile_rows) for share in shares)
+    return [materialize(_close_groups(share, group)) for share in blocks]
+
+
+def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
+    """Each ``fingerprint`` that is close to another of its block, with their group as ``cell``."""
 
     def name_groups(batch: pa.RecordBatch) -> pa.RecordBatch:
         roots = group(batch)
@@ -151,7 +194,7 @@ def _close_groups(blocks: Cells, max_bits: int) -> DataFrame:
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch each suspect's ``line``, splitting its document only once."""
     wanted = suspects.groupBy(_document_of("place").alias("doc")).agg(
-        F.collect_list(F.struct("cell", "fingerprint", "place")).alias("wanted")
+        F.collect_list(F.struct("cell", "place")).alias("wanted")
     )
     fetched = F.transform(
         "wanted", lambda suspect: suspect.withField("line", F.col("lines")[suspect.place.line])
@@ -164,31 +207,19 @@ def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _verified_links(
-    suspects: DataFrame, max_bits: int, min_similarity: float, tile_rows: int
-) -> DataFrame:
+def _verified_links(suspects: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> np.ndarray:
-        roots = np.arange(len(batch))
-        fingerprints = batch["fingerprint"].to_numpy()
         lines = [
             line
             for part in slices([batch], "line")
             for line in FoldedWords.split(to_strings(part["line"])).texts()
         ]
-        for start, size in zip(*arrays.runs(batch["tile"].to_numpy())):
-            tile = slice(start, start + size)
-            accept = partial(_are_similar, lines[tile], min_similarity)
-            roots[tile] = start + hamming.flood(fingerprints[tile], max_bits, accept)
-        return roots
+        return similar_groups(batch["tile"].to_numpy(), lines, min_similarity)
 
     weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
     return Cells.of(suspects, "place", tile_rows, weight).links(verify)
 
 
-def _are_similar(lines: list[str], min_similarity: float, a: int, b: int) -> bool:
-    return is_similar(lines[a], lines[b], min_similarity)
-
-
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

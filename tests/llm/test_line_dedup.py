@@ -3,12 +3,13 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from placetally.llm.edits import edit_distance, is_similar
+from placetally.llm.edits import edit_distance, is_similar, similar_groups
 from placetally.llm.hamming import pigeonhole_masks
 from placetally.llm.line_dedup import MAX_BITS, fingerprint_lines, remove_repeated_lines
 from placetally.llm.words import FoldedWords
@@ -51,13 +52,10 @@ def test_removed_lines_equal_brute_force_even_in_crowded_cells(table):
     chance.shuffle(lines)
     rows = [(n, "\n".join(lines[5 * n :][:5])) for n in range(60)]
 
-    words = FoldedWords.split(lines)
-    prints, texts = fingerprint_lines(words)[0], words.texts()
+    texts = FoldedWords.split(lines).texts()
 
     def linked(a, b):
-        allowed = 0.2 * max(len(texts[a]), len(texts[b]))
-        is_close = bits_apart(prints[a], prints[b]) <= MAX_BITS
-        return is_close and edit_distance(texts[a], texts[b]) <= allowed
+        return edit_distance(texts[a], texts[b]) <= 0.2 * max(len(texts[a]), len(texts[b]))
 
     kept = set(first_of_groups(len(lines), linked))
     assert 40 <= len(kept) < 55
@@ -71,6 +69,46 @@ def test_removed_lines_equal_brute_force_even_in_crowded_cells(table):
     ]
 
 
+def mistyped(chance, line, edits):
+    # The typing errors are made up for the test.
+    for _ in range(edits):
+        at = chance.randrange(len(line))
+        line = line[:at] + chance.choice(["", "x", f"q{line[at]}"]) + line[at + 1 :]
+    return line
+
+
+def test_similar_lines_go_however_far_apart_their_simhashes_are(table):
+    chance = random.Random(17)
+    originals = [prose(chance, words) for words in (2, 3, 5, 10, 20, 40, 80) * 4]
+    lines = originals + [mistyped(chance, line, len(line) // 20 + 1) for line in originals]
+    for line in originals:
+        for _ in range(line.count(" ") // 6 + 1):
+            line = with_changed_word(chance, line)
+        lines.append(line)
+
+    words = FoldedWords.split(lines)
+    prints, texts = fingerprint_lines(words)[0], words.texts()
+    firsts = first_of_groups(len(lines), lambda a, b: is_similar(texts[a], texts[b], 0.8))
+    assert sum(bits_apart(a, b) > MAX_BITS for a, b in zip(prints, prints[firsts])) > 30
+    assert rows_of(remove_repeated_lines(table(list(enumerate(lines)), DOCUMENTS))) == [
+        (n, line, []) if firsts[n] == n else (n, "", [0]) for n, line in enumerate(lines)
+    ]
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("words", [3, 11, 30, 70])
+def test_comparing_many_lines_at_once_equals_comparing_each_pair(words, similarity):
+    chance = random.Random(words)
+    lines = []
+    for original in (prose(chance, words) for _ in range(40)):
+        limit = int((1 - similarity) * len(original))
+        cut = limit + chance.randrange(2)
+        lines += [original, original[cut:], mistyped(chance, original, limit + chance.randrange(3))]
+    firsts = first_of_groups(120, lambda a, b: is_similar(lines[a], lines[b], similarity))
+    found = similar_groups(np.repeat([7, 9], 120), lines * 2, similarity)
+    assert found.tolist() == firsts + [120 + first for first in firsts]
+
+
 def test_odd_rows_worked_by_hand(table):
     long_line = prose(random.Random(11), 20_000)
     cases = [
