@@ -8,9 +8,6 @@ from placetally.llm.arrays import offsets_of, owners, ranges, runs
 
 K1 = 1.2
 B = 0.75
-# Terms are 32-bit hashes. Their document frequencies are counted by this many leading bits, which
-# fixes the size of the table that every shard needs.
-FREQUENCY_BITS = 18
 # Terms in over this share of a shard's documents are scored by a dense product, not by lists.
 DENSE_SHARE = 0.05
 
@@ -30,23 +27,24 @@ class Postings:
         pairs = pairs[starts]
         return cls(pairs >> 32, pairs.astype(np.uint32), counts)
 
-    @property
-    def buckets(self) -> np.ndarray:
-        return self.terms >> (32 - FREQUENCY_BITS)
-
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The inverse document frequency of each bucket of terms, and the mean document length."""
+    """The size of the corpus, and how many of its documents hold each of the sorted ``terms``.
+
+    A term that occurs in no other shard need not be listed.
+    """
 
-    idf: np.ndarray
+    terms: np.ndarray
+    frequencies: np.ndarray
+    documents: int
     mean_length: float
 
-    @classmethod
-    def of(cls, frequencies: np.ndarray, documents: int, total_length: int) -> "CorpusStatistics":
-        holding = np.minimum(frequencies, documents)
-        idf = np.log1p((documents - holding + 0.5) / (holding + 0.5))
-        return cls(idf.astype(np.float32), total_length / max(documents, 1))
+    def idf(self, shard_terms: np.ndarray, shard_frequencies: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of all a shard's distinct terms, given in order."""
+        holding = shard_frequencies.copy()
+        holding[np.searchsorted(shard_terms, self.terms)] = self.frequencies
+        return np.log1p((self.documents - holding + 0.5) / (holding + 0.5))
 
 
 class ShardIndex:
@@ -56,15 +54,15 @@ class ShardIndex:
         self._size = len(lengths)
         damping = K1 * (1 - B + B * lengths / corpus.mean_length)
         saturation = postings.counts * (K1 + 1) / (postings.counts + damping[postings.documents])
-        weights = corpus.idf[postings.buckets] * saturation
 
         # Sorting terms with their positions attached is several times faster than an argsort.
-        positions = np.arange(len(weights))
+        positions = np.arange(len(saturation))
         by_term = np.sort(postings.terms.astype(np.int64) << 31 | positions) & (2**31 - 1)
-        self._documents, self._weights = postings.documents[by_term], weights[by_term]
         starts, sizes = runs(postings.terms[by_term])
         list_of = np.empty_like(positions)
         list_of[by_term] = owners(sizes)
+        weights = corpus.idf(postings.terms[by_term[starts]], sizes)[list_of] * saturation
+        self._documents, self._weights = postings.documents[by_term], weights[by_term]
 
         is_dense = sizes > max(DENSE_SHARE * self._size, 1)
         dense = np.flatnonzero(is_dense[list_of])

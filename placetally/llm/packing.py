@@ -14,20 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placetally.llm import arrays
-from placetally.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, Postings, ShardIndex
-from placetally.llm.tasks import (
-    Batches,
-    Columns,
-    map_partitions,
-    map_slices,
-    release_memory,
-    slices,
-)
+from placetally.llm.bm25 import CorpusStatistics, Postings, ShardIndex
+from placetally.llm.tasks import Columns, map_slices, release_memory
 from placetally.llm.token_encoder import TokenEncoder
 from placetally.llm.vocabularies import read_vocabulary
 from placetally.llm.words import MEMO_SLICE_BYTES
@@ -67,16 +60,18 @@ def pack_documents(
     lexicon = Lexicon.of(definition, end_id)
     encoded = materialize(_encode(documents, TokenEncoder(definition), lexicon, end_id))
     size, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
-    statistics = CorpusStatistics.of(_document_frequencies(encoded, lexicon), size, tokens)
-    shared = documents.sparkSession.sparkContext.broadcast(statistics)
+    sharded = _deal_into_shards(encoded, tokens, window * windows_per_shard)
+    frequencies = materialize(_document_frequencies(sharded, lexicon))
 
-    def pack(shard: pa.Table) -> pa.Table:
-        pieces = _pack_shard(shard, lexicon, shared.value, window)
+    def pack(shard: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("term")
+        terms, holding = (shared[name].to_numpy() for name in ("term", "documents"))
+        statistics = CorpusStatistics(terms, holding, size, tokens / size)
+        pieces = _pack_shard(shard, lexicon, statistics, window)
         release_memory()
         return pieces
 
-    sharded = _deal_into_shards(encoded, tokens, window * windows_per_shard)
-    return sharded.groupBy("shard").applyInArrow(pack, PIECES)
+    return sharded.groupBy("shard").cogroup(frequencies.groupBy("shard")).applyInArrow(pack, PIECES)
 
 
 @dataclass(frozen=True)
@@ -143,18 +138,22 @@ def _encode(
     return encoded.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _document_frequencies(encoded: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        totals = np.zeros(2**FREQUENCY_BITS, np.int64)
-        for part in slices(batches, "ids"):
-            postings = lexicon.postings(*arrays.from_bytes(part["ids"], lexicon.id_type))
-            np.add.at(totals, postings.buckets, 1)
-        buckets = np.flatnonzero(totals)
-        yield pa.record_batch({"bucket": buckets, "documents": totals[buckets]})
+def _document_frequencies(sharded: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """How many ``documents`` in all hold each ``term`` that a ``shard`` shares with another."""
 
-    partial_counts = map_partitions(encoded.select("ids"), count, "bucket bigint, documents bigint")
-    buckets, documents = partial_counts.groupBy("bucket").sum("documents").toArrow().columns
-    return np.bincount(buckets.to_numpy(), documents.to_numpy(), 2**FREQUENCY_BITS)
+    def count(shard: pa.Table) -> pa.Table:
+        ids, lengths = arrays.from_bytes(shard["ids"].combine_chunks(), lexicon.id_type)
+        terms, here = np.unique(lexicon.postings(ids, lengths).terms, return_counts=True)
+        release_memory()
+        number = np.full(len(terms), shard["shard"][0].as_py())
+        return pa.table({"shard": number, "term": terms.astype(np.int64), "here": here})
+
+    counts = sharded.groupBy("shard").applyInArrow(count, "shard bigint, term bigint, here bigint")
+    return (
+        counts.withColumn("documents", F.sum("here").over(Window.partitionBy("term")))
+        .where(F.col("documents") > F.col("here"))
+        .drop("here")
+    )
 
 
 def _deal_into_shards(encoded: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:

@@ -57,11 +57,10 @@ def test_plain_words_of_every_letter_and_mark_get_the_tokenizers_ids():
 
 def test_the_index_gives_textbook_scores():
     chance = random.Random(6)
-    shift = 32 - bm25.FREQUENCY_BITS
     documents = [[int(chance.paretovariate(0.5)) % 999 for _ in range(n + 1)] for n in range(80)]
     lengths = np.array([len(terms) for terms in documents])
-    postings = bm25.Postings.count(np.concatenate(documents).astype(np.uint32) << shift, lengths)
-    corpus = bm25.CorpusStatistics.of(np.bincount(postings.buckets), 80, lengths.sum())
+    postings = bm25.Postings.count(np.concatenate(documents).astype(np.uint32), lengths)
+    corpus = bm25.CorpusStatistics(*np.unique_counts(postings.terms), 80, lengths.mean())
 
     def weight(term, terms):
         holding, count = sum(term in other for other in documents), terms.count(term)
@@ -74,6 +73,26 @@ def test_the_index_gives_textbook_scores():
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_scores_use_each_words_own_frequency_in_all_shards(table):
+    chance = random.Random(18)
+    words = [token[:-4] for token in sorted(TOKENIZER.get_vocab()) if token.endswith("</w>")]
+    words = [word for word in words if word.isascii() and word.isalpha() and len(ids_of(word)) == 2]
+    texts = [" ".join(chance.sample(words, 150) + chance.sample(words[:99], 9)) for _ in range(200)]
+    terms = [set(ids_of(text)) for text in texts]
+    holding = Counter(term for own in terms for term in own)
+    documents = table(list(enumerate(texts)), DOCUMENTS)
+    pieces = pack_documents(documents, 512, 2, windows_per_shard=16).collect()
+    seeds = {piece.sequence_id: terms[piece.doc_id] for piece in pieces if not piece.offset}
+    assert len({sequence >> 32 for sequence in seeds}) > 1
+    for piece in (piece for piece in pieces if piece.offset):
+        expected = sum(
+            math.log(201 / (holding[term] + 0.5)) * count * 2.2 / (count + 1.2)
+            for term, count in Counter(ids_of(texts[piece.doc_id])).items()
+            if term in seeds[piece.sequence_id]
+        )
+        assert piece.bm25 == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(table, name):
     chance = random.Random(7)
