@@ -1,9 +1,10 @@
 """Packing documents into training sequences, each beside its lexical neighbours.
 
-Documents are tokenised once and dealt into shards by a MinHash of their words, so that similar
-ones tend to meet wherever they lay in the corpus. Each shard builds a BM25 inverted index. A seed
-document opens a window, and its best unused neighbours fill it. The neighbour that overflows is
-cut, and its rest seeds the next window, so only a shard's last sequence is ever short.
+Documents are tokenised once and dealt into shards by their topic, which a clustering reads off all
+their words, and within it by a MinHash, which keeps near copies together. Each shard builds a BM25
+inverted index. A seed document opens a window, and its best unused neighbours in that shard fill
+it. The neighbour that overflows is cut, and its rest seeds the next window, so only a shard's last
+sequence is ever short.
 """
 
 import json
@@ -18,17 +19,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from placetally.functions.columns import constant
 from placetally.llm import arrays
 from placetally.llm.bm25 import CorpusStatistics, Postings, ShardIndex
+from placetally.llm.tables import draw
 from placetally.llm.tasks import Columns, map_slices, release_memory
 from placetally.llm.token_encoder import TokenEncoder
 from placetally.llm.vocabularies import read_vocabulary
+from placetally.llm.topics import Topics
 from placetally.llm.words import MEMO_SLICE_BYTES
 from placetally.operators.joins import lookup_join
 from placetally.sources.folders import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WINDOWS_PER_SHARD = 400
+TOPICS_PER_SHARD = 4
+# The bounds of the sample that topics are fitted on. Every document is then assigned as a whole.
+SAMPLE_DOCUMENTS = 4_096
+SAMPLE_TOKENS = 1_024
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, bm25 double"
@@ -60,7 +68,7 @@ def pack_documents(
     lexicon = Lexicon.of(definition, end_id)
     encoded = materialize(_encode(documents, TokenEncoder(definition), lexicon, end_id))
     size, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
-    sharded = _deal_into_shards(encoded, tokens, window * windows_per_shard)
+    sharded = _deal_into_shards(encoded, lexicon, size, tokens, window * windows_per_shard)
     frequencies = materialize(_document_frequencies(sharded, lexicon))
 
     def pack(shard: pa.Table, shared: pa.Table) -> pa.Table:
@@ -156,20 +164,51 @@ def _document_frequencies(sharded: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _deal_into_shards(encoded: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
-    """Documents of one key term share a shard, unless they would fill over a quarter of it."""
-    heavy_terms = (
-        encoded.groupBy("key_term")
-        .agg(F.ceil(F.sum("doc_tokens") * 4 / shard_tokens).alias("lots"))
-        .where(F.col("lots") > 1)
+def _deal_into_shards(
+    encoded: DataFrame, lexicon: Lexicon, size: int, tokens: int, shard_tokens: int
+) -> DataFrame:
+    """The topics are laid end to end by their tokens, and that line is cut into equal shards.
+
+    Documents of one key term share a place within their commonest topic, unless they would fill
+    over a quarter of a shard.
+    """
+    shards = math.ceil(tokens / shard_tokens)
+    if shards <= 1:
+        return encoded.select(F.lit(0).cast("bigint").alias("shard"), "doc_id", "ids")
+    routes = materialize(
+        _topics_of(encoded, lexicon, size, shards)
+        .groupBy("key_term")
+        .agg(F.mode("topic", True).alias("topic"), F.sum("doc_tokens").alias("tokens"))
+    )
+    totals = dict(routes.groupBy("topic").sum("tokens").collect())
+    spans = [totals.get(topic, 0) for topic in range(max(totals) + 1)]
+    start, span = (
+        constant(values, "array<bigint>")[F.col("topic")]
+        for values in (arrays.offsets_of(spans).tolist(), spans)
     )
-    lot = F.pmod(F.xxhash64("serial"), F.coalesce("lots", F.lit(1)))
-    shard = F.pmod(F.xxhash64("key_term", lot), F.lit(max(math.ceil(tokens / shard_tokens), 1)))
-    return lookup_join(encoded, materialize(heavy_terms), ["key_term"]).select(
-        shard.alias("shard"), "doc_id", "ids"
+    lot = F.pmod(F.xxhash64("serial"), F.ceil(F.col("tokens") * 4 / shard_tokens))
+    place = start + F.pmod(F.xxhash64("key_term", lot), span)
+    return lookup_join(encoded, routes, ["key_term"]).select(
+        F.floor(place / tokens * shards).alias("shard"), "doc_id", "ids"
     )
 
 
+def _topics_of(encoded: DataFrame, lexicon: Lexicon, size: int, shards: int) -> DataFrame:
+    """Each document's ``key_term``, ``doc_tokens`` and ``topic``."""
+    opening = F.substring("ids", 1, SAMPLE_TOKENS * np.dtype(lexicon.id_type).itemsize)
+    keyed = encoded.select(F.xxhash64("doc_id", "ids").alias("key"), opening.alias("ids"))
+    sample = draw(keyed, "key", SAMPLE_DOCUMENTS, size).toArrow()["ids"].combine_chunks()
+    postings = lexicon.postings(*arrays.from_bytes(sample, lexicon.id_type))
+    topics = Topics.fit(postings, len(sample), TOPICS_PER_SHARD * shards)
+    shared = encoded.sparkSession.sparkContext.broadcast(topics)
+
+    def assign(batch: pa.RecordBatch) -> Columns:
+        own = lexicon.postings(*arrays.from_bytes(batch["ids"], lexicon.id_type))
+        return batch["key_term"], batch["doc_tokens"], shared.value.assign(own, len(batch))
+
+    return map_slices(encoded, "ids", assign, "key_term bigint, doc_tokens bigint, topic int")
+
+
 def _pack_shard(
     shard: pa.Table, lexicon: Lexicon, statistics: CorpusStatistics, window: int
 ) -> pa.Table:

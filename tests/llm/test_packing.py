@@ -124,6 +124,17 @@ def test_documents_on_one_topic_share_their_sequences(table):
     assert all((piece.bm25 is None) == (piece.offset == 0) for piece in pieces)
 
 
+def test_a_topic_stays_together_among_many_shards(table):
+    chance = random.Random(19)
+    words = sorted(set(prose(chance, 9_000).split()))
+    rows = [(n, " ".join(chance.sample(words[n % 10 :: 10], 40))) for n in range(600)]
+    pieces = pack_documents(table(rows, DOCUMENTS), 1024, 2, windows_per_shard=3).collect()
+    shards_of = grouped((piece.doc_id % 10, piece.sequence_id >> 32) for piece in pieces)
+    shards = {piece.sequence_id >> 32 for piece in pieces}
+    assert len(shards) >= 20
+    assert np.mean([len(set(found)) for found in shards_of.values()]) < len(shards) / 5
+
+
 def test_no_documents_give_no_pieces(table):
     assert pack_documents(table([], DOCUMENTS), 64, 2).collect() == []
 
