@@ -28,41 +28,80 @@ CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
     )
 )
 
+_ANY_PRIVATE_KEY = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Values in their whole extent, each as the group that ends its match. They are sought apart from
+# ``CANDIDATE`` and from each other, so that a harmless value cannot hide a secret within it.
+WHOLE_VALUES = [
+    # An unquoted value, up to closing punctuation or the next setting. URLs are passed over.
+    r"[=:](?:(?<=:)//[^\s\"'?;]*+|(?<=:)\h*+(?=[A-Za-z_.-]++=[^\s=])|\h*+("
+    r"(?:[^\s\"'.,;:&)\]}]++|[.,;:&)\]}]++(?=[^\s\"'])(?!(?<=[,;&])[A-Za-z_][\w.-]*+[=:]))++))",
+    # A quoted value, in which a quote may be escaped.
+    *(rf"[=:]\h*+{quote}((?:[^{quote}\\\r\n]++|\\.)++)(?={quote})" for quote in "\"'"),
+    # A private key through its END line or, if it has none, through its headers and body.
+    rf"(-----BEGIN {_ANY_PRIVATE_KEY}(?:"
+    rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_ANY_PRIVATE_KEY}|"
+    r"(?:(?:Proc-Type|DEK-Info):\h*+[\w,-]++|(?:\R|\\[nr])\h*+|[A-Za-z0-9+/=]++|\\)*+))",
+]
+MIN_VALUE_CHARS = 6
+
 
 def find_candidates(documents: DataFrame, path_column: str | None) -> DataFrame:
     """Each candidate's ``value``, its ``start`` in code points from 0, and the text around it.
 
     The other columns are the ``doc`` key, ``doc_id`` and ``path``, which is empty if unknown.
+    Candidates may overlap.
     """
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
-    matched = documents.select(
-        document_key().alias("doc"),
-        "doc_id",
-        path.alias("path"),
-        "text",
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("values"),
-    )
-    gaps = F.col("gaps")
-
-    def describe(value: Column, number: Column) -> Column:
-        previous = F.coalesce(F.get("values", number - 1), F.lit(""))
-        return F.struct(
-            number.alias("number"),
-            value.alias("value"),
-            F.length(gaps[number]).alias("gap"),
-            F.right(F.concat(previous, gaps[number]), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-        )
+    texts = documents.select(document_key().alias("doc"), "doc_id", path.alias("path"), "text")
+    searches = F.array(_search(CANDIDATE, 0), *(_search(pattern, 1) for pattern in WHOLE_VALUES))
+    matched = texts.select("doc", "doc_id", "path", F.posexplode(searches).alias("kind", "found"))
 
     # Of rows equal in id and text, that of the first path stands for all.
     found = (
-        matched.withColumn("gaps", F.when(F.size("values") > 0, F.split("text", CANDIDATE)))
-        .select("doc", "doc_id", "path", F.inline(F.transform("values", describe)))
-        .groupBy("doc", "doc_id", "number", "value", "gap", "before", "after")
+        matched.select("doc", "doc_id", "path", "kind", F.inline("found"))
+        .groupBy("doc", "doc_id", "kind", "number", "value", "step", "before", "after")
         .agg(F.min("path").alias("path"))
+        .repartition("doc")
+    )
+    end = F.sum("step").over(Window.partitionBy("doc", "kind").orderBy("number"))
+    last_kind = F.max("kind").over(Window.partitionBy("doc", "start", F.length("value")))
+    return (
+        found.withColumn("start", end - F.length("value"))
+        .where((F.col("kind") == 0) | (F.length("value") >= MIN_VALUE_CHARS))
+        .withColumn("last_kind", last_kind)
+        .where(F.col("kind") == F.col("last_kind"))
+        .drop("kind", "last_kind", "number", "step")
     )
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("doc").orderBy("number"))
-    return found.withColumn("start", end - F.length("value")).drop("number", "gap")
+
+
+def _search(pattern: str, group: int) -> Column:
+    """The matches in ``text``, each with the ``step`` from the end of the last to its own end."""
+
+    def describe(found: Column) -> Column:
+        def one(match: Column, number: Column) -> Column:
+            value, gap = found["values"][number], found["gaps"][number]
+            previous = F.coalesce(F.get(found["matches"], number - 1), F.lit(""))
+            # However many blanks stand before a value, its name must stay within the context.
+            lead = F.regexp_replace(F.left(match, F.length(match) - F.length(value)), r"\h+", " ")
+            return F.struct(
+                number.alias("number"),
+                value.alias("value"),
+                (F.length(gap) + F.length(match)).alias("step"),
+                F.right(F.concat(previous, gap, lead), F.lit(CONTEXT_CHARS)).alias("before"),
+                F.left(found["gaps"][number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            )
+
+        return F.transform(found["matches"], one)
+
+    def dissect(matches: Column) -> Column:
+        values = F.regexp_extract_all("text", F.lit(pattern), group) if group else matches
+        gaps = F.split("text", pattern)
+        return F.struct(matches.alias("matches"), values.alias("values"), gaps.alias("gaps"))
+
+    # As the one element of an array, each result is computed once and not for every match.
+    matches = F.array(F.regexp_extract_all("text", F.lit(pattern), 0))
+    if_any = F.filter(matches, lambda found: F.size(found) > 0)
+    return F.flatten(F.transform(F.transform(if_any, dissect), describe))
 
 
 def shape_features() -> dict[str, Column]:
@@ -84,7 +123,7 @@ def shape_features() -> dict[str, Column]:
         "is_hexadecimal": value.rlike("^[0-9a-fA-F]+$"),
         "has_key_prefix": value.rlike(f"^(?:{KEY_PREFIXES}|-----BEGIN)"),
         "is_in_login": F.col("before").rlike(r"://[^\s/:]*:$") & F.col("after").startswith("@"),
-        "is_assigned": F.col("before").rlike("[=:] ?[\"']?$"),
+        "is_assigned": F.col("before").rlike(r"[=:]\h*[\"']?$"),
     }
 
 

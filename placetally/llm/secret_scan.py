@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.llm.casing import lower
@@ -75,9 +75,21 @@ class SecretScanner:
 
         Whole texts are searched. Null and empty ones, like an empty table, have no candidates. A
         null id or path is no obstacle, rows equal in id and text are reported once, and other
-        columns are ignored.
+        columns are ignored. A value that begins with a secret is one as a whole, and candidates
+        that lie within a secret are left out.
         """
-        return self.judge(materialize(find_candidates(documents, path_column)))
+        judged = self.judge(materialize(find_candidates(documents, path_column)))
+        end = F.col("start") + F.length("value")
+        beginnings = Window.partitionBy("doc", "start").orderBy(end)
+        outermost_first = Window.partitionBy("doc").orderBy("start", end.desc())
+        earlier = outermost_first.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            judged.withColumn("probability", F.max("probability").over(beginnings))
+            .withColumn("is_secret", F.col("probability") >= THRESHOLD)
+            .withColumn("covered", F.max(F.when(F.col("is_secret"), end)).over(earlier))
+            .where(end > F.coalesce("covered", F.lit(0)))
+            .drop("covered")
+        )
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add the forest's ``probability`` and ``is_secret`` to findings, from whatever scanner."""
