@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.addresses import LINES
-from placetally.functions.columns import all_null, any_of, constant
+from placetally.functions.columns import all_null, any_of, constant, filed_under
 from placetally.plans.places import PLACE
 from placetally.settings import (
     OUTSIDE_PROVINCE,
@@ -19,7 +19,7 @@ from placetally.sources.lists import AddressRule
 from placetally.sources.register import Register, Source
 from placetally.sources.schemas import ADDED
 
-# Up to this many rules become generated code. A longer list is data that one loop runs over.
+# Up to this many rules become generated code. The needles of a longer list are looked up by hash.
 MAX_COMPILED_RULES = 64
 
 _FOLDED_LINES = tuple(f"_folded_{line}" for line in LINES)
@@ -89,7 +89,7 @@ def _fold_lines(rows: DataFrame, needed: Column) -> DataFrame:
 
 
 def _matches(rules: Sequence[AddressRule]) -> Column:
-    """For each rule, its position in the list if it matches the folded lines, else null."""
+    """The positions of the rules that match the folded lines, in order. Nulls may lie between."""
     lines = [F.col(line) for line in _FOLDED_LINES]
     searches = [
         [(number - 1, needle.lower()) for number in rule.line_numbers for needle in rule.needles]
@@ -99,14 +99,32 @@ def _matches(rules: Sequence[AddressRule]) -> Column:
         hits = [any_of(lines[line].contains(text) for line, text in rule) for rule in searches]
         return F.array(*(F.when(hit, at) for at, hit in enumerate(hits))).cast("array<int>")
 
-    def found(search: Column) -> Column:
-        return F.array(*lines)[search["line"]].contains(search["text"])
+    found = []
+    for which, line in enumerate(lines):
+        needles = [(text, at) for at, rule in enumerate(searches) for n, text in rule if n == which]
+        found.append(_rules_within(line, needles))
+    return F.sort_array(F.array_distinct(F.concat(*found)))
 
-    table = constant(
-        [[{"line": line, "text": text} for line, text in rule] for rule in searches],
-        "array<array<struct<line: int, text: string>>>",
-    )
-    return F.transform(table, lambda rule, at: F.when(F.exists(rule, found), at))
+
+def _rules_within(line: Column, needles: Sequence[tuple[str, int]]) -> Column:
+    """The rule of each needle in the line. Every stretch as long as some needle is looked up."""
+    entries = [(text, {"text": text, "rule": rule}) for text, rule in needles]
+    sizes = constant(sorted({len(text.encode()) for text, _ in needles}), "array<int>")
+
+    def search(content: Column) -> Column:
+        def equal_to(stretch: Column) -> Column:
+            near = filed_under(stretch, entries, "struct<text: string, rule: int>")
+            return F.filter(near, lambda needle: needle["text"].cast("binary") == stretch)["rule"]
+
+        def of_size(size: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.length(content) - size + 1)
+            return F.flatten(F.transform(starts, lambda at: equal_to(content.substr(at, size))))
+
+        fitting = F.filter(sizes, lambda size: size <= F.length(content))
+        return F.flatten(F.transform(fitting, of_size))
+
+    # Bytes, unlike characters, can be cut anywhere without counting from the start.
+    return F.transform(F.array(line.cast("binary")), search)[0]
 
 
 def classify_by_rules(spark: SparkSession, source: Source) -> DataFrame:

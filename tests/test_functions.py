@@ -84,6 +84,28 @@ def test_a_name_is_cleaned_alike_however_many_fixes_there_are(table, count):
     assert evaluate(table, names, "string", both) == [["Bay ", "bay"]] * len(names)
 
 
+@given(edits=EDITS, others=st.lists(AWKWARD_TEXT, max_size=10))
+def test_many_renames_equal_editing_step_by_step(table, edits, others):
+    chain = [("b", "early"), ("a ", "B  "), ("b", "É"), ("é", "a"), ("b", "late")]
+    values = [*others, *(f"{find.upper()} " for find, _ in edits + chain), "NAME 3", "name 99"]
+    edits = edits + chain + [(f"name {n}", f"Name {n + 2}") for n in range(50)]
+    rewrites = [Rewrite(*edit) for edit in edits]
+    found = evaluate(table, [*values, None], "string", rewrite("value", rewrites))
+    assert found == [*(edited(value, edits) for value in values), None]
+
+
+def test_of_many_renames_only_those_that_may_fit_are_tried(table):
+    class Unusable(Rewrite):
+        def as_regex(self):
+            # A broken pattern, made up for the test, fails as soon as it is tried.
+            return "(", ""
+
+    renames = [*(Unusable(f"name {n}", "") for n in range(500)), Rewrite("kis σ", "found")]
+    names = ["KİS Σ", "\u212aıſ ς ", "other"]
+    found = evaluate(table, names, "string", rewrite("value", renames))
+    assert found == ["found", "found", "other"]
+
+
 def test_trigrams_are_made_of_code_points(table):
     values = ["aaaa", "ab", "🏠 1\n🏠🏠x", "été"]
     found = evaluate(table, values, "string", trigrams("value"))

@@ -1,6 +1,9 @@
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from placetally.plans.rules import MAX_COMPILED_RULES, classify_addresses, with_matching_rules
 from placetally.sources.lists import AddressRule
@@ -47,3 +50,15 @@ def test_classification_equals_applying_rules_one_at_a_time(table, padding, draw
 
     for n, rule_ids in rows_of(with_matching_rules(addresses, rules).select("pmi_id", "rule_ids")):
         assert sorted(rule_ids) == [rule.rule_id for rule in rules if matches(rule, texts[n])]
+
+
+def test_an_address_is_not_searched_once_for_each_of_many_rules(spark, table):
+    rules = [AddressRule(n, [3], [f"é{n};"], "District", "Place") for n in range(30_000)]
+    blank = table([(0, None, None, None, None, None, 1, None)], "addresses")
+    line = F.format_string("Near É%d;", F.col("id") % len(rules))
+    addresses = spark.range(300_000).crossJoin(blank).withColumn("address_line3", line)
+    classified = classify_addresses(addresses, rules)
+    started = time.monotonic()
+    [(right,)] = classified.agg(F.count_if(F.col("rule_id") == F.col("id") % len(rules))).collect()
+    assert right == 300_000
+    assert time.monotonic() - started < 60, "nine billion searches take minutes"
