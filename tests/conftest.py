@@ -66,3 +66,54 @@ def messy(spark: SparkSession, messy_dir: str) -> Register:
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from rows and either a source table's name or a schema."""
     return lambda rows, schema: inline_table(spark, rows, SCHEMAS.get(schema, schema))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the end of the test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled(configure: Callable[[str, str], None]) -> Callable[[DataFrame], list[int]]:
+    """Runs a query as Spark would on large tables, and gives the rows of each of its shuffles."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+
+    def below(node) -> list[int]:
+        children = node.children()
+        counts = [count for at in range(children.size()) for count in below(children.apply(at))]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    def run(frame: DataFrame) -> list[int]:
+        frame.collect()
+        return below(frame._jdf.queryExecution().executedPlan())
+
+    return run
+
+
+@pytest.fixture
+def shuffled_within(shuffled: Callable, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Gives a list that gathers the ``shuffled`` rows of all that a module materializes."""
+
+    def watch(module) -> list[int]:
+        counts, materialize = [], module.materialize
+
+        def counting(frame: DataFrame) -> DataFrame:
+            counts.extend(shuffled(frame))
+            return materialize(frame)
+
+        monkeypatch.setattr(module, "materialize", counting)
+        return counts
+
+    return watch
