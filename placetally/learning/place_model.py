@@ -3,16 +3,18 @@
 An address yields clues: its postal code, suburb and town, and every word of every line, alone and
 within the code. Each clue votes for all the places in which it was seen, the more firmly the more
 it keeps to one. The model is the table of those votes. It grows with the province's streets, so it
-is never collected, and is broadcast only while it is small.
+is never collected, and only a bounded part of it is broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.addresses import LINES
+from placetally.functions.columns import sum_where
 from placetally.functions.text import match_key
 from placetally.learning.holdout import TRAIN, UNLABELLED, holdout_split
 from placetally.operators.joins import lookup_join
+from placetally.operators.skew import in_bounded_tasks
 from placetally.operators.totals import count_by, share_within
 from placetally.plans.history import addressed_people
 from placetally.plans.location import own_location
@@ -26,6 +28,8 @@ from placetally.sources.schemas import ADDED
 VOTES_PER_CLUE = 1_000_000_000
 # The votes for "none of these" in a confidence, which keep a lone weak clue from looking sure.
 DOUBT = VOTES_PER_CLUE // 4
+# The clues that vote for the most places are broadcast, up to so many weights of 8 bytes in all.
+MAX_BROADCAST_WEIGHTS = 4_000_000
 
 
 def label_addresses(people: DataFrame, register: Register) -> DataFrame:
@@ -105,23 +109,60 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 def predict(people: DataFrame, model: DataFrame, fallback: str) -> DataFrame:
     """Replace ``clues`` by the place ``predicted`` and the ``confidence`` in it.
 
-    An address without any known clue gets the fallback, with no confidence.
+    An address without any known clue gets the fallback, with no confidence. The long lists of votes
+    of common clues are added up where the address lies. Only those of the other clues are shuffled.
     """
     kept = [name for name in people.columns if name != "clues"]
-    asked = people.select(*kept, F.explode_outer("clues").alias("clue"))
-    scores = (
-        lookup_join(asked, model, ["clue"])
-        .repartition("pmi_id")
-        .select(*kept, F.inline_outer("votes"))
-        .groupBy(*kept, "place")
-        .agg(F.sum("weight").alias("score"))
+    voted_for = model.select(F.explode("votes.place")).distinct()
+    places = sorted(place for (place,) in voted_for.collect())
+    if not places:
+        guess = {"predicted": F.lit(fallback), "confidence": F.lit(0.0)}
+        return people.select(*kept).withColumns(guess)
+    is_broad = F.size("votes") > _longest_shuffled(model, MAX_BROADCAST_WEIGHTS // len(places))
+    by_place = model.where(is_broad).select("clue", F.map_from_entries("votes").alias("votes"))
+    weights = F.array(*(F.zeroifnull(F.col("votes")[place]) for place in places))
+    broad = materialize(by_place.select("clue", weights.alias("weights")))
+    size = people.count()
+
+    common = (
+        in_bounded_tasks(people, "pmi_id", size)
+        .select(*kept, F.explode_outer("clues").alias("clue"))
+        .join(F.broadcast(broad), "clue", "left")
+        .groupBy(*kept)
+        .agg(F.array(*(F.sum(F.col("weights")[at]) for at in range(len(places)))).alias("common"))
     )
-    voted = F.when(F.col("place").isNotNull(), F.struct(-F.col("score"), "place"))
-    return scores.groupBy(*kept).agg(
-        F.coalesce(F.min(voted)["place"], F.lit(fallback)).alias("predicted"),
-        F.zeroifnull(F.max("score") / (F.sum("score") + DOUBT)).alias("confidence"),
+    asked = people.select("pmi_id", F.explode("clues").alias("clue"))
+    asked = asked.join(F.broadcast(broad.select("clue")), "clue", "left_anti")
+    answers = lookup_join(asked, model.where(~is_broad), ["clue"], "inner", sized_by=model)
+    sums = F.array(*(sum_where(F.col("place") == place, "weight") for place in places))
+    rare = (
+        in_bounded_tasks(answers.select("pmi_id", F.inline("votes")), "pmi_id", size)
+        .groupBy("pmi_id")
+        .agg(sums.alias("rare"))
     )
 
+    def added(left: Column, right: Column) -> Column:
+        return F.zeroifnull(left) + F.zeroifnull(right)
+
+    scores = F.zip_with("common", F.coalesce("rare", F.array()), added)
+    scored = common.join(rare.hint("merge"), "pmi_id", "left").withColumn("scores", scores)
+    best, total = F.array_max("scores"), F.aggregate("scores", F.lit(DOUBT).cast("bigint"), added)
+    winner = F.element_at(F.lit(places), F.array_position("scores", best).cast("int"))
+    return scored.select(
+        *kept,
+        F.when(best > 0, winner).otherwise(fallback).alias("predicted"),
+        (best / total).alias("confidence"),
+    )
+
+
+def _longest_shuffled(model: DataFrame, room: int) -> int:
+    """The least number of votes that at most ``room`` clues exceed."""
+    for votes, clues in sorted(model.groupBy(F.size("votes")).count().collect(), reverse=True):
+        room -= clues
+        if room < 0:
+            return votes
+    return 0
+
 
 def learn_place_from_address(spark: SparkSession, source: Source) -> DataFrame:
     """Learn places from the addresses of geocoded people, and predict one for every address."""
