@@ -11,32 +11,42 @@ from placetally.operators.rows import split
 from placetally.operators.totals import count_by
 from placetally.sources.folders import materialize
 
-# Only in blocks of more texts than this does it pay to count how rare each trigram is.
-LARGEST_SMALL_BLOCK = 50
+# Up to so many texts, comparing all signatures of a block costs less than shuffling its trigrams.
+LARGEST_SMALL_BLOCK = 5_000
 # A trigram's texts are compared in pieces of about this many, each in a task of its own.
 TEXTS_PER_PIECE = 500
 # Keeps floating-point error from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_SIGNATURE = ("low_bits", "high_bits")
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, threshold: float) -> DataFrame:
     """Every pair of different texts in one block whose trigram similarity reaches the threshold.
 
     Returns the block columns, ``first`` and ``second`` in code point order, and the exact Jaccard
-    ``similarity``. With all trigrams put in one order, two similar texts must share
-    one of their first few, so only those are joined. No true pair is missed (Xiao, Wang, Lin
-    and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    ``similarity``. In a small block, the texts' signatures tell which pairs can be similar. In a
+    large one, all trigrams are put in one order. Two similar texts must then share one of their
+    first few, so only those are joined. No true pair is missed (Xiao, Wang, Lin and Yu, "Efficient
+    similarity joins for near duplicate detection", 2008).
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = materialize(_texts_with_company(rows, block, text))
-    candidates = _candidates(materialize(_leading_trigrams(texts, threshold)), threshold)
-    sides = texts.select("id", "block", "text", "grams")
-    pairs = candidates.join(sides, "id").join(
-        sides.toDF(*(f"other_{name}" for name in sides.columns)), "other_id"
-    )
+    in_small, in_large = split(texts, F.col("texts") <= LARGEST_SMALL_BLOCK)
+    signed = in_small.select("bucket", "block", "text", "size", *_SIGNATURE)
+    pairs = signed.join(_as_other(signed).hint("merge"), F.col("bucket") == F.col("other_bucket"))
+    pairs = pairs.where(_signatures_agree(threshold) & (F.col("text") < F.col("other_text")))
+    pairs = pairs.select("block", "text", "other_block", "other_text")
+    if not in_large.isEmpty():
+        candidates = _candidates(materialize(_leading_trigrams(in_large, threshold)), threshold)
+        sides = in_large.select("id", "block", "text")
+        found = candidates.join(sides, "id").join(_as_other(sides), "other_id")
+        pairs = pairs.union(found.select(*pairs.columns))
+    # Coming from a generator, the trigrams are cut once per pair and not for each use.
+    grams = F.struct(trigrams("text").alias("grams"), trigrams("other_text").alias("other_grams"))
     return (
         pairs.where(F.col("block") == F.col("other_block"))
+        .select("*", F.inline(F.array(grams)))
         .select(
             "block.*",
             F.least("text", "other_text").alias("first"),
@@ -48,9 +58,9 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, threshold: f
 
 
 def _texts_with_company(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """The distinct texts that are not alone in their block, each with an id and its trigrams.
+    """The distinct texts that are not alone in their block, each with an id and its ``size``.
 
-    Each trigram flips one bit of the text's ``signature``, so two texts differ in at least as many
+    Each trigram flips one bit of the text's signature, so two texts differ in at least as many
     trigrams as their signatures do in bits.
     """
     distinct = materialize(
@@ -61,45 +71,52 @@ def _texts_with_company(rows: DataFrame, block: Sequence[str], text: str) -> Dat
     sizes = count_by(distinct, ["bucket"], "texts").where(F.col("texts") > 1)
     texts = salted_join(distinct, sizes, ["bucket"]).withColumn("grams", trigrams("text"))
 
-    def flip(bits: Column, gram: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram)))
+    def half_signature(half: int) -> Column:
+        def flip(bits: Column, gram: Column) -> Column:
+            is_here = (F.hash(gram).bitwiseAND(64) == 64 * half).cast("bigint")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, F.hash(gram)))
+
+        return F.aggregate("grams", F.lit(0).cast("bigint"), flip)
 
     return texts.withColumns(
         {
             "id": F.monotonically_increasing_id(),
             "size": F.size("grams"),
-            "signature": F.aggregate("grams", F.lit(0).cast("bigint"), flip),
+            **{name: half_signature(half) for half, name in enumerate(_SIGNATURE)},
         }
-    )
+    ).drop("grams")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _signatures_agree(threshold: float) -> Column:
+    """Whether a pair's signatures differ in no more bits than similar texts can in trigrams."""
+    low, high = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _SIGNATURE)
+    unshared = (1 - threshold) / (1 + threshold) + _SLACK
+    return low + high <= (F.col("size") + F.col("other_size")) * unshared
 
 
 def _leading_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     """The trigrams of each text that could be the first one it shares with a similar text.
 
-    Any order gives the right pairs if it is the same throughout a block. Large blocks put rare
-    trigrams first, which keeps candidates few. ``room`` counts the text's trigrams from this one
-    on, the most that it could then share, and ``texts`` bounds the texts that have this one.
+    Any order gives the right pairs if it is the same throughout a block. Rare trigrams come first,
+    which keeps candidates few. ``room`` counts the text's trigrams from this one on, the most that
+    it could then share, and ``texts`` counts the texts that have this one.
     """
-    about = ["id", "size", "signature"]
-    in_small, in_large = split(texts, F.col("texts") <= LARGEST_SMALL_BLOCK)
-
-    hashed = F.sort_array(F.transform("grams", lambda gram: F.xxhash64("bucket", gram)))
-    by_hash = in_small.select(*about, "texts", F.posexplode(hashed).alias("behind", "token"))
-
-    grams = in_large.select(*about, "bucket", F.explode("grams").alias("gram"))
-    tokens = grams.select(*about, F.xxhash64("bucket", "gram").alias("token"))
+    about = ["id", "size", *_SIGNATURE]
+    grams = texts.select("id", "bucket", F.explode(trigrams("text")).alias("gram"))
+    tokens = grams.select("id", F.xxhash64("bucket", "gram").alias("token"))
     shared = count_by(tokens, ["token"], "texts").where(F.col("texts") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("texts", "token")), asc=False)
-    by_rarity = (
+    return (
         salted_join(tokens, shared, ["token"])
-        .groupBy(*about)
+        .groupBy("id")
         .agg(commonest_first.alias("ranked"))
+        .join(texts.select(*about), "id")
         .select(*about, F.posexplode("ranked").alias("behind", "entry"))
-        .select(*about, "behind", "entry.*")
-    )
-    return (
-        by_hash.unionByName(by_rarity)
-        .select(*about, "texts", "token", (F.col("behind") + 1).alias("room"))
+        .select(*about, "entry.*", (F.col("behind") + 1).alias("room"))
         .where(F.col("room") >= F.col("size") * (threshold - _SLACK))
     )
 
@@ -113,15 +130,14 @@ def _candidates(leading: DataFrame, threshold: float) -> DataFrame:
     shorter = leading.where(F.col("room") >= 2 * F.col("size") * needed_share).select(
         "token",
         F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "signature", "room")),
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", *_SIGNATURE, "room")),
     )
     sizes = F.col("size") + F.col("other_size")
-    unshared = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
-    most_shared = F.least("room", "other_room", (sizes - unshared) / 2)
     return (
         longer.join(shorter.hint("merge"), ["token", "piece"])
         .where(F.col("id") != F.col("other_id"))
-        .where(most_shared >= sizes * needed_share)
+        .where(_signatures_agree(threshold))
+        .where(F.least("room", "other_room") >= sizes * needed_share)
         .where(F.struct("other_size", "other_id") < F.struct("size", "id"))
         .select("id", "other_id")
         .distinct()

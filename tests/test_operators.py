@@ -187,6 +187,20 @@ def test_similar_pairs_are_exactly_those_of_comparing_all(table, threshold, monk
     assert_same_rows(rows_of(found), in_order(expected))
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
+def test_large_blocks_give_the_same_similar_pairs(table, threshold, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGEST_SMALL_BLOCK", 50)
+    test_similar_pairs_are_exactly_those_of_comparing_all(table, threshold, monkeypatch)
+
+
+def test_texts_of_ordinary_blocks_are_not_shuffled_by_trigram(table, shuffled, shuffled_within):
+    chance = random.Random(8)
+    rows = [(1, "".join(chance.choices("abcdefgh", k=30))) for _ in range(200)]
+    counts = shuffled_within(similarity)
+    pairs = similar_pairs(table(rows, "block int, line string"), ["block"], "line", 0.6)
+    assert sum(counts + shuffled(pairs)) < 5 * len(rows)
+
+
 def test_an_update_sees_the_old_row_and_a_split_loses_no_row(table):
     rows = table([(1, 2), (4, 3), (None, 5)], "a int, b int")
     ascending = F.col("a") < F.col("b")
