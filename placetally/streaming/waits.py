@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from placetally.functions.dates import epoch_seconds
 from placetally.functions.text import match_key
+from placetally.operators.rows import split
+from placetally.operators.skew import HotKeys
 from placetally.operators.timeline import with_next_time
 from placetally.sources.event_log import EventLog
+from placetally.sources.folders import materialize
 from placetally.sources.schemas import ADDED
 from placetally.sources.versioned import VersionedTable
 from placetally.streaming.runner import LiveTable, for_each_batch
@@ -52,9 +55,15 @@ def as_events(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
 def match_events(events: DataFrame) -> DataFrame:
     """Each distinct address with the first geocode from its time to ``MAX_WAIT`` later, if any."""
     in_time = F.col("next_time") - F.col(ADDED) <= F.make_dt_interval(F.lit(MAX_WAIT.days))
+    # Repeats are dropped where their timeline lies. Only a flood of them is worth its own shuffle.
+    instant = [*_PERIOD, ADDED]
+    if floods := HotKeys.measure(events, instant):
+        repeated, ordinary = split(events, floods.is_hot(instant))
+        events = ordinary.unionByName(materialize(repeated.distinct()))
     return (
-        with_next_time(events.distinct(), _PERIOD, ADDED, F.col("is_geocode"))
+        with_next_time(events, _PERIOD, ADDED, F.col("is_geocode"))
         .where(~F.col("is_geocode"))
+        .distinct()
         .select(
             "pmi_id",
             "postal_code",
@@ -76,7 +85,7 @@ def track_geocode_waits(
     log = EventLog(f"{folder}/events", _PERIOD, F.col("period").cast("int"), _PERIODS_PER_PART)
 
     def match_again(batch: DataFrame, batch_no: int) -> None:
-        waits.upsert(match_events(log.add(batch.distinct(), batch_no)), batch_no)
+        waits.upsert(match_events(log.add(batch, batch_no)), batch_no)
 
     query = for_each_batch(as_events(addresses, geocodes), match_again, f"{folder}/progress", every)
     return LiveTable([query], waits.read)
