@@ -1,13 +1,14 @@
 """A stored table of current addresses, kept up to date from batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetally.operators.joins import lookup_join
+from placetally.functions.dates import epoch_seconds
+from placetally.operators.joins import fits_broadcast, lookup_join
 from placetally.plans.history import ADDRESSES
 from placetally.sources.folders import materialize, scratch_scope
-from placetally.sources.schemas import SCHEMAS
+from placetally.sources.schemas import ADDED, SCHEMAS
 from placetally.sources.versioned import VersionedTable
 
 _SCHEMA = StructType([SCHEMAS["addresses"][name] for name in ("pmi_id", *ADDRESSES.columns)])
@@ -31,8 +32,9 @@ class CurrentAddresses:
     def newer_than_stored(self, batch: DataFrame) -> DataFrame:
         """The rows that merging the batch would write. Only its people's stored rows are read."""
         incoming = materialize(ADDRESSES.per_person(batch))
+        rivals = self.table.look_up(incoming, having=_no_older_than_all(incoming))
         return (
-            incoming.join(_as_struct(self.table.look_up(incoming), "stored"), "pmi_id", "left")
+            incoming.join(_as_struct(rivals, "stored"), "pmi_id", "left")
             .where(ADDRESSES.beats("address", "stored"))
             .select("pmi_id", "address.*")
         )
@@ -43,15 +45,26 @@ class CurrentAddresses:
     def compared_with(self, version: int) -> DataFrame:
         """The table with each row's ``outcome`` since then: inserted, updated or unchanged."""
         written = self.table.written_since(version)
-        now = _as_struct(self.table.look_up(written), "now")
-        earlier = _as_struct(self.table.look_up(written, version), "earlier")
         change = F.when(F.col("earlier").isNull(), "inserted").when(
             F.col("earlier") != F.col("now"), "updated"
         )
+        if not fits_broadcast(written):
+            outcome = change.otherwise("unchanged").alias("outcome")
+            return self.table.read_beside(version).select("now.*", outcome)
+        now = _as_struct(self.table.look_up(written), "now")
+        earlier = _as_struct(self.table.look_up(written, version), "earlier")
         changes = now.join(earlier, "pmi_id", "left").select("pmi_id", change.alias("outcome"))
         compared = lookup_join(self.read(), changes, ["pmi_id"], sized_by=written)
         return compared.fillna({"outcome": "unchanged"})
 
 
+def _no_older_than_all(batch: DataFrame) -> Column | None:
+    """Whether a stored row can stand up to any row of the batch. Against undated ones, all can."""
+    undated, earliest = batch.agg(
+        F.count_if(F.isnull(f"address.{ADDED}")), F.min(epoch_seconds(f"address.{ADDED}"))
+    ).first()
+    return None if undated or earliest is None else epoch_seconds(ADDED) >= earliest
+
+
 def _as_struct(addresses: DataFrame, name: str) -> DataFrame:
     return addresses.select("pmi_id", F.struct(*ADDRESSES.columns).alias(name))

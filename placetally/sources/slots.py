@@ -58,4 +58,7 @@ class Touched:
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the batch's keys."""
         keys = self.batch.select(*self.keys).distinct()
-        return lookup_join(self.nearby(stored), keys, self.keys, "left_semi", sized_by=self.batch)
+        rows = self.nearby(stored)
+        # Spark would move a semi join below the rows' projection, and shuffle its wider input.
+        found = lookup_join(rows, keys, self.keys, "inner", sized_by=self.batch)
+        return found.select(*rows.columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,14 +58,38 @@ class VersionedTable:
         kept = full.alias("old").join(F.broadcast(new_keys.alias("new")), same_key, "left_anti")
         return kept.unionByName(self._newest(changes))
 
-    def look_up(self, batch: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows with the keys of a stored batch, cut to those before they are merged."""
+    def look_up(
+        self, batch: DataFrame, version: int | None = None, *, having: Column | None = None
+    ) -> DataFrame:
+        """The rows with the keys of a stored batch, cut to those before they are merged.
+
+        ``having`` cuts them further. Once it holds for a row, it must for all that replace it.
+        """
         chain = self._chain(version)
         if not chain:
             return inline_table(self.spark, [], self.schema)
-        rows = Touched.by(batch, self.keys).among(self._load(chain))
+        stored = self._load(chain) if having is None else self._load(chain).where(having)
+        rows = Touched.by(batch, self.keys).among(stored)
         return self._newest(rows) if len(chain) > 1 else rows.select(*self.schema.names)
 
+    def read_beside(self, version: int) -> DataFrame:
+        """Each row as the struct ``now``, beside the ``earlier`` one of its key at a version."""
+        chain = self._chain(None)
+        row, number = F.struct(*self.schema.names), F.col("_version")
+        if not chain:
+            return self.read().select(row.alias("now"), row.alias("earlier"))
+        return (
+            self._load(sorted({*chain, *self._chain(version)}))
+            .repartition(*self.keys)
+            .groupBy(*self.keys)
+            .agg(
+                F.max_by(row, F.when(number >= _number(chain[0]), number)).alias("now"),
+                F.max_by(row, F.when(number <= version, number)).alias("earlier"),
+            )
+            .where(F.col("now").isNotNull())
+            .select("now", "earlier")
+        )
+
     def written_since(self, version: int) -> DataFrame:
         """The stored rows that may differ from what the table held at a version."""
         later = [name for name in self._chain(None) if _number(name) > version]
@@ -104,11 +128,11 @@ class VersionedTable:
     def _load(self, names: Sequence[str]) -> DataFrame:
         folders = [f"{self.folder}/{name}" for name in names]
         rows = self.spark.read.schema(with_slot(self.schema)).parquet(*folders)
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
+        within_table = F.substring_index("_metadata.file_path", "/", -2)
+        return rows.withColumn("_version", F.substring_index(within_table, ".", 1).cast("bigint"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        # Folder names sort by version, so a key's greatest file path is its latest write.
-        return best_per_key(rows, self.keys, [F.desc("_file")]).select(*self.schema.names)
+        return best_per_key(rows, self.keys, [F.desc("_version")]).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.folder}/{_name(version, kind)}"
