@@ -9,7 +9,7 @@ from placetally.functions.dates import resolve_run_date, years_before
 from placetally.operators.rows import split
 from placetally.operators.totals import count_by
 from placetally.plans.cohort import MEMBER
-from placetally.plans.history import ADDRESSES, GEOCODES, History, known_before
+from placetally.plans.history import ADDRESSES, GEOCODES, History, join_per_person, known_before
 from placetally.plans.location import place, place_cohort
 from placetally.plans.places import PLACE
 from placetally.plans.report import CELL, REPORT_TABLE, lay_out, publish
@@ -87,16 +87,16 @@ class PlacementStore:
 
     def newer_evidence(self, addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
         """The stored people for whom the increment has a newer row, with their newest rows."""
-        incoming = materialize(
-            ADDRESSES.per_person(addresses)
-            .join(GEOCODES.per_person(geocodes), "pmi_id", "full")
-            .toDF("pmi_id", "new_address", "new_geocode")
+        mentioned = ADDRESSES.usable(addresses).select("pmi_id")
+        mentioned = materialize(mentioned.union(GEOCODES.usable(geocodes).select("pmi_id")))
+        incoming = (
+            ADDRESSES.per_person(addresses).toDF("pmi_id", "new_address"),
+            GEOCODES.per_person(geocodes).toDF("pmi_id", "new_geocode"),
         )
         address_wins = ADDRESSES.beats("new_address", "address")
         geocode_wins = GEOCODES.beats("new_geocode", "geocode")
         return (
-            self.people.look_up(incoming)
-            .join(incoming, "pmi_id")
+            join_per_person(self.people.look_up(mentioned), *incoming)
             .where(address_wins | geocode_wins)
             .select(
                 *MEMBER,

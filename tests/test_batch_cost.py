@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from placetally.maintenance import placements
 from placetally.maintenance.current_addresses import CurrentAddresses
 from placetally.maintenance.placements import PlacementStore
 from placetally.settings import REPORTING_DATE
@@ -82,6 +83,15 @@ def test_an_increment_shuffles_only_its_own_people(spark, sample_dir, table, tmp
     assert len(rows) == shuffled == 1
 
 
+def test_an_increment_is_shuffled_once(messy, table, tmp_path, shuffled, shuffled_within):
+    store = PlacementStore(messy, str(tmp_path))
+    store.start(REPORTING_DATE)
+    strangers = table([geocode(10**12 + n, "Bay") for n in range(100)], "geocodes")
+    counts = shuffled_within(placements)
+    evidence = store.newer_evidence(table([], "addresses"), strangers)
+    assert sum(counts + shuffled(evidence)) == 200, "the rows once, and their bare ids once"
+
+
 def test_a_batch_of_waits_does_not_read_other_periods(spark, tmp_path):
     def run():
         inboxes = [(name, str(tmp_path / name)) for name in ("addresses", "geocodes")]
