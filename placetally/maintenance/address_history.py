@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from placetally.functions.addresses import LINES
 from placetally.functions.text import match_key
 from placetally.operators.ranking import nulls_last
+from placetally.operators.rows import split
+from placetally.operators.skew import HotKeys, in_bounded_tasks
 from placetally.operators.timeline import runs
 from placetally.sources.folders import output_folder
 from placetally.sources.register import Register, Source
@@ -16,12 +18,21 @@ from placetally.sources.sinks import replace_table
 def compact(addresses: DataFrame) -> DataFrame:
     """One row per set of rows that differ only in case and trailing spaces, with its ``copies``.
 
-    The row that is kept is the set's smallest, with its values as they were typed.
+    The row that is kept is the set's smallest, with its values as they were typed. Finding it takes
+    a sort, so the rows are first dealt to tasks of a fixed size, however well their files compress.
     """
     texts = (*LINES, "postal_code")
+    keys = ["pmi_id", ADDED, "is_active", *map(match_key, texts)]
+    rows = addresses.select(*keys[:3], *texts, F.xxhash64(*keys).alias("set"))
+    counted = rows.withColumn("count", F.lit(1).cast("bigint"))
+    if hot := HotKeys.measure(rows, ["set"]):
+        # The equal rows of a huge set are counted where they lie, so that it fills no task.
+        huge, ordinary = split(counted, hot.is_hot(["set"]))
+        counted = ordinary.unionByName(huge.groupBy(*rows.columns).count())
     return (
-        addresses.groupBy("pmi_id", ADDED, "is_active", *map(match_key, texts))
-        .agg(F.min(F.struct(*texts)).alias("kept"), F.count("*").alias("copies"))
+        in_bounded_tasks(counted, "set", addresses.count())
+        .groupBy("set", *keys)
+        .agg(F.min(F.struct(*texts)).alias("kept"), F.sum("count").alias("copies"))
         .select("pmi_id", "kept.*", "is_active", ADDED, "copies", F.year(ADDED).alias("added_year"))
     )
 

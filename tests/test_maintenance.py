@@ -210,3 +210,17 @@ def test_a_new_worklist_replaces_the_old_one(spark, messy_dir, empty_dir, tmp_pa
     routes = folders_in(tmp_path / "unresolved_worklist")
     assert routes == ["route=no_address", "route=outside", "route=rule"]
     assert rows_of(unresolved_worklist(spark, empty_dir, out_dir=str(tmp_path))) == []
+
+
+def test_compaction_sorts_a_bounded_number_of_rows_per_task(table, monkeypatch):
+    monkeypatch.setattr("placetally.operators.skew.ROWS_PER_TASK", 100)
+    compacted = compact(table([address(n) for n in range(3_000)], "addresses"))
+    tasks = compacted.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(tasks)) < 200
+
+
+def test_a_huge_set_of_repeats_is_counted_before_it_is_shuffled(table, shuffled):
+    rows = [address(1), address(1, "1 TEST RD ")] * 5_000 + [address(2)]
+    compacted = compact(table(rows, "addresses")).select("pmi_id", "address_line1", "copies")
+    assert max(shuffled(compacted)) < 500
+    assert rows_of(compacted) == [(1, "1 TEST RD ", 10_000), (2, "1 Test Rd", 1)]
