@@ -2,65 +2,113 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 
-from placetally.llm.arrays import offsets_of, owners, ranges, runs
+from placetally.llm.arrays import offsets_of, owners, runs
+from placetally.llm.edit_bounds import LINES_AT_ONCE, fewest_edits
 from placetally.llm.hamming import merge_groups
 
 CHARACTERS_AT_ONCE = 2_000_000
 # Fewer pairs than this are compared faster one by one.
 MIN_PAIRS_AT_ONCE = 32
+# Fewer pairs than this are compared sooner than they are ruled out.
+MIN_PAIRS_TO_BOUND = 150
+MAX_WAITING_PAIRS = 200_000
+# In a larger tile a link saves so many comparisons that it is worth finding a second time.
+SMALL_TILE = 8
 _WORD = 64
 _LETTERS = 256
 
 
-def similar_groups(tiles: np.ndarray, lines: Sequence[str], min_similarity: float) -> np.ndarray:
+def similar_groups(
+    tiles: np.ndarray, lines: Sequence[str], min_similarity: float, met: np.ndarray | None = None
+) -> np.ndarray:
     """For each line, the first of its tile that steps between similar lines lead to.
 
-    A tile's lines are adjacent. Those already known to be connected are not compared.
+    A tile's lines are adjacent. Those known to be connected are not compared. Nor need those
+    be that have a bit of ``met`` in common, by which the caller says that they meet elsewhere.
     """
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    keys = owners(runs(tiles)[1]) << 32 | lengths
+    order = np.argsort(keys)
+    lines, lengths, keys = [lines[at] for at in order], lengths[order], keys[order]
+    met = np.zeros(len(lines), np.uint64) if met is None else met[order]
     allowed = ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
-    roots = np.arange(len(lines))
-    for pairs in _pairs_by_length(tiles, lengths, allowed):
-        pairs, is_exact = pairs[:, roots[pairs[0]] != roots[pairs[1]]], False
-        if pairs.shape[1] >= MIN_PAIRS_AT_ONCE:
-            within, is_exact = _maybe_within(lines, pairs, allowed[pairs[0]])
-            pairs = pairs[:, within]
-        if is_exact:
-            roots = merge_groups(roots, *pairs)
+    # Each line's partners are those from this one up to itself.
+    shortest = np.searchsorted(keys, keys - allowed)
+    rows, roots = np.arange(len(lines)), np.arange(len(lines))
+
+    def link(pairs: np.ndarray) -> None:
+        for batch in _batches_by_length(pairs, lengths):
+            roots[:] = _link_similar(roots, lines, batch, allowed, min_similarity)
+
+    def open_pairs(shorter: np.ndarray) -> np.ndarray:
+        longer = rows[shorter[0] + 2 : np.searchsorted(shortest, shorter[-1], "right")]
+        if (roots[shorter] == roots[shorter[0]]).all():
+            longer = longer[roots[longer] != roots[shorter[0]]]
+        each = longer[:, None]
+        due = (shortest[each] <= shorter) & (shorter < each - 1)
+        due &= (roots[each] != roots[shorter]) & (met[each] & met[shorter] == 0)
+        wanted = due.any(axis=1)
+        longer, due = longer[wanted], due[wanted]
+        if np.count_nonzero(due) >= MIN_PAIRS_TO_BOUND:
+            sides = ([lines[at] for at in side.tolist()] for side in (longer, shorter))
+            due &= fewest_edits(*sides, allowed[longer[-1]]) <= allowed[longer, None]
+        left, right = np.nonzero(due)
+        return np.stack([longer[left], shorter[right]])
+
+    # The nearest in length come first, which connects near copies before their other pairs are due.
+    followers = rows[shortest < rows]
+    sizes = runs(tiles)[1]
+    in_large_tile = np.repeat(sizes > SMALL_TILE, sizes)[followers]
+    followers = followers[in_large_tile | (met[followers] & met[followers - 1] == 0)]
+    link(np.stack([followers, followers - 1]))
+    waiting, count = [], 0
+    for start, size in zip(*runs(tiles)):
+        if size < 3 or (roots[start : start + size] == start).all():
             continue
-        for a, b in pairs.T.tolist():
-            if roots[a] != roots[b] and is_similar(lines[a], lines[b], min_similarity):
-                low, high = sorted((roots[a], roots[b]))
-                roots[roots == high] = low
+        for low in range(start, start + size - 2, LINES_AT_ONCE):
+            waiting.append(open_pairs(rows[low : min(low + LINES_AT_ONCE, start + size)]))
+            count += waiting[-1].shape[1]
+            if count > MAX_WAITING_PAIRS:
+                link(np.hstack(waiting))
+                waiting, count = [], 0
+    if waiting:
+        link(np.hstack(waiting))
+    return merge_groups(rows, order, order[roots])
+
+
+def _batches_by_length(pairs: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of a longer and a shorter line, in bounded batches of about one length."""
+    pairs = pairs[:, np.argsort(lengths[pairs[0]], kind="stable")]
+    words = lengths[pairs[0]] // _WORD + 1
+    loads = offsets_of(words * _WORD)[:-1] // CHARACTERS_AT_ONCE
+    for start, size in zip(*runs(loads + np.log2(words).astype(np.int64))):
+        yield pairs[:, start : start + size]
+
+
+def _link_similar(
+    roots: np.ndarray,
+    lines: Sequence[str],
+    pairs: np.ndarray,
+    allowed: np.ndarray,
+    min_similarity: float,
+) -> np.ndarray:
+    """The ``roots`` once the similar ones among the pairs are connected."""
+    pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+    if pairs.shape[1] >= MIN_PAIRS_AT_ONCE:
+        within, is_exact = _maybe_within(lines, pairs, allowed[pairs[0]])
+        pairs = pairs[:, within]
+        if is_exact:
+            return merge_groups(roots, *pairs)
+    for a, b in pairs.T.tolist():
+        if roots[a] != roots[b] and is_similar(lines[a], lines[b], min_similarity):
+            low, high = sorted((roots[a], roots[b]))
+            roots[roots == high] = low
     return roots
 
 
-def _pairs_by_length(
-    tiles: np.ndarray, lengths: np.ndarray, allowed: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Each line with all of its tile that are up to ``allowed`` shorter, in bounded batches.
-
-    The nearest in length come first, which connects near copies before most of their pairs are due.
-    """
-    keys = owners(runs(tiles)[1]) << 32 | lengths
-    order = np.argsort(keys)
-    turns = np.argsort(lengths[order], kind="stable")
-    rows = order[turns]
-    partners = turns - np.searchsorted(keys[order], (keys - allowed)[rows])
-    words = lengths[rows] // _WORD + 1
-    for near, far in pairwise([0, 1, 6, partners.max(initial=6)]):
-        counts = partners.clip(near, far) - near
-        loads = offsets_of(counts * words * _WORD)[:-1] // CHARACTERS_AT_ONCE
-        for start, size in zip(*runs(loads + np.log2(words).astype(np.int64))):
-            part = slice(start, start + size)
-            shorter = order[ranges(turns[part] - near - counts[part], counts[part])]
-            yield np.stack([np.repeat(rows[part], counts[part]), shorter])
-
-
 def is_similar(a: str, b: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / the greater length) reaches ``min_similarity``."""
     allowed = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)

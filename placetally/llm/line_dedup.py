@@ -192,9 +192,10 @@ def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
 
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fetch each suspect's ``line``, splitting its document only once."""
-    wanted = suspects.groupBy(_document_of("place").alias("doc")).agg(
-        F.collect_list(F.struct("cell", "place")).alias("wanted")
+    """Each suspect's ``cells`` in order and its ``line``, splitting its document only once."""
+    places = suspects.groupBy("place").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    wanted = places.groupBy(_document_of("place").alias("doc")).agg(
+        F.collect_list(F.struct("cells", "place")).alias("wanted")
     )
     fetched = F.transform(
         "wanted", lambda suspect: suspect.withField("line", F.col("lines")[suspect.place.line])
@@ -214,10 +215,30 @@ def _verified_links(suspects: DataFrame, min_similarity: float, tile_rows: int)
             for part in slices([batch], "line")
             for line in FoldedWords.split(to_strings(part["line"])).texts()
         ]
-        return similar_groups(batch["tile"].to_numpy(), lines, min_similarity)
+        tiles = batch["tile"].to_numpy()
+        return similar_groups(tiles, lines, min_similarity, met_earlier(tiles, batch["earlier"]))
 
+    members = suspects.select("*", F.posexplode("cells").alias("turn", "cell")).select(
+        "cell", "place", "line", F.slice("cells", 1, F.col("turn")).alias("earlier")
+    )
     weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
-    return Cells.of(suspects, "place", tile_rows, weight).links(verify)
+    return Cells.of(members, "place", tile_rows, weight).links(verify)
+
+
+def met_earlier(tiles: np.ndarray, earlier: pa.ListArray) -> np.ndarray:
+    """Per line, a bit for each of its ``earlier`` cells that is among its tile's 64 commonest.
+
+    Lines with a passage in common meet under many anchors. Only the first has to compare them.
+    """
+    counts = arrays.list_lengths(earlier)
+    tiles = np.repeat(tiles, counts)
+    keys = arrays.mix(tiles).view(np.int64) ^ earlier.flatten().to_numpy()
+    _, firsts, numbers, uses = np.unique_all(keys)
+    order = np.lexsort((-uses, tiles[firsts]))
+    ranks = arrays.ranges(0, arrays.runs(tiles[firsts[order]])[1]).astype(np.uint64)
+    bits = np.zeros(len(order), np.uint64)
+    bits[order[ranks < BITS]] = np.uint64(1) << ranks[ranks < BITS]
+    return arrays.row_sums(bits[numbers], counts)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -67,8 +67,17 @@ def alike_groups(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
 
 
 def _flood(sketches: np.ndarray) -> np.ndarray:
+    pool, by_byte = np.arange(len(sketches)), sketches.T.copy()
+
     def alike(row: int, others: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(_are_alike(sketches.take(others, axis=0), sketches[row]))
+        nonlocal pool, by_byte
+        # Gathering the sketches costs more than comparing them, so it waits until many have left.
+        if len(others) < 0.9 * len(pool):
+            pool, by_byte = others, sketches[others].T.copy()
+        equal = (by_byte == sketches[row, :, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        found = pool[equal >= MIN_EQUAL_BYTES]
+        places = others.searchsorted(found)
+        return places[others.take(places, mode="clip") == found]
 
     return flood_by(len(sketches), alike)
 

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from placetally.llm.edits import edit_distance, is_similar, similar_groups
 from placetally.llm.hamming import pigeonhole_masks
-from placetally.llm.line_dedup import MAX_BITS, fingerprint_lines, remove_repeated_lines
+from placetally.llm.line_dedup import (
+    MAX_BITS,
+    fingerprint_lines,
+    met_earlier,
+    remove_repeated_lines,
+)
 from placetally.llm.words import FoldedWords
 from tests.llm.corpus import DOCUMENTS, bits_apart, first_of_groups, prose, with_changed_word
 from tests.support import in_order, plan_of, rows_of
@@ -109,6 +115,15 @@ def test_comparing_many_lines_at_once_equals_comparing_each_pair(words, similari
     assert found.tolist() == firsts + [120 + first for first in firsts]
 
 
+def test_a_pair_is_left_to_the_first_cell_that_holds_it():
+    tiles = np.array([1, 1, 2, 2, 2, 3, 3])
+    lines = ["abcdefghij", "abcdefghiz", "abcdefghij", "abcdefghiz", "xxcdefghiz"]
+    lines += ["abcdefghij", "yycdefghij"]
+    earlier = pa.array([[], [], [1], [1], [], [1, 2], []], pa.list_(pa.int64()))
+    groups = similar_groups(tiles, lines, 0.8, met_earlier(tiles, earlier))
+    assert groups.tolist() == [0, 0, 2, 3, 3, 5, 5]
+
+
 def test_odd_rows_worked_by_hand(table):
     long_line = prose(random.Random(11), 20_000)
     cases = [
