@@ -12,8 +12,8 @@ from placetally.llm.hamming import merge_groups
 CHARACTERS_AT_ONCE = 2_000_000
 # Fewer pairs than this are compared faster one by one.
 MIN_PAIRS_AT_ONCE = 32
-# Fewer pairs than this are compared sooner than they are ruled out.
-MIN_PAIRS_TO_BOUND = 150
+# Pairs with less text than this in all are compared sooner than they are ruled out.
+MIN_CHARACTERS_TO_BOUND = 50_000
 MAX_WAITING_PAIRS = 200_000
 # In a larger tile a link saves so many comparisons that it is worth finding a second time.
 SMALL_TILE = 8
@@ -52,9 +52,14 @@ def similar_groups(
         due &= (roots[each] != roots[shorter]) & (met[each] & met[shorter] == 0)
         wanted = due.any(axis=1)
         longer, due = longer[wanted], due[wanted]
-        if np.count_nonzero(due) >= MIN_PAIRS_TO_BOUND:
-            sides = ([lines[at] for at in side.tolist()] for side in (longer, shorter))
-            due &= fewest_edits(*sides, allowed[longer[-1]]) <= allowed[longer, None]
+        # The bound is as loose as the longest line needs, so each class of lengths has its own.
+        for first, count in zip(*runs((2 * np.log2(lengths[longer] + 1)).astype(np.int64))):
+            part, open_here = longer[first : first + count], due[first : first + count]
+            if np.count_nonzero(open_here) * lengths[part[-1]] >= MIN_CHARACTERS_TO_BOUND:
+                needed = open_here.any(axis=0)
+                sides = ([lines[at] for at in side.tolist()] for side in (part, shorter[needed]))
+                bounds = fewest_edits(*sides, allowed[part[-1]])
+                open_here[:, needed] &= bounds <= allowed[part, None]
         left, right = np.nonzero(due)
         return np.stack([longer[left], shorter[right]])
 

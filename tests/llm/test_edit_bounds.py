@@ -47,3 +47,17 @@ def test_lines_that_only_quote_one_passage_are_not_all_compared(monkeypatch):
     groups = edits.similar_groups(np.zeros(401, np.int64), [*lines, lines[7][40:]], 0.8)
     assert groups.tolist() == [*range(400), 7]
     assert sum(compared) < 5 * len(lines)
+
+
+def test_a_few_long_lines_do_not_loosen_the_bound_for_the_others(monkeypatch):
+    chance = random.Random(4)
+    lines = [prose(chance, words) for words in [60] * 60 + [600] * 3]
+    compared, compare = [], edits._maybe_within
+
+    def counting(lines, pairs, allowed):
+        compared.append(len(allowed))
+        return compare(lines, pairs, allowed)
+
+    monkeypatch.setattr(edits, "_maybe_within", counting)
+    assert edits.similar_groups(np.zeros(63, np.int64), lines, 0.8).tolist() == [*range(63)]
+    assert sum(compared) < 3 * len(lines)
