@@ -1,5 +1,7 @@
 """NumPy helpers for ragged data: one flat array of values, and the length of each row."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,12 +39,34 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """An argsort of 32-bit keys. Sorting them with their positions attached is much faster."""
+    return np.sort(keys.astype(np.int64) << 31 | np.arange(len(keys))) & (2**31 - 1)
+
+
+def rechunked(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """All the values of the parts, so many at a time."""
+    waiting, count = [], 0
+    for part in parts:
+        while count + len(part) >= size:
+            yield np.concatenate([*waiting, part[: size - count]])
+            waiting, count, part = [], 0, part[size - count :]
+        waiting.append(part)
+        count += len(part)
+    if count:
+        yield np.concatenate(waiting)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

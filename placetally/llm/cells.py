@@ -59,10 +59,11 @@ class Cells:
             members = lookup_join(members, sizes, ["cell"], "left_anti")
         return cls(members.withColumnRenamed("cell", "tile"), crowded, key)
 
-    def links(self, grouping: Grouping) -> DataFrame:
+    def links(self, grouping: Grouping, min_bytes: int = 0) -> DataFrame:
         """Keys (``node``, ``other``) that connect the same members as grouping whole cells would."""
         schema = f"node {self._key_type}, other {self._key_type}"
-        links = map_tiles(self.ordinary, partial(_spanning_links, self.key, grouping), schema)
+        link = partial(_spanning_links, self.key, grouping)
+        links = map_tiles(self.ordinary, link, schema, min_bytes)
         if self.crowded is None:
             return links
         return links.union(self.crowded_links(grouping).drop("cell"))
@@ -115,11 +116,19 @@ class Cells:
 
 
 def map_tiles(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    min_bytes: int = 0,
 ) -> DataFrame:
-    """Apply ``work`` to batches in which the rows of each ``tile`` are complete and adjacent."""
+    """Apply ``work`` to batches in which the rows of each ``tile`` are complete and adjacent.
+
+    Work that costs much per batch can ask for about ``min_bytes`` at a time.
+    """
     tiles = rows.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(tiles, lambda batches: map(work, whole_groups(batches, "tile")), schema)
+    return map_partitions(
+        tiles, lambda batches: map(work, whole_groups(batches, "tile", min_bytes)), schema
+    )
 
 
 def _spanning_links(key: str, grouping: Grouping, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -5,20 +5,24 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from placetally.llm.arrays import offsets_of, owners, runs
+from placetally.llm.arrays import offsets_of, owners, ranges, runs
 from placetally.llm.edit_bounds import LINES_AT_ONCE, fewest_edits
+from placetally.llm.edit_scripts import PAIRS_AT_ONCE, SideBySide
 from placetally.llm.hamming import merge_groups
 
 CHARACTERS_AT_ONCE = 2_000_000
 # Fewer pairs than this are compared faster one by one.
-MIN_PAIRS_AT_ONCE = 32
+MIN_PAIRS_AT_ONCE = 8
 # Pairs with less text than this in all are compared sooner than they are ruled out.
 MIN_CHARACTERS_TO_BOUND = 50_000
 MAX_WAITING_PAIRS = 200_000
 # In a larger tile a link saves so many comparisons that it is worth finding a second time.
 SMALL_TILE = 8
+MAX_LISTED_TILE = 24
 _WORD = 64
 _LETTERS = 256
+# After so many columns, the pairs that are decided leave the comparison.
+_ROUND = 32
 
 
 def similar_groups(
@@ -32,16 +36,34 @@ def similar_groups(
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     keys = owners(runs(tiles)[1]) << 32 | lengths
     order = np.argsort(keys)
-    lines, lengths, keys = [lines[at] for at in order], lengths[order], keys[order]
+    lines, lengths, keys = [lines[at] for at in order.tolist()], lengths[order], keys[order]
     met = np.zeros(len(lines), np.uint64) if met is None else met[order]
     allowed = ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
     # Each line's partners are those from this one up to itself.
     shortest = np.searchsorted(keys, keys - allowed)
     rows, roots = np.arange(len(lines)), np.arange(len(lines))
+    side_by_side = SideBySide(lines)
+
+    def apart(pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+
+    def link_near_copies(pairs: np.ndarray) -> None:
+        for start in range(0, pairs.shape[1], PAIRS_AT_ONCE):
+            part = apart(pairs[:, start : start + PAIRS_AT_ONCE])
+            found = side_by_side.surely_within(part, allowed[part[0]])
+            roots[:] = merge_groups(roots, *part[:, found])
+
+    def compare(pairs: np.ndarray) -> None:
+        for batch in _batches_by_length(apart(pairs), lengths):
+            roots[:] = _link_similar(roots, lines, apart(batch), allowed, min_similarity)
 
     def link(pairs: np.ndarray) -> None:
-        for batch in _batches_by_length(pairs, lengths):
-            roots[:] = _link_similar(roots, lines, batch, allowed, min_similarity)
+        one_per_groups = np.unique(roots[pairs[0]] << 32 | roots[pairs[1]], return_index=True)[1]
+        link_near_copies(pairs[:, one_per_groups])
+        compare(pairs)
+
+    def unmet(pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, met[pairs[0]] & met[pairs[1]] == 0]
 
     def open_pairs(shorter: np.ndarray) -> np.ndarray:
         longer = rows[shorter[0] + 2 : np.searchsorted(shortest, shorter[-1], "right")]
@@ -64,14 +86,20 @@ def similar_groups(
         return np.stack([longer[left], shorter[right]])
 
     # The nearest in length come first, which connects near copies before their other pairs are due.
-    followers = rows[shortest < rows]
-    sizes = runs(tiles)[1]
-    in_large_tile = np.repeat(sizes > SMALL_TILE, sizes)[followers]
-    followers = followers[in_large_tile | (met[followers] & met[followers - 1] == 0)]
-    link(np.stack([followers, followers - 1]))
-    waiting, count = [], 0
-    for start, size in zip(*runs(tiles)):
-        if size < 3 or (roots[start : start + size] == start).all():
+    starts, sizes = runs(tiles)
+    in_large_tile = np.repeat(sizes > SMALL_TILE, sizes)
+    followers = rows[in_large_tile & (shortest < rows)]
+    nearest = np.stack([followers, followers - 1])
+    link_near_copies(nearest)
+    compare(unmet(nearest))
+
+    # Tiles with too few lines to repay a bound have their pairs listed all at once.
+    is_listed = sizes <= MAX_LISTED_TILE
+    partners = (rows - in_large_tile - shortest).clip(0) * np.repeat(is_listed, sizes)
+    waiting = [unmet(apart(np.stack([owners(partners), ranges(shortest, partners)])))]
+    count = waiting[0].shape[1]
+    for start, size in zip(starts[~is_listed], sizes[~is_listed]):
+        if (roots[start : start + size] == start).all():
             continue
         for low in range(start, start + size - 2, LINES_AT_ONCE):
             waiting.append(open_pairs(rows[low : min(low + LINES_AT_ONCE, start + size)]))
@@ -101,7 +129,6 @@ def _link_similar(
     min_similarity: float,
 ) -> np.ndarray:
     """The ``roots`` once the similar ones among the pairs are connected."""
-    pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
     if pairs.shape[1] >= MIN_PAIRS_AT_ONCE:
         within, is_exact = _maybe_within(lines, pairs, allowed[pairs[0]])
         pairs = pairs[:, within]
@@ -145,61 +172,95 @@ def _maybe_within(
 ) -> tuple[np.ndarray, bool]:
     """Which pairs of a longer and a shorter line may be at most ``allowed`` edits apart.
 
-    This is Myers's algorithm on all pairs at once, 64 rows at a time, in the band that so many
-    edits can reach. The second result says whether the answer is exact. In a huge alphabet some
-    letters are taken for alike, which only lowers a distance, so no pair is lost.
+    This is Myers's algorithm on all pairs at once, in the band that so many edits can reach. Each
+    block of 64 rows runs one column behind the block above, so that they all advance together. The
+    second result says whether the answer is exact. In a huge alphabet some letters are taken for
+    alike, which only lowers a distance, so no pair is lost.
     """
     used, numbers = np.unique(pairs, return_inverse=True)
     longer, shorter = numbers.reshape(2, -1)
-    lengths = np.array([len(lines[at]) for at in used])
-    width = -(-lengths.max() // _WORD) * _WORD
-    # A common ending leaves the distance as it is, so all lines can be padded to one width.
-    padded = "".join(lines[at].ljust(width, "\0") for at in used).encode("utf-32-le")
-    points = np.frombuffer(padded, np.uint32)
-    ranks = np.cumsum(np.bincount(points) > 0)
-    alphabet = min(ranks[-1], _LETTERS)
-    letters = (ranks % alphabet).astype(np.uint8).take(points).reshape(len(used), -1).T.copy()
+    lines = [lines[at] for at in used.tolist()]
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    blocks = np.arange((lengths.max() + _ROUND) // _WORD + 1)
+    width = len(blocks) * _WORD
+    letters, alphabet, is_exact = _padded_letters(lines, width)
+    positions, slots = _letter_positions(letters, longer, alphabet)
     surplus = lengths[longer] - lengths[shorter]
     behind, ahead = (allowed + surplus).max() // 2 + 1, (allowed - surplus).max() // 2 + 1
+    # At each step, the blocks from low to high lie within the band.
+    steps = np.arange(width + len(blocks))
+    entering = (blocks * _WORD - behind).clip(0) + blocks
+    leaving = (blocks * _WORD + _WORD + ahead).clip(0, width) + blocks
+    lows, highs = (times.searchsorted(steps, "right").tolist() for times in (leaving, entering))
+
     one, last = np.uint64(1), np.uint64(_WORD - 1)
-    bits = one << np.arange(_WORD, dtype=np.uint64)
-
-    # The last row of the distance table: its value at column ``left``, and its steps from there.
-    alive, left = np.arange(len(allowed)), 0
-    corner, steps = np.zeros(len(alive), np.int64), np.zeros((0, len(alive)), np.int8)
-    for top in range(0, width, _WORD):
-        passed = max(top - behind, 0) - left
-        left, right = left + passed, min(top + _WORD + ahead, width)
-        corner = corner + steps[:passed].sum(axis=0) + _WORD
-        fresh = np.ones((right - left - len(steps) + passed, len(alive)), np.int8)
-        steps = np.concatenate([steps[passed:], fresh])
-        ups, downs = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
-
-        patterns, slots = np.unique(longer[alive], return_inverse=True)
-        slots, starts = slots * alphabet, np.arange(len(patterns)) * alphabet
-        positions = np.zeros(len(patterns) * alphabet, np.uint64)
-        for bit, row in zip(bits, letters[top:]):
-            positions[starts + row[patterns]] |= bit
-        falls = np.zeros(len(alive), np.uint64)
-        rises = ~falls
-        for column, up, down in zip(letters[left:right].take(shorter[alive], axis=1), ups, downs):
-            matches = positions.take(slots + column) | down
-            same_as_diagonal = (((matches & rises) + rises) ^ rises) | matches | falls
-            rising, falling = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
-            rises_across = rising << one | up
-            rises = falling << one | down | ~(same_as_diagonal | rises_across)
-            falls = rises_across & same_as_diagonal
-            np.right_shift(rising, last, out=up)
-            np.right_shift(falling, last, out=down)
-        steps = ups.astype(np.int8) - downs.astype(np.int8)
+    alive, found = np.arange(len(allowed)), []
+    # Per block, where its column rises and falls, and whether the row above it steps up or down.
+    state = np.zeros((4, len(blocks) + 1, len(alive)), np.uint64)
+    state[0], state[2] = ~np.uint64(0), one
+    for done in range(_ROUND, len(steps) + 1, _ROUND):
+        columns = letters[max(done - _ROUND - highs[done - 1], 0) : done]
+        columns, end = columns.take(shorter[alive], axis=1)[::-1], min(done, width) - 1
+        for step in range(done - _ROUND, done):
+            low, high = lows[step], highs[step]
+            rises, falls, up, down = state[:, low:high]
+            column = columns[end - step + low : end - step + high]
+            matches = positions.take(slots[low:high] + column)
+            matches |= down
+            same_as_diagonal = matches & rises
+            same_as_diagonal += rises
+            same_as_diagonal ^= rises
+            same_as_diagonal |= matches
+            same_as_diagonal |= falls
+            rising, falling = ~(same_as_diagonal | rises), rises & same_as_diagonal
+            rising |= falls
+            rises_across = rising << one
+            rises_across |= up
+            np.bitwise_or(falling << one, down, out=rises)
+            rises |= ~(same_as_diagonal | rises_across)
+            np.bitwise_and(rises_across, same_as_diagonal, out=falls)
+            np.right_shift(rising, last, out=state[2, low + 1 : high + 1])
+            np.right_shift(falling, last, out=state[3, low + 1 : high + 1])
+            up[0], down[0] = one, 0
 
         # Distances never fall along the diagonal that ends in the result.
-        on_the_way = np.arange(left, right)[:, None] < top + _WORD - surplus[alive]
-        within = corner + (steps * on_the_way).sum(axis=0) <= allowed[alive]
-        alive, corner, steps = alive[within], corner[within], steps.compress(within, axis=1)
-        if not len(alive):
+        depths = done + surplus[alive] - (_WORD + 1) * blocks[:high, None]
+        above = (one << depths.clip(0, _WORD).astype(np.uint64)) - one
+        rises, falls = np.bitwise_count(state[:2, :high] & above).sum(axis=1, dtype=np.int64)
+        ups, downs = (state[2:, 1:high] * (depths[1:] >= 0)).sum(axis=1, dtype=np.int64)
+        within = done + rises - falls - ups + downs <= allowed[alive]
+        at_end = done - (done + surplus[alive]) // (_WORD + 1) >= lengths[shorter[alive]]
+        found.append(alive[within & at_end])
+        going = np.flatnonzero(within & ~at_end)
+        if not len(going):
             break
-    return alive, alphabet == ranks[-1]
+        alive, state, slots = (part.take(going, -1) for part in (alive, state, slots))
+    return np.concatenate(found), is_exact
+
+
+def _padded_letters(lines: Sequence[str], width: int) -> tuple[np.ndarray, int, bool]:
+    """A column of letters per line, the size of their alphabet, and whether it tells all apart."""
+    # A common ending leaves the distance as it is, so all lines can be padded to one width.
+    padded = "".join([line.ljust(width, "\0") for line in lines]).encode("utf-32-le")
+    points = np.frombuffer(padded, np.uint32).astype(np.intp)
+    ranks = np.cumsum(np.bincount(points) > 0)
+    alphabet = min(ranks[-1], _LETTERS)
+    letters = (ranks % alphabet).astype(np.uint8).take(points).reshape(len(lines), -1).T.copy()
+    return letters, alphabet, alphabet == ranks[-1]
+
+
+def _letter_positions(
+    letters: np.ndarray, chosen: np.ndarray, alphabet: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that hold each letter, as bits; and where those of a block and chosen line begin."""
+    patterns, numbers = np.unique(chosen, return_inverse=True)
+    letters = letters.take(patterns, axis=1).reshape(-1, _WORD, len(patterns))
+    starts = np.arange(len(letters) * len(patterns)).reshape(len(letters), -1) * alphabet
+    positions = np.zeros(starts.size * alphabet, np.uint64)
+    bits = np.repeat(np.uint64(1) << np.arange(_WORD, dtype=np.uint64), len(patterns))
+    for block, own in zip(letters, starts):
+        np.add.at(positions, (own + block).ravel(), bits)
+    return positions, starts.take(numbers, axis=1)
 
 
 def _cost_by_words(a: str, b: str) -> int:

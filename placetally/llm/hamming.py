@@ -68,12 +68,15 @@ def close_groups(tiles: np.ndarray, fingerprints: np.ndarray, max_bits: int) ->
     that do are compared.
     """
     fingerprints = fingerprints.view(np.uint64)
-    roots = np.arange(len(tiles))
+    rows, roots = np.arange(len(tiles), dtype=np.uint64), np.arange(len(tiles))
+    # A tile's number, a hash of the bits and the row make one word, which is quick to sort.
+    width = max(len(tiles).bit_length(), 1)
+    frames = np.unique_inverse(tiles)[1].astype(np.uint64) << BITS - width | rows
     for first_bit in range(max_bits + 1):
         mask = np.uint64(sum(1 << bit for bit in range(first_bit, BITS, max_bits + 1)))
-        keys = mix(fingerprints & mask) ^ tiles.view(np.uint64)
-        order = np.argsort(keys)
-        left, right = _links_within_runs(fingerprints[order], *runs(keys[order]), max_bits)
+        keys = np.sort(mix(fingerprints & mask) >> 2 * width << width | frames)
+        order = (keys & np.uint64(2**width - 1)).view(np.int64)
+        left, right = _links_within_runs(fingerprints[order], *runs(keys >> width), max_bits)
         roots = merge_groups(roots, order[left], order[right])
     return roots
 

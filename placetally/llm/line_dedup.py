@@ -7,19 +7,21 @@ similarity alone decides. Each connected group keeps its first occurrence.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.columns import constant
 from placetally.llm import arrays, hamming, passages
+from placetally.llm.bundles import MEMBERS_AT_ONCE, Bundles, Choice
 from placetally.llm.cells import TILE_ROWS, Cells, Grouping, map_tiles
 from placetally.llm.edits import similar_groups
 from placetally.llm.hamming import BITS
 from placetally.llm.tables import document_key, keyed_documents, unwrap
-from placetally.llm.tasks import Columns, map_slices, slices
+from placetally.llm.tasks import Batches, Columns, map_slices, slices
 from placetally.llm.words import FoldedWords, to_strings
 from placetally.operators.graph import connected_components
 from placetally.operators.joins import lookup_join
@@ -30,10 +32,17 @@ MAX_BITS = 6
 MIN_SIMILARITY = 0.8
 # So much text counts as one more row of a tile, which bounds the tiles of very long lines too.
 BYTES_PER_TILE_ROW = 4_096
+# A column of the distance table costs much the same for few pairs as for many. In bytes of lines:
+VERIFIED_AT_ONCE = 12_000_000
 # Where a line stands: the two fields of its document's key, and its number from 0.
 PLACE = "struct<id: bigint, content: bigint, line: int>"
 FORM = ["digest", "fingerprint"]
-ENTRIES = "array<struct<sketch: binary, anchors: array<int>>>"
+MEMBERS = "cell bigint, fingerprint bigint"
+_SKETCHED = [("fingerprint", "i8"), ("sketch", "u1", passages.SKETCH_BYTES)]
+# An entry with fewer anchors than there is room for repeats its last one.
+ENTRY = np.dtype([("anchors", "i4", passages.ANCHORS), *_SKETCHED])
+UNDER_ANCHOR = np.dtype([("cell", "i4"), *_SKETCHED])
+IN_BLOCK = np.dtype([("cell", "i8"), ("fingerprint", "i8")])
 # Many anchors are searched a share at a time, so that only a share's shuffle is ever on disk.
 ANCHORS_PER_PASS = 4_000_000
 MAX_PASSES = 4
@@ -64,22 +73,27 @@ def remove_repeated_lines(
     if not 0 <= max_bits < BITS // 2:
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
-    schema = f"place {PLACE}, fingerprint bigint, digest bigint, entries {ENTRIES}"
+    schema = f"place {PLACE}, fingerprint bigint, digest bigint, entries binary"
     hashed = materialize(
         map_slices(texts, "text", lambda batch: _hash_lines(batch, min_similarity), schema)
     )
-    lines = materialize(hashed.drop("entries"))
-    entries = materialize(hashed.select("fingerprint", F.inline("entries")).distinct())
-    discard(hashed)
+    varies = (F.min("digest") < F.max("digest")).alias("varies")
+    prints = materialize(hashed.groupBy("fingerprint").agg(F.count("*").alias("uses"), varies))
+    cells = [*_simhash_cells(prints, max_bits, tile_rows), *_passage_cells(hashed, tile_rows)]
+    members = union_all(*cells).repartition("fingerprint").distinct().groupBy("fingerprint")
+    members = materialize(members.agg(F.sort_array(F.collect_list("cell")).alias("cells")))
+
+    # Most lines neither recur nor have a partner, and take no further part.
+    recurring = prints.where(F.col("uses") > 1).select("fingerprint")
+    involved = materialize(members.select("fingerprint").union(recurring))
+    lines = materialize(lookup_join(hashed.drop("entries"), involved, ["fingerprint"], "left_semi"))
+    discard(hashed, prints, involved)
     forms = materialize(
         lines.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("uses"))
     )
     repeated = materialize(forms.where(F.col("uses") > 1))
-    cells = [_simhash_cells(forms, max_bits, tile_rows), *_passage_cells(entries, tile_rows)]
-    discard(entries)
     places = forms.select("fingerprint", F.col("first").alias("place"))
-    members = materialize(union_all(*cells).distinct())
-    wanted = lookup_join(places, members, ["fingerprint"], "inner")
+    wanted = materialize(lookup_join(places, members, ["fingerprint"], "inner"))
     suspects = materialize(_with_text(wanted, documents))
     links = _verified_links(suspects, min_similarity, tile_rows)
     near_repeats = connected_components(links).where(F.col("node") != F.col("component"))
@@ -117,73 +131,130 @@ def _hash_lines(batch: pa.RecordBatch, min_similarity: float) -> Columns:
     keys = batch["doc"].take(arrays.owners(counts)[filled]).flatten()
     numbers = arrays.ranges(0, counts)[filled].astype(np.int32)
     places = pa.StructArray.from_arrays([*keys, numbers], ["id", "content", "line"])
-    entries = _entries([line for line in words.texts() if line], min_similarity)
-    return places, *(column[filled] for column in fingerprint_lines(words)), entries
+    fingerprints, digests = (column[filled] for column in fingerprint_lines(words))
+    entries = _entries([line for line in words.texts() if line], fingerprints, min_similarity)
+    # The first line carries the entries of them all, which Spark then moves as one value.
+    sizes = np.where(np.arange(len(places)) == 0, entries.nbytes, 0)
+    return places, fingerprints, digests, arrays.to_bytes(entries.view(np.uint8), sizes)
 
 
-def _entries(lines: list[str], min_similarity: float) -> pa.ListArray:
+def _entries(lines: list[str], fingerprints: np.ndarray, min_similarity: float) -> np.ndarray:
     rows, sketches, counts, anchors = passages.describe(lines, min_similarity)
-    packed = arrays.to_bytes(sketches.ravel(), np.full(len(rows), passages.SKETCH_BYTES))
-    fields = [packed, arrays.to_lists(anchors, counts)]
-    entries = pa.StructArray.from_arrays(fields, ["sketch", "anchors"]).take(np.argsort(rows))
-    return arrays.to_lists(entries, np.bincount(rows, minlength=len(lines)))
+    turns = np.minimum(np.arange(passages.ANCHORS), counts[:, None] - 1)
+    entries = np.empty(len(rows), ENTRY)
+    entries["fingerprint"], entries["sketch"] = fingerprints[rows], sketches
+    entries["anchors"] = anchors[arrays.offsets_of(counts)[:-1, None] + turns]
+    return entries
 
 
-def _simhash_cells(forms: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+def _simhash_cells(prints: DataFrame, max_bits: int, tile_rows: int) -> list[DataFrame]:
     """Each ``fingerprint`` with a close partner, in small ``cell``s. Any close pair shares one."""
+    size = prints.count()
+    masks = np.array(hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2)))
+
+    def file(batches: Batches, choose: Choice) -> Iterator[np.ndarray]:
+        columns = (batch["fingerprint"].to_numpy() for batch in batches)
+        for fingerprints in arrays.rechunked(columns, MEMBERS_AT_ONCE // len(masks) + 1):
+            blocks = arrays.mix(fingerprints[:, None] & masks).view(np.int64)
+            cells = (blocks ^ masks).ravel()
+            chosen = choose(cells)
+            members = np.empty(len(chosen), IN_BLOCK)
+            members["cell"] = cells[chosen]
+            members["fingerprint"] = fingerprints[chosen // len(masks)]
+            yield members
 
     def group(batch: pa.RecordBatch) -> np.ndarray:
         fingerprints = batch["fingerprint"].to_numpy()
         return hamming.close_groups(batch["tile"].to_numpy(), fingerprints, max_bits)
 
-    prints = materialize(forms.groupBy("fingerprint").count())
-    size = prints.count()
-    masks = hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2))
-    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    blocks = (
-        hamming.spread_for_copying(prints, size * len(masks))
-        .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
-        .select(cell.alias("cell"), "fingerprint")
-    )
-    close = _close_groups(Cells.of(blocks, "fingerprint", tile_rows), group)
-    return close.union(prints.where(F.col("count") > 1).select("fingerprint", "fingerprint"))
+    def group_bundled(members: np.ndarray) -> np.ndarray:
+        return hamming.close_groups(members["cell"], members["fingerprint"].copy(), max_bits)
+
+    rows = hamming.spread_for_copying(prints.select("fingerprint"), size * len(masks))
+    blocks = Bundles.of(rows, file, IN_BLOCK, size * len(masks), tile_rows)
+    equal = prints.where("varies").select(F.col("fingerprint").alias("cell"), "fingerprint")
+    return [*_search(blocks, 1, group_bundled, group, tile_rows), equal]
 
 
-def _passage_cells(entries: DataFrame, tile_rows: int) -> list[DataFrame]:
+def _passage_cells(hashed: DataFrame, tile_rows: int) -> list[DataFrame]:
     """Likewise for the lines that have an anchor in common and alike sketches."""
 
     def group(batch: pa.RecordBatch) -> np.ndarray:
         sketches = arrays.from_bytes(batch["sketch"], np.uint8)[0]
-        sketches = sketches.reshape(-1, passages.SKETCH_BYTES)
         tiles = arrays.owners(arrays.runs(batch["tile"].to_numpy())[1])
-        return passages.alike_groups((tiles << 32) + batch["anchor"].to_numpy(), sketches)
+        return passages.alike_groups(tiles, sketches.reshape(-1, passages.SKETCH_BYTES))
 
-    size = entries.count() * passages.ANCHORS
+    def group_bundled(members: np.ndarray) -> np.ndarray:
+        return passages.alike_groups(members["cell"].copy(), members["sketch"])
+
+    size = hashed.count() * passages.ANCHORS
     passes = min(math.ceil(size / ANCHORS_PER_PASS), MAX_PASSES)
-    cell = F.pmod(F.xxhash64("anchor"), F.lit(2 * size // tile_rows + 1))
-    filed = entries.select("fingerprint", "sketch", F.explode("anchors").alias("anchor"))
-    filed = filed.withColumn("cell", cell)
-    shares = (filed.where(F.col("cell") % passes == at) for at in range(passes))
-    blocks = (Cells.of(share, "fingerprint", tile_rows) for share in shares)
-    return [materialize(_close_groups(share, group)) for share in blocks]
+    entries = hashed.select("entries").where(F.length("entries") > 0)
+    filed = Bundles.of(entries, _file_under_anchors, UNDER_ANCHOR, size, tile_rows)
+    return _search(filed, passes, group_bundled, group, tile_rows)
+
+
+def _file_under_anchors(batches: Batches, choose: Choice) -> Iterator[np.ndarray]:
+    stored = (arrays.from_bytes(batch["entries"], np.uint64)[0] for batch in batches)
+    width = ENTRY.itemsize // 8
+    for words in arrays.rechunked(stored, MEMBERS_AT_ONCE // passages.ANCHORS * width):
+        distinct = arrays.to_bytes(words, np.full(len(words) // width, width)).unique()
+        entries = arrays.from_bytes(distinct, ENTRY)[0]
+        anchors = entries["anchors"].ravel()
+        chosen = choose(anchors)
+        rows = chosen // passages.ANCHORS
+        is_new = (chosen == rows * passages.ANCHORS) | (anchors[chosen] != anchors[chosen - 1])
+        members = np.empty(len(entries), UNDER_ANCHOR)
+        members["fingerprint"], members["sketch"] = entries["fingerprint"], entries["sketch"]
+        members = members.take(rows[is_new])
+        members["cell"] = anchors[chosen[is_new]]
+        yield members
+
+
+def _search(
+    blocks: Bundles,
+    passes: int,
+    group_bundled: Callable[[np.ndarray], np.ndarray],
+    group: Grouping,
+    tile_rows: int,
+) -> list[DataFrame]:
+    """Each ``fingerprint`` that is close to another of its block, with their group as ``cell``."""
+
+    def name_groups(members: np.ndarray) -> pa.RecordBatch:
+        return _named_groups(group_bundled(members), members["fingerprint"])
+
+    found = []
+    for share in pairwise([0, *(blocks.tiles * (at + 1) // passes for at in range(passes))]):
+        found.append(materialize(blocks.map_ordinary(name_groups, MEMBERS, range(*share))))
+    if len(blocks.crowded):
+        crowds = Cells.of(materialize(blocks.crowded_members()), "fingerprint", tile_rows)
+        found.append(_close_groups(crowds, group))
+    return found
+
+
+def _named_groups(roots: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+    """The members of each group with several fingerprints."""
+    linked = np.flatnonzero(np.bincount(roots, minlength=len(roots))[roots] > 1)
+    distinct, numbers = np.unique_inverse(fingerprints[linked])
+    pairs = np.sort(roots[linked] << 32 | numbers)
+    pairs = pairs[arrays.runs(pairs)[0]]
+    sizes, fingerprints = arrays.runs(pairs >> 32)[1], distinct[pairs.astype(np.uint32)]
+    # Named after its members, a group that several blocks find is verified only once.
+    names = np.repeat(arrays.row_sums(arrays.mix(fingerprints).view(np.int64), sizes), sizes)
+    members = pa.record_batch({"cell": names, "fingerprint": fingerprints})
+    return members.filter(np.repeat(sizes > 1, sizes))
 
 
 def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
-    """Each ``fingerprint`` that is close to another of its block, with their group as ``cell``."""
+    """The same search in blocks that may be too large for one task."""
 
     def name_groups(batch: pa.RecordBatch) -> pa.RecordBatch:
-        roots = group(batch)
-        linked = np.bincount(roots, minlength=len(roots))[roots] > 1
-        roots, fingerprints = roots[linked], batch["fingerprint"].to_numpy()[linked]
-        # Named after its members, a group that several blocks find is verified only once.
-        names = np.zeros(len(linked), np.int64)
-        np.add.at(names, roots, arrays.mix(fingerprints).view(np.int64))
-        return pa.record_batch({"cell": names[roots], "fingerprint": fingerprints})
+        return _named_groups(group(batch), batch["fingerprint"].to_numpy())
 
     def within_block(end: str) -> Column:
         return F.struct("cell", F.col(end).alias("fingerprint")).alias(end)
 
-    close = map_tiles(blocks.ordinary, name_groups, "cell bigint, fingerprint bigint")
+    close = map_tiles(blocks.ordinary, name_groups, MEMBERS)
     if blocks.crowded is None:
         return close
     links = blocks.crowded_links(group).select(within_block("node"), within_block("other"))
@@ -193,36 +264,45 @@ def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     """Each suspect's ``cells`` in order and its ``line``, splitting its document only once."""
-    places = suspects.groupBy("place").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    wanted = places.groupBy(_document_of("place").alias("doc")).agg(
-        F.collect_list(F.struct("cells", "place")).alias("wanted")
-    )
-    fetched = F.transform(
-        "wanted", lambda suspect: suspect.withField("line", F.col("lines")[suspect.place.line])
+    wanted = suspects.groupBy("place.id", "place.content").agg(
+        F.collect_list("place.line").alias("numbers")
     )
+    texts = documents.select(document_key().alias("doc"), "text").select("doc.*", "text")
+
+    def fetch(number: Column) -> Column:
+        place = F.struct("id", "content", number).cast(PLACE)
+        return F.struct(place.alias("place"), F.col("lines")[number].alias("line"))
+
     return (
-        keyed_documents(documents.select("doc_id", "text"))
-        .join(materialize(wanted), "doc")
-        .select("wanted", F.split("row.text", "\n").alias("lines"))
-        .select(F.inline(fetched))
+        lookup_join(texts, materialize(wanted), ["id", "content"], "inner")
+        .withColumn("lines", F.split("text", "\n"))
+        .select(F.inline(F.transform("numbers", fetch)))
+        .repartition("place")
+        .dropDuplicates(["place"])
+        .join(suspects.select("place", "cells"), "place")
     )
 
 
 def _verified_links(suspects: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> np.ndarray:
+        tiles, roots = batch["tile"].to_numpy(), np.arange(len(batch))
+        met = met_earlier(tiles, batch["earlier"])
+        # A tile that lies wholly within an earlier cell has no pair of its own.
+        starts, sizes = arrays.runs(tiles)
+        due = np.flatnonzero(np.repeat(np.bitwise_and.reduceat(met, starts) == 0, sizes))
         lines = [
             line
-            for part in slices([batch], "line")
+            for part in slices([batch.select(["line"]).take(due)], "line")
             for line in FoldedWords.split(to_strings(part["line"])).texts()
         ]
-        tiles = batch["tile"].to_numpy()
-        return similar_groups(tiles, lines, min_similarity, met_earlier(tiles, batch["earlier"]))
+        roots[due] = due[similar_groups(tiles[due], lines, min_similarity, met[due])]
+        return roots
 
     members = suspects.select("*", F.posexplode("cells").alias("turn", "cell")).select(
         "cell", "place", "line", F.slice("cells", 1, F.col("turn")).alias("earlier")
     )
     weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
-    return Cells.of(members, "place", tile_rows, weight).links(verify)
+    return Cells.of(members, "place", tile_rows, weight).links(verify, VERIFIED_AT_ONCE)
 
 
 def met_earlier(tiles: np.ndarray, earlier: pa.ListArray) -> np.ndarray:

@@ -19,6 +19,9 @@ SKETCH_BYTES = 32
 MIN_EQUAL_BYTES = 7
 # For lines of up to so many characters: the width of an anchor, and of the pieces in a sketch.
 LEVELS = [(9, 3, 2), (20, 4, 2), (40, 7, 4), (80, 11, 5), (160, 14, 6), (math.inf, 16, 8)]
+# So many characters are hashed at a time, which keeps the work within the processor's cache.
+HASHED_AT_ONCE = 16_384
+SKETCHED_AT_ONCE = 65_536
 _MULTIPLIERS = arrays.mix(np.arange(SKETCH_BYTES)).astype(np.uint32) | 1
 
 
@@ -32,18 +35,20 @@ def describe(lines: Sequence[str], min_similarity: float) -> tuple[np.ndarray, .
     found, shorter = [], 0
     for longest, anchor_width, piece_width in LEVELS:
         rows = np.flatnonzero((lengths > min_similarity * shorter) & (lengths <= longest))
-        padded = [f" {lines[row]} ".ljust(anchor_width) for row in rows]
-        passages, pieces = _window_hashes(padded, (anchor_width, piece_width))
-        found.append((rows, _sketches(*pieces), *_anchors(*passages)))
+        if len(rows) or not found:
+            padded = [f" {lines[row]} ".ljust(anchor_width) for row in rows.tolist()]
+            passages, pieces = _window_hashes(padded, (anchor_width, piece_width))
+            found.append((rows, _sketches(*pieces), *_anchors(*passages)))
         shorter = longest
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def alike_groups(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """For each row, the first that steps between alike sketches of the same key lead to."""
-    order = np.argsort(keys)
-    sketches = sketches.take(order, axis=0)
-    starts, lengths = arrays.runs(keys[order])
+    """For each row, the first that steps between alike sketches of the same 32-bit key lead to."""
+    order = arrays.stable_order(keys)
+    lengths = arrays.runs(keys[order])[1]
+    order, lengths = order[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+    sketches, starts = sketches[order], arrays.offsets_of(lengths)[:-1]
     roots = np.arange(len(keys))
 
     def link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -54,15 +59,25 @@ def alike_groups(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
         rows = np.arange(start, start + length)
         roots = link(rows, rows[_flood(sketches[rows])])
 
-    # All short runs at once: each row is compared with the row 1, 2, ... places further on.
+    # All short runs at once. Alike neighbours form chains, within which nothing is left to find.
     starts, lengths = starts[~is_long], lengths[~is_long]
     rows = arrays.ranges(starts, lengths - 1)
-    followers = np.repeat(starts + lengths - 1, lengths - 1) - rows
-    rows = rows[np.argsort(followers, kind="stable")]
-    own, links = sketches[rows], [(rows[:0], rows[:0])]
+    is_last = np.ones(len(order), bool)
+    is_last[rows] = ~_are_alike(sketches.take(rows, axis=0), sketches.take(rows + 1, axis=0))
+    lasts = np.flatnonzero(is_last)[np.cumsum(is_last) - is_last][rows]
+    roots = link(rows, lasts)
+
+    # Each row is compared with the row 1, 2, ... places after its chain.
+    followers = np.repeat(starts + lengths - 1, lengths - 1) - lasts
+    by_followers = arrays.stable_order(followers)
+    own, lasts = sketches.take(rows[by_followers], axis=0), lasts[by_followers]
+    links, count = [(rows[:0], rows[:0])], 0
     for gap, done in enumerate(np.cumsum(np.bincount(followers))[:-1], start=1):
-        alike = rows[done:][_are_alike(own[done:], sketches[gap:].take(rows[done:], axis=0))]
+        alike = lasts[done:][_are_alike(own[done:], sketches[gap:].take(lasts[done:], axis=0))]
         links.append((alike, alike + gap))
+        count += len(alike)
+        if count > len(keys):
+            roots, links, count = link(*map(np.concatenate, zip(*links))), links[:1], 0
     return link(*map(np.concatenate, zip(*links)))
 
 
@@ -89,34 +104,61 @@ def _are_alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _window_hashes(lines: list[str], widths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per width, a 32-bit hash of every stretch of so many characters, and how many per line."""
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    ends = np.cumsum(lengths)
-    found = []
-    for width in widths:
-        hashes, covered = points, 1
-        while covered < width:
-            step = min(covered, width - covered)
-            hashes = hashes[:-step] * np.uint64(pow(HASH_BASE, covered, 2**64)) + hashes[step:]
-            covered += step
-        within = np.ones(len(points), bool)
-        within[(ends[:, None] - np.arange(1, width)).ravel()] = False
-        hashes = hashes[within[: len(hashes)]]
-        hashes ^= hashes >> 29
-        hashes *= np.uint64(HASH_BASE)
-        found.append(((hashes >> 32).astype(np.uint32), lengths - width + 1))
-    return found
+    size, margin = lengths.sum(), max(widths)
+    points = np.frombuffer("".join([*lines, " " * margin]).encode("utf-32-le"), np.uint32)
+    factors = [np.uint64(pow(HASH_BASE, covered, 2**64)) for covered in range(margin)]
+    found = np.empty((len(widths), size), np.uint32)
+    for start in range(0, size, HASHED_AT_ONCE):
+        by_width = {1: points[start : start + HASHED_AT_ONCE + margin].astype(np.uint64)}
+        for width, part in zip(widths, found[:, start : start + HASHED_AT_ONCE]):
+            covered = 1
+            while covered < width:
+                step, hashes = min(covered, width - covered), by_width[covered]
+                if covered + step not in by_width:
+                    wider = hashes[:-step] * factors[covered]
+                    by_width[covered + step] = np.add(wider, hashes[step:], out=wider)
+                covered += step
+            hashes = by_width[width] >> 29
+            hashes ^= by_width[width]
+            hashes *= np.uint64(HASH_BASE)
+            part[:] = hashes[: len(part)].astype("<u8", copy=False).view("<u4")[1::2]
+    within = np.ones(found.shape, bool)
+    for width, own in zip(widths, within):
+        own[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
+    return [(found[at][within[at]], lengths - width + 1) for at, width in enumerate(widths)]
 
 
 def _anchors(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(np.repeat(np.arange(len(counts)) << 32, counts) | hashes)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    starts = np.searchsorted(pairs, np.arange(len(counts) + 1) << 32)
-    kept = np.minimum(np.diff(starts), ANCHORS)
-    return kept, pairs[arrays.ranges(starts[:-1], kept)].astype(np.int32)
+    """Per line, the smallest distinct hashes. Only those under a limit are sorted to find them."""
+    lines, most = np.arange(len(counts) + 1) << 32, 2**32 - 1
+    limits = np.minimum(most * 2 * ANCHORS // counts, most).astype(np.uint32)
+    offsets = arrays.offsets_of(counts)
+
+    def distinct(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.repeat(lines[:-1], np.diff(places.searchsorted(offsets)))
+        pairs = np.sort(owners | hashes[places])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        starts = pairs.searchsorted(lines)
+        kept = np.minimum(np.diff(starts), ANCHORS)
+        return kept, pairs[arrays.ranges(starts[:-1], kept)]
+
+    kept, pairs = distinct(np.flatnonzero(hashes <= np.repeat(limits, counts)))
+    is_short = (kept < ANCHORS) & (limits < most)
+    if is_short.any():
+        all_kept, all_pairs = distinct(arrays.ranges(offsets[:-1][is_short], counts[is_short]))
+        pairs = pairs[np.repeat(~is_short, kept)]
+        pairs = np.insert(pairs, pairs.searchsorted(all_pairs), all_pairs)
+        kept = np.maximum(kept, all_kept)
+    return kept, pairs.astype(np.int32)
 
 
 def _sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A byte from each of several MinHashes. Equal bytes are as common as shared pieces are."""
-    starts = arrays.offsets_of(counts)[:-1]
-    least = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in _MULTIPLIERS]
-    return arrays.mix(np.stack(least, axis=1)).astype(np.uint8)
+    offsets = arrays.offsets_of(counts)
+    least = np.empty((SKETCH_BYTES, len(counts)), np.uint32)
+    for first, size in zip(*arrays.runs(offsets[:-1] // SKETCHED_AT_ONCE)):
+        part = hashes[offsets[first] : offsets[first + size]]
+        starts, scrambled = offsets[first : first + size] - offsets[first], np.empty_like(part)
+        for multiplier, row in zip(_MULTIPLIERS, least[:, first : first + size]):
+            np.minimum.reduceat(np.multiply(part, multiplier, out=scrambled), starts, out=row)
+    return arrays.mix(least).T.astype(np.uint8, order="C")

@@ -118,14 +118,18 @@ def slices(
             yield batch.slice(start, length)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """Recut batches that are sorted by an integer key, so that none ends within a key's rows."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = 0) -> Batches:
+    """Recut batches that are sorted by an integer key, so that none ends within a key's rows.
+
+    Batches are joined until ``min_bytes`` have come in.
+    """
     waiting: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        keys = batch[key].to_numpy()
-        if len(keys) and (last_start := np.searchsorted(keys, keys[-1])):
+        keys, size = batch[key].to_numpy(), size + batch.nbytes
+        if size >= min_bytes and len(keys) and (last_start := np.searchsorted(keys, keys[-1])):
             yield pa.concat_batches([*waiting, batch.slice(0, last_start)])
-            waiting, batch = [], batch.slice(last_start)
+            waiting, size, batch = [], 0, batch.slice(last_start)
         waiting.append(batch)
     if waiting:
         yield pa.concat_batches(waiting)

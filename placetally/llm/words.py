@@ -19,6 +19,8 @@ MEMO_SLICE_BYTES = 3_000_000
 # The Chinese, Japanese and Korean scripts begin here.
 FIRST_UNSPACED = 0x2E80
 HASH_BASE = 0x9E3779B97F4A7C15
+# Enough for a slice of ordinary size, so that the powers of the base are computed only once.
+KEPT_POWERS = 350_000
 
 
 @dataclass(frozen=True)
@@ -77,22 +79,27 @@ class FoldedWords:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: a polynomial, taken from one running sum over all letters."""
-
-        def powers(base: int) -> np.ndarray:
-            return np.cumprod(np.full(len(self.letters), base, np.uint64))
-
-        running = np.zeros(len(self.letters) + 1, np.uint64)
-        np.cumsum(powers(HASH_BASE) * self.letters, out=running[1:])
+        size = len(self.letters)
+        rising, falling = _kept_powers() if size <= KEPT_POWERS else _powers(size)
+        running = np.zeros(size + 1, np.uint64)
+        np.cumsum(rising[:size] * self.letters, out=running[1:])
         shifted = running[self.starts + self.lengths] - running[self.starts]
-        return mix(shifted * powers(pow(HASH_BASE, -1, 2**64))[self.starts])
+        return mix(shifted * falling[self.starts])
 
     def texts(self) -> list[str]:
         """Each text's words, with single spaces between them."""
-        spaced = self.letters[ranges(self.starts, self.lengths + 1)]
+        ends, is_kept = self.starts + self.lengths, self.letters > 0
         word_starts = offsets_of(self.lengths + 1)
+        # Unless two words touch, the sign after each can become its space.
+        if is_kept[ends].any():
+            spaced = self.letters[ranges(self.starts, self.lengths + 1)]
+        else:
+            is_kept[ends] = True
+            spaced = self.letters[is_kept]
         spaced[word_starts[1:] - 1] = ord(" ")
-        whole = spaced.tobytes().decode("utf-32-le")
-        return [whole[a:b].rstrip() for a, b in pairwise(word_starts[offsets_of(self.counts)])]
+        whole = str(spaced, "utf-32-le")
+        bounds = word_starts[offsets_of(self.counts)].tolist()
+        return [whole[a:b].rstrip() for a, b in pairwise(bounds)]
 
 
 def to_strings(texts: pa.Array) -> list[str]:
@@ -101,6 +108,17 @@ def to_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in raw]
 
 
+def _powers(count: int) -> list[np.ndarray]:
+    """So many powers of the hash's base, and of its inverse."""
+    bases = (HASH_BASE, pow(HASH_BASE, -1, 2**64))
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in bases]
+
+
+@cache
+def _kept_powers() -> list[np.ndarray]:
+    return _powers(KEPT_POWERS)
+
+
 @cache
 def _folding_table(bits: int) -> np.ndarray:
     """What each code point of up to so many bits folds to; 0 if it separates words."""
