@@ -10,6 +10,8 @@ K1 = 1.2
 B = 0.75
 # Terms in over this share of a shard's documents are scored by a dense product, not by lists.
 DENSE_SHARE = 0.05
+# The dense weights of the unused documents are gathered anew once they have shrunk to this share.
+REGATHER_SHARE = 0.85
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,21 @@ class ShardIndex:
         columns = (np.cumsum(is_dense) - 1)[list_of[dense]]
         self._dense = np.zeros((self._size, is_dense.sum()), np.float32)
         self._dense[postings.documents[dense], columns] = weights[dense]
+        self._holds, self._rows = self._dense > 0, np.arange(self._size)
 
         listed = np.flatnonzero(((sizes > 1) & ~is_dense)[list_of])
         self._list_starts, self._list_sizes = starts[list_of[listed]], sizes[list_of[listed]]
         self._own = offsets_of(np.bincount(postings.documents[listed], minlength=self._size))
 
+    def retire(self, used: np.ndarray) -> None:
+        """Say that the ``used`` documents need no scores any more. They can still be seeds."""
+        wanted = np.flatnonzero(~used[self._rows])
+        if 1 < len(wanted) < REGATHER_SHARE * len(self._rows):
+            self._rows, self._dense = self._rows[wanted], self._dense[wanted]
+
     def scores(self, seed: int) -> np.ndarray:
         own = slice(self._own[seed], self._own[seed + 1])
         hits = ranges(self._list_starts[own], self._list_sizes[own])
-        sparse = np.bincount(self._documents[hits], self._weights[hits], self._size)
-        return sparse + self._dense @ np.sign(self._dense[seed])
+        dense = np.zeros(self._size)
+        dense[self._rows] = self._dense @ self._holds[seed].astype(np.float32)
+        return dense + np.bincount(self._documents.take(hits), self._weights.take(hits), self._size)

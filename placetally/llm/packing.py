@@ -15,7 +15,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,9 +35,14 @@ from placetally.sources.folders import materialize
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WINDOWS_PER_SHARD = 400
 TOPICS_PER_SHARD = 4
+# Terms are summed in ranges that each get about as many as so many shards hold.
+SHARDS_PER_RANGE = 4
+# Documents are read about so many tokens at a time, which keeps the work in the processor's cache.
+TOKENS_AT_ONCE = 32_768
 # The bounds of the sample that topics are fitted on. Every document is then assigned as a whole.
 SAMPLE_DOCUMENTS = 4_096
 SAMPLE_TOKENS = 1_024
+COUNTS = "shard bigint, range bigint, terms binary, documents binary"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, bm25 double"
@@ -69,11 +75,11 @@ def pack_documents(
     encoded = materialize(_encode(documents, TokenEncoder(definition), lexicon, end_id))
     size, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
     sharded = _deal_into_shards(encoded, lexicon, size, tokens, window * windows_per_shard)
-    frequencies = materialize(_document_frequencies(sharded, lexicon))
+    ranges = tokens // (window * windows_per_shard * SHARDS_PER_RANGE) + 1
+    frequencies = materialize(_document_frequencies(sharded, lexicon, ranges))
 
     def pack(shard: pa.Table, shared: pa.Table) -> pa.Table:
-        shared = shared.sort_by("term")
-        terms, holding = (shared[name].to_numpy() for name in ("term", "documents"))
+        terms, holding, _ = _counts_in(shared.sort_by("range"))
         statistics = CorpusStatistics(terms, holding, size, tokens / size)
         pieces = _pack_shard(shard, lexicon, statistics, window)
         release_memory()
@@ -117,14 +123,32 @@ class Lexicon:
         return terms, np.diff(ends, prepend=-1), np.diff(np.searchsorted(ends, document_starts))
 
     def postings(self, ids: np.ndarray, lengths: np.ndarray) -> Postings:
-        terms, _, counts = self.terms(ids, lengths)
-        return Postings.count(terms, counts)
+        found = []
+        for first, (terms, _, counts) in self._terms_in_parts(ids, lengths):
+            part = Postings.count(terms, counts)
+            found.append((part.documents + first, part.terms, part.counts))
+        return Postings(*map(np.concatenate, zip(*found)))
+
+    def frequencies(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms, and how many of the documents hold each."""
+        parts = self._terms_in_parts(ids, lengths)
+        held = [Postings.count(terms, counts).terms for _, (terms, _, counts) in parts]
+        return np.unique(np.concatenate(held), return_counts=True)
 
     def key_terms(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each document's MinHash term. Words of many tokens are favoured, being the rare ones."""
-        terms, tokens, counts = self.terms(ids, lengths)
-        ranked = (terms / (2 * tokens * tokens)).astype(np.int64) << 32 | terms
-        return np.minimum.reduceat(ranked, arrays.offsets_of(counts)[:-1])
+        found = []
+        for _, (terms, tokens, counts) in self._terms_in_parts(ids, lengths):
+            ranked = (terms / (2 * tokens * tokens)).astype(np.int64) << 32 | terms
+            found.append(np.minimum.reduceat(ranked, arrays.offsets_of(counts)[:-1]))
+        return np.concatenate(found)
+
+    def _terms_in_parts(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, tuple]]:
+        """The ``terms`` of a few whole documents at a time, with the number of the first."""
+        offsets = arrays.offsets_of(lengths)
+        for first, size in zip(*arrays.runs(offsets[:-1] // TOKENS_AT_ONCE)):
+            end = first + size
+            yield first, self.terms(ids[offsets[first] : offsets[end]], lengths[first:end])
 
 
 def _encode(
@@ -146,22 +170,45 @@ def _encode(
     return encoded.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _document_frequencies(sharded: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How many ``documents`` in all hold each ``term`` that a ``shard`` shares with another."""
+def _document_frequencies(sharded: DataFrame, lexicon: Lexicon, ranges: int) -> DataFrame:
+    """How many ``documents`` in all hold each of the ``terms`` that a ``shard`` shares.
+
+    A row holds all a shard's terms in one ``range`` of hashes, since a shuffle costs by the row.
+    """
 
     def count(shard: pa.Table) -> pa.Table:
         ids, lengths = arrays.from_bytes(shard["ids"].combine_chunks(), lexicon.id_type)
-        terms, here = np.unique(lexicon.postings(ids, lengths).terms, return_counts=True)
+        terms, here = lexicon.frequencies(ids, lengths)
         release_memory()
-        number = np.full(len(terms), shard["shard"][0].as_py())
-        return pa.table({"shard": number, "term": terms.astype(np.int64), "here": here})
-
-    counts = sharded.groupBy("shard").applyInArrow(count, "shard bigint, term bigint, here bigint")
-    return (
-        counts.withColumn("documents", F.sum("here").over(Window.partitionBy("term")))
-        .where(F.col("documents") > F.col("here"))
-        .drop("here")
-    )
+        homes = terms.astype(np.int64) * ranges >> 32
+        starts, sizes = arrays.runs(homes)
+        number = np.full(len(starts), shard["shard"][0].as_py())
+        return _count_rows(number, homes[starts], terms, here, sizes)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        terms, here, sizes = _counts_in(rows)
+        order, holding = arrays.stable_order(terms), np.empty_like(here)
+        holders = arrays.runs(terms[order])[1]
+        holding[order] = np.repeat(arrays.row_sums(here[order], holders), holders)
+        shared = holding > here
+        sizes = arrays.row_sums(shared, sizes)
+        return _count_rows(rows["shard"], rows["range"], terms[shared], holding[shared], sizes)
+
+    counts = sharded.groupBy("shard").applyInArrow(count, COUNTS)
+    return counts.groupBy("range").applyInArrow(add_up, COUNTS)
+
+
+def _count_rows(
+    shards: ArrayLike, ranges: ArrayLike, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> pa.Table:
+    terms, counts = (arrays.to_bytes(values, sizes) for values in (terms, counts))
+    return pa.table({"shard": shards, "range": ranges, "terms": terms, "documents": counts})
+
+
+def _counts_in(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """All the terms, their numbers of documents, and the number of terms per row."""
+    terms, sizes = arrays.from_bytes(rows["terms"].combine_chunks(), np.uint32)
+    return terms, arrays.from_bytes(rows["documents"].combine_chunks(), np.int64)[0], sizes
 
 
 def _deal_into_shards(
@@ -253,6 +300,7 @@ def _fill_windows(
             if not room or not unused:
                 break
             if scores is None:
+                index.retire(used)
                 scores = np.where(used, -1.0, index.scores(current))
             current = int(scores.argmax())
             score, scores[current] = scores[current], -1.0

@@ -5,17 +5,18 @@ it stands. Each distinct word is then encoded only once.
 """
 
 import json
-import re
 import string
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from placetally.llm import arrays
-from placetally.llm.words import WordMemo, Words, to_strings
+from placetally.llm.words import MEMO_BYTES, WordMemo, Words, to_strings
 
 # The letters of the Latin, Greek and Cyrillic alphabets, none of which combines with another.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -34,7 +35,7 @@ class TokenEncoder:
         """All the ids, and how many of them each text has."""
         if self._marks_word_ends:
             words = Words.split(texts)
-            return words.substitute(self._memo(words.vocabulary))
+            return words.substitute(self._word_encoder(words.vocabulary))
         return _flatten([_ids_of(self._tokenizer, text) for text in to_strings(texts)])
 
     @cached_property
@@ -45,8 +46,8 @@ class TokenEncoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(_WordEncoder(self._tokenizer))
+    def _word_encoder(self) -> "_WordEncoder":
+        return _WordEncoder(self._tokenizer)
 
 
 class _WordEncoder:
@@ -54,31 +55,51 @@ class _WordEncoder:
 
     Normalising and splitting a word costs twice as much as merging it. A plain word, of letters
     and perhaps some closing marks, can be spelled by a table instead, if a trial on the whole
-    alphabet shows that the tokenizer treats such words one character at a time.
+    alphabet shows that the tokenizer treats such words one character at a time. Its letters and its
+    marks are remembered apart, so they are merged once whatever their case and company.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
         letters = "".join(letter for letter in LETTERS if len(self._split(f"a{letter}a")) == 1)
-        self._spelling = {ord(sign): "".join(self._split(sign)) for sign in letters + MARKS}
-        self._plain = re.compile(f"([a{letters}]*)([{re.escape(MARKS)}]*)").fullmatch
-        by_table = [part.translate(self._spelling) for part in (letters, MARKS)]
+        spelling = {ord(sign): "".join(self._split(sign)) for sign in letters + MARKS}
+        self._spelling = pa.array([spelling.get(at, "") for at in range(max(spelling) + 1)])
+        escaped_marks = "".join(f"\\{mark}" for mark in MARKS)
+        self._plain = f"^[a{letters}]*[{escaped_marks}]*$"
+        by_table = [part.translate(spelling) for part in (letters, MARKS)]
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._trusts_table = self._split(letters + MARKS) == by_table
-        self._trusts_table &= not any(map(self._plain, added))
+        self._trusts_table &= not self._is_plain(pa.array(added, pa.string())).any()
 
-    def __call__(self, words: pa.Array) -> pa.ListArray:
-        starts = range(0, max(len(words), 1), WORDS_AT_ONCE)
-        some_words = (to_strings(words[start : start + WORDS_AT_ONCE]) for start in starts)
-        encoded = (_flatten(list(map(self._encode, some))) for some in some_words)
-        return pa.concat_arrays([arrays.to_lists(*part) for part in encoded])
+        tokenize = tokenizer.model.tokenize
+
+        def merge(part: str) -> list[int]:
+            return [token.id for token in tokenize(part)]
+
+        self._parts = WordMemo(partial(_each, merge), MEMO_BYTES * 3 // 4)
+        self._others = WordMemo(partial(_each, partial(_ids_of, tokenizer)), MEMO_BYTES // 4)
 
-    def _encode(self, word: str) -> list[int]:
-        if not (self._trusts_table and (plain := self._plain(word))):
-            return _ids_of(self._tokenizer, word)
-        parts = [part.translate(self._spelling) for part in plain.groups() if part]
-        return [token.id for part in parts for token in self._merge(part)]
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        is_plain = self._is_plain(words) & self._trusts_table
+        both = [self._encode_plain(words.filter(is_plain)), self._others(words.filter(~is_plain))]
+        places = np.where(is_plain, np.cumsum(is_plain), len(both[0]) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _is_plain(self, words: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        content = str(arrays.from_bytes(words, np.uint8)[0], "utf-8")
+        signs = self._spelling.take(np.frombuffer(content.encode("utf-32-le"), np.uint32))
+        spelled, sizes = arrays.from_bytes(signs, np.uint8)
+        # Every word has two parts, its letters and its marks, of which one may be empty.
+        cuts = np.repeat(arrays.offsets_of(pc.utf8_length(words).to_numpy()), 2)[:-1]
+        cuts[1::2] += pc.utf8_length(pc.ascii_rtrim(words, MARKS)).to_numpy()
+        lengths = np.diff(arrays.offsets_of(sizes)[cuts])
+        parts = arrays.to_bytes(spelled, lengths[lengths > 0]).dictionary_encode()
+        ids = self._parts(parts.dictionary).take(parts.indices)
+        lengths[lengths > 0] = arrays.list_lengths(ids)
+        return arrays.to_lists(ids.flatten(), lengths[::2] + lengths[1::2])
 
     def _split(self, text: str) -> list[str]:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -86,6 +107,13 @@ class _WordEncoder:
         return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
 
+def _each(encode: Callable[[str], list[int]], words: pa.Array) -> pa.ListArray:
+    starts = range(0, max(len(words), 1), WORDS_AT_ONCE)
+    some_words = (to_strings(words[start : start + WORDS_AT_ONCE]) for start in starts)
+    encoded = (_flatten(list(map(encode, some))) for some in some_words)
+    return pa.concat_arrays([arrays.to_lists(*part) for part in encoded])
+
+
 def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
     # A batch of one keeps the task on its own core, and skips the costly tracking of offsets.
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -1,6 +1,7 @@
 """A coarse lexical clustering of documents: spherical k-means on their sets of terms."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ from placetally.llm.bm25 import Postings
 MAX_TOPICS = 64
 MAX_TERMS = 65_536
 ITERATIONS = 6
+_LOW_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -42,11 +44,19 @@ class Topics:
 
     def assign(self, postings: Postings, size: int) -> np.ndarray:
         """The topic of each of so many documents. Topics with adjacent numbers are alike."""
-        terms, inverse = np.unique(postings.terms, return_inverse=True)
-        numbers = np.searchsorted(self.terms[:-1], terms)[inverse]
-        known = self.terms[numbers] == postings.terms
+        numbers, last = self._firsts.take(postings.terms >> _LOW_BITS), len(self.terms) - 1
+        early = np.flatnonzero((self.terms.take(numbers) < postings.terms) & (numbers < last))
+        while len(early):
+            numbers[early] = onward = numbers[early] + 1
+            early = early[(self.terms[onward] < postings.terms[early]) & (onward < last)]
+        known = self.terms.take(numbers) == postings.terms
         return _nearest(self.weights, postings.documents[known], numbers[known], size)
 
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """Where to start looking for a term, by its high bits. Hashes are spread evenly."""
+        return self.terms[:-1].searchsorted(np.arange(0, 2**32, 2**_LOW_BITS)).astype(np.int32)
+
 
 def _nearest(weights: np.ndarray, owners: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
     bounds = pairwise(np.searchsorted(owners, np.arange(size + 1)))

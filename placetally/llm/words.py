@@ -10,17 +10,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from placetally.llm.arrays import list_lengths, mix, offsets_of, ranges, row_sums
+from placetally.llm.arrays import from_bytes, list_lengths, mix, offsets_of, ranges, row_sums
 
 MEMO_BYTES = 32_000_000
-# Each use of a memo reads all its words once, so it is given far more text than other work.
+# Each use of a memo copies all its words once, so it is given far more text than other work.
 MEMO_SLICE_BYTES = 3_000_000
 # The Chinese, Japanese and Korean scripts begin here.
 FIRST_UNSPACED = 0x2E80
 HASH_BASE = 0x9E3779B97F4A7C15
 # Enough for a slice of ordinary size, so that the powers of the base are computed only once.
 KEPT_POWERS = 350_000
+_PLACE = 2**29 - 1
 
 
 @dataclass(frozen=True)
@@ -145,17 +147,44 @@ class WordMemo:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._results = function(self._words)
+        # In order, each word's hash with its place attached.
+        self._keys = np.empty(0, np.int64)
 
     def __call__(self, distinct_words: pa.Array) -> pa.Array:
         words = distinct_words.cast(pa.string())
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._results = self._words[:half], self._results[:half]
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
+            self._keys = self._keys[self._keys & _PLACE < half]
+        hashes = _byte_hashes(words) & ~_PLACE
+        places = self._places_of(words, hashes)
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
         self._results = pa.concat_arrays([self._results, self._function(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        new_keys = np.sort((hashes | places)[is_new])
+        self._keys = np.insert(self._keys, self._keys.searchsorted(new_keys), new_keys)
         return self._results.take(places)
+
+    def _places_of(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """-1 for a new word, and for one that an earlier word of the same hash hides."""
+        places = np.full(len(words), -1)
+        if len(self._keys):
+            asked = np.sort(hashes | np.arange(len(words)))
+            found = self._keys.take(self._keys.searchsorted(asked & ~_PLACE), mode="clip")
+            places[asked & _PLACE] = found & _PLACE
+            differs = pc.not_equal(self._words.take(places), words)
+            places[differs.to_numpy(zero_copy_only=False)] = -1
+        return places
+
+
+def _byte_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, read eight bytes at a time."""
+    content, lengths = from_bytes(words, np.uint8)
+    octets = sliding_window_view(np.append(content, np.zeros(8, np.uint8)), 8).view("<u8")[:, 0]
+    counts = (lengths + 7) // 8
+    steps = 8 * ranges(0, counts)
+    beyond = 8 * (steps + 8 - np.repeat(lengths, counts)).clip(0)
+    parts = octets[np.repeat(offsets_of(lengths)[:-1], counts) + steps] << beyond.view(np.uint64)
+    return row_sums(mix(parts + steps.view(np.uint64) * HASH_BASE), counts).view(np.int64)
