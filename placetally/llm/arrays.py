@@ -8,7 +8,9 @@ import pyarrow as pa
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:
@@ -33,10 +35,18 @@ def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of equal keys."""
-    is_first = np.ones(len(keys), bool)
-    is_first[1:] = keys[1:] != keys[:-1]
-    starts = np.flatnonzero(is_first)
-    return starts, np.diff(starts, append=len(keys))
+    is_edge = np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = keys[1:] != keys[:-1]
+    edges = np.flatnonzero(is_edge)
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. The given array is sorted in place."""
+    values.sort()
+    is_first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_first[1:])
+    return values[is_first]
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:

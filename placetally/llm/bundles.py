@@ -41,15 +41,18 @@ class Bundles:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, file: Filing, member: np.dtype, size: int, crowd: int
+        cls, rows: DataFrame, file: Filing, member: np.dtype, size: int, crowd: int | None
     ) -> "Bundles":
         """For about ``size`` members. A cell with more than ``crowd`` of them is crowded.
 
-        ``rows`` is read several times.
+        ``rows`` is read several times. Without ``crowd``, every cell has to fit a task.
         """
-        share = min(SAMPLED_OF_A_CROWD / crowd, 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows = rows.coalesce(max(size // MEMBERS_FILED_PER_TASK, cores))
+        tiles = size // MEMBERS_PER_TILE + 1
+        if crowd is None:
+            return cls(rows, file, member, tiles, np.empty(0, np.int64))
+        share = min(SAMPLED_OF_A_CROWD / crowd, 1)
 
         def sample(batches: Batches) -> Batches:
             draw = np.random.default_rng(0).random
@@ -58,7 +61,7 @@ class Bundles:
 
         sizes = map_partitions(rows, sample, "cell bigint").groupBy("cell").count()
         crowded = sizes.where(F.col("count") > crowd * share).toArrow()["cell"].to_numpy()
-        return cls(rows, file, member, size // MEMBERS_PER_TILE + 1, crowded)
+        return cls(rows, file, member, tiles, crowded)
 
     def map_ordinary(
         self, work: Callable[[np.ndarray], pa.RecordBatch], schema: str, tiles: range

@@ -20,6 +20,7 @@ _HASH_BITS = 12
 _NO_STRETCH = 2**_HASH_BITS
 _ZONES_IN_REACH = 3
 _MOST_ZONES = 32
+_MOST_ROUNDS = 64
 
 
 def fewest_edits(longer: Sequence[str], shorter: Sequence[str], allowed: int) -> np.ndarray:
@@ -70,19 +71,25 @@ def _centred_hashes(lines: Sequence[str], stretch: int, width: int) -> np.ndarra
 
 
 def _count_apart(marks: np.ndarray, stretch: int) -> np.ndarray:
-    """Per column and bit, the most marks that lie ``stretch`` rows or more from each other."""
-    rounds = marks.reshape(-1, stretch, marks.shape[1])
+    """Per column and bit, a number of marks that lie ``stretch`` rows or more from each other.
+
+    Long columns are cut into sections that are counted together. A cut loses one mark at most.
+    """
+    width, columns = marks.shape
+    sections = -(-width // (stretch * _MOST_ROUNDS))
+    padding = np.zeros((-width % (stretch * sections), columns), np.uint64)
+    rounds = np.concatenate([marks, padding]).reshape(sections, -1, stretch, columns)
+    rounds[:-1, -1, 1:] = 0
+    rounds = rounds.transpose(1, 2, 0, 3).reshape(-1, stretch, sections * columns)
     # A round holds one counted mark at most: the first that is no earlier than the last one's.
-    free = ~np.zeros_like(rounds[0])
-    counted = np.empty_like(rounds[:, 0])
+    free = ~np.zeros(rounds.shape[1:], np.uint64)
+    counted = np.empty((len(rounds), sections * columns), np.uint64)
     for rows, taken in zip(rounds, counted):
         free &= rows
         for at in range(1, stretch):
             free[at] |= free[at - 1]
         taken[:] = free[-1]
         free |= ~taken
-    totals = np.zeros(marks.shape[1] * LINES_AT_ONCE, np.int32)
-    for start in range(0, len(counted), 255):
-        bits = np.unpackbits(counted[start : start + 255].view(np.uint8), axis=1, bitorder="little")
-        totals += bits.sum(axis=0, dtype=np.uint8)
-    return totals.reshape(-1, LINES_AT_ONCE)
+    bits = np.unpackbits(counted.view(np.uint8), axis=1, bitorder="little")
+    totals = bits.sum(axis=0, dtype=np.uint8).reshape(sections, columns, LINES_AT_ONCE)
+    return totals.sum(axis=0, dtype=np.int32)

@@ -1,7 +1,7 @@
 """Edit similarity of strings, by code points."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 
@@ -16,6 +16,8 @@ MIN_PAIRS_AT_ONCE = 8
 # Pairs with less text than this in all are compared sooner than they are ruled out.
 MIN_CHARACTERS_TO_BOUND = 50_000
 MAX_WAITING_PAIRS = 200_000
+# Fewer pairs than this do not repay a table of their own, and wait for others of their length.
+MIN_PAIRS_AHEAD = 256
 # In a larger tile a link saves so many comparisons that it is worth finding a second time.
 SMALL_TILE = 8
 MAX_LISTED_TILE = 24
@@ -23,6 +25,7 @@ _WORD = 64
 _LETTERS = 256
 # After so many columns, the pairs that are decided leave the comparison.
 _ROUND = 32
+_SINGLE_ROUND = 128
 
 
 def similar_groups(
@@ -53,13 +56,18 @@ def similar_groups(
             found = side_by_side.surely_within(part, allowed[part[0]])
             roots[:] = merge_groups(roots, *part[:, found])
 
-    def compare(pairs: np.ndarray) -> None:
-        for batch in _batches_by_length(apart(pairs), lengths):
-            roots[:] = _link_similar(roots, lines, apart(batch), allowed, min_similarity)
+    def compare(pairs: np.ndarray, min_pairs: int = 0) -> list[np.ndarray]:
+        put_off = []
+        for batch in map(apart, _batches_by_length(apart(pairs), lengths)):
+            if batch.shape[1] < min_pairs:
+                put_off.append(batch)
+            else:
+                roots[:] = _link_similar(roots, lines, batch, allowed, min_similarity)
+        return put_off
 
     def link(pairs: np.ndarray) -> None:
-        one_per_groups = np.unique(roots[pairs[0]] << 32 | roots[pairs[1]], return_index=True)[1]
-        link_near_copies(pairs[:, one_per_groups])
+        # For short lines the table is the quicker way.
+        link_near_copies(pairs[:, lengths[pairs[0]] >= 2 * _WORD])
         compare(pairs)
 
     def unmet(pairs: np.ndarray) -> np.ndarray:
@@ -91,13 +99,13 @@ def similar_groups(
     followers = rows[in_large_tile & (shortest < rows)]
     nearest = np.stack([followers, followers - 1])
     link_near_copies(nearest)
-    compare(unmet(nearest))
+    waiting = compare(unmet(nearest), MIN_PAIRS_AHEAD)
 
     # Tiles with too few lines to repay a bound have their pairs listed all at once.
     is_listed = sizes <= MAX_LISTED_TILE
     partners = (rows - in_large_tile - shortest).clip(0) * np.repeat(is_listed, sizes)
-    waiting = [unmet(apart(np.stack([owners(partners), ranges(shortest, partners)])))]
-    count = waiting[0].shape[1]
+    waiting.append(unmet(apart(np.stack([owners(partners), ranges(shortest, partners)]))))
+    count = sum(pairs.shape[1] for pairs in waiting)
     for start, size in zip(starts[~is_listed], sizes[~is_listed]):
         if (roots[start : start + size] == start).all():
             continue
@@ -116,9 +124,10 @@ def _batches_by_length(pairs: np.ndarray, lengths: np.ndarray) -> Iterator[np.nd
     """Pairs of a longer and a shorter line, in bounded batches of about one length."""
     pairs = pairs[:, np.argsort(lengths[pairs[0]], kind="stable")]
     words = lengths[pairs[0]] // _WORD + 1
-    loads = offsets_of(words * _WORD)[:-1] // CHARACTERS_AT_ONCE
-    for start, size in zip(*runs(loads + np.log2(words).astype(np.int64))):
-        yield pairs[:, start : start + size]
+    for first, count in zip(*runs(np.log2(words).astype(np.int64))):
+        loads = offsets_of(words[first : first + count] * _WORD)[:-1] // CHARACTERS_AT_ONCE
+        for start, size in zip(*runs(loads)):
+            yield pairs[:, first + start : first + start + size]
 
 
 def _link_similar(
@@ -146,25 +155,50 @@ def is_similar(a: str, b: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _cost_by_words(a, b) <= allowed or edit_distance(a, b) <= allowed
-
-
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance by Myers's bit-vector algorithm, on integers of any length."""
-    positions: dict[str, int] = defaultdict(int)
-    for at, character in enumerate(a):
-        positions[character] |= 1 << at
-    everywhere = (1 << len(a)) - 1
-    # Where the current column of the distance table rises, and where it falls, going down.
-    rises, falls = everywhere, 0
-    for character in b:
-        matches = positions[character] | falls
-        same_as_diagonal = (((matches & rises) + rises) ^ rises) | matches
-        rises_across = (falls | ~(same_as_diagonal | rises)) << 1 | 1
-        falls_across = (rises & same_as_diagonal) << 1
-        rises = (falls_across | ~(same_as_diagonal | rises_across)) & everywhere
-        falls = rises_across & same_as_diagonal & everywhere
-    return len(b) + rises.bit_count() - falls.bit_count()
+    return _cost_by_words(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
+
+
+def edit_distance(a: str, b: str, limit: int | None = None) -> int:
+    """The Levenshtein distance, or some number above ``limit`` if it exceeds that.
+
+    This is Myers's bit-vector algorithm on integers of any length. It keeps to the band that so
+    many edits can reach, and ends as soon as they are used up.
+    """
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    limit = len(a) if limit is None else limit
+    distance = surplus = len(a) - len(b)
+    positions: dict[str, int] = {}
+    # From row low to row high, where the current column of the table rises and where it falls.
+    low = high = at_low = rises = falls = 0
+    for start in range(0, len(b), _SINGLE_ROUND):
+        if distance > limit:
+            break
+        end = min(start + _SINGLE_ROUND, len(b))
+        passed = max(start - (limit - surplus) // 2, 0) - low
+        at_low += _change_within(rises, falls, passed) + end - start
+        low, rises, falls = low + passed, rises >> passed, falls >> passed
+        entering = a[high : end + (limit + surplus) // 2]
+        positions = {letter: rest for letter, rows in positions.items() if (rest := rows >> passed)}
+        for at, letter in enumerate(entering, high - low):
+            positions[letter] = positions.get(letter, 0) | 1 << at
+        rises |= ((1 << len(entering)) - 1) << (high - low)
+        high += len(entering)
+        band = (1 << (high - low)) - 1
+        for letter in b[start:end]:
+            matches = positions.get(letter, 0) | falls
+            same_as_diagonal = (((matches & rises) + rises) ^ rises) | matches
+            rises_across = (falls | (band ^ (same_as_diagonal | rises))) << 1 | 1
+            falls_across = (rises & same_as_diagonal) << 1
+            rises = (falls_across | (band ^ (same_as_diagonal | rises_across))) & band
+            falls = rises_across & same_as_diagonal & band
+        # Distances never fall along the diagonal that ends in the result.
+        distance = at_low + _change_within(rises, falls, end + surplus - low)
+    return distance
+
+
+def _change_within(rises: int, falls: int, rows: int) -> int:
+    first_rows = (1 << rows) - 1
+    return (rises & first_rows).bit_count() - (falls & first_rows).bit_count()
 
 
 def _maybe_within(
@@ -192,8 +226,9 @@ def _maybe_within(
     entering = (blocks * _WORD - behind).clip(0) + blocks
     leaving = (blocks * _WORD + _WORD + ahead).clip(0, width) + blocks
     lows, highs = (times.searchsorted(steps, "right").tolist() for times in (leaving, entering))
+    bands = list(zip(lows, highs))
 
-    one, last = np.uint64(1), np.uint64(_WORD - 1)
+    one, last = np.array(1, np.uint64), np.array(_WORD - 1, np.uint64)
     alive, found = np.arange(len(allowed)), []
     # Per block, where its column rises and falls, and whether the row above it steps up or down.
     state = np.zeros((4, len(blocks) + 1, len(alive)), np.uint64)
@@ -201,27 +236,30 @@ def _maybe_within(
     for done in range(_ROUND, len(steps) + 1, _ROUND):
         columns = letters[max(done - _ROUND - highs[done - 1], 0) : done]
         columns, end = columns.take(shorter[alive], axis=1)[::-1], min(done, width) - 1
-        for step in range(done - _ROUND, done):
-            low, high = lows[step], highs[step]
+        for (low, high), some_steps in groupby(range(done - _ROUND, done), bands.__getitem__):
             rises, falls, up, down = state[:, low:high]
-            column = columns[end - step + low : end - step + high]
-            matches = positions.take(slots[low:high] + column)
-            matches |= down
-            same_as_diagonal = matches & rises
-            same_as_diagonal += rises
-            same_as_diagonal ^= rises
-            same_as_diagonal |= matches
-            same_as_diagonal |= falls
-            rising, falling = ~(same_as_diagonal | rises), rises & same_as_diagonal
-            rising |= falls
-            rises_across = rising << one
-            rises_across |= up
-            np.bitwise_or(falling << one, down, out=rises)
-            rises |= ~(same_as_diagonal | rises_across)
-            np.bitwise_and(rises_across, same_as_diagonal, out=falls)
-            np.right_shift(rising, last, out=state[2, low + 1 : high + 1])
-            np.right_shift(falling, last, out=state[3, low + 1 : high + 1])
-            up[0], down[0] = one, 0
+            next_up, next_down = state[2:, low + 1 : high + 1]
+            own_slots = slots[low:high]
+            for turn, step in enumerate(some_steps):
+                column = columns[end - step + low : end - step + high]
+                matches = positions.take(own_slots + column, mode="wrap")
+                matches |= down
+                same_as_diagonal = matches & rises
+                same_as_diagonal += rises
+                same_as_diagonal ^= rises
+                same_as_diagonal |= matches
+                same_as_diagonal |= falls
+                rising, falling = ~(same_as_diagonal | rises), rises & same_as_diagonal
+                rising |= falls
+                rises_across = rising + rising
+                rises_across |= up
+                np.bitwise_or(falling + falling, down, out=rises)
+                rises |= ~(same_as_diagonal | rises_across)
+                np.bitwise_and(rises_across, same_as_diagonal, out=falls)
+                np.right_shift(rising, last, out=next_up)
+                np.right_shift(falling, last, out=next_down)
+                if not turn:
+                    up[0], down[0] = one, 0
 
         # Distances never fall along the diagonal that ends in the result.
         depths = done + surplus[alive] - (_WORD + 1) * blocks[:high, None]
@@ -232,10 +270,12 @@ def _maybe_within(
         at_end = done - (done + surplus[alive]) // (_WORD + 1) >= lengths[shorter[alive]]
         found.append(alive[within & at_end])
         going = np.flatnonzero(within & ~at_end)
-        if not len(going):
-            break
         alive, state, slots = (part.take(going, -1) for part in (alive, state, slots))
-    return np.concatenate(found), is_exact
+        # The last few pairs start afresh one by one, unless the table is nearly through.
+        if len(alive) * width <= MIN_PAIRS_AT_ONCE * max(width - done, 0):
+            break
+    rest = [edit_distance(lines[longer[at]], lines[shorter[at]], int(allowed[at])) for at in alive]
+    return np.concatenate([*found, alive[allowed[alive] >= rest]]), is_exact
 
 
 def _padded_letters(lines: Sequence[str], width: int) -> tuple[np.ndarray, int, bool]:

@@ -10,12 +10,13 @@ from itertools import chain, combinations, pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
-from placetally.llm.arrays import mix, offsets_of, ranges, row_sums, runs
+from placetally.llm.arrays import offsets_of, ranges, row_sums, runs
 
 BITS = 64
 COPIES_PER_TASK = 2_000_000
 # Longer runs of candidates are explored by flooding, which skips what is already connected.
 LONG_RUN = 512
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def simhash(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -23,12 +24,18 @@ def simhash(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     # One addition counts eight bit positions at once, a byte each, for up to 255 hashes.
     chunks = -(-counts // 255)
     starts = np.repeat(offsets_of(counts)[:-1], chunks) + 255 * ranges(0, chunks)
-    fingerprints = np.zeros((len(counts), 8), np.uint8)
-    for bit in range(8):
-        lanes = np.add.reduceat((hashes >> bit) & np.uint64(0x0101010101010101), starts)
-        ones = row_sums(lanes.view(np.uint8).reshape(-1, 8).astype(np.int64), chunks)
-        fingerprints |= (2 * ones > counts[:, None]).astype(np.uint8) << bit
-    return fingerprints.view(np.int64).ravel()
+    lanes, bits = np.empty((8, len(starts)), np.uint64), np.empty_like(hashes)
+    for bit, lane in enumerate(lanes):
+        np.right_shift(hashes, bit, out=bits)
+        bits &= np.uint64(0x0101010101010101)
+        np.add.reduceat(bits, starts, out=lane)
+    in_chunk = lanes.view(np.uint8).reshape(8, len(starts), 8).transpose(1, 2, 0).reshape(-1, BITS)
+    ones, is_long = np.zeros((len(counts), BITS), np.uint32), chunks > 1
+    of_long = np.repeat(is_long, chunks)
+    ones[chunks == 1] = in_chunk[~of_long]
+    ones[is_long] = row_sums(in_chunk[of_long], chunks[is_long])
+    over_half = ones > (counts // 2).astype(np.uint32)[:, None]
+    return np.packbits(over_half, bitorder="little").view(np.int64)
 
 
 def as_signed(bits: int) -> int:
@@ -74,7 +81,8 @@ def close_groups(tiles: np.ndarray, fingerprints: np.ndarray, max_bits: int) ->
     frames = np.unique_inverse(tiles)[1].astype(np.uint64) << BITS - width | rows
     for first_bit in range(max_bits + 1):
         mask = np.uint64(sum(1 << bit for bit in range(first_bit, BITS, max_bits + 1)))
-        keys = np.sort(mix(fingerprints & mask) >> 2 * width << width | frames)
+        keys = (fingerprints & mask) * _SCRAMBLER >> 2 * width << width | frames
+        keys.sort()
         order = (keys & np.uint64(2**width - 1)).view(np.int64)
         left, right = _links_within_runs(fingerprints[order], *runs(keys >> width), max_bits)
         roots = merge_groups(roots, order[left], order[right])
@@ -86,7 +94,7 @@ def flood(fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
     fingerprints = fingerprints.view(np.uint64)
 
     def close(row: int, others: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count(fingerprints[others] ^ fingerprints[row])
+        differing = np.bitwise_count(fingerprints.take(others, mode="wrap") ^ fingerprints[row])
         return np.flatnonzero(differing <= max_bits)
 
     return flood_by(len(fingerprints), close)
@@ -126,12 +134,18 @@ def _links_within_runs(
     rows = ranges(starts, lengths - 1)
     followers = (np.repeat(starts + lengths - 1, lengths - 1) - rows).astype(np.uint16)
     rows = rows[np.argsort(followers, kind="stable")]
-    own = fingerprints[rows]
-    for gap, done in enumerate(np.cumsum(np.bincount(followers))[:-1], start=1):
-        differing = np.bitwise_count(own[done:] ^ fingerprints[gap:].take(rows[done:]))
-        close = rows[done:][differing <= max_bits]
-        links.append((close, close + gap))
-    return tuple(map(np.concatenate, zip(*links)))
+    # Folded in half, fingerprints are compared faster and are never further apart.
+    folded = (fingerprints ^ fingerprints >> 32).astype(np.uint32)
+    own, maybe = folded[rows], links[:1]
+    for gap, done in enumerate(np.cumsum(np.bincount(followers))[:-1].tolist(), start=1):
+        differing = folded[gap:].take(rows[done:], mode="wrap")
+        differing ^= own[done:]
+        if len(close := (np.bitwise_count(differing) <= max_bits).nonzero()[0]):
+            close = rows[done:][close]
+            maybe.append((close, close + gap))
+    left, right = map(np.concatenate, zip(*maybe))
+    is_close = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= max_bits
+    return tuple(map(np.concatenate, zip(*links, (left[is_close], right[is_close]))))
 
 
 def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ similarity alone decides. Each connected group keeps its first occurrence.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ from placetally.llm.cells import TILE_ROWS, Cells, Grouping, map_tiles
 from placetally.llm.edits import similar_groups
 from placetally.llm.hamming import BITS
 from placetally.llm.tables import document_key, keyed_documents, unwrap
-from placetally.llm.tasks import Batches, Columns, map_slices, slices
+from placetally.llm.tasks import Batches, Columns, map_partitions, map_slices, slices
 from placetally.llm.words import FoldedWords, to_strings
 from placetally.operators.graph import connected_components
 from placetally.operators.joins import lookup_join
@@ -34,18 +35,24 @@ MIN_SIMILARITY = 0.8
 BYTES_PER_TILE_ROW = 4_096
 # A column of the distance table costs much the same for few pairs as for many. In bytes of lines:
 VERIFIED_AT_ONCE = 12_000_000
+# Every level of line lengths is hashed by itself, and needs enough text at a time to repay that.
+HASHED_BYTES = 700_000
 # Where a line stands: the two fields of its document's key, and its number from 0.
 PLACE = "struct<id: bigint, content: bigint, line: int>"
 FORM = ["digest", "fingerprint"]
-MEMBERS = "cell bigint, fingerprint bigint"
+# Many records of a fingerprint ``IN_BLOCK`` as one row.
+MEMBERS = "members binary"
 _SKETCHED = [("fingerprint", "i8"), ("sketch", "u1", passages.SKETCH_BYTES)]
 # An entry with fewer anchors than there is room for repeats its last one.
 ENTRY = np.dtype([("anchors", "i4", passages.ANCHORS), *_SKETCHED])
 UNDER_ANCHOR = np.dtype([("cell", "i4"), *_SKETCHED])
 IN_BLOCK = np.dtype([("cell", "i8"), ("fingerprint", "i8")])
+# The same bytes, read so that the fingerprint is what they are filed under.
+BY_FINGERPRINT = np.dtype([("group", "i8"), ("cell", "i8")])
 # Many anchors are searched a share at a time, so that only a share's shuffle is ever on disk.
 ANCHORS_PER_PASS = 4_000_000
 MAX_PASSES = 4
+PACKED_FINGERPRINTS = 2_048
 
 
 def remove_repeated_lines(
@@ -74,14 +81,12 @@ def remove_repeated_lines(
         raise ValueError(f"lines can be 0 to {BITS // 2 - 1} bits apart, not {max_bits}")
     texts = documents.select(document_key().alias("doc"), "text")
     schema = f"place {PLACE}, fingerprint bigint, digest bigint, entries binary"
-    hashed = materialize(
-        map_slices(texts, "text", lambda batch: _hash_lines(batch, min_similarity), schema)
-    )
+    hash_lines = partial(_hash_lines, min_similarity=min_similarity)
+    hashed = materialize(map_slices(texts, "text", hash_lines, schema, HASHED_BYTES))
     varies = (F.min("digest") < F.max("digest")).alias("varies")
     prints = materialize(hashed.groupBy("fingerprint").agg(F.count("*").alias("uses"), varies))
     cells = [*_simhash_cells(prints, max_bits, tile_rows), *_passage_cells(hashed, tile_rows)]
-    members = union_all(*cells).repartition("fingerprint").distinct().groupBy("fingerprint")
-    members = materialize(members.agg(F.sort_array(F.collect_list("cell")).alias("cells")))
+    members = materialize(_cells_by_fingerprint(union_all(*cells)))
 
     # Most lines neither recur nor have a partner, and take no further part.
     recurring = prints.where(F.col("uses") > 1).select("fingerprint")
@@ -93,7 +98,7 @@ def remove_repeated_lines(
     )
     repeated = materialize(forms.where(F.col("uses") > 1))
     places = forms.select("fingerprint", F.col("first").alias("place"))
-    wanted = materialize(lookup_join(places, members, ["fingerprint"], "inner"))
+    wanted = materialize(_numbered(lookup_join(places, members, ["fingerprint"], "inner")))
     suspects = materialize(_with_text(wanted, documents))
     links = _verified_links(suspects, min_similarity, tile_rows)
     near_repeats = connected_components(links).where(F.col("node") != F.col("component"))
@@ -102,7 +107,7 @@ def remove_repeated_lines(
         lookup_join(lines, repeated, FORM, "inner")
         .where(F.col("place") != F.col("first"))
         .select("place")
-        .union(near_repeats.select("node"))
+        .union(wanted.join(near_repeats, "node", "left_semi").select("place"))
         .groupBy(_document_of("place").alias("doc"))
         .agg(F.sort_array(F.collect_set("place.line")).alias("removed"))
     )
@@ -116,9 +121,9 @@ def fingerprint_lines(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     in_order = arrays.mix(hashes + arrays.ranges(0, words.counts).view(np.uint64))
     # Counting a word once keeps the common ones from giving all long lines the same fingerprint.
-    pairs = np.sort(arrays.owners(words.counts).view(np.uint64) << 32 | hashes >> 32)
-    pairs = pairs[arrays.runs(pairs)[0]]
-    distinct = np.bincount((pairs >> 32).view(np.int64), minlength=len(words.counts))
+    lines = np.arange(len(words.counts) + 1, dtype=np.uint64) << 32
+    pairs = arrays.sorted_distinct(np.repeat(lines[:-1], words.counts) | hashes >> 32)
+    distinct = np.diff(pairs.searchsorted(lines))
     fingerprints = hamming.simhash(arrays.mix(pairs.astype(np.uint32)), distinct)
     return fingerprints, arrays.row_sums(in_order, words.counts).view(np.int64)
 
@@ -132,14 +137,16 @@ def _hash_lines(batch: pa.RecordBatch, min_similarity: float) -> Columns:
     numbers = arrays.ranges(0, counts)[filled].astype(np.int32)
     places = pa.StructArray.from_arrays([*keys, numbers], ["id", "content", "line"])
     fingerprints, digests = (column[filled] for column in fingerprint_lines(words))
-    entries = _entries([line for line in words.texts() if line], fingerprints, min_similarity)
+    points, sizes = words.spaced()
+    entries = _entries(passages.describe(points, sizes[filled], min_similarity), fingerprints)
     # The first line carries the entries of them all, which Spark then moves as one value.
-    sizes = np.where(np.arange(len(places)) == 0, entries.nbytes, 0)
-    return places, fingerprints, digests, arrays.to_bytes(entries.view(np.uint8), sizes)
+    packed = arrays.to_bytes(entries.view(np.uint8), np.array([entries.nbytes]))
+    carried = pa.concat_arrays([packed, pa.nulls(len(places), pa.binary())])[: len(places)]
+    return places, fingerprints, digests, carried
 
 
-def _entries(lines: list[str], fingerprints: np.ndarray, min_similarity: float) -> np.ndarray:
-    rows, sketches, counts, anchors = passages.describe(lines, min_similarity)
+def _entries(described: Sequence[np.ndarray], fingerprints: np.ndarray) -> np.ndarray:
+    rows, sketches, counts, anchors = described
     turns = np.minimum(np.arange(passages.ANCHORS), counts[:, None] - 1)
     entries = np.empty(len(rows), ENTRY)
     entries["fingerprint"], entries["sketch"] = fingerprints[rows], sketches
@@ -152,8 +159,14 @@ def _simhash_cells(prints: DataFrame, max_bits: int, tile_rows: int) -> list[Dat
     size = prints.count()
     masks = np.array(hamming.pigeonhole_masks(range(BITS), max_bits, max(2 * size / tile_rows, 2)))
 
-    def file(batches: Batches, choose: Choice) -> Iterator[np.ndarray]:
+    def pack(batches: Batches) -> Batches:
         columns = (batch["fingerprint"].to_numpy() for batch in batches)
+        for part in arrays.rechunked(columns, PACKED_FINGERPRINTS):
+            packed = arrays.to_bytes(part, np.array([len(part)]))
+            yield pa.record_batch({"fingerprint": part[:1], "packed": packed})
+
+    def file(batches: Batches, choose: Choice) -> Iterator[np.ndarray]:
+        columns = (arrays.from_bytes(batch["packed"], np.int64)[0] for batch in batches)
         for fingerprints in arrays.rechunked(columns, MEMBERS_AT_ONCE // len(masks) + 1):
             blocks = arrays.mix(fingerprints[:, None] & masks).view(np.int64)
             cells = (blocks ^ masks).ravel()
@@ -170,10 +183,12 @@ def _simhash_cells(prints: DataFrame, max_bits: int, tile_rows: int) -> list[Dat
     def group_bundled(members: np.ndarray) -> np.ndarray:
         return hamming.close_groups(members["cell"], members["fingerprint"].copy(), max_bits)
 
-    rows = hamming.spread_for_copying(prints.select("fingerprint"), size * len(masks))
+    # The fingerprints are read several times, so many make one row, which is dealt by its first.
+    rows = map_partitions(prints.select("fingerprint"), pack, "fingerprint bigint, packed binary")
+    rows = hamming.spread_for_copying(materialize(rows), size * len(masks))
     blocks = Bundles.of(rows, file, IN_BLOCK, size * len(masks), tile_rows)
     equal = prints.where("varies").select(F.col("fingerprint").alias("cell"), "fingerprint")
-    return [*_search(blocks, 1, group_bundled, group, tile_rows), equal]
+    return [*_search(blocks, 1, group_bundled, group, tile_rows), materialize(_pack_rows(equal))]
 
 
 def _passage_cells(hashed: DataFrame, tile_rows: int) -> list[DataFrame]:
@@ -189,7 +204,7 @@ def _passage_cells(hashed: DataFrame, tile_rows: int) -> list[DataFrame]:
 
     size = hashed.count() * passages.ANCHORS
     passes = min(math.ceil(size / ANCHORS_PER_PASS), MAX_PASSES)
-    entries = hashed.select("entries").where(F.length("entries") > 0)
+    entries = hashed.select("entries").where(F.col("entries").isNotNull())
     filed = Bundles.of(entries, _file_under_anchors, UNDER_ANCHOR, size, tile_rows)
     return _search(filed, passes, group_bundled, group, tile_rows)
 
@@ -198,19 +213,29 @@ def _file_under_anchors(batches: Batches, choose: Choice) -> Iterator[np.ndarray
     stored = (arrays.from_bytes(batch["entries"], np.uint64)[0] for batch in batches)
     width = ENTRY.itemsize // 8
     for words in arrays.rechunked(stored, MEMBERS_AT_ONCE // passages.ANCHORS * width):
-        distinct = arrays.to_bytes(words, np.full(len(words) // width, width)).unique()
-        entries = arrays.from_bytes(distinct, ENTRY)[0]
+        entries = _without_repeats(words.reshape(-1, width)).view(ENTRY)[:, 0]
         anchors = entries["anchors"].ravel()
         chosen = choose(anchors)
-        rows = chosen // passages.ANCHORS
-        is_new = (chosen == rows * passages.ANCHORS) | (anchors[chosen] != anchors[chosen - 1])
-        members = np.empty(len(entries), UNDER_ANCHOR)
-        members["fingerprint"], members["sketch"] = entries["fingerprint"], entries["sketch"]
-        members = members.take(rows[is_new])
-        members["cell"] = anchors[chosen[is_new]]
+        rows, cells = chosen // passages.ANCHORS, anchors[chosen]
+        is_new = (chosen == rows * passages.ANCHORS) | (cells != anchors[chosen - 1])
+        # From its last anchor on, an entry is laid out like a member.
+        tails = entries.view(np.uint8).reshape(len(entries), -1)[:, -UNDER_ANCHOR.itemsize :]
+        members = tails.take(rows[is_new], axis=0).view(UNDER_ANCHOR)[:, 0]
+        members["cell"] = cells[is_new]
         yield members
 
 
+def _without_repeats(rows: np.ndarray) -> np.ndarray:
+    """Every distinct row of 64-bit words; more than once only where their hashes collide."""
+    hashes = arrays.mix(np.einsum("ij->i", rows)).astype(np.int32)
+    order = arrays.stable_order(hashes)
+    twins = np.flatnonzero(np.diff(hashes[order]) == 0)
+    earlier, later = order[twins], order[twins + 1]
+    is_new = np.ones(len(rows), bool)
+    is_new[later] = (rows[earlier] != rows[later]).any(axis=1)
+    return rows.take(np.flatnonzero(is_new), axis=0)
+
+
 def _search(
     blocks: Bundles,
     passes: int,
@@ -228,7 +253,7 @@ def _search(
         found.append(materialize(blocks.map_ordinary(name_groups, MEMBERS, range(*share))))
     if len(blocks.crowded):
         crowds = Cells.of(materialize(blocks.crowded_members()), "fingerprint", tile_rows)
-        found.append(_close_groups(crowds, group))
+        found.append(materialize(_close_groups(crowds, group)))
     return found
 
 
@@ -236,13 +261,47 @@ def _named_groups(roots: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch
     """The members of each group with several fingerprints."""
     linked = np.flatnonzero(np.bincount(roots, minlength=len(roots))[roots] > 1)
     distinct, numbers = np.unique_inverse(fingerprints[linked])
-    pairs = np.sort(roots[linked] << 32 | numbers)
-    pairs = pairs[arrays.runs(pairs)[0]]
+    pairs = arrays.sorted_distinct(roots[linked] << 32 | numbers)
     sizes, fingerprints = arrays.runs(pairs >> 32)[1], distinct[pairs.astype(np.uint32)]
     # Named after its members, a group that several blocks find is verified only once.
-    names = np.repeat(arrays.row_sums(arrays.mix(fingerprints).view(np.int64), sizes), sizes)
-    members = pa.record_batch({"cell": names, "fingerprint": fingerprints})
-    return members.filter(np.repeat(sizes > 1, sizes))
+    names = (arrays.row_sums(arrays.mix(fingerprints), sizes) >> 8).view(np.int64)
+    # Larger groups sort first, so those that lie within them need no verifying at all.
+    names |= -(8 * np.log2(sizes)).astype(np.int64).clip(0, 127) << 56
+    in_group = np.repeat(sizes > 1, sizes)
+    return _pack(np.repeat(names, sizes)[in_group], fingerprints[in_group])
+
+
+def _pack(cells: np.ndarray | pa.Array, fingerprints: np.ndarray | pa.Array) -> pa.RecordBatch:
+    members = np.stack([cells, fingerprints], axis=1).ravel()
+    return pa.record_batch({"members": arrays.to_bytes(members, np.array([len(members)]))})
+
+
+def _pack_rows(members: DataFrame) -> DataFrame:
+    """Rows of a cell and a fingerprint as ``MEMBERS``."""
+    return map_partitions(members, lambda parts: (_pack(*part.columns) for part in parts), MEMBERS)
+
+
+def _cells_by_fingerprint(members: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` of the ``MEMBERS`` with its distinct ``cells``, in order.
+
+    Near copies are found again under most of their anchors, so the members travel in bundles.
+    """
+
+    def file(batches: Batches, choose: Choice) -> Iterator[np.ndarray]:
+        stored = (arrays.from_bytes(batch["members"], BY_FINGERPRINT)[0] for batch in batches)
+        for part in arrays.rechunked(stored, MEMBERS_AT_ONCE):
+            yield part.take(choose(part["cell"]))
+
+    def listed(tile: np.ndarray) -> pa.RecordBatch:
+        fingerprints, owners = np.unique_inverse(tile["cell"])
+        groups, numbers = np.unique_inverse(tile["group"])
+        pairs = arrays.sorted_distinct(owners << 32 | numbers)
+        cells = arrays.to_lists(groups[pairs.astype(np.uint32)], np.bincount(pairs >> 32))
+        return pa.record_batch({"fingerprint": fingerprints, "cells": cells})
+
+    size = (members.agg(F.sum(F.length("members"))).first()[0] or 0) // IN_BLOCK.itemsize
+    filed = Bundles.of(members, file, BY_FINGERPRINT, size, crowd=None)
+    return filed.map_ordinary(listed, "fingerprint bigint, cells array<bigint>", range(filed.tiles))
 
 
 def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
@@ -259,27 +318,35 @@ def _close_groups(blocks: Cells, group: Grouping) -> DataFrame:
         return close
     links = blocks.crowded_links(group).select(within_block("node"), within_block("other"))
     crowds = connected_components(links)
-    return close.union(crowds.select(F.xxhash64("component"), "node.fingerprint"))
+    return close.union(_pack_rows(crowds.select(F.xxhash64("component"), "node.fingerprint")))
+
+
+def _numbered(suspects: DataFrame) -> DataFrame:
+    """Each ``place`` and its ``cells``, with a ``node`` number that rises with the place.
+
+    Spark groups and joins numbers by hashing, where it would sort structs again and again.
+    """
+    in_order = suspects.orderBy("place.id", "place.content", "place.line")
+    return in_order.select(F.monotonically_increasing_id().alias("node"), "place", "cells")
 
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each suspect's ``cells`` in order and its ``line``, splitting its document only once."""
+    """Each ``node``'s ``cells`` in order and its ``line``, splitting its document only once."""
     wanted = suspects.groupBy("place.id", "place.content").agg(
-        F.collect_list("place.line").alias("numbers")
+        F.collect_list(F.struct("node", "place.line")).alias("nodes")
     )
     texts = documents.select(document_key().alias("doc"), "text").select("doc.*", "text")
 
-    def fetch(number: Column) -> Column:
-        place = F.struct("id", "content", number).cast(PLACE)
-        return F.struct(place.alias("place"), F.col("lines")[number].alias("line"))
+    def fetch(suspect: Column) -> Column:
+        return F.struct(suspect.node.alias("node"), F.col("lines")[suspect.line].alias("line"))
 
     return (
         lookup_join(texts, materialize(wanted), ["id", "content"], "inner")
         .withColumn("lines", F.split("text", "\n"))
-        .select(F.inline(F.transform("numbers", fetch)))
-        .repartition("place")
-        .dropDuplicates(["place"])
-        .join(suspects.select("place", "cells"), "place")
+        .select(F.inline(F.transform("nodes", fetch)))
+        .repartition("node")
+        .dropDuplicates(["node"])
+        .join(suspects.select("node", "cells"), "node")
     )
 
 
@@ -299,10 +366,10 @@ def _verified_links(suspects: DataFrame, min_similarity: float, tile_rows: int)
         return roots
 
     members = suspects.select("*", F.posexplode("cells").alias("turn", "cell")).select(
-        "cell", "place", "line", F.slice("cells", 1, F.col("turn")).alias("earlier")
+        "cell", "node", "line", F.slice("cells", 1, F.col("turn")).alias("earlier")
     )
     weight = 1 + F.octet_length("line") / BYTES_PER_TILE_ROW
-    return Cells.of(members, "place", tile_rows, weight).links(verify, VERIFIED_AT_ONCE)
+    return Cells.of(members, "node", tile_rows, weight).links(verify, VERIFIED_AT_ONCE)
 
 
 def met_earlier(tiles: np.ndarray, earlier: pa.ListArray) -> np.ndarray:

@@ -7,12 +7,13 @@ told from chance meetings by their sketches, which estimate how much else they s
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from placetally.llm import arrays
 from placetally.llm.hamming import LONG_RUN, flood_by, merge_groups
-from placetally.llm.words import HASH_BASE
+from placetally.llm.words import HASH_BASE, SPACE
 
 ANCHORS = 16
 SKETCH_BYTES = 32
@@ -22,23 +23,28 @@ LEVELS = [(9, 3, 2), (20, 4, 2), (40, 7, 4), (80, 11, 5), (160, 14, 6), (math.in
 # So many characters are hashed at a time, which keeps the work within the processor's cache.
 HASHED_AT_ONCE = 16_384
 SKETCHED_AT_ONCE = 65_536
-_MULTIPLIERS = arrays.mix(np.arange(SKETCH_BYTES)).astype(np.uint32) | 1
+_MULTIPLIERS = (arrays.mix(np.arange(SKETCH_BYTES)).astype(np.uint32) | 1).tolist()
+# Each leads from the product with one multiplier to that with the next, so one array serves all.
+_RATIOS = [np.uint32(b * pow(a, -1, 2**32) % 2**32) for a, b in pairwise([1, *_MULTIPLIERS])]
+_FACTORS = [np.uint64(pow(HASH_BASE, covered, 2**64)) for covered in range(LEVELS[-1][1])]
 
 
-def describe(lines: Sequence[str], min_similarity: float) -> tuple[np.ndarray, ...]:
+def describe(points: np.ndarray, sizes: np.ndarray, min_similarity: float) -> Sequence[np.ndarray]:
     """Per entry: its line's number, its sketch and its number of anchors; and all the anchors.
 
-    A line, which must not be empty, has an entry on its own level and on those of all longer lines
+    The lines come as code ``points``, each followed by a space that counts towards its size. A
+    line, which must not be empty, has an entry on its own level and on those of all longer lines
     that it could be similar to.
     """
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    starts, lengths = arrays.offsets_of(sizes)[:-1], sizes - 1
+    points = np.insert(points, 0, SPACE)
     found, shorter = [], 0
     for longest, anchor_width, piece_width in LEVELS:
         rows = np.flatnonzero((lengths > min_similarity * shorter) & (lengths <= longest))
         if len(rows) or not found:
-            padded = [f" {lines[row]} ".ljust(anchor_width) for row in rows.tolist()]
-            passages, pieces = _window_hashes(padded, (anchor_width, piece_width))
-            found.append((rows, _sketches(*pieces), *_anchors(*passages)))
+            padded, counts = _padded(points, starts[rows], lengths[rows] + 2, anchor_width)
+            pieces, passages = _window_hashes(padded, counts, (piece_width, anchor_width))
+            found.append((rows, _sketches(pieces, counts), *_anchors(passages, counts)))
         shorter = longest
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -48,7 +54,7 @@ def alike_groups(keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     order = arrays.stable_order(keys)
     lengths = arrays.runs(keys[order])[1]
     order, lengths = order[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
-    sketches, starts = sketches[order], arrays.offsets_of(lengths)[:-1]
+    sketches, starts = sketches.take(order, axis=0), arrays.offsets_of(lengths)[:-1]
     roots = np.arange(len(keys))
 
     def link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,34 +104,49 @@ def _flood(sketches: np.ndarray) -> np.ndarray:
 
 
 def _are_alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return sum(np.bitwise_count((left == right).view(np.uint64)).T) >= MIN_EQUAL_BYTES
+    # The product adds up the counts of a sketch's four words in its top byte.
+    counts = np.bitwise_count((left == right).view(np.uint64)).view(np.uint32)[:, 0]
+    return counts * np.uint32(0x01010101) >= MIN_EQUAL_BYTES << 24
 
 
-def _window_hashes(lines: list[str], widths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per width, a 32-bit hash of every stretch of so many characters, and how many per line."""
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    size, margin = lengths.sum(), max(widths)
-    points = np.frombuffer("".join([*lines, " " * margin]).encode("utf-32-le"), np.uint32)
-    factors = [np.uint64(pow(HASH_BASE, covered, 2**64)) for covered in range(margin)]
+def _padded(
+    points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those stretches, filled up with spaces to ``width`` and followed by a margin; their sizes."""
+    content, spaces = memoryview(points), memoryview(np.full(width, SPACE, np.uint32))
+    parts = [content[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]
+    for row in np.flatnonzero(lengths < width):
+        parts[row] = b"".join([parts[row], spaces[lengths[row] :]])
+    return np.frombuffer(b"".join([*parts, spaces]), np.uint32), np.maximum(lengths, width)
+
+
+def _window_hashes(points: np.ndarray, counts: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """For rising widths, a 32-bit hash of the stretch of so many characters at each place.
+
+    Where a stretch would reach beyond its line, the line's last one is repeated.
+    """
+    size, margin = counts.sum(), max(widths)
     found = np.empty((len(widths), size), np.uint32)
     for start in range(0, size, HASHED_AT_ONCE):
-        by_width = {1: points[start : start + HASHED_AT_ONCE + margin].astype(np.uint64)}
+        doubled, covered = points[start : start + HASHED_AT_ONCE + margin].astype(np.uint64), 1
         for width, part in zip(widths, found[:, start : start + HASHED_AT_ONCE]):
-            covered = 1
-            while covered < width:
-                step, hashes = min(covered, width - covered), by_width[covered]
-                if covered + step not in by_width:
-                    wider = hashes[:-step] * factors[covered]
-                    by_width[covered + step] = np.add(wider, hashes[step:], out=wider)
-                covered += step
-            hashes = by_width[width] >> 29
-            hashes ^= by_width[width]
-            hashes *= np.uint64(HASH_BASE)
+            while 2 * covered <= width:
+                doubled, covered = _widened(doubled, covered, covered), 2 * covered
+            whole = _widened(doubled, covered, width - covered) if covered < width else doubled
+            hashes = whole >> 29
+            hashes ^= whole
+            hashes *= _FACTORS[1]
             part[:] = hashes[: len(part)].astype("<u8", copy=False).view("<u4")[1::2]
-    within = np.ones(found.shape, bool)
-    for width, own in zip(widths, within):
-        own[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
-    return [(found[at][within[at]], lengths - width + 1) for at, width in enumerate(widths)]
+    ends = np.cumsum(counts)
+    for width, own in zip(widths, found):
+        own[ends[:, None] - np.arange(1, width)] = own[ends - width, None]
+    return found
+
+
+def _widened(hashes: np.ndarray, covered: int, step: int) -> np.ndarray:
+    """From the hashes of ``covered`` characters, those of ``step`` more."""
+    wider = hashes[:-step] * _FACTORS[covered]
+    return np.add(wider, hashes[step:], out=wider)
 
 
 def _anchors(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,21 +156,22 @@ def _anchors(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     offsets = arrays.offsets_of(counts)
 
     def distinct(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owners = np.repeat(lines[:-1], np.diff(places.searchsorted(offsets)))
-        pairs = np.sort(owners | hashes[places])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        pairs = np.repeat(lines[:-1], np.diff(places.searchsorted(offsets)))
+        pairs |= hashes.take(places, mode="wrap")
+        pairs = arrays.sorted_distinct(pairs)
         starts = pairs.searchsorted(lines)
         kept = np.minimum(np.diff(starts), ANCHORS)
-        return kept, pairs[arrays.ranges(starts[:-1], kept)]
+        return kept, pairs.take(arrays.ranges(starts[:-1], kept), mode="wrap").astype(np.int32)
 
-    kept, pairs = distinct(np.flatnonzero(hashes <= np.repeat(limits, counts)))
-    is_short = (kept < ANCHORS) & (limits < most)
-    if is_short.any():
-        all_kept, all_pairs = distinct(arrays.ranges(offsets[:-1][is_short], counts[is_short]))
-        pairs = pairs[np.repeat(~is_short, kept)]
-        pairs = np.insert(pairs, pairs.searchsorted(all_pairs), all_pairs)
-        kept = np.maximum(kept, all_kept)
-    return kept, pairs.astype(np.int32)
+    kept, anchors = distinct(np.flatnonzero(hashes <= np.repeat(limits, counts)))
+    short = np.flatnonzero((kept < ANCHORS) & (limits < most))
+    if len(short):
+        all_kept, all_anchors = distinct(arrays.ranges(offsets[short], counts[short]))
+        missing = all_kept[short] - kept[short]
+        further = all_anchors[arrays.ranges(np.cumsum(all_kept[short]) - missing, missing)]
+        anchors = np.insert(anchors, np.repeat(np.cumsum(kept)[short], missing), further)
+        kept[short] = all_kept[short]
+    return kept, anchors
 
 
 def _sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -157,8 +179,9 @@ def _sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     offsets = arrays.offsets_of(counts)
     least = np.empty((SKETCH_BYTES, len(counts)), np.uint32)
     for first, size in zip(*arrays.runs(offsets[:-1] // SKETCHED_AT_ONCE)):
-        part = hashes[offsets[first] : offsets[first + size]]
-        starts, scrambled = offsets[first : first + size] - offsets[first], np.empty_like(part)
-        for multiplier, row in zip(_MULTIPLIERS, least[:, first : first + size]):
-            np.minimum.reduceat(np.multiply(part, multiplier, out=scrambled), starts, out=row)
+        scrambled = hashes[offsets[first] : offsets[first + size]].copy()
+        starts = offsets[first : first + size] - offsets[first]
+        for ratio, row in zip(_RATIOS, least[:, first : first + size]):
+            scrambled *= ratio
+            np.minimum.reduceat(scrambled, starts, out=row)
     return arrays.mix(least).T.astype(np.uint8, order="C")

@@ -12,15 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from placetally.llm.arrays import from_bytes, list_lengths, mix, offsets_of, ranges, row_sums
+from placetally.llm.arrays import from_bytes, list_lengths, mix, offsets_of, ranges, row_sums, runs
 
 MEMO_BYTES = 32_000_000
 # Each use of a memo copies all its words once, so it is given far more text than other work.
 MEMO_SLICE_BYTES = 3_000_000
 # The Chinese, Japanese and Korean scripts begin here.
 FIRST_UNSPACED = 0x2E80
+SPACE = ord(" ")
 HASH_BASE = 0x9E3779B97F4A7C15
-# Enough for a slice of ordinary size, so that the powers of the base are computed only once.
+# So many letters are worked on at a time, which keeps them within the processor's cache.
+FOLDED_AT_ONCE = 16_384
+# Enough for all but huge words, so that the powers of the base are computed only once.
 KEPT_POWERS = 350_000
 _PLACE = 2**29 - 1
 
@@ -69,7 +72,11 @@ class FoldedWords:
     @classmethod
     def split(cls, texts: Sequence[str]) -> "FoldedWords":
         points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        letters = _folding_table(int(points.max(initial=0)).bit_length()).take(points)
+        table = _folding_table(int(points.max(initial=0)).bit_length())
+        letters = np.empty_like(points)
+        for start in range(0, len(points), FOLDED_AT_ONCE):
+            part = slice(start, start + FOLDED_AT_ONCE)
+            table.take(points[part], out=letters[part], mode="wrap")
         is_letter = letters > 0
         can_join = is_letter & (letters < FIRST_UNSPACED)
         joined = np.zeros(len(letters) + 1, bool)
@@ -80,28 +87,40 @@ class FoldedWords:
         return cls(letters, starts, lengths, np.diff(np.searchsorted(starts, text_starts)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a polynomial, taken from one running sum over all letters."""
-        size = len(self.letters)
-        rising, falling = _kept_powers() if size <= KEPT_POWERS else _powers(size)
-        running = np.zeros(size + 1, np.uint64)
-        np.cumsum(rising[:size] * self.letters, out=running[1:])
-        shifted = running[self.starts + self.lengths] - running[self.starts]
-        return mix(shifted * falling[self.starts])
-
-    def texts(self) -> list[str]:
-        """Each text's words, with single spaces between them."""
+        """A 64-bit hash of each word: a polynomial, taken from a running sum over the letters."""
+        sums = np.empty(len(self.starts), np.uint64)
+        for first, count in zip(*runs(self.starts // FOLDED_AT_ONCE)):
+            part, start = slice(first, first + count), self.starts[first]
+            starts = self.starts[part] - start
+            lasts = starts + self.lengths[part] - 1
+            size = lasts[-1] + 1
+            rising, falling = _kept_powers() if size <= KEPT_POWERS else _powers(size)
+            terms = self.letters[start : start + size].astype(np.uint64)
+            terms *= rising[:size]
+            # Nothing is added between words.
+            shifted = terms.cumsum().take(lasts)
+            shifted[1:] = shifted[1:] - shifted[:-1]
+            sums[part] = shifted * falling.take(starts)
+        return mix(sums)
+
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of all words, each followed by a space, and how many each text has."""
         ends, is_kept = self.starts + self.lengths, self.letters > 0
         word_starts = offsets_of(self.lengths + 1)
         # Unless two words touch, the sign after each can become its space.
-        if is_kept[ends].any():
-            spaced = self.letters[ranges(self.starts, self.lengths + 1)]
+        if (ends[:-1] == self.starts[1:]).any():
+            points = self.letters[ranges(self.starts, self.lengths + 1)]
         else:
-            is_kept[ends] = True
-            spaced = self.letters[is_kept]
-        spaced[word_starts[1:] - 1] = ord(" ")
-        whole = str(spaced, "utf-32-le")
-        bounds = word_starts[offsets_of(self.counts)].tolist()
-        return [whole[a:b].rstrip() for a, b in pairwise(bounds)]
+            is_kept[1:] = is_kept[1:] | is_kept[:-1]
+            points = self.letters[is_kept]
+        points[word_starts[1:] - 1] = SPACE
+        return points, np.diff(word_starts[offsets_of(self.counts)])
+
+    def texts(self) -> list[str]:
+        """Each text's words, with single spaces between them."""
+        points, lengths = self.spaced()
+        whole = str(points, "utf-32-le")
+        return [whole[a : b - 1] if b else "" for a, b in pairwise(offsets_of(lengths).tolist())]
 
 
 def to_strings(texts: pa.Array) -> list[str]:

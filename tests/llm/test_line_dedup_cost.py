@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from placetally.llm import arrays, edits, line_dedup, passages
+from placetally.llm import arrays, edits, hamming, line_dedup, passages
 from placetally.llm.edit_scripts import SideBySide
+from placetally.llm.words import FOLDED_AT_ONCE, KEPT_POWERS, FoldedWords
 from tests.llm.corpus import DOCUMENTS, first_of_groups, prose, with_changed_word
 from tests.support import rows_of
 
@@ -80,3 +81,79 @@ def test_groups_of_alike_sketches_equal_those_of_all_pairs():
         return keys[a] == keys[b] and sum(sketches[a] == sketches[b]) >= passages.MIN_EQUAL_BYTES
 
     assert passages.alike_groups(keys, sketches).tolist() == first_of_groups(400, alike)
+
+
+def test_near_copies_are_not_shuffled_once_per_anchor_they_share(table, shuffled_within):
+    chance = random.Random(5)
+    lines = [prose(chance, 60) for _ in range(300)]
+    lines += [with_changed_word(chance, line) for line in lines]
+    counts = shuffled_within(line_dedup)
+    found = rows_of(line_dedup.remove_repeated_lines(table(list(enumerate(lines)), DOCUMENTS)))
+    assert [doc_id for doc_id, _, removed in found if removed] == [*range(300, 600)]
+    assert max(counts) < 2 * len(lines)
+
+
+def test_long_unrelated_lines_are_given_up_early():
+    read = []
+
+    class Watched(str):
+        def __iter__(self):
+            return iter(self[:])
+
+        def __getitem__(self, part):
+            read.append(super().__getitem__(part))
+            return read[-1]
+
+    chance = random.Random(6)
+    a, b = (Watched(prose(chance, 4_000)[:10_000]) for _ in range(2))
+    assert not edits.is_similar(a, b, 0.8)
+    assert 0 < sum(map(len, read)) < (len(a) + len(b)) / 2
+
+
+@pytest.mark.parametrize("length", [1, 127, 128, 129, 700])
+def test_a_limited_distance_is_exact_up_to_its_limit(length):
+    chance = random.Random(length)
+
+    def plain_distance(a, b):
+        row = steps = np.arange(len(b) + 1)
+        letters = np.array(list(b), str)
+        for done, letter in enumerate(a, start=1):
+            row = np.append(done, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
+            row = np.minimum.accumulate(row - steps) + steps
+        return int(row[-1])
+
+    for _ in range(40):
+        line = copy = "".join(chance.choices("abcdé🏠 ", k=length))
+        for _ in range(chance.randrange(5)):
+            at = chance.choice([0, chance.randint(0, len(copy)), len(copy)])
+            added, cut = (chance.choice([0, 1, length // 5]) for _ in range(2))
+            copy = copy[:at] + "x" * added + copy[at + cut :]
+        distance = plain_distance(line, copy)
+        for limit in (None, distance, distance + 1):
+            assert edits.edit_distance(line, copy, limit) == distance
+        assert edits.edit_distance(copy, line, distance - 1) >= distance
+
+
+@pytest.mark.parametrize("similarity", [0.05, 0.8])
+def test_a_line_is_described_alike_whatever_lines_surround_it(similarity):
+    chance = random.Random(7)
+    lines = ["a", "漢字 ab", *(prose(chance, words) for words in (1, 3, 9, 20, 5_000, 60)), "b"]
+
+    def entries(some):
+        described = passages.describe(*FoldedWords.split(some).spaced(), similarity)
+        rows, sketches, counts, anchors = described
+        by_entry = zip(rows, sketches.tolist(), np.split(anchors, np.cumsum(counts)))
+        return [(some[row], sketch, own.tolist()) for row, sketch, own in by_entry]
+
+    assert sorted(entries(lines)) == sorted(entry for line in lines for entry in entries([line]))
+
+
+def test_a_word_has_the_same_hash_wherever_it_lies():
+    words = ["ab", "c" * (FOLDED_AT_ONCE - 5), "défg", "h" * (KEPT_POWERS + 1), "ab"]
+    alone = [FoldedWords.split([word]).hashes()[0] for word in words]
+    assert FoldedWords.split([", ".join(words)]).hashes().tolist() == alone
+
+
+def test_fingerprints_that_differ_alike_in_both_halves_are_not_close():
+    fingerprints = np.array([0, 0b1111 << 32 | 0b1111, 0b111 << 40 | 0b111 << 8])
+    assert hamming.close_groups(np.zeros(3, np.int64), fingerprints, 6).tolist() == [0, 1, 0]
